@@ -3,6 +3,8 @@
 They go through Hadoop's file system API, so they work wherever Spark itself can write.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -51,5 +53,15 @@ class Folder:
         self._fs.deleteOnExit(created)
         return created.toString()
 
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[str]:
+        """Make a new, uniquely named subfolder that is removed when the block ends."""
+        created = self._child(f"{prefix}-{uuid4().hex}")
+        self._fs.mkdirs(created)
+        try:
+            yield created.toString()
+        finally:
+            self._fs.delete(created, True)
+
     def _child(self, name: str):
         return self._hadoop_path(f"{self.uri}/{name}")

@@ -4,17 +4,20 @@ Every executor can read that folder, so losing one never loses an intermediate r
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from crewlens.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PREFIX = "crewlens"
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder in shared storage that lasts as long as the application."""
-    return Folder(spark, _shared_root(spark)).create_temporary("crewlens")
+    return Folder(spark, _shared_root(spark)).create_temporary(PREFIX)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -23,10 +26,19 @@ def materialize(df: DataFrame) -> DataFrame:
     This cuts the lineage and freezes anything that depends on partitioning. Unlike a plain
     checkpoint, later readers still get column pruning, filter pushdown and size statistics.
     """
-    spark = df.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return _written(df.sparkSession, df, scratch_folder(df.sparkSession))
+
+
+@contextmanager
+def materialized(spark: SparkSession, df: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, so that a long-running job leaves nothing behind."""
+    with Folder(spark, _shared_root(spark)).temporary(PREFIX) as folder:
+        yield _written(spark, df, folder)
+
+
+def _written(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
+    df.write.parquet(f"{folder}/rows")
+    return spark.read.schema(df.schema).parquet(f"{folder}/rows")
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -35,5 +47,5 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="crewlens-"))
+    context.setCheckpointDir(tempfile.mkdtemp(prefix=PREFIX))
     return context.getCheckpointDir()

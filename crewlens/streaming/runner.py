@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from crewlens.sources.scratch import materialized
 from crewlens.sources.store import Release, TableStore
 
 # Late rows count however late they are, so there is no watermark and state is never dropped.
@@ -37,15 +38,12 @@ def start_job(
 
     def apply_once(batch: DataFrame, number: int) -> None:
         last = store.last_inputs(name)
-        batch.persist()
-        try:
-            # Reading the batch is what advances the stream's state, also for a skipped batch.
-            batch.count()
+        # Reading a batch is what advances the stream's state. That has to happen exactly once,
+        # also for a batch that is then skipped.
+        with materialized(store.spark, batch) as rows:
             if last is None or number > last["batch"]:
                 with store.release(name, {"batch": number}) as release:
-                    apply_batch(release, batch)
-        finally:
-            batch.unpersist()
+                    apply_batch(release, rows)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     with _defaults(store.spark, STATE_SETTINGS):
