@@ -16,5 +16,6 @@ def extend_dimension(dimension: DataFrame, key: str, candidates: DataFrame) -> D
     known = dimension.select(member)
     missing = candidates.distinct().select(member).join(known, "member", "left_anti")
     (last_key,) = dimension.agg(F.zeroifnull(F.max(key))).first()
-    added = with_surrogate_key(missing.select("member.*"), key, candidates.columns, last_key + 1)
+    numbered = with_surrogate_key(missing.select("member.*"), key, candidates.columns)
+    added = numbered.withColumn(key, F.col(key) + last_key)
     return dimension.unionByName(added, allowMissingColumns=True)

@@ -8,6 +8,7 @@ from crewlens.domain import SCALE_MAX, SCALE_MIN, SCORE_COLUMNS
 from crewlens.functions.arithmetic import pearson, percent
 from crewlens.functions.scores import score_means
 from crewlens.operators.reshaping import as_rows
+from crewlens.surveys import impact
 from crewlens.warehouse.workforce import Workforce
 
 SATISFIED_FROM = 3
@@ -52,6 +53,11 @@ def pay_vs_performance(workforce: Workforce) -> DataFrame:
     return _per_rating(workforce.active(RATING, *pay), [], "percent_salary_hike", *means)
 
 
+def initiative_impact(workforce: Workforce) -> DataFrame:
+    """Each score before and after the initiative."""
+    return impact.initiative_impact(workforce.pairs())
+
+
 def _per_rating(rows: DataFrame, by: list[str], correlated: str, *figures: Column) -> DataFrame:
     """Figures per rating. A subtotal in the same aggregate supplies the overall correlation."""
     grouped = (

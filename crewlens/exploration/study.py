@@ -40,7 +40,10 @@ def cohort_statistics(
     extract: DataFrame, variables: Sequence[str] = NUMERIC_VARIABLES
 ) -> DataFrame:
     """Counts, extremes, exact quartiles, mean and deviation per cohort and variable."""
-    return Distribution.of(with_cohorts(extract), variables, ["cohort"]).summary()
+    values = extract.unpivot("attrition", list(variables), "variable", "value")
+    # Counting first means that only the counts are repeated for 'all', not every value.
+    counts = values.groupBy(*values.columns).count()
+    return Distribution(with_cohorts(counts).drop("attrition")).summary()
 
 
 def describe(statistics: DataFrame) -> DataFrame:
@@ -190,6 +193,7 @@ def _box_plots(
             "dimension": dimension,
             "segment": EVERYONE if dimension == OVERALL else F.col(dimension).cast("string"),
             "value": F.when(included, F.col(variable)),
+            "count": 1,
         }
         for (variable, dimension), included in shown.items()
     )

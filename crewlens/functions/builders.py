@@ -1,6 +1,7 @@
 """Generic builders behind every band, label and percentage column."""
 
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -43,4 +44,6 @@ def flag(condition: Column) -> Column:
 
 def scale_percent(score: Column, low: int = SCALE_MIN, high: int = SCALE_MAX) -> Column:
     """Rescale `low`..`high` to 0..100 as decimal(5,2): unclamped, and null if it does not fit."""
-    return ((score.cast("double") - low) * 100 / (high - low)).try_cast("decimal(5,2)")
+    # Whole hundredths become a decimal directly, where a double would be printed and parsed.
+    hundredths = F.rint((score.cast("double") - low) * (10_000 / (high - low))).try_cast("long")
+    return (hundredths.try_cast("decimal(5,0)") * Decimal("0.01")).cast("decimal(5,2)")

@@ -12,35 +12,39 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crewlens.domain import NUMBER, SCALE_MAX, SCALE_MIN, SCORE_COLUMNS
+from crewlens.domain import NUMBER, SCORE_COLUMNS
 from crewlens.functions.builders import flag
 from crewlens.models.fitting import CategoryEffect, LogisticFit, fit_logistic, with_holdout
 from crewlens.operators.reshaping import as_rows
+from crewlens.quality.plausibility import is_plausible
 from crewlens.session import concurrently
 from crewlens.sources.scratch import materialize
 from crewlens.warehouse.workforce import Workforce
 
-# Numeric factors with their plausible ranges. A value outside its range counts as missing.
-RANGES = {
-    **dict.fromkeys(SCORE_COLUMNS, (SCALE_MIN, SCALE_MAX)),
-    "job_level": (1, 5),
-    "stock_option_level": (0, 3),
-    "num_companies_worked": (0, 30),
-    "distance_from_home": (0, 200),
-    "total_working_years": (0, 60),
-    "years_since_last_promotion": (0, 60),
-    "years_at_company": (0, 60),
-    "monthly_income": (1, 1_000_000),
-}
+# A numeric factor outside its plausible range counts as missing.
+MEASURES = (
+    *SCORE_COLUMNS,
+    "job_level",
+    "stock_option_level",
+    "num_companies_worked",
+    "distance_from_home",
+    "total_working_years",
+    "years_since_last_promotion",
+    "years_at_company",
+    "monthly_income",
+)
 # For these, a step matters more at the low end, so they enter as logarithms.
 DIMINISHING = ("years_at_company", "monthly_income")
 CATEGORIES = ("department_name", "job_role_name", "business_travel")
-FACTORS = ("over_time", *RANGES, *CATEGORIES)
+FACTORS = ("over_time", *MEASURES, *CATEGORIES)
 
 CATEGORY_PRIOR_ROWS = 200
 RIDGE_ROWS = 1.0
 RISK_DECIMALS = 4
 
+# A factor that raises the odds by less than this is not worth naming.
+NOTABLE_MULTIPLIER = 1.01
+
 
 def risk_inputs(workforce: Workforce) -> DataFrame:
     """Every employee's factors, flag and holdout mark, stored for the several passes of a fit."""
@@ -109,7 +113,7 @@ def explain_risk(scored: DataFrame, factors: int = 3) -> DataFrame:
     `odds_multiplier` is what the factor does to the odds of leaving. An employee whose risk
     nothing raises gets a single row without a factor.
     """
-    raising = F.filter("terms", lambda term: term["log_odds"] > 0)
+    raising = F.filter("terms", lambda term: term["log_odds"] >= math.log(NOTABLE_MULTIPLIER))
     strongest = F.slice(F.sort_array(raising, asc=False), 1, factors)
     return (
         scored.filter("attrition_flag = 0")
@@ -167,8 +171,8 @@ def _feature(factor: str) -> str:
 def _measures() -> dict[str, Column]:
     """The factors that are numbers, before centring; null where unknown or implausible."""
     measures = {"over_time": F.col("over_time").rlike(r"(?i)\A *yes *\z").cast("int")}
-    for name, (low, high) in RANGES.items():
-        value = F.when(F.col(name).between(low, high), F.col(name))
+    for name in MEASURES:
+        value = F.when(is_plausible(name), F.col(name))
         measures[name] = F.log1p(value) if name in DIMINISHING else value
     return measures
 

@@ -1,7 +1,7 @@
 """Keys and column rules as reports. Parquet enforces none of them, so jobs check them.
 
-Each audit takes many keys at once and checks them all in one shuffle. Values are counted before
-they are compared, so a value repeated a billion times travels as a handful of rows.
+Values are counted before they are compared, so one that is repeated a billion times travels as a
+handful of rows. A table that is bucketed by the key is checked without any shuffle.
 """
 
 from collections.abc import Mapping, Sequence
@@ -27,37 +27,30 @@ class ConstraintViolation(ValueError):
 def key_violations(tables: Mapping[str, DataFrame], keys: Sequence[Key]) -> DataFrame:
     """One row per null or repeated value of each key. The keys must share a type."""
     is_null = F.col("value").isNull()
-    return (
-        _values(tables, keys)
-        .groupBy("key_no", "value")
-        .count()
-        .filter(is_null | (F.col("count") > 1))
-        .select(
-            *_key_names(keys),
-            F.col("value").alias("key_value"),
-            F.when(is_null, "null_key").otherwise("repeated_key").alias("problem"),
-            F.col("count").alias("row_count"),
-        )
+    counts = union_all(_value_counts(tables, [key]) for key in keys)
+    return counts.filter(is_null | (F.col("row_count") > 1)).select(
+        "table_name",
+        "column_name",
+        F.col("value").alias("key_value"),
+        F.when(is_null, "null_key").otherwise("repeated_key").alias("problem"),
+        "row_count",
     )
 
 
 def orphans(tables: Mapping[str, DataFrame], parent_of: Mapping[Key, Key]) -> DataFrame:
-    """One row per foreign-key value that its parent lacks. A null foreign key passes."""
-    children, parents = list(parent_of), list(dict.fromkeys(parent_of.values()))
-    parent_no = F.get(F.lit([parents.index(parent_of[child]) for child in children]), "key_no")
-    return (
-        _values(tables, children)
-        .filter("value IS NOT NULL")
-        .groupBy("key_no", "value")
-        .count()
-        .withColumn("parent_no", parent_no)
-        .join(_values(tables, parents).toDF("parent_no", "value"), ["parent_no", "value"], "anti")
-        .select(
-            *_key_names(children),
-            F.col("value").alias("missing_value"),
-            F.col("count").alias("row_count"),
-        )
-    )
+    """One row per foreign-key value that its parent lacks. A null foreign key passes.
+
+    Each parent is read once, however many keys point to it.
+    """
+
+    def missing_from(parent: Key) -> DataFrame:
+        children = [child for child in parent_of if parent_of[child] == parent]
+        present = tables[parent.table].select(F.col(parent.column).alias("value"))
+        used = _value_counts(tables, children).filter("value IS NOT NULL")
+        return used.join(present, "value", "left_anti")
+
+    missing = union_all(map(missing_from, dict.fromkeys(parent_of.values())))
+    return missing.selectExpr("table_name", "column_name", "value AS missing_value", "row_count")
 
 
 def rule_violations(
@@ -83,19 +76,17 @@ def rule_violations(
 
 def require_none(violations: DataFrame, problem: str) -> None:
     """Raise `ConstraintViolation`, with a few examples, if there are any violations."""
-    if examples := violations.take(EXAMPLES_IN_ERROR):
+    if examples := violations.orderBy(*violations.columns).take(EXAMPLES_IN_ERROR):
         raise ConstraintViolation(f"{problem}, for example {[row.asDict() for row in examples]}")
 
 
-def _values(tables: Mapping[str, DataFrame], keys: Sequence[Key]) -> DataFrame:
-    return union_all(
+def _value_counts(tables: Mapping[str, DataFrame], keys: Sequence[Key]) -> DataFrame:
+    values = union_all(
         tables[key.table].select(F.lit(number).alias("key_no"), F.col(key.column).alias("value"))
         for number, key in enumerate(keys)
     )
-
-
-def _key_names(keys: Sequence[Key]) -> list[Column]:
-    return [
+    return values.groupBy("key_no", "value").agg(
         F.get(F.lit([key.table for key in keys]), "key_no").alias("table_name"),
         F.get(F.lit([key.column for key in keys]), "key_no").alias("column_name"),
-    ]
+        F.count("*").alias("row_count"),
+    )

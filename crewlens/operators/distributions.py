@@ -49,17 +49,19 @@ def hinges() -> tuple[Column, Column]:
 
 
 class Distribution:
-    """The distribution of a column `value` within each combination of all other columns.
+    """The distribution of a column `value` in groups, made from counted values.
 
-    The input is read once, when the distribution is made. Null values are counted but take no
-    part in any statistic; null is an ordinary group.
+    `counts` has a `count` per row, and all its other columns are the group's keys. It is read
+    once, when the distribution is made. Null values are counted but take no part in any
+    statistic; a null key is an ordinary group.
     """
 
-    def __init__(self, values: DataFrame):
-        self.keys = [name for name in values.columns if name != "value"]
-        is_whole = isinstance(values.schema["value"].dataType, IntegralType)
-        values = values.withColumn("value", F.col("value").cast("long" if is_whole else "double"))
-        groups = OrderedGroups.of(values.groupBy(*self.keys, "value").count(), self.keys, "value")
+    def __init__(self, counts: DataFrame):
+        self.keys = [name for name in counts.columns if name not in ("value", "count")]
+        is_whole = isinstance(counts.schema["value"].dataType, IntegralType)
+        value = F.col("value").cast("long" if is_whole else "double").alias("value")
+        distinct = counts.groupBy(*self.keys, value).agg(F.sum("count").alias("count"))
+        groups = OrderedGroups.of(distinct, self.keys, "value")
         weight = F.when(F.col("value").isNotNull(), F.col("count")).otherwise(0)
         self._counts = groups.rows
         self._ranked = groups.with_columns(
@@ -71,7 +73,8 @@ class Distribution:
     @classmethod
     def of(cls, df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> "Distribution":
         """The distribution of each of `columns`, named in `variable`, within the groups of `by`."""
-        return cls(df.unpivot(list(by), list(columns), "variable", "value"))
+        values = df.unpivot(list(by), list(columns), "variable", "value")
+        return cls(values.withColumn("count", F.lit(1)))
 
     def summary(self) -> DataFrame:
         """Per group: counts, extremes, quartiles, mean and sample standard deviation."""

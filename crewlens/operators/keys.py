@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from crewlens.functions.builders import quoted
 from crewlens.session import shuffle_partitions
+from crewlens.sources.scratch import materialize
 
-KEY_BUCKETS_PER_PARTITION = 16
 COPIES_PER_CHUNK = 50_000
 
 
@@ -50,27 +50,22 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return latest.select(*keys, "_latest.*")
 
 
-def with_surrogate_key(
-    df: DataFrame, name: str, key: Sequence[str], start: int = 1, first: Column | None = None
-) -> DataFrame:
-    """Prepend a column that numbers the rows from `start`, without gaps and without a global sort.
+def with_surrogate_key(df: DataFrame, name: str, order: Sequence[Column | str]) -> DataFrame:
+    """Prepend a column that numbers the rows 1 to n in `order`, without passing through one task.
 
-    Rows are hashed by their unique `key` into buckets, and each bucket numbers its own rows from
-    the count of all earlier buckets. The numbers depend only on the keys and the bucket count, so
-    a recomputed task hands out the same ones. Rows that satisfy `first` get the lowest numbers.
+    The rows are sorted in ranges and written down with their position in the range, so a lost
+    executor cannot renumber them. Each range then starts from the size of those before it. If
+    `order` is unique, the numbers are the same on any cluster and no value can overfill a range.
     """
-    buckets = KEY_BUCKETS_PER_PARTITION * shuffle_partitions(df.sparkSession)
-    bucket = F.pmod(F.xxhash64(*key), F.lit(buckets))
-    if first is not None:
-        bucket += F.when(first, 0).otherwise(buckets)
-    rows = df.withColumn("_bucket", bucket)
-    # One row per bucket, however large the table: safe to order in one task and to broadcast.
-    earlier = F.sum("count").over(Window.orderBy("_bucket")) - F.col("count")
-    offsets = rows.groupBy("_bucket").count().select("_bucket", earlier.alias("_offset"))
-    position = F.row_number().over(Window.partitionBy("_bucket").orderBy(*key))
-    number = F.col("_offset") + position + (start - 1)
-    numbered = rows.join(F.broadcast(offsets), "_bucket").select(number.alias(name), "*")
-    return numbered.drop("_bucket", "_offset")
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    marks = {"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
+    rows = materialize(ranged.withColumns(marks))
+    # One row per shuffle partition, however large the table: safe to order and to broadcast.
+    ranges = rows.groupBy("_range").agg(F.count("*").alias("size"), F.max("_position").alias("last"))
+    shift = F.sum("size").over(Window.orderBy("_range")) - F.col("last")
+    shifts = F.broadcast(ranges.select("_range", shift.alias("_shift")))
+    number = F.col("_position") + F.col("_shift")
+    return rows.join(shifts, "_range").select(number.alias(name), *df.columns)
 
 
 def repeat_rows(df: DataFrame, times: Column) -> DataFrame:

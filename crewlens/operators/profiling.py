@@ -1,6 +1,7 @@
 """A first look at any table: structure, missing values, repeats, constants and previews."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from crewlens.functions.builders import quoted
 from crewlens.operators.reshaping import stack
 
 CATEGORICAL, NUMERIC, TEXT, CONSTANT = "categorical", "numeric", "text", "constant"
+GLIMPSE_ROWS = 100
 
 
 def mark_categorical(df: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -84,13 +86,20 @@ def missing_values(df: DataFrame) -> DataFrame:
 
 
 def constant_columns(df: DataFrame) -> list[str]:
-    """The columns with exactly one distinct value, null counting as a value. Takes one scan."""
+    """The columns with exactly one distinct value, null counting as a value.
+
+    Two different values settle a column, and most show them within the first few rows. Only the
+    columns that are still in doubt after those are scanned, and they are scanned in full.
+    """
+    glimpse = df.take(GLIMPSE_ROWS)
+    in_doubt = [name for name in df.columns if len({repr(row[name]) for row in glimpse}) == 1]
+    if not in_doubt:
+        return []
     tests = [
-        f"count(*) > 0 AND count({name}) IN (0, count(*)) AND min({name}) <=> max({name})"
-        for name in map(quoted, df.columns)
+        f"count({name}) IN (0, count(*)) AND min({name}) <=> max({name})"
+        for name in map(quoted, in_doubt)
     ]
-    verdicts = df.selectExpr(*tests).first()
-    return [name for name, is_constant in zip(df.columns, verdicts, strict=True) if is_constant]
+    return list(compress(in_doubt, df.selectExpr(*tests).first()))
 
 
 def drop_constant_columns(df: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from crewlens.dashboard import diversity, turnover, wellbeing
 from crewlens.dashboard.headline import headline_figures
 from crewlens.sources.store import TableStore
-from crewlens.surveys import impact
 from crewlens.warehouse.workforce import Workforce
 
 HEADLINE = "headline"
@@ -20,7 +19,7 @@ TABLES = {
     "diversity_progression": diversity.gender_progression,
     "diversity_composition": diversity.workforce_composition,
     "diversity_retirement": diversity.retirement_exposure,
-    "wellbeing_initiative": lambda workforce: impact.initiative_impact(workforce.pairs()),
+    "wellbeing_initiative": wellbeing.initiative_impact,
     "wellbeing_split": wellbeing.satisfaction_split,
     "wellbeing_segments": wellbeing.satisfaction_by_segment,
     "wellbeing_performance": wellbeing.satisfaction_vs_performance,

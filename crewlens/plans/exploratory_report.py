@@ -21,10 +21,6 @@ logger = logging.getLogger(__name__)
 
 HEADLINE, COLUMN_TYPES, EXTRACT, STATISTICS = "headline", "column_types", "extract", "statistics"
 
-# A column stays numeric if at most this share of its values are words. Otherwise one typing
-# mistake would take income out of the study. `column_types` counts the values this sets aside.
-STRAY_TEXT_SHARE = 0.05
-
 PLOTTED = {*study.KEY_VARIABLES, *(name for pair in study.TRENDS for name in pair)}
 REQUIRED = {"attrition", "job_level", *study.RATE_DIMENSIONS, *PLOTTED}
 
@@ -32,7 +28,8 @@ REQUIRED = {"attrition", "job_level", *study.RATE_DIMENSIONS, *PLOTTED}
 def write_exploratory_report(spark: SparkSession, source: str, output_dir: str) -> DataFrame:
     """Study the employee files at `source`, write all tables and return the headline figures.
 
-    Missing values and repeated rows are counted, not removed.
+    Missing values and repeated rows are counted, not removed. A stray word in a numeric column
+    is treated as missing in the statistics, and counted in the table of column types.
     """
     delivery = open_delivery(spark, source)
     names = _column_names(delivery)
@@ -41,7 +38,8 @@ def write_exploratory_report(spark: SparkSession, source: str, output_dir: str)
     with TableStore(spark, output_dir).release() as release:
         types = csv_inference.infer_types(rows, names)
         release.write_all({COLUMN_TYPES: types, HEADLINE: lambda: headline_figures(text)})
-        typed = csv_inference.apply_types(text, release.read(COLUMN_TYPES), STRAY_TEXT_SHARE)
+        tolerance = csv_inference.STRAY_TEXT_SHARE
+        typed = csv_inference.apply_types(text, release.read(COLUMN_TYPES), tolerance)
         release.write(EXTRACT, _plottable(typed))
         release.write_all(_study_tables(release.read(EXTRACT)))
     return release.read(HEADLINE)

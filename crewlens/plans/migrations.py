@@ -1,15 +1,18 @@
 """Schema migrations of deployed tables, with checks before and after.
 
 A migration writes a new table and leaves the one it read alone. It is safe to repeat, and to run
-on a table that is already migrated.
+on a table that is already migrated. Its reports, including the new structure and a preview, are
+written beside the table.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewlens.domain import ENVIRONMENT, Score
+from crewlens.domain import ENVIRONMENT, NUMBER, Score
+from crewlens.functions.attributes import years_since
 from crewlens.functions.builders import scale_percent
 from crewlens.operators.constraints import ConstraintViolation, require_none
+from crewlens.operators.profiling import head, structure
 from crewlens.quality.movement_dates import date_range, time_components
 from crewlens.sources.store import Tables, TableStore
 from crewlens.warehouse.load_checks import percent_summary
@@ -17,7 +20,10 @@ from crewlens.warehouse.model import MOVEMENT, SATISFACTION
 
 LOST_TIMES, DATE_RANGE = "lost_times_of_day", "movement_date_range"
 PERCENT_COUNTS, PERCENT_SUMMARY = "percentage_counts", "percentage_summary"
+STRUCTURE, PREVIEW = "structure", "preview"
+
 PERCENT_TYPE = "decimal(5,2)"
+PREVIEW_ROWS = 20
 
 
 def narrow_movement_date(movement: DataFrame, output_dir: str, allow_loss: bool = False) -> Tables:
@@ -32,8 +38,17 @@ def narrow_movement_date(movement: DataFrame, output_dir: str, allow_loss: bool
         require_none(losses, "Times of day would be lost")
 
     migrated = movement.withColumn("date_movement", F.col("date_movement").cast("date"))
+    dated = migrated.select(NUMBER, "years_since_last_promotion", "date_movement").dropna(
+        subset="date_movement"
+    )
+    reports = {
+        LOST_TIMES: losses,
+        DATE_RANGE: date_range(movement),
+        STRUCTURE: structure(migrated),
+        PREVIEW: _preview(dated.withColumn("years_since", years_since(F.col("date_movement")))),
+    }
     with TableStore(movement.sparkSession, output_dir).release() as release:
-        release.write_all({MOVEMENT: migrated, LOST_TIMES: losses, DATE_RANGE: date_range(movement)})
+        release.write_all({MOVEMENT: migrated} | reports)
         written = release.read(MOVEMENT)
         _require_structure(written, dict(movement.dtypes) | {"date_movement": "date"})
         _require_same(release.read(DATE_RANGE).first(), date_range(written).first())
@@ -59,11 +74,21 @@ def add_score_percentage(
         _require_structure(written, dict(satisfaction.dtypes) | {column: PERCENT_TYPE})
         _require_same(satisfaction.count(), written.count())
         counts = written.groupBy(score.column, column).agg(F.count("*").alias("row_count"))
-        summary = percent_summary(written, [column])
-        release.write_all({PERCENT_COUNTS: counts, PERCENT_SUMMARY: summary})
+        release.write_all(
+            {
+                PERCENT_COUNTS: counts,
+                PERCENT_SUMMARY: percent_summary(written, [column]),
+                STRUCTURE: structure(written),
+                PREVIEW: _preview(written.select(NUMBER, score.column, column)),
+            }
+        )
     return release
 
 
+def _preview(rows: DataFrame) -> DataFrame:
+    return head(rows, PREVIEW_ROWS, rows.columns)
+
+
 def _require_type(table: DataFrame, column: str, *allowed: str) -> None:
     found = dict(table.dtypes).get(column, "missing")
     if found not in allowed:

@@ -16,6 +16,7 @@ from crewlens.warehouse import history, model
 from crewlens.warehouse.workforce import Warehouse, Workforce
 
 STEP = "history"
+BASELINE_COLUMNS = ("attrition_flag", *SCORE_COLUMNS)
 
 
 def integrate_survey(
@@ -47,6 +48,7 @@ def load_both_waves(
     release: Release, workforce: Workforce, staged_survey: DataFrame, as_of: date = AS_OF
 ) -> None:
     """Store the baseline and the follow-up, setting undated and unknown respondents aside."""
+    workforce = workforce.frozen(*BASELINE_COLUMNS)
     follow_up = history.screen_answers(history.survey_answers(staged_survey), workforce.employees())
     both = _baseline(workforce, as_of).unionByName(follow_up)
     history.load_waves(release, both, [BASELINE_WAVE, FOLLOW_UP_WAVE])
@@ -60,6 +62,7 @@ def append_pulse_waves(
     A new history starts with the baseline. Redelivered responses count once.
     """
     store = TableStore(workforce.spark, output_dir)
+    workforce = workforce.frozen(*BASELINE_COLUMNS)
     if history.HISTORY not in store.current():
         with store.release() as release:
             history.load_waves(release, _baseline(workforce, as_of), [BASELINE_WAVE])

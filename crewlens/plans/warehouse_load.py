@@ -1,6 +1,7 @@
 """From employee files to a checked and published warehouse."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,7 +51,7 @@ def build_warehouse(
     if version is not None and store.last_inputs(STEP) == inputs:
         return
     with store.release(STEP, inputs) as release:
-        intake = screen_employees(staged)
+        intake = screen_employees(staged, model.ROW_KEY)
         buckets = model.bucket_count(staged)
         concurrently(
             store.spark,
@@ -59,7 +60,8 @@ def build_warehouse(
                 lambda: release.write(REFUSED_EMPLOYEES, intake.refused),
             ],
         )
-        model.check_keys(release)
+        checks = (model.check_primary_keys, model.check_foreign_keys)
+        concurrently(store.spark, [partial(check, release) for check in checks])
 
 
 def warehouse_date(store: TableStore) -> date:

@@ -6,7 +6,7 @@ from crewlens.domain import NUMBER
 from crewlens.operators import constraints, profiling
 from crewlens.operators.constraints import Key
 from crewlens.operators.reshaping import stack
-from crewlens.quality import movement_dates
+from crewlens.quality import movement_dates, plausibility
 from crewlens.sources.tables import read_table, read_tables
 from crewlens.warehouse.workforce import staged_workforce
 
@@ -69,6 +69,16 @@ def audit_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(reports, "table_name")
 
 
+def audit_plausibility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged rows with off-scale codes or impossible careers, counted per rule."""
+    return plausibility.implausible_values(read_table(spark, data_dir, "stg_employee_raw"))
+
+
+def audit_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories in the extract that are a commoner one in another case or with outer spaces."""
+    return plausibility.spelling_variants(read_table(spark, data_dir, "stg_employee_raw"))
+
+
 def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole-row repeats in the staged tables and the two feeds."""
     tables = read_tables(spark, data_dir, *DELIVERED_TABLES)

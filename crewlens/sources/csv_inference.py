@@ -17,6 +17,9 @@ DECIMAL_PATTERN = r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\
 TYPES = ("int", "bigint", "double", "string")
 TEXT_WIDTH = TYPES.index("string")
 
+# A tolerance that suits analysis, where one typing mistake should not cost a whole column.
+STRAY_TEXT_SHARE = 0.05
+
 
 def split_rows(lines: DataFrame, field_count: int) -> DataFrame:
     """The lines that have exactly `field_count` fields, as an array column `fields`."""

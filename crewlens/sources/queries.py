@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from crewlens.operators.reshaping import stack
 from crewlens.sources import schemas
-from crewlens.sources.csv_inference import infer_types, split_rows
+from crewlens.sources.csv_inference import STRAY_TEXT_SHARE, infer_types, read_inferred, split_rows
 from crewlens.sources.csv_parsing import parse_lines
 from crewlens.sources.deliveries import open_delivery
 from crewlens.sources.tables import table_path
@@ -21,12 +21,19 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return inferred.drop("text_count", "number_type")
 
 
+def employee_csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The employee files' rows, named after their header and typed by their content."""
+    delivery = open_delivery(spark, table_path(data_dir, "employee_csv_lines"))
+    return read_inferred(delivery, STRAY_TEXT_SHARE)
+
+
 def csv_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bad lines of both deliveries, counted per file and reason, to send back to the sites."""
-    lines = {
-        name: parse_lines(open_delivery(spark, table_path(data_dir, name)).lines(), schema)
-        for name, schema in DELIVERIES.items()
-    }
-    verdicts = stack({name: df.select("file_name", "reason") for name, df in lines.items()}, "delivery")
+
+    def reasons(name: str) -> DataFrame:
+        lines = open_delivery(spark, table_path(data_dir, name)).lines()
+        return parse_lines(lines, DELIVERIES[name]).select("file_name", "reason")
+
+    verdicts = stack({name: reasons(name) for name in DELIVERIES}, "delivery")
     counts = verdicts.groupBy(*verdicts.columns).agg(F.count("reason").alias("line_count"))
     return counts.filter("line_count > 0")

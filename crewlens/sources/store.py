@@ -34,7 +34,7 @@ class Layout:
     """How a table's files are arranged for its usual filters, look-ups and joins.
 
     `bucket_by` suits a unique key: tables with equal `buckets` join on it without a shuffle.
-    Without it, `sort_by` gives each file its own range of values, so a frequent value spans files.
+    Within a bucket, rows are sorted by `sort_by` and then by the key.
     """
 
     partition_by: str | None = None
@@ -163,9 +163,6 @@ class Release(Tables):
                 .saveAsTable(_catalog_name(name, path), "parquet", partitionBy=partition, path=path)
             )
             return [folder]
-        if layout.sort_by:
-            order = [*partition, *layout.sort_by]
-            df = df.repartitionByRange(*order).sortWithinPartitions(*order)
         df.write.parquet(path, partitionBy=partition)
         if not partition:
             return [folder]
@@ -222,6 +219,13 @@ class TableStore:
             with self.release(step, inputs) as release:
                 work(release)
 
+    def unused_folders(self) -> list[str]:
+        """Superseded and abandoned loads. They can be deleted once no job is using them."""
+        tables = self.current()
+        used = {"/".join(path.split("/")[:2]) for name in tables for path in tables.folders(name)}
+        loads = (f"{name}/{load}" for name in tables for load in self._root.names_in(name))
+        return [f"{self.uri}/{load}" for load in loads if load not in used]
+
     def _latest(self) -> dict:
         while self._root.has(_release_file(self._number + 1)):
             self._number += 1

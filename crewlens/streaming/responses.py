@@ -12,7 +12,7 @@ from crewlens.domain import JOB, NUMBER, SCORE_COLUMNS, SCORES
 from crewlens.functions.scores import score_descriptions, score_total
 from crewlens.session import concurrently
 from crewlens.sources.scratch import materialize
-from crewlens.sources.store import Layout, Release, TableStore
+from crewlens.sources.store import Release, TableStore
 from crewlens.streaming.keyed_table import KeyedTable
 from crewlens.streaming.runner import start_job
 from crewlens.surveys.pulses import SUBMISSION_ORDER
@@ -33,15 +33,15 @@ def ingest_history(
 ) -> StreamingQuery:
     """Append each response once to a labelled history, stored by wave, or to its quarantine."""
     employees = materialize(workforce.employees())
-    by_wave = Layout(history.WAVE)
 
     def append(release: Release, batch: DataFrame) -> None:
         screened = history.screen_answers(history.pulse_answers(batch), employees)
         screened = screened.withColumnRenamed("answer_id", "response_id").persist()
         columns = ("response_id", NUMBER, "survey_type", "survey_date", *SCORE_COLUMNS)
         accepted = screened.filter("reason IS NULL").select(*columns, *score_descriptions())
+        accepted = history.with_wave_folder(accepted)
         writes = [
-            lambda: release.append(RESPONSE_HISTORY, history.with_wave_folder(accepted), by_wave),
+            lambda: release.append(RESPONSE_HISTORY, accepted, history.BY_WAVE),
             lambda: release.append(REFUSED_RESPONSES, screened.filter("reason IS NOT NULL")),
         ]
         try:

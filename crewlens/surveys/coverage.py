@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewlens.domain import NUMBER
+from crewlens.domain import JOB, NUMBER
+from crewlens.functions.arithmetic import percent
 from crewlens.functions.scores import score_means
+from crewlens.operators.reshaping import OVERALL, by_segment
 from crewlens.warehouse.workforce import Workforce
 
 # 2^14 registers give a standard error of 0.8%, and near-exact counts for small groups.
@@ -18,6 +20,25 @@ def missing_respondents(workforce: Workforce) -> DataFrame:
     return active.filter("department_name IS NOT NULL").join(respondents, NUMBER, "left_anti")
 
 
+def response_rates(workforce: Workforce) -> DataFrame:
+    """The share of active employees who answered the follow-up, overall and per department.
+
+    The baseline job satisfaction of those who did and did not answer shows whether the silent
+    ones were less content, in which case the follow-up paints too bright a picture.
+    """
+    respondents = workforce.answers_after().select(NUMBER, F.lit(True).alias("answered")).distinct()
+    active = workforce.active("department_name", JOB.column).join(respondents, NUMBER, "left")
+    answered, score = F.col("answered").isNotNull(), F.col(JOB.column)
+    departments = active.withColumnRenamed("department_name", "department")
+    return by_segment(departments, OVERALL, "department").agg(
+        F.count("*").alias("headcount"),
+        F.count_if(answered).alias("respondents"),
+        percent(F.count_if(answered), F.count("*")).alias("response_pct"),
+        F.avg(F.when(answered, score)).alias("respondent_job_sat"),
+        F.avg(F.when(~answered, score)).alias("silent_job_sat"),
+    )
+
+
 def wave_summary(history: DataFrame) -> DataFrame:
     """Per wave: its rows, different employees, first and last day, and the five means."""
     return history.groupBy("survey_type").agg(
@@ -58,10 +79,16 @@ def approximate_reach(responses: DataFrame, workforce: Workforce) -> DataFrame:
     One sketch is built per department and wave, and the totals merge those sketches.
     """
     answered = responses.select("survey_type", NUMBER).dropna().distinct()
-    return (
+    group = ("department_name", "survey_type")
+    sketches = (
         answered.join(workforce.employees("department_name").dropna(), NUMBER)
-        .groupBy("department_name", "survey_type")
+        .groupBy(*group)
         .agg(F.hll_sketch_agg(NUMBER, SKETCH_BITS).alias("sketch"))
-        .cube("department_name", "survey_type")
-        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("respondents"))
     )
+    for name in group:
+        sketches = sketches.withColumn(name, F.explode(F.array(name, F.lit(None))))
+    # A row of nulls adds nobody, but gives the grand total its row when nobody has answered.
+    nobody = workforce.spark.range(0, 1, 1, 1).select()
+    estimate = F.zeroifnull(F.hll_sketch_estimate(F.hll_union_agg("sketch")))
+    merged = sketches.unionByName(nobody, allowMissingColumns=True).groupBy(*group)
+    return merged.agg(estimate.alias("respondents"))

@@ -33,6 +33,11 @@ def missing_respondents(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.missing_respondents(surveyed_workforce(spark, data_dir))
 
 
+def survey_response_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many active employees answered the follow-up, and how content the silent ones were."""
+    return coverage.response_rates(surveyed_workforce(spark, data_dir))
+
+
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten respondents whose scores rose most and the ten whose scores fell most."""
     return impact.top_movers(surveyed_workforce(spark, data_dir).pairs())

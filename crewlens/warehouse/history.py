@@ -6,6 +6,7 @@ Each source is first brought into one shape, an *answer*: `survey_type` (the wav
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,6 @@ from crewlens.functions.scores import score_descriptions
 from crewlens.operators.joins import join_spread
 from crewlens.operators.keys import with_surrogate_key
 from crewlens.session import concurrently
-from crewlens.sources.scratch import materialize
 from crewlens.sources.store import Layout, Release, Tables
 
 HISTORY = "f_satisfaction_history"
@@ -25,9 +25,7 @@ REFUSED_ANSWERS = "quarantine_answers"
 
 WAVE = "wave"
 ESCAPED = "escaped-"
-
-# The id is part of the order so that an employee with very many answers spans several files.
-HISTORY_LAYOUT = Layout(WAVE, sort_by=(NUMBER, HISTORY_KEY))
+BY_WAVE = Layout(partition_by=WAVE)
 
 
 def baseline_answers(active: DataFrame, as_of: date = AS_OF) -> DataFrame:
@@ -68,34 +66,23 @@ def load_waves(release: Release, screened: DataFrame, waves: Sequence[str] | Non
     `waves` defaults to those that occur in `screened`. All other waves keep their files and ids,
     and new ids continue from theirs, baseline rows first. Refused answers go to the quarantine.
     """
-    screened = materialize(screened)
-    if waves is None:
-        offered = screened
-    else:
-        offered = release.spark.range(1).select(F.explode(F.lit(list(waves))).alias("survey_type"))
-    replaced = [row[WAVE] for row in with_wave_folder(offered).select(WAVE).distinct().collect()]
-
-    last_id = 0
-    if release.partitions(HISTORY).difference(replaced):
-        kept = release.read(HISTORY).filter(~F.col(WAVE).isin(replaced))
-        (last_id,) = kept.agg(F.max(HISTORY_KEY)).first()
-    numbered = with_surrogate_key(
-        screened.filter("reason IS NULL").drop("reason"),
-        HISTORY_KEY,
-        ["survey_type", "answer_id"],
-        start=last_id + 1,
-        first=F.col("survey_type") == BASELINE_WAVE,
-    )
+    # Numbering also lays the rows out: each file gets a range of one wave's employees. The answer
+    # id is part of the order so that an employee with very many answers spans several files.
+    is_refused = F.col("reason").isNotNull()
+    order = [is_refused, F.col(WAVE) != BASELINE_WAVE, WAVE, NUMBER, "answer_id"]
+    numbered = with_surrogate_key(with_wave_folder(screened), HISTORY_KEY, order)
+    replaced = _wave_folders(numbered, waves)
+
     columns = (HISTORY_KEY, NUMBER, "survey_date", *SCORE_COLUMNS, "survey_type")
-    history = with_wave_folder(numbered.select(*columns, *score_descriptions()))
-    refused = with_wave_folder(screened.filter("reason IS NOT NULL"))
-    concurrently(
-        release.spark,
-        [
-            lambda: release.replace_partitions(HISTORY, history, HISTORY_LAYOUT, replaced),
-            lambda: release.replace_partitions(REFUSED_ANSWERS, refused, Layout(WAVE), replaced),
-        ],
+    history = (
+        numbered.filter(~is_refused)
+        .sortWithinPartitions(WAVE, HISTORY_KEY)
+        .withColumn(HISTORY_KEY, F.col(HISTORY_KEY) + _last_id(release, without=replaced))
+        .select(*columns, *score_descriptions(), WAVE)
     )
+    tables = {HISTORY: history, REFUSED_ANSWERS: numbered.filter(is_refused).drop(HISTORY_KEY)}
+    write = partial(release.replace_partitions, layout=BY_WAVE, replaced=replaced)
+    concurrently(release.spark, [partial(write, name, rows) for name, rows in tables.items()])
 
 
 def with_wave_folder(answers: DataFrame) -> DataFrame:
@@ -114,6 +101,20 @@ def read_waves(tables: Tables, name: str = HISTORY) -> DataFrame:
     return stored.drop(WAVE)
 
 
+def _wave_folders(answers: DataFrame, waves: Sequence[str] | None) -> list[str]:
+    if waves is not None:
+        names = F.explode(F.lit(list(waves))).alias("survey_type")
+        answers = with_wave_folder(answers.sparkSession.range(0, 1, 1, 1).select(names))
+    return [row[WAVE] for row in answers.select(WAVE).distinct().collect()]
+
+
+def _last_id(tables: Tables, without: Sequence[str]) -> int:
+    if not tables.partitions(HISTORY).difference(without):
+        return 0
+    kept = tables.read(HISTORY).filter(~F.col(WAVE).isin(without))
+    return kept.agg(F.max(HISTORY_KEY)).first()[0]
+
+
 def _answers(rows: DataFrame, wave: Column, answer_id: Column, day: Column) -> DataFrame:
     return rows.select(
         wave.alias("survey_type"),

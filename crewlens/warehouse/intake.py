@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from crewlens.domain import NUMBER
 from crewlens.functions.builders import first_match
 from crewlens.operators.joins import Lookup
-from crewlens.operators.keys import collapse_by_key, repeat_rows
+from crewlens.operators.keys import collapse_by_key, repeat_rows, with_surrogate_key
 from crewlens.operators.reshaping import union_all
 from crewlens.sources.scratch import materialize
 
@@ -31,9 +31,16 @@ def accepted_employees(staged: DataFrame, columns: Collection[str] | None = None
     return _accepted(collapse_by_key(_complete(staged), NUMBER, columns))
 
 
-def screen_employees(staged: DataFrame) -> Intake:
-    """Divide the staged rows into employees and refused rows, each with its `reason`."""
-    numbers = materialize(collapse_by_key(_complete(staged), NUMBER))
+def screen_employees(staged: DataFrame, row_key: str | None = None) -> Intake:
+    """Divide the staged rows into employees and refused rows, each with its `reason`.
+
+    If `row_key` is given, a column of that name numbers the employees from 1.
+    """
+    numbers = collapse_by_key(_complete(staged), NUMBER)
+    if row_key:
+        numbers = with_surrogate_key(numbers, row_key, ["conflicting", NUMBER])
+    else:
+        numbers = materialize(numbers)
     missing = first_match({reason: F.col(name).isNull() for name, reason in REQUIRED.items()})
     conflicts = Lookup(numbers.filter("conflicting").select(NUMBER))
     surplus_copies = repeat_rows(numbers.filter("NOT conflicting"), F.col("row_count") - 1)

@@ -17,7 +17,7 @@ from crewlens.operators.keys import with_surrogate_key
 from crewlens.session import concurrently, shuffle_partitions
 from crewlens.sources.schemas import MOVEMENT_FIELDS, SATISFACTION_FIELDS
 from crewlens.sources.store import AS_COMPUTED, Layout, Release, Tables
-from crewlens.warehouse.derived import derive, source_fields
+from crewlens.warehouse.derived import derive
 
 DEPARTMENT = "d_department"
 JOB_ROLE = "d_job_role"
@@ -87,6 +87,10 @@ COLUMNS = {
 }
 TABLES = tuple(COLUMNS)
 
+# These tables take their surrogate keys from a single numbering of the employees.
+NUMBERED_TABLES = (EDUCATION, MOVEMENT, SATISFACTION)
+ROW_KEY = "row_key"
+
 FOREIGN_KEYS = {
     Key(EDUCATION, NUMBER): Key(EMPLOYEE, NUMBER),
     Key(MOVEMENT, NUMBER): Key(EMPLOYEE, NUMBER),
@@ -125,14 +129,9 @@ def job_role_dimension(employees: DataFrame) -> DataFrame:
 
 
 def per_employee_table(employees: DataFrame, table: str, as_of: date = AS_OF) -> DataFrame:
-    """One of the four tables with a row per employee.
-
-    Rows are numbered before their labels are derived, so only source fields are shuffled.
-    """
-    key, *columns = COLUMNS[table]
-    if key != NUMBER:
-        fields = employees.select(*sorted(source_fields(columns)))
-        employees = with_surrogate_key(fields, key, [NUMBER])
+    """One of the four tables with a row per employee. Its surrogate key, if any, is `ROW_KEY`."""
+    if table in NUMBERED_TABLES:
+        employees = employees.withColumnRenamed(ROW_KEY, COLUMNS[table][0])
     return derive(employees, COLUMNS[table], as_of)
 
 
@@ -179,21 +178,31 @@ def write_tables(
         layout = replace(LAYOUTS[table], buckets=buckets) if table in LAYOUTS else AS_COMPUTED
         release.write(table, rows, layout)
 
-    concurrently(release.spark, [partial(write, table) for table in tables if table != MOVEMENT])
-    if MOVEMENT in tables:
-        write(MOVEMENT)
+    def writers(*candidates: str) -> list:
+        return [partial(write, table) for table in candidates if table in tables]
+
+    def write_dimensions_then_movement() -> None:
+        concurrently(release.spark, writers(DEPARTMENT, JOB_ROLE))
+        concurrently(release.spark, writers(MOVEMENT))
 
+    independent = writers(EMPLOYEE, EDUCATION, SATISFACTION)
+    concurrently(release.spark, [write_dimensions_then_movement, *independent])
 
-def check_keys(stored: Tables) -> None:
-    """Raise `ConstraintViolation` unless all primary and foreign keys of the stored tables hold."""
+
+def check_primary_keys(stored: Tables) -> None:
+    """Raise `ConstraintViolation` if a stored table has a null or repeated key."""
     tables = {name: stored.read(name) for name in TABLES if name in stored}
-    primary = [Key(name, COLUMNS[name][0]) for name in tables]
-    foreign = {
+    keys = [Key(name, COLUMNS[name][0]) for name in tables]
+    require_none(key_violations(tables, keys), "A primary key is broken")
+
+
+def check_foreign_keys(stored: Tables) -> None:
+    """Raise `ConstraintViolation` if a stored table points to a row that another one lacks."""
+    keys = {
         child: parent
         for child, parent in FOREIGN_KEYS.items()
-        if child.table in tables and parent.table in tables
+        if child.table in stored and parent.table in stored
     }
-    checks = [lambda: require_none(key_violations(tables, primary), "A primary key is broken")]
-    if foreign:
-        checks.append(lambda: require_none(orphans(tables, foreign), "A foreign key has no parent"))
-    concurrently(stored.spark, checks)
+    if keys:
+        tables = {name: stored.read(name) for name in TABLES if name in stored}
+        require_none(orphans(tables, keys), "A foreign key has no parent")

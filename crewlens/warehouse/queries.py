@@ -8,7 +8,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from crewlens.domain import AS_OF, NUMBER
-from crewlens.sources.scratch import materialize, scratch_folder
+from crewlens.operators.keys import with_surrogate_key
+from crewlens.sources.scratch import scratch_folder
 from crewlens.sources.store import Tables, TableStore
 from crewlens.sources.tables import read_table
 from crewlens.warehouse import load_checks, model, views
@@ -103,10 +104,9 @@ def _build(spark: SparkSession, data_dir: str, *tables: str, as_of: date = AS_OF
     staged = read_table(spark, data_dir, "stg_employee_raw")
     fields = source_fields(column for table in tables for column in model.COLUMNS[table])
     employees = accepted_employees(staged, fields)
-    related = len(tables) > 1
+    if set(tables) & set(model.NUMBERED_TABLES):
+        employees = with_surrogate_key(employees, model.ROW_KEY, [NUMBER])
     with TableStore(spark, scratch_folder(spark)).release() as release:
-        records = materialize(employees) if related else employees
-        model.write_tables(release, records, model.bucket_count(staged), as_of, tables)
-        if related:
-            model.check_keys(release)
+        model.write_tables(release, employees, model.bucket_count(staged), as_of, tables)
+        model.check_foreign_keys(release)
     return release

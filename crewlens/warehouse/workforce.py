@@ -47,8 +47,8 @@ class Workforce(ABC):
     def answers_after(self) -> DataFrame:
         """The scores given after the initiative. An employee may have answered repeatedly."""
 
-    def frozen(self) -> "Workforce":
-        """A workforce that is cheap to read many times and gives the same rows each time."""
+    def frozen(self, *columns: str) -> "Workforce":
+        """A workforce whose `columns` (by default all) are cheap to read again and never change."""
         return self
 
     def active(self, *columns: str) -> DataFrame:
@@ -96,9 +96,10 @@ class StagedWorkforce(Workforce):
             raise ValueError("This workforce was opened without its follow-up survey")
         return self._survey.filter("datasurvey IS NOT NULL").select(NUMBER, *SCORE_COLUMNS)
 
-    def frozen(self) -> Workforce:
+    def frozen(self, *columns: str) -> Workforce:
+        records = materialize(self._records(source_fields(columns) or None))
         survey = None if self._survey is None else materialize(self._survey)
-        return _AcceptedWorkforce(materialize(self._records(None)), survey, self._as_of)
+        return _AcceptedWorkforce(records, survey, self._as_of)
 
     def _records(self, fields: Collection[str] | None) -> DataFrame:
         return accepted_employees(self._extract, fields)
@@ -107,7 +108,7 @@ class StagedWorkforce(Workforce):
 class _AcceptedWorkforce(StagedWorkforce):
     """An extract that has already passed the intake."""
 
-    def frozen(self) -> Workforce:
+    def frozen(self, *columns: str) -> Workforce:
         return self
 
     def _records(self, fields: Collection[str] | None) -> DataFrame:

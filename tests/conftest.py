@@ -14,7 +14,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # A zone whose clocks have jumped at midnight, to show that no result depends on one.
             "spark.sql.session.timeZone": "America/Sao_Paulo",
