@@ -1,4 +1,4 @@
-"""All queries by name. A query is a public function of `(spark, data_dir)` in a `queries` module."""
+"""All queries by name: the public functions of `(spark, data_dir)` in the `queries` modules."""
 
 import inspect
 from collections.abc import Callable

@@ -14,6 +14,7 @@ from crewlens.operators.keys import latest_per_key
 from crewlens.sources.schemas import EMPLOYEE
 
 VERSION = ("last_changed_at", "last_change_id")
+ERASED_FIELDS = tuple(name for name in EMPLOYEE.names if name != NUMBER)
 
 
 def screen_changes(changes: DataFrame) -> DataFrame:
@@ -31,7 +32,7 @@ def refused_changes(changes: DataFrame) -> DataFrame:
 
 def change_records(changes: DataFrame) -> DataFrame:
     """One record per usable change."""
-    fields = [f"if(is_deleted, NULL, {name}) AS {name}" for name in EMPLOYEE.names if name != NUMBER]
+    fields = [f"if(is_deleted, NULL, {name}) AS {name}" for name in ERASED_FIELDS]
     version = ("changed_at AS last_changed_at", "change_id AS last_change_id")
     usable = screen_changes(changes).filter("reason IS NULL")
     return usable.selectExpr(NUMBER, *fields, *version, "is_deleted")

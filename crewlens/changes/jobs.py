@@ -43,7 +43,7 @@ def merge_dimensions(
     """Add the extract's new departments and roles to the deployed dimensions."""
     positions = accepted_employees(staged, spells.POSITION).select(*spells.POSITION)
     positions = materialize(positions.distinct())
-    seen_departments = positions.select(F.col("department").alias("department_name")).dropna()
+    seen_names = positions.select(F.col("department").alias("department_name")).dropna()
     seen_roles = positions.selectExpr("job_role AS job_role_name", "job_level")
     seen_roles = seen_roles.filter("job_role_name IS NOT NULL")
 
@@ -52,7 +52,7 @@ def merge_dimensions(
             departments, roles = release.read(DEPARTMENT), release.read(JOB_ROLE)
         release.write_all(
             {
-                DEPARTMENT: lambda: extend_dimension(departments, "department_id", seen_departments),
+                DEPARTMENT: lambda: extend_dimension(departments, "department_id", seen_names),
                 JOB_ROLE: lambda: extend_dimension(roles, "job_role_id", seen_roles),
             }
         )

@@ -52,7 +52,8 @@ def add_waves(spark: SparkSession, data_dir: str, warehouse: str):
     """Add or replace the pulse waves of a data folder in a warehouse."""
     as_of = warehouse_load.warehouse_date(TableStore(spark, warehouse))
     pulses = read_table(spark, data_dir, "pulse_responses")
-    return survey_load.append_pulse_waves(Warehouse.open(spark, warehouse), pulses, warehouse, as_of)
+    workforce = Warehouse.open(spark, warehouse)
+    return survey_load.append_pulse_waves(workforce, pulses, warehouse, as_of)
 
 
 def impact_report(

@@ -58,7 +58,7 @@ def members(extract: DataFrame, name: str) -> DataFrame:
 
 
 def with_cohorts(extract: DataFrame) -> DataFrame:
-    """Each row under 'all' and again under its own `cohort`, so one grouping describes all three."""
+    """Each row under 'all' and again under its own `cohort`, so one grouping serves all three."""
     names = F.explode(F.array(F.lit(EVERYONE), cohort()))
     return extract.withColumn("cohort", names).filter("cohort IS NOT NULL")
 

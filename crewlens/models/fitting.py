@@ -1,5 +1,6 @@
 """What the learned models share: the holdout, category effects and logistic regression."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from crewlens.domain import NUMBER
 from crewlens.operators.joins import Lookup
+from crewlens.operators.profiling import constant_columns
 from crewlens.sources.scratch import materialize
 
 HOLDOUT_EVERY = 5
@@ -50,26 +52,33 @@ class CategoryEffect:
 class LogisticFit:
     intercept: float
     coefficients: dict[str, float]
-    converged: bool
+    is_determined: bool
 
 
 def fit_logistic(
     training: DataFrame, label: str, features: Sequence[str], ridge: float = 0.0
 ) -> LogisticFit:
-    """Fit a logistic model by reweighted least squares, which needs only a handful of passes.
+    """Fit a logistic model to rows without nulls. Reweighted least squares needs few passes.
 
-    `training` must have no nulls and hold both labels.
+    `ridge` penalises the squared coefficients against the total log-likelihood. A constant
+    feature gets a coefficient of 0, and so do all if the label is constant. In those cases, and
+    if the iteration does not settle, the fit is usable but not `is_determined`.
     """
-    assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(training)
-    examples = assembled.select("features", F.col(label).cast("double").alias("label")).persist()
+    examples = training.select(*features, F.col(label).cast("double").alias("label")).persist()
     try:
+        rows, positives = examples.selectExpr("count(*)", "count_if(label = 1)").first()
+        # Given a constant feature, MLlib's solver can silently return zeros for all of them.
+        constant = constant_columns(examples)
+        varying = [name for name in features if name not in constant]
+        no_effects = dict.fromkeys(features, 0.0)
+        if not (varying and 0 < positives < rows):
+            log_odds = math.log((positives + 0.5) / (rows - positives + 0.5))
+            return LogisticFit(log_odds, no_effects, is_determined=False)
         model = GeneralizedLinearRegression(
-            family="binomial", regParam=ridge, maxIter=MAX_ITERATIONS, tol=TOLERANCE
-        ).fit(examples)
+            family="binomial", regParam=ridge / rows, maxIter=MAX_ITERATIONS, tol=TOLERANCE
+        ).fit(VectorAssembler(inputCols=varying, outputCol="features").transform(examples))
     finally:
         examples.unpersist()
-    return LogisticFit(
-        model.intercept,
-        dict(zip(features, model.coefficients.toArray().tolist(), strict=True)),
-        model.summary.numIterations < MAX_ITERATIONS,
-    )
+    effects = dict(zip(varying, model.coefficients.toArray().tolist(), strict=True))
+    settled = model.summary.numIterations < MAX_ITERATIONS
+    return LogisticFit(model.intercept, no_effects | effects, settled and not constant)

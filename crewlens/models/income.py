@@ -7,7 +7,7 @@ in turn, each from what the earlier ones leave unexplained, with one aggregate a
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewlens.models.fitting import CategoryEffect, with_holdout
@@ -56,9 +56,8 @@ class IncomeModel:
         for number, effect in enumerate(self.effects):
             rows = effect.add_to(rows, f"effect_{number}")
             log_income += F.col(f"effect_{number}")
-        expected = F.exp(log_income)
-        ratio = F.col(INCOME) / expected
-        return rows.select(*inputs.columns, expected.alias("expected_income"), ratio.alias("pay_ratio"))
+        scored = rows.select(*inputs.columns, F.exp(log_income).alias("expected_income"))
+        return scored.withColumn("pay_ratio", F.col(INCOME) / F.col("expected_income"))
 
 
 def holdout_quality(scored: DataFrame) -> DataFrame:
@@ -69,7 +68,7 @@ def holdout_quality(scored: DataFrame) -> DataFrame:
     baseline = F.coalesce("level_median", training.agg(median_income).scalar())
     held_out = Lookup(by_level).attach(paid.filter("is_holdout"), ["level"])
 
-    def median_error(estimate: str):
+    def median_error(estimate: str) -> Column:
         return F.percentile_approx(F.abs(F.col(estimate) / F.col(INCOME) - 1), 0.5)
 
     return held_out.withColumn("baseline", baseline).agg(

@@ -25,8 +25,8 @@ INCOME_UNIT = 1000
 def attrition_odds_ratios(workforce: Workforce) -> DataFrame:
     """The odds ratios of an unpenalised logistic model, per unit of each term.
 
-    Income is in thousands. The ratios are null if the fit has no finite solution, as when nobody
-    has left or a term separates leavers from stayers perfectly.
+    Income is in thousands. The ratios are null if the data do not determine them, as when nobody
+    has left or a term is the same for everyone.
     """
     units = {
         "over_time": flag(F.col("over_time") == "Yes"),
@@ -34,14 +34,11 @@ def attrition_odds_ratios(workforce: Workforce) -> DataFrame:
     }
     employees = workforce.employees("attrition_flag", *TERMS).withColumns(units)
     used = materialize(employees.filter(on_scale(SCORE_TERMS)).dropna())
-    size, leavers = used.selectExpr("count(*)", "count_if(attrition_flag = 1)").first()
-
-    coefficients = dict.fromkeys(("intercept", *TERMS))
-    if 0 < leavers < size and (fit := fit_logistic(used, "attrition_flag", TERMS)).converged:
-        coefficients = {"intercept": fit.intercept} | fit.coefficients
+    fit = fit_logistic(used, "attrition_flag", TERMS)
+    ratios = {
+        term: F.exp(F.lit(coefficient if fit.is_determined else None))
+        for term, coefficient in {"intercept": fit.intercept, **fit.coefficients}.items()
+    }
     return used.agg(
-        as_rows(
-            {"term": term, "n": F.count("*"), "odds_ratio": F.exp(F.lit(value))}
-            for term, value in coefficients.items()
-        )
+        as_rows({"term": term, "n": F.count("*"), "odds_ratio": ratios[term]} for term in ratios)
     )

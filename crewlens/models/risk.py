@@ -38,8 +38,9 @@ DIMINISHING = ("years_at_company", "monthly_income")
 CATEGORIES = ("department_name", "job_role_name", "business_travel")
 FACTORS = ("over_time", *MEASURES, *CATEGORIES)
 
-CATEGORY_PRIOR_ROWS = 200
-RIDGE_ROWS = 1.0
+# A category needs this many employees before half of its exit rate is believed.
+PRIOR_ROWS = 200
+RIDGE = 1.0
 RISK_DECIMALS = 4
 
 # A factor that raises the odds by less than this is not worth naming.
@@ -73,17 +74,13 @@ class RiskModel:
         # Dividing by the variance puts a category's excess exit rate on the scale of log-odds.
         rate = (leavers + 0.5) / (size + 1)
         excess = (F.col("attrition_flag") - rate) / (rate * (1 - rate))
-        learn = partial(CategoryEffect.fit, training, residual=excess, prior_rows=CATEGORY_PRIOR_ROWS)
+        learn = partial(CategoryEffect.fit, training, residual=excess, prior_rows=PRIOR_ROWS)
         effects = concurrently(inputs.sparkSession, [partial(learn, [name]) for name in CATEGORIES])
         categories = dict(zip(CATEGORIES, effects, strict=True))
 
-        names = [_feature(factor) for factor in FACTORS]
-        if 0 < leavers < size:
-            features = _with_features(training, centres, categories)
-            weights = fit_logistic(features, "attrition_flag", names, ridge=RIDGE_ROWS / size)
-        else:
-            weights = LogisticFit(math.log(rate / (1 - rate)), dict.fromkeys(names, 0.0), True)
-        return cls(centres, categories, weights)
+        examples = _with_features(training, centres, categories)
+        features = [_feature(factor) for factor in FACTORS]
+        return cls(centres, categories, fit_logistic(examples, "attrition_flag", features, RIDGE))
 
     def score(self, inputs: DataFrame) -> DataFrame:
         """Add `risk`, and `terms`: each factor with the employee's value and its log-odds."""
@@ -151,7 +148,7 @@ def holdout_quality(scored: DataFrame) -> DataFrame:
     )
     left, stayed = F.col("left"), F.col("stayed").cast("double")
     outranked = F.sum(stayed).over(Window.partitionBy("ranking").orderBy("level")) - stayed / 2
-    size = F.sum(left + F.col("stayed"))
+    size, comparisons = F.sum(left + F.col("stayed")), F.sum(left) * F.sum(stayed)
     return (
         levels.withColumn("outranked", outranked)
         .groupBy("ranking")
@@ -159,7 +156,7 @@ def holdout_quality(scored: DataFrame) -> DataFrame:
             size.alias("employees"),
             (F.sum(left) / size).alias("leaver_share"),
             (F.sum("score_sum") / size).alias("mean_score"),
-            F.try_divide(F.sum(left * F.col("outranked")), F.sum(left) * F.sum(stayed)).alias("auc"),
+            F.try_divide(F.sum(left * F.col("outranked")), comparisons).alias("auc"),
         )
     )
 

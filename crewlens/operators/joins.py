@@ -60,7 +60,8 @@ class Lookup:
     def is_small(self) -> bool:
         fields = self.table.dtypes
         texts = [quoted(name) for name, data_type in fields if data_type in ("string", "binary")]
-        sizes = [f"{BYTES_PER_FIELD * len(fields)}L", *(f"nvl(octet_length({t}), 0)" for t in texts)]
+        sizes = [f"{BYTES_PER_FIELD * len(fields)}L"]
+        sizes += [f"nvl(octet_length({text}), 0)" for text in texts]
         (size,) = self.table.selectExpr(f"nvl(sum({' + '.join(sizes)}), 0)").first()
         return size <= self._max_bytes
 

@@ -61,8 +61,8 @@ def with_surrogate_key(df: DataFrame, name: str, order: Sequence[Column | str])
     marks = {"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
     rows = materialize(ranged.withColumns(marks))
     # One row per shuffle partition, however large the table: safe to order and to broadcast.
-    ranges = rows.groupBy("_range").agg(F.count("*").alias("size"), F.max("_position").alias("last"))
-    shift = F.sum("size").over(Window.orderBy("_range")) - F.col("last")
+    ranges = rows.groupBy("_range").agg(F.count("*").alias("n"), F.max("_position").alias("last"))
+    shift = F.sum("n").over(Window.orderBy("_range")) - F.col("last")
     shifts = F.broadcast(ranges.select("_range", shift.alias("_shift")))
     number = F.col("_position") + F.col("_shift")
     return rows.join(shifts, "_range").select(number.alias(name), *df.columns)

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewlens.exploration import study, variables
@@ -50,7 +50,7 @@ def headline_figures(text: DataFrame) -> DataFrame:
     missing = " + ".join(f"int(isnull({quoted(name)}))" for name in text.columns)
     copies, attrition = F.col("_copies"), F.col("attrition")
 
-    def rows_where(condition):
+    def rows_where(condition: Column) -> Column:
         return F.zeroifnull(F.sum(F.when(condition, copies)))
 
     row_count, leavers = F.zeroifnull(F.sum(copies)), rows_where(variables.has_left())
@@ -83,8 +83,8 @@ def _column_names(delivery: Delivery) -> list[str]:
 
 def _plottable(typed: DataFrame) -> DataFrame:
     """The fixed plots need numbers, even from a column that turned out to hold few or none."""
-    not_numeric = PLOTTED.intersection(profiling.columns_with_role(typed, profiling.TEXT))
-    return typed.withColumns({name: csv_inference.to_number(name, "double") for name in not_numeric})
+    texts = PLOTTED.intersection(profiling.columns_with_role(typed, profiling.TEXT))
+    return typed.withColumns({name: csv_inference.to_number(name, "double") for name in texts})
 
 
 def _study_tables(extract: DataFrame) -> dict[str, Callable[[], DataFrame]]:

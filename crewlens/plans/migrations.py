@@ -60,7 +60,7 @@ def add_score_percentage(
 ) -> Tables:
     """Add a score's percentage as a nullable column and fill it for every row.
 
-    Beside the table go the row counts per score and percentage, and the new column's mean and range.
+    Beside the table go the row counts per score and percentage, and the column's mean and range.
     """
     column = f"{score.column}_pct"
     _require_type(satisfaction, score.column, "int")

@@ -27,7 +27,7 @@ def employee_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def survey_integration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the survey files to the warehouse of the staged extract and report each wave's coverage."""
+    """Add the survey files to the staged extract's warehouse and report each wave's coverage."""
     store = _staged_warehouse(spark, data_dir)
     return survey_load.integrate_survey(spark, store.uri, table_path(data_dir, "survey_csv_lines"))
 

@@ -83,11 +83,12 @@ def apply_types(text: DataFrame, inferred: DataFrame, tolerance: float = 0.0) ->
 def to_number(column: str, data_type: str) -> Column:
     """A text column as numbers; null where it holds anything else."""
     text = quoted(column)
+    number = f"try_cast({text} AS {data_type})"
     if data_type == "double":
-        valid = f"{text} RLIKE r'{DECIMAL_PATTERN}' AND abs(try_cast({text} AS double)) < double('inf')"
+        valid = f"{text} RLIKE r'{DECIMAL_PATTERN}' AND abs({number}) < double('inf')"
     else:
         valid = f"{text} RLIKE r'{INTEGER_PATTERN}'"
-    return F.expr(f"CASE WHEN {valid} THEN try_cast({text} AS {data_type}) END")
+    return F.expr(f"CASE WHEN {valid} THEN {number} END")
 
 
 def read_inferred(delivery: Delivery, tolerance: float = 0.0) -> DataFrame:

@@ -21,7 +21,7 @@ class Delivery(ABC):
         self.path = str(path)
 
     def lines(self) -> DataFrame:
-        """`file_name` and `line_text` of all lines but the headers, less a final carriage return."""
+        """`file_name` and `line_text` of all lines but headers, less a final carriage return."""
         text = F.regexp_replace("line_text", r"\r\z", "")
         return self._data_lines().select("file_name", text.alias("line_text"))
 

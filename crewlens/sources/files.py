@@ -36,7 +36,7 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
-        """Create a small file that appears whole or not at all. An existing one is never replaced."""
+        """Create a small file that appears whole or not at all. Fails if it exists already."""
         draft = self._child(f"{name}.{uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:

@@ -29,9 +29,9 @@ def monitor_attrition(
     """
     if TURNOVER not in store.current():
         employees = workforce.employees("department_name", "attrition_flag")
-        records = feed.starting_records(employees.withColumnRenamed("department_name", "department"))
+        employees = employees.withColumnRenamed("department_name", "department")
         with store.release() as release:
-            STATUS.upsert(release, records)
+            STATUS.upsert(release, feed.starting_records(employees))
             release.write(TURNOVER, _per_department(_counted(STATUS.read(release), 1)))
 
     def apply_changes(release: Release, incoming: DataFrame) -> None:

@@ -64,7 +64,8 @@ def track_department_stats(
     group = ("department_name", "survey_type")
     sums = {"response_count": F.count("*")}
     for score in SCORES:
-        sums |= {f"{score.short}_sum": F.sum(score.column), f"{score.short}_n": F.count(score.column)}
+        sums[f"{score.short}_sum"] = F.sum(score.column)
+        sums[f"{score.short}_n"] = F.count(score.column)
     means = [F.try_divide(f"{s.short}_sum", f"{s.short}_n").alias(f"avg_{s.short}") for s in SCORES]
 
     def add_up(release: Release, batch: DataFrame) -> None:
@@ -132,9 +133,10 @@ def track_latest_scores(
             F.max(F.struct(*SUBMISSION_ORDER, total, "survey_type", *SCORE_COLUMNS)).alias("last"),
         )
     )
+    shown = ("response_id", "survey_type", "submitted_at", *SCORE_COLUMNS)
     latest = ends.select(
         NUMBER,
-        *[f"last.{name}" for name in ("response_id", "survey_type", "submitted_at", *SCORE_COLUMNS)],
+        *[f"last.{name}" for name in shown],
         F.col("first.submitted_at").alias("first_submitted_at"),
         (F.col("last.total") - F.col("first.total")).try_cast("int").alias("total_delta"),
     )

@@ -51,7 +51,7 @@ def wave_summary(history: DataFrame) -> DataFrame:
 
 
 def wave_coverage(history: DataFrame, workforce: Workforce) -> DataFrame:
-    """Per wave: its rows, different employees, first and last day, and the active ones it missed."""
+    """Per wave: its rows, different employees, first and last day, and the active ones missed."""
     active = workforce.active().withColumn("is_active", F.lit(True))
     respondents = history.groupBy("survey_type", NUMBER).agg(
         F.count("*").alias("row_count"),

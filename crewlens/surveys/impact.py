@@ -112,7 +112,7 @@ def top_movers(pairs: DataFrame, limit: int = 10, valid_only: bool = True) -> Da
 
 
 def score_transitions(pairs: DataFrame) -> DataFrame:
-    """Per score, the pairs that went from each level to each other, and their share of the level."""
+    """Per score, the pairs that went from one level to another, and their share of the first."""
     moves = as_rows(
         {"metric": score.column, "score_before": F.col(before), "score_after": F.col(after)}
         for score, before, after in zip(SCORES, BEFORE, AFTER, strict=True)

@@ -101,7 +101,9 @@ def csv_header(schema: StructType) -> str:
 
 def csv_line(schema: StructType, record: dict) -> str:
     def field(value: object) -> str:
-        return f"{value:%d/%m/%Y}" if isinstance(value, date) else "" if value is None else str(value)
+        if value is None:
+            return ""
+        return f"{value:%d/%m/%Y}" if isinstance(value, date) else str(value)
 
     return ",".join(field(record[name]) for name in schema.names)
 
@@ -126,7 +128,7 @@ def unpack_archive(archive: str, folder: Path) -> str:
 def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
     """Tables full of band edges, extreme numbers, nulls, copies, conflicts and awkward text."""
     rng = random.Random(seed)
-    numbers = [*range(-2, 200), 2**40]
+    numbers, strangers = [*range(-2, 200), 2**40], [None, 999] * 20
 
     def value(name: str):
         if rng.random() < 0.02:
@@ -138,7 +140,7 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
         return rng.choice(NUMBERS.get(name, ORDINARY_CODES))
 
     def record(table: str, **fixed) -> dict:
-        someone = rng.choice([KIOSK, rng.choice(numbers), rng.choice([*numbers, *[None, 999] * 20])])
+        someone = rng.choice([KIOSK, rng.choice(numbers), rng.choice(numbers + strangers)])
         fixed = {"employee_number": someone} | fixed
         names = INPUT_TABLES[table].names
         return {name: fixed[name] if name in fixed else value(name) for name in names}
@@ -188,7 +190,9 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
         "legacy_department": [(1, "Sales"), (3, "Closed"), (8, "")],
         "legacy_job_role": [(1, "Clerk", 2), (3, "Clerk", 2), (4, "Clerk", None), (9, "Gone", 1)],
         "legacy_movement": [movement(number) for number in range(120)],
-        "legacy_satisfaction": [record("legacy_satisfaction", satisfaction_id=n) for n in range(200)],
+        "legacy_satisfaction": [
+            record("legacy_satisfaction", satisfaction_id=number) for number in range(200)
+        ],
     }
 
 

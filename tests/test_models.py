@@ -77,17 +77,16 @@ def test_risk_beats_overtime_on_the_holdout_and_is_calibrated(spark, workforce,
 
 def test_explanations_name_what_drives_exits(spark):
     # Made-up staff in which overtime alone makes people leave.
-    staff = [
-        employee(n, over_time="Yes" if n % 2 else "No", attrition="Yes" if left else "No")
-        for n in range(600)
-        for left in [n % 3 > 0 if n % 2 else n % 21 == 0]
-    ]
+    staff = []
+    for number in range(600):
+        overtime, left = ("Yes", number % 3 > 0) if number % 2 else ("No", number % 21 == 0)
+        staff.append(employee(number, over_time=overtime, attrition="Yes" if left else "No"))
     inputs = risk.risk_inputs(StagedWorkforce(frame(spark, EMPLOYEE, staff)))
     explained = risk.explain_risk(risk.RiskModel.fit(inputs).score(inputs)).toPandas()
     active = {row["employee_number"] for row in staff if row["attrition"] == "No"}
     assert sorted(explained.employee_number) == sorted(active)
     overworked = explained[explained.employee_number % 2 == 1]
-    assert set(zip(overworked.factor, overworked.factor_value, strict=True)) == {("over_time", "Yes")}
+    assert set(overworked.factor + "=" + overworked.factor_value) == {"over_time=Yes"}
     assert (overworked.odds_multiplier > 2).all()
     assert explained.drop(overworked.index).factor.isna().all()
 

@@ -40,8 +40,8 @@ def test_collapse_sees_conflicts_in_columns_it_does_not_keep(spark, columns):
 
 
 def test_latest_per_key_ranks_null_lowest(spark):
-    rows = frame(spark, "key int, at int, v string", [(1, None, "z"), (1, -5, None), (2, None, "b")])
-    assert_same_rows(keys.latest_per_key(rows, ["key"], ["at"]), [(1, -5, None), (2, None, "b")])
+    rows = frame(spark, "k int, at int, v string", [(1, None, "z"), (1, -5, None), (2, None, "b")])
+    assert_same_rows(keys.latest_per_key(rows, ["k"], ["at"]), [(1, -5, None), (2, None, "b")])
 
 
 @pytest.mark.parametrize("partitions", ["3", "13"])

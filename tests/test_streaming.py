@@ -97,7 +97,8 @@ def test_shuffled_batches_with_crashes_give_the_batch_answer(
 
 
 def test_a_keyed_table_compacts_without_changing(spark, tmp_path):
-    table, store, expected = KeyedTable("t", "key", compact_after=2), TableStore(spark, tmp_path), {}
+    table, store = KeyedTable("t", "key", compact_after=2), TableStore(spark, str(tmp_path))
+    expected = {}
     for step, folders in enumerate([1, 2, 1, 2]):
         rows = {0: -step, step + 1: None}
         expected |= rows

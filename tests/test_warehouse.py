@@ -84,8 +84,9 @@ def test_usual_filters_skip_files(warehouse, like_a_cluster):
 
     everyone = warehouse.employees("tenure_category", "generation")
     assert "attrition_flag" in partition_filters(warehouse.active())
+    assert FOLLOW_UP_WAVE in partition_filters(warehouse.answers_after())
     assert "Mid" in partition_filters(everyone.filter("tenure_category = 'Mid (6-10)'"))
-    assert "EqualTo(generation,Millennials)" in plan_of(everyone.filter("generation = 'Millennials'"))
+    assert "EqualTo(generation,Unknown)" in plan_of(everyone.filter("generation = 'Unknown'"))
     assert "SelectedBucketsCount: 1 out of" in plan_of(everyone.filter("employee_number = 7"))
 
 
@@ -100,7 +101,6 @@ def test_history_numbers_the_baseline_first_and_loses_no_answer(spark, warehouse
     assert len(rows) - baseline + refused.count() == staged.count()
     reasons = {reason for (reason,) in rows_of(refused.select("reason"))}
     assert reasons == {"missing_date", "missing_number", "unknown_employee"}
-    assert f"= {FOLLOW_UP_WAVE})]" in plan_of(warehouse.answers_after()).split("PartitionFilters")[1]
 
 
 def test_accepted_and_refused_rows_add_up_to_the_extract(spark, odd_dir, tmp_path):
