@@ -109,12 +109,14 @@ def score_income(spark: SparkSession, warehouse: str, output: str):
 
 
 def stream(
-    spark: SparkSession, job: str, data_dir: str, warehouse: str, output: str, every: str = ""
+    spark: SparkSession, job: str, data_dir: str, output: str, warehouse: str = "", every: str = ""
 ):
     """Run or resume a streaming job; with --every '5 minutes' it keeps running."""
     feed, start = STREAMS[job]
     arguments = {"store": TableStore(spark, output), "every": every or None}
     if "workforce" in inspect.signature(start).parameters:
+        if not warehouse:
+            raise SystemExit(f"The {job} stream needs the employees of a --warehouse")
         arguments["workforce"] = Warehouse.open(spark, warehouse)
     start(stream_table(spark, data_dir, feed), **arguments).awaitTermination()
 

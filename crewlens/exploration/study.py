@@ -42,8 +42,8 @@ def cohort_statistics(
     """Counts, extremes, exact quartiles, mean and deviation per cohort and variable."""
     values = extract.unpivot("attrition", list(variables), "variable", "value")
     # Counting first means that only the counts are repeated for 'all', not every value.
-    counts = values.groupBy(*values.columns).count()
-    return Distribution(with_cohorts(counts).drop("attrition")).summary()
+    counts = with_cohorts(values.groupBy(*values.columns).count())
+    return Distribution(counts.select("cohort", "variable", "value", "count")).summary()
 
 
 def describe(statistics: DataFrame) -> DataFrame:

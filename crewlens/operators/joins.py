@@ -1,10 +1,11 @@
 """Many-to-one joins that stay balanced when a few keys hold most of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructType
 
 from crewlens.functions.builders import quoted
 from crewlens.session import shuffle_partitions
@@ -25,8 +26,9 @@ def join_spread(
 
     Adaptive execution cannot split a skewed join whose other side comes straight from an
     aggregate or a bucketed table, and those are the usual lookups here. So the keys of `rows` are
-    counted first. Rows of a hot key, null included, are spread by the partition they come from,
-    which a retried task repeats, and only the lookup rows of those keys are copied.
+    counted first. Rows of a hot key, null included, are spread by their content and by the
+    partition they come from, both of which a retried task repeats. Only the lookup rows of those
+    keys are copied.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the copied lookup rows")
@@ -39,14 +41,15 @@ def join_spread(
         return rows.join(lookup, list(on), how)
 
     is_hot = key_hash.isin([row.key_hash for row in hottest])
-    salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    scatter = F.xxhash64(*rows.columns, F.spark_partition_id())
+    salt = F.when(is_hot, F.pmod(scatter, F.lit(salts)).cast("int")).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     salted, copied = rows.withColumn("_salt", salt), lookup.withColumn("_salt", every_salt)
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
 class Lookup:
-    """A flat table with one row per key that is usually small, such as a dimension.
+    """A table with one row per key that is usually small, such as a dimension.
 
     Its size is measured once. It is broadcast if it fits the limit and joined with
     `join_spread` if it does not.
@@ -58,11 +61,8 @@ class Lookup:
 
     @cached_property
     def is_small(self) -> bool:
-        fields = self.table.dtypes
-        texts = [quoted(name) for name, data_type in fields if data_type in ("string", "binary")]
-        sizes = [f"{BYTES_PER_FIELD * len(fields)}L"]
-        sizes += [f"nvl(octet_length({text}), 0)" for text in texts]
-        (size,) = self.table.selectExpr(f"nvl(sum({' + '.join(sizes)}), 0)").first()
+        row_bytes = " + ".join(_field_sizes(self.table.schema))
+        (size,) = self.table.selectExpr(f"nvl(sum({row_bytes}), 0)").first()
         return size <= self._max_bytes
 
     def attach(self, rows: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -70,3 +70,14 @@ class Lookup:
         if self.is_small:
             return rows.join(F.broadcast(self.table), list(on), how)
         return join_spread(rows, self.table, on, how)
+
+
+def _field_sizes(schema: StructType, prefix: str = "") -> Iterator[str]:
+    """SQL terms that add up to a generous size of a row in bytes."""
+    for field in schema:
+        name = prefix + quoted(field.name)
+        yield f"{BYTES_PER_FIELD}L"
+        if isinstance(field.dataType, StructType):
+            yield from _field_sizes(field.dataType, f"{name}.")
+        elif not isinstance(field.dataType, NumericType):
+            yield f"nvl(octet_length(string({name})), 0)"

@@ -4,9 +4,10 @@ Reductions are aggregates, not windows. Spark combines them before the shuffle,
 holds a third of the rows sends one row per input partition and never fills a task.
 """
 
+import json
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewlens.functions.builders import quoted
@@ -20,27 +21,25 @@ def collapse_by_key(df: DataFrame, key: str, columns: Collection[str] | None = N
     """One row per key, with its `row_count` and whether its rows are `conflicting`.
 
     Rows conflict if they differ in any column; null equals null. By default all columns are kept
-    and compared by value. If `columns` names the ones wanted, the rest cross the shuffle as one
-    64-bit digest, which overlooks a conflict in one out of 2^64 conflicting keys.
+    and compared by value. If `columns` names the ones wanted, only those cross the shuffle, and
+    rows are compared by a 64-bit digest, which overlooks one in 2^64 conflicts.
     """
     others = [name for name in df.columns if name != key]
-    fields = [quoted(name) for name in others if columns is None or name in columns]
-    unwanted = [quoted(name) for name in others if quoted(name) not in fields]
-    if unwanted:
+    kept = others if columns is None else [name for name in others if name in columns]
+    content = f"struct({', '.join(map(quoted, kept))}) AS _content"
+    if columns is None:
+        rows, compared, any_row = df.selectExpr(quoted(key), content), "_content", F.min
+    else:
         # The hash skips nulls, so their positions are hashed as well.
-        parts = ", ".join(f"{name}, isnull({name})" for name in unwanted)
-        fields.append(f"xxhash64({parts}) AS _digest")
-    return (
-        df.select(key, F.expr(f"struct({', '.join(fields)}) AS _content"))
-        .groupBy(key)
-        .agg(
-            F.min("_content").alias("_least"),
-            F.count("*").alias("row_count"),
-            (F.min("_content") != F.max("_content")).alias("conflicting"),
-        )
-        .select(key, "_least.*", "row_count", "conflicting")
-        .drop("_digest")
+        parts = ", ".join(f"{name}, isnull({name})" for name in map(quoted, others))
+        rows = df.selectExpr(quoted(key), content, f"xxhash64({parts}) AS _digest")
+        compared, any_row = "_digest", F.first
+    collapsed = rows.groupBy(key).agg(
+        any_row("_content").alias("_row"),
+        F.count("*").alias("row_count"),
+        (F.min(compared) != F.max(compared)).alias("conflicting"),
     )
+    return collapsed.select(key, "_row.*", "row_count", "conflicting")
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -60,12 +59,14 @@ def with_surrogate_key(df: DataFrame, name: str, order: Sequence[Column | str])
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
     marks = {"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
     rows = materialize(ranged.withColumns(marks))
-    # One row per shuffle partition, however large the table: safe to order and to broadcast.
-    ranges = rows.groupBy("_range").agg(F.count("*").alias("n"), F.max("_position").alias("last"))
-    shift = F.sum("n").over(Window.orderBy("_range")) - F.col("last")
-    shifts = F.broadcast(ranges.select("_range", shift.alias("_shift")))
-    number = F.col("_position") + F.col("_shift")
-    return rows.join(shifts, "_range").select(number.alias(name), *df.columns)
+    # One row per shuffle partition, however large the table.
+    ranges = rows.groupBy("_range").agg(F.count("*"), F.max("_position")).collect()
+    shifts, total = [0] * shuffle_partitions(df.sparkSession), 0
+    for index, size, last_position in sorted(ranges):
+        total += size
+        shifts[index] = total - last_position
+    shift = F.from_json(F.lit(json.dumps(shifts)), "array<bigint>")[F.col("_range")]
+    return rows.select((F.col("_position") + shift).alias(name), *df.columns)
 
 
 def repeat_rows(df: DataFrame, times: Column) -> DataFrame:

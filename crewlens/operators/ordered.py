@@ -82,6 +82,9 @@ class OrderedGroups:
         # Spark may choose other range bounds each time it plans, so the slices are written down.
         ranged = df.repartitionByRange(*keys, order).withColumn("_slice", F.spark_partition_id())
         rows = materialize(ranged)
+        if len(rows.inputFiles()) <= 1:
+            # No group is split. The optimizer sees that from the constant and drops the summaries.
+            return cls(rows.withColumn("_slice", F.lit(None).cast("int")), keys, order)
         # Only the first and last group of a slice can continue in another. The others get a null
         # slice, which limits both broadcasts in this class to two rows per shuffle partition.
         group = F.struct(*keys)

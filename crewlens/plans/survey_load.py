@@ -66,9 +66,9 @@ def append_pulse_waves(
     if history.HISTORY not in store.current():
         with store.release() as release:
             history.load_waves(release, _baseline(workforce, as_of), [BASELINE_WAVE])
-    answers = history.pulse_answers(responses).distinct()
+    answers = history.screen_answers(history.pulse_answers(responses), workforce.employees())
     with store.release() as release:
-        history.load_waves(release, history.screen_answers(answers, workforce.employees()))
+        history.load_waves(release, answers.distinct())
     return wave_summary(history.read_waves(release))
 
 

@@ -35,11 +35,10 @@ def ingest_history(
     employees = materialize(workforce.employees())
 
     def append(release: Release, batch: DataFrame) -> None:
-        screened = history.screen_answers(history.pulse_answers(batch), employees)
-        screened = screened.withColumnRenamed("answer_id", "response_id").persist()
-        columns = ("response_id", NUMBER, "survey_type", "survey_date", *SCORE_COLUMNS)
-        accepted = screened.filter("reason IS NULL").select(*columns, *score_descriptions())
-        accepted = history.with_wave_folder(accepted)
+        answers = history.pulse_answers(batch).drop(history.PART)
+        screened = history.screen_answers(answers, employees).persist()
+        accepted = screened.filter("reason IS NULL").drop("reason")
+        accepted = history.with_wave_folder(accepted.select("*", *score_descriptions()))
         writes = [
             lambda: release.append(RESPONSE_HISTORY, accepted, history.BY_WAVE),
             lambda: release.append(REFUSED_RESPONSES, screened.filter("reason IS NOT NULL")),

@@ -1,7 +1,8 @@
 """The satisfaction history: every accepted survey answer, stored wave by wave.
 
-Each source is first brought into one shape, an *answer*: `survey_type` (the wave), `answer_id`
-(unique in its wave), `employee_number`, `survey_date` and the five scores.
+Each source is first brought into one shape, an *answer*: `response_id` (if it came from the
+feed), `employee_number`, `survey_type` (the wave), `survey_date` and the five scores. A last
+column, `part`, divides equal answers into groups that each fit a task.
 """
 
 from collections.abc import Sequence
@@ -23,6 +24,7 @@ HISTORY = "f_satisfaction_history"
 HISTORY_KEY = "satisfaction_history_id"
 REFUSED_ANSWERS = "quarantine_answers"
 
+PART = "part"
 WAVE = "wave"
 ESCAPED = "escaped-"
 BY_WAVE = Layout(partition_by=WAVE)
@@ -30,19 +32,18 @@ BY_WAVE = Layout(partition_by=WAVE)
 
 def baseline_answers(active: DataFrame, as_of: date = AS_OF) -> DataFrame:
     """The scores that active employees have in the extract."""
-    return _answers(active, F.lit(BASELINE_WAVE), F.col(NUMBER), F.lit(as_of))
+    return _answers(active, F.lit(BASELINE_WAVE), F.lit(as_of))
 
 
 def survey_answers(staged_survey: DataFrame, wave: str = FOLLOW_UP_WAVE) -> DataFrame:
     """One answer per staged row; equal rows are separate answers."""
-    row_id = F.monotonically_increasing_id()
-    return _answers(staged_survey, F.lit(wave), row_id, F.col("datasurvey"))
+    answers = _answers(staged_survey, F.lit(wave), F.col("datasurvey"))
+    return answers.withColumn(PART, F.spark_partition_id())
 
 
 def pulse_answers(responses: DataFrame) -> DataFrame:
     """One answer per row of the survey feed, dated by its submission."""
-    day = F.col("submitted_at").cast("date")
-    return _answers(responses, F.col("survey_type"), F.col("response_id"), day)
+    return _answers(responses, F.col("survey_type"), F.col("submitted_at").cast("date"))
 
 
 def screen_answers(answers: DataFrame, employees: DataFrame) -> DataFrame:
@@ -66,23 +67,23 @@ def load_waves(release: Release, screened: DataFrame, waves: Sequence[str] | Non
     `waves` defaults to those that occur in `screened`. All other waves keep their files and ids,
     and new ids continue from theirs, baseline rows first. Refused answers go to the quarantine.
     """
-    # Numbering also lays the rows out: each file gets a range of one wave's employees. The answer
-    # id is part of the order so that an employee with very many answers spans several files.
+    # Numbering also lays the rows out: each file gets a range of one wave's employees. The order
+    # goes on beyond the employee, so that one with a flood of answers spans several files.
     is_refused = F.col("reason").isNotNull()
-    order = [is_refused, F.col(WAVE) != BASELINE_WAVE, WAVE, NUMBER, "answer_id"]
-    numbered = with_surrogate_key(with_wave_folder(screened), HISTORY_KEY, order)
+    answer = (NUMBER, "survey_date", *SCORE_COLUMNS)
+    order = [is_refused, F.col(WAVE) != BASELINE_WAVE, WAVE, *answer, "response_id", PART]
+    numbered = with_surrogate_key(with_wave_folder(screened), HISTORY_KEY, order).drop(PART)
     replaced = _wave_folders(numbered, waves)
 
-    columns = (HISTORY_KEY, NUMBER, "survey_date", *SCORE_COLUMNS, "survey_type")
     history = (
         numbered.filter(~is_refused)
         .sortWithinPartitions(WAVE, HISTORY_KEY)
         .withColumn(HISTORY_KEY, F.col(HISTORY_KEY) + _last_id(release, without=replaced))
-        .select(*columns, *score_descriptions(), WAVE)
+        .select(HISTORY_KEY, *answer, "survey_type", *score_descriptions(), WAVE)
     )
     tables = {HISTORY: history, REFUSED_ANSWERS: numbered.filter(is_refused).drop(HISTORY_KEY)}
     write = partial(release.replace_partitions, layout=BY_WAVE, replaced=replaced)
-    concurrently(release.spark, [partial(write, name, rows) for name, rows in tables.items()])
+    concurrently(release.spark, [partial(write, name, df) for name, df in tables.items()])
 
 
 def with_wave_folder(answers: DataFrame) -> DataFrame:
@@ -115,11 +116,13 @@ def _last_id(tables: Tables, without: Sequence[str]) -> int:
     return kept.agg(F.max(HISTORY_KEY)).first()[0]
 
 
-def _answers(rows: DataFrame, wave: Column, answer_id: Column, day: Column) -> DataFrame:
+def _answers(rows: DataFrame, wave: Column, day: Column) -> DataFrame:
+    response_id = F.col("response_id") if "response_id" in rows.columns else F.lit(None)
     return rows.select(
-        wave.alias("survey_type"),
-        answer_id.alias("answer_id"),
+        response_id.cast("long").alias("response_id"),
         NUMBER,
+        wave.alias("survey_type"),
         day.alias("survey_date"),
         *SCORE_COLUMNS,
+        F.lit(0).alias(PART),
     )

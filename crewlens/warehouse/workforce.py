@@ -8,7 +8,7 @@ shuffle only the fields that do. Every result starts with `employee_number`.
 from abc import ABC, abstractmethod
 from collections.abc import Collection
 from datetime import date
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -122,9 +122,9 @@ class Warehouse(Workforce):
         self.spark = tables.spark
         self.tables = tables
         self._before, self._after = before, after
-        self._stored = {name: tables.read(name) for name in model.TABLES if name in tables}
+        self.table = cache(tables.read)
         self._dimensions = {
-            name: Lookup(self._stored[name]) for name in (model.DEPARTMENT, model.JOB_ROLE)
+            name: Lookup(self.table(name)) for name in (model.DEPARTMENT, model.JOB_ROLE)
         }
 
     @classmethod
@@ -135,10 +135,10 @@ class Warehouse(Workforce):
         wanted = set(columns) - {NUMBER}
         dimensions = [name for name in self._dimensions if wanted & set(model.COLUMNS[name][1:])]
         wanted |= {model.COLUMNS[name][0] for name in dimensions}
-        rows = self._stored[model.EMPLOYEE]
+        rows = self.table(model.EMPLOYEE)
         for name in (model.EDUCATION, model.MOVEMENT, model.SATISFACTION):
             if wanted & set(model.COLUMNS[name]):
-                rows = rows.join(self._stored[name], NUMBER, "left")
+                rows = rows.join(self.table(name), NUMBER, "left")
         return self.with_members(rows, *dimensions).select(*_with_number(columns))
 
     def with_members(self, facts: DataFrame, *dimensions: str) -> DataFrame:
@@ -147,9 +147,6 @@ class Warehouse(Workforce):
             facts = self._dimensions[name].attach(facts, model.COLUMNS[name][:1])
         return facts
 
-    def table(self, name: str) -> DataFrame:
-        return self._stored[name]
-
     @cached_property
     def history(self) -> DataFrame:
         return read_waves(self.tables)

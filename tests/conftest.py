@@ -5,7 +5,7 @@ import pytest
 
 from crewlens.session import build_session
 from tests import sample_data
-from tests.helpers import session_settings
+from tests.helpers import LIKE_A_CLUSTER, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -46,10 +46,5 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def like_a_cluster(spark):
-    """Keep small inputs spread over many tasks and off the automatic broadcast path."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, LIKE_A_CLUSTER):
         yield

@@ -1,9 +1,8 @@
 """Comparing results and looking at plans."""
 
-import io
 import math
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -14,6 +13,12 @@ from crewlens.sources.schemas import INPUT_TABLES
 
 TOLERANCE = 1e-9
 
+# These keep small inputs spread over many tasks and off the automatic broadcast path.
+LIKE_A_CLUSTER = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def rows_of(df: DataFrame) -> list[tuple]:
     """Arrow keeps zoneless timestamps clear of the Python process's own time zone."""
@@ -51,9 +56,7 @@ def assert_matches_sql(df: DataFrame, data_dir: str, name: str, free: Iterable[s
 
 
 def plan_of(df: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        df.explain("formatted")
-    return text.getvalue()
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
 @contextmanager
