@@ -22,9 +22,11 @@ STRAY_TEXT_SHARE = 0.05
 
 
 def split_rows(lines: DataFrame, field_count: int) -> DataFrame:
-    """The lines that have exactly `field_count` fields, as an array column `fields`."""
+    """The lines with exactly `field_count` fields, as arrays `fields` with null for missing."""
     fields = F.split("line_text", SEPARATOR).alias("fields")
-    return lines.select(fields).filter(F.size("fields") == field_count)
+    values = F.transform("fields", lambda field: F.when(~field.isin(*MISSING_MARKERS), field))
+    complete = lines.select(fields).filter(F.size("fields") == field_count)
+    return complete.select(values.alias("fields"))
 
 
 def infer_types(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -35,18 +37,17 @@ def infer_types(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """
     value, width = F.col("value"), F.col("width")
     cells = rows.select(F.posexplode("fields").alias("position", "value"))
-    widths = cells.select(
-        "position", F.when(~value.isin(*MISSING_MARKERS), _width(value)).alias("width")
-    )
+    # Values repeat a great deal, and counting one is much cheaper than examining it.
+    counts = cells.groupBy("position", "value").count()
+    widths = counts.withColumn("width", F.when(value.isNotNull(), _width(value)))
     every_column = rows.sparkSession.range(0, len(names), 1, 1).selectExpr("int(id) AS position")
-    counts = widths.groupBy("position", "width").count()
 
     def cells_where(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
 
     types = F.lit(list(TYPES))
     return (
-        counts.unionByName(every_column, allowMissingColumns=True)
+        widths.unionByName(every_column, allowMissingColumns=True)
         .groupBy(
             (F.col("position") + 1).alias("column_no"),
             F.get(F.lit(list(names)).cast("array<string>"), "position").alias("column_name"),
@@ -62,10 +63,8 @@ def infer_types(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def name_fields(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Turn `split_rows` into text columns in which missing values are null."""
-    markers = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
-    cells = [f"if(fields[{at}] IN ({markers}), NULL, fields[{at}])" for at in range(len(names))]
-    return rows.selectExpr(*cells).toDF(*names)
+    """Turn `split_rows` into named text columns."""
+    return rows.selectExpr(*[f"get(fields, {at})" for at in range(len(names))]).toDF(*names)
 
 
 def apply_types(text: DataFrame, inferred: DataFrame, tolerance: float = 0.0) -> DataFrame:

@@ -8,56 +8,75 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, IntegralType, StringType, StructType
+from pyspark.sql.types import StructType
 
-from crewlens.functions.builders import quoted
 from crewlens.sources.deliveries import SEPARATOR
 
 DATE_FORMAT = "dd/MM/yyyy"
 INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 
+# The number of digits that always fits each integer type.
+SAFE_DIGITS = {"int": 9, "bigint": 18}
+
 
 def parse_lines(lines: DataFrame, schema: StructType, date_format: str = DATE_FORMAT) -> DataFrame:
     """Type every non-empty line. No line can make this fail.
 
     The result has the schema's columns, in which empty fields are null, then `file_name`,
-    `line_text` and `reason`. These last three are null for a good line; for a bad one, `reason`
-    is 'wrong_field_count' or names the first unreadable field, as in 'invalid_age'.
+    `line_text` and `reason`. These last three are null for a good line. For a bad one only they
+    have meaning: `reason` is 'wrong_field_count' or names the first unreadable field, as in
+    'invalid_age'.
     """
+    types = {field.name: field.dataType.simpleString() for field in schema}
     split = lines.filter("line_text <> ''").withColumn("_fields", F.split("line_text", SEPARATOR))
     typed = split.withColumns(
         {
-            field.name: _convert(f"get(_fields, {position})", field.dataType, date_format)
-            for position, field in enumerate(schema)
+            name: _convert(F.expr(f"get(_fields, {position})"), types[name], date_format)
+            for position, name in enumerate(types)
         }
     )
-    judged = typed.withColumn("reason", _first_problem(schema))
+    reason = F.when(~_is_plainly_good(types), _first_problem(types, date_format))
     is_bad = F.col("reason").isNotNull()
     evidence = [F.when(is_bad, F.col(name)).alias(name) for name in ("file_name", "line_text")]
-    return judged.select(*schema.names, *evidence, "reason")
-
-
-def _convert(text: str, data_type: DataType, date_format: str) -> Column:
-    """The value of the SQL expression `text`; null if it is empty or not strictly of that type."""
-    if isinstance(data_type, StringType):
-        return F.expr(f"nullif({text}, '')")
-    if isinstance(data_type, IntegralType):
-        number = f"try_cast({text} AS {data_type.simpleString()})"
-        return F.expr(f"CASE WHEN {text} RLIKE r'{INTEGER_PATTERN}' THEN {number} END")
-    if isinstance(data_type, DateType):
-        day = F.try_to_date(F.expr(f"nullif({text}, '')"), date_format)
-        written_exactly = F.date_format(day, date_format) == F.expr(text)
+    return typed.withColumn("reason", reason).select(*types, *evidence, "reason")
+
+
+def _convert(text: Column, data_type: str, date_format: str) -> Column:
+    if data_type in SAFE_DIGITS:
+        return text.try_cast(data_type)
+    if data_type == "string":
+        return F.when(text != "", text)
+    if data_type == "date":
+        day = F.try_to_date(F.when(text != "", text), date_format)
+        written_exactly = F.date_format(day, date_format) == text
         return F.when(written_exactly & F.year(day).between(date.min.year, date.max.year), day)
-    raise TypeError(f"CSV fields can be text, integers or dates, not {data_type.simpleString()}")
+    raise TypeError(f"CSV fields can be text, integers or dates, not {data_type}")
 
 
-def _first_problem(schema: StructType) -> Column:
-    unreadable = " ".join(
-        f"WHEN {quoted(field.name)} IS NULL AND get(_fields, {position}) <> '' "
-        f"THEN 'invalid_{field.name}'"
-        for position, field in enumerate(schema)
-        if not isinstance(field.dataType, StringType)
-    )
-    return F.expr(
-        f"CASE WHEN size(_fields) <> {len(schema)} THEN 'wrong_field_count' {unreadable} END"
-    )
+def _is_plainly_good(types: dict[str, str]) -> Column:
+    """One match of the whole line, which spares nearly all lines a test of every field."""
+    fields = [
+        f"(?:[+-]?[0-9]{{1,{SAFE_DIGITS[kind]}}})?+" if kind in SAFE_DIGITS else f"[^{SEPARATOR}]*+"
+        for kind in types.values()
+    ]
+    is_good = F.col("line_text").rlike(rf"\A{SEPARATOR.join(fields)}\z")
+    for name, kind in types.items():
+        if kind == "date":
+            is_good &= F.col(name).isNotNull()
+    return is_good
+
+
+def _first_problem(types: dict[str, str], date_format: str) -> Column:
+    """What is wrong with a line; null if nothing is."""
+
+    def is_unreadable(text: Column, declared: Column) -> Column:
+        readable = text == ""
+        for kind in dict.fromkeys(types.values()):
+            checked = F.when(text.rlike(INTEGER_PATTERN), text) if kind in SAFE_DIGITS else text
+            readable |= (declared == kind) & _convert(checked, kind, date_format).isNotNull()
+        return ~readable
+
+    unreadable = F.zip_with("_fields", F.lit(list(types.values())), is_unreadable)
+    position = F.array_position(unreadable, True).cast("int") - 1
+    invalid = F.get(F.lit([f"invalid_{name}" for name in types]), position)
+    return F.when(F.size("_fields") != len(types), "wrong_field_count").otherwise(invalid)

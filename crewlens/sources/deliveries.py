@@ -22,7 +22,8 @@ class Delivery(ABC):
 
     def lines(self) -> DataFrame:
         """`file_name` and `line_text` of all lines but headers, less a final carriage return."""
-        text = F.regexp_replace("line_text", r"\r\z", "")
+        line = F.col("line_text")
+        text = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
         return self._data_lines().select("file_name", text.alias("line_text"))
 
     def header(self) -> list[str]:
