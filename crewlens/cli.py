@@ -11,6 +11,7 @@ from crewlens.catalog import all_queries
 from crewlens.changes import jobs as merges
 from crewlens.domain import AS_OF
 from crewlens.models import jobs as models
+from crewlens.operators.constraints import ConstraintViolation
 from crewlens.plans import (
     dashboard_refresh,
     exploratory_report,
@@ -174,7 +175,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         _add_arguments(commands.add_parser(name, help=summary, description=summary), command)
     arguments = vars(parser.parse_args(argv))
     spark = SparkSession.getActiveSession() or build_session()
-    result = arguments.pop("command")(spark, **arguments)
+    try:
+        result = arguments.pop("command")(spark, **arguments)
+    except (ConstraintViolation, FileNotFoundError) as problem:
+        raise SystemExit(f"crewlens: {problem}") from problem
     if isinstance(result, DataFrame):
         result.show(SHOWN_ROWS, truncate=40)
 

@@ -51,21 +51,24 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str], by: Sequence[str]
 
 
 def correlations_with(
-    df: DataFrame, columns: Sequence[str], target: str, descending: bool = True
+    df: DataFrame,
+    columns: Sequence[str],
+    target: str,
+    by: Sequence[str] = (),
+    descending: bool = True,
 ) -> DataFrame:
     """Each column's `r` with `target`, ranked by its signed value with nulls last."""
     targeted = df.filter(F.col(target).isNotNull()).withColumn("_target", F.col(target))
-    every_column = df.sparkSession.range(0, len(columns), 1, 1).selectExpr("int(id) AS _at")
-    coefficients = (
-        _complete_values(targeted, columns, ["_target"])
-        .unionByName(every_column, allowMissingColumns=True)
-        .groupBy("_at")
-        .agg(pearson("_x", "_target").alias("r"))
-        .select(F.get(F.lit(list(columns)), "_at").alias("variable"), "r")
+    values = _complete_values(targeted, columns, [*by, "_target"])
+    if not by:
+        every_column = df.sparkSession.range(0, len(columns), 1, 1).selectExpr("int(id) AS _at")
+        values = values.unionByName(every_column, allowMissingColumns=True)
+    coefficients = values.groupBy(*by, "_at").agg(
+        F.get(F.lit(list(columns)), "_at").alias("variable"), pearson("_x", "_target").alias("r")
     )
     strength = F.round("r", RANKING_DECIMALS)
     order = strength.desc_nulls_last() if descending else strength.asc_nulls_last()
-    return _ranked(coefficients, [], [order, F.col("variable")])
+    return _ranked(coefficients.drop("_at"), by, [order, F.col("variable")])
 
 
 def strongest_pairs(matrix: DataFrame, limit: int = 10, by: Sequence[str] = ()) -> DataFrame:

@@ -70,7 +70,7 @@ class Tables:
 
     def read(self, name: str) -> DataFrame:
         if name not in self:
-            raise KeyError(f"{self._root.uri} has no table {name}")
+            raise FileNotFoundError(f"{self._root.uri} has no table {name}")
         schema = StructType.fromJson(self._entries[name]["schema"])
         layout = Layout(**self._entries[name]["layout"])
         paths = [f"{self._root.uri}/{folder}" for folder in self.folders(name)]
