@@ -35,7 +35,7 @@ def join_spread(
     salts = shuffle_partitions(rows.sparkSession)
     key_hash = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in on])
     counts = rows.groupBy(key_hash.alias("key_hash")).count()
-    # A key outside this list fills less than half an average partition and joins unsalted.
+    # A key that is crowded out of this list fills less than half an average partition.
     hottest = counts.filter(F.col("count") >= hot_key_rows).orderBy(F.desc("count")).take(2 * salts)
     if not hottest:
         return rows.join(lookup, list(on), how)
@@ -71,6 +71,10 @@ class Lookup:
             return rows.join(F.broadcast(self.table), list(on), how)
         return join_spread(rows, self.table, on, how)
 
+    def prefilter(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+        """Drop the rows without a match if that takes no shuffle; otherwise keep them all."""
+        return self.attach(rows, on, "left_semi") if self.is_small else rows
+
 
 def _field_sizes(schema: StructType, prefix: str = "") -> Iterator[str]:
     """SQL terms that add up to a generous size of a row in bytes."""

@@ -22,7 +22,8 @@ def collapse_by_key(df: DataFrame, key: str, columns: Collection[str] | None = N
 
     Rows conflict if they differ in any column; null equals null. By default all columns are kept
     and compared by value. If `columns` names the ones wanted, only those cross the shuffle, and
-    rows are compared by a 64-bit digest, which overlooks one in 2^64 conflicts.
+    rows are compared by a 64-bit digest. Digests only meet within a key, so however large the
+    table, a conflict has one chance in 2^64 of being overlooked.
     """
     others = [name for name in df.columns if name != key]
     kept = others if columns is None else [name for name in others if name in columns]
@@ -61,11 +62,11 @@ def with_surrogate_key(df: DataFrame, name: str, order: Sequence[Column | str])
     rows = materialize(ranged.withColumns(marks))
     # One row per shuffle partition, however large the table.
     ranges = rows.groupBy("_range").agg(F.count("*"), F.max("_position")).collect()
-    shifts, total = [0] * shuffle_partitions(df.sparkSession), 0
+    shifts, total = [], 0
     for index, size, last_position in sorted(ranges):
         total += size
-        shifts[index] = total - last_position
-    shift = F.from_json(F.lit(json.dumps(shifts)), "array<bigint>")[F.col("_range")]
+        shifts += [0] * (index - len(shifts)) + [total - last_position]
+    shift = F.get(F.from_json(F.lit(json.dumps(shifts)), "array<bigint>"), "_range")
     return rows.select((F.col("_position") + shift).alias(name), *df.columns)
 
 

@@ -38,14 +38,13 @@ def narrow_movement_date(movement: DataFrame, output_dir: str, allow_loss: bool
         require_none(losses, "Times of day would be lost")
 
     migrated = movement.withColumn("date_movement", F.col("date_movement").cast("date"))
-    dated = migrated.select(NUMBER, "years_since_last_promotion", "date_movement").dropna(
-        subset="date_movement"
-    )
+    years = years_since(F.col("date_movement")).alias("years_since")
+    dated = migrated.filter("date_movement IS NOT NULL")
     reports = {
         LOST_TIMES: losses,
         DATE_RANGE: date_range(movement),
         STRUCTURE: structure(migrated),
-        PREVIEW: _preview(dated.withColumn("years_since", years_since(F.col("date_movement")))),
+        PREVIEW: _preview(dated.select(NUMBER, "date_movement", years)),
     }
     with TableStore(movement.sparkSession, output_dir).release() as release:
         release.write_all({MOVEMENT: migrated} | reports)
@@ -95,8 +94,10 @@ def _require_type(table: DataFrame, column: str, *allowed: str) -> None:
         raise ConstraintViolation(f"{column} should be {' or '.join(allowed)} but is {found}")
 
 
-def _require_structure(table: DataFrame, expected: dict[str, str]) -> None:
-    _require_same(list(expected.items()), table.dtypes)
+def _require_structure(written: DataFrame, expected: dict[str, str]) -> None:
+    """Check the types that a file itself declares, not those that it is being read with."""
+    declared = written.sparkSession.read.parquet(min(written.inputFiles())).dtypes
+    _require_same(list(expected.items()), declared)
 
 
 def _require_same(expected: object, written: object) -> None:

@@ -26,8 +26,9 @@ def build_session(
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's shuffle parallelism, from which salts, slices and buckets are sized."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The session's shuffle parallelism, from which salts and buckets are sized."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

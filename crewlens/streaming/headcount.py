@@ -10,6 +10,7 @@ from crewlens.functions.arithmetic import percent
 from crewlens.functions.attributes import attrition_flag
 from crewlens.operators.reshaping import union_all
 from crewlens.session import concurrently
+from crewlens.sources.scratch import materialized
 from crewlens.sources.store import Release, TableStore
 from crewlens.streaming.keyed_table import KeyedTable
 from crewlens.streaming.runner import start_job
@@ -35,12 +36,15 @@ def monitor_attrition(
             release.write(TURNOVER, _per_department(_counted(STATUS.read(release), 1)))
 
     def apply_changes(release: Release, incoming: DataFrame) -> None:
-        before = STATUS.read(release, keys=incoming.select(NUMBER).distinct())
-        after = feed.merge_records(before, incoming)
-        stored = release.read(TURNOVER).drop("turnover_pct")
-        counts = _per_department(stored, _counted(before, -1), _counted(after, 1))
-        writes = [lambda: STATUS.upsert(release, after), lambda: release.write(TURNOVER, counts)]
-        concurrently(store.spark, writes)
+        touched = STATUS.read(release, keys=incoming.select(NUMBER).distinct())
+        with materialized(store.spark, touched) as before:
+            after = feed.merge_records(before, incoming)
+            stored = release.read(TURNOVER).drop("turnover_pct")
+            counts = _per_department(stored, _counted(before, -1), _counted(after, 1))
+            concurrently(
+                store.spark,
+                [lambda: STATUS.upsert(release, after), lambda: release.write(TURNOVER, counts)],
+            )
 
     flag = attrition_flag(F.col("attrition")).alias("attrition_flag")
     stream = feed.change_records(changes).select(

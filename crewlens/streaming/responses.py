@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crewlens.domain import JOB, NUMBER, SCORE_COLUMNS, SCORES
 from crewlens.functions.scores import score_descriptions, score_total
+from crewlens.operators.joins import Lookup
 from crewlens.session import concurrently
 from crewlens.sources.scratch import materialize
 from crewlens.sources.store import Release, TableStore
@@ -36,7 +37,8 @@ def ingest_history(
 
     def append(release: Release, batch: DataFrame) -> None:
         answers = history.pulse_answers(batch).drop(history.PART)
-        screened = history.screen_answers(answers, employees).persist()
+        respondents = Lookup(batch.select(NUMBER)).prefilter(employees, [NUMBER])
+        screened = history.screen_answers(answers, respondents).persist()
         accepted = screened.filter("reason IS NULL").drop("reason")
         accepted = history.with_wave_folder(accepted.select("*", *score_descriptions()))
         writes = [

@@ -27,7 +27,7 @@ class Intake(NamedTuple):
 
 
 def accepted_employees(staged: DataFrame, columns: Collection[str] | None = None) -> DataFrame:
-    """One row per employee. Naming the `columns` that are needed keeps the shuffle narrow."""
+    """One row per employee. Naming the `columns` narrows the shuffle; see `collapse_by_key`."""
     return _accepted(collapse_by_key(_complete(staged), NUMBER, columns))
 
 

@@ -44,13 +44,28 @@ def test_latest_per_key_ranks_null_lowest(spark):
     assert_same_rows(keys.latest_per_key(rows, ["k"], ["at"]), [(1, -5, None), (2, None, "b")])
 
 
-@pytest.mark.parametrize("partitions", ["3", "13"])
-def test_surrogate_keys_follow_the_order_whatever_the_partitioning(spark, skewed, partitions):
+@pytest.mark.parametrize(
+    ("settings", "partitions"),
+    [
+        ({"spark.sql.shuffle.partitions": "3"}, 3),
+        (
+            {
+                "spark.sql.adaptive.coalescePartitions.enabled": "true",
+                "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "13",
+                "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1b",
+            },
+            13,
+        ),
+    ],
+)
+def test_surrogate_keys_do_not_depend_on_partitioning(spark, skewed, settings, partitions):
     rank = F.row_number().over(Window.orderBy("key", "id")).cast("long")
-    with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+    with session_settings(spark, settings):
         numbered = keys.with_surrogate_key(skewed, "number", ["key", "id"])
     assert_same_rows(numbered, skewed.select(rank, "*"))
-    assert len(numbered.inputFiles()) == int(partitions)
+    assert len(numbered.inputFiles()) == partitions
+    assert "from_json" not in plan_of(numbered)
 
 
 def test_many_copies_of_one_row_are_made_by_many_tasks(spark):
@@ -85,6 +100,8 @@ def test_lookup_is_broadcast_only_within_its_size_limit(spark, skewed):
     assert "BroadcastHashJoin" in plan_of(small)
     assert "Broadcast" not in plan_of(large)
     assert_same_rows(small, large)
+    assert Lookup(table, 10_000).prefilter(skewed, ["key"]) is skewed
+    assert_same_rows(Lookup(table).prefilter(skewed, ["key"]), skewed.filter("key < 20"))
 
 
 def test_sliced_windows_equal_ordinary_windows(spark):

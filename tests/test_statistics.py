@@ -92,6 +92,15 @@ def test_a_constant_column_has_no_correlation_and_ranks_last(spark):
     assert_same_rows(similar, [("x", "y", math.sqrt(8), 1), ("y", "x", math.sqrt(8), 1)])
 
 
+def test_correlations_and_trends_per_group(spark):
+    rows = [(group, x, x * slope) for group, slope in (("up", 2), (None, -3)) for x in range(3)]
+    table = frame(spark, "g string, x int, y int", rows)
+    ranked = correlation.correlations_with(table, ["x"], "y", by=["g"])
+    assert_same_rows(ranked, [("up", "x", 1.0, 1), (None, "x", -1.0, 1)])
+    lines = regression.linear_trends(table, [("x", "y")], by=["g"])
+    assert_same_rows(lines.select("g", "slope"), [("up", 2.0), (None, -3.0)])
+
+
 def test_trend_band_matches_the_matrix_formula(spark):
     x, y = np.array([0, 1, 3, 4, 4, 7, 9]), np.array([2, 1, 5, 4, 8, 9, 15])
     t_for_five_degrees = 2.570581835636
