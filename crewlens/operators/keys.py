@@ -5,8 +5,10 @@ holds a third of the rows sends one row per input partition and never fills a ta
 """
 
 import json
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,6 +52,20 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return latest.select(*keys, "_latest.*")
 
 
+def thin_copies(df: DataFrame, key: str) -> DataFrame:
+    """Keep one row per `key` in each Arrow batch, without a shuffle.
+
+    On a stream, `dropDuplicates` has no combine step and sends every copy of a row to the same
+    task. Thinning the copies first stands in for that step.
+    """
+
+    def first_of_each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return df.mapInArrow(first_of_each, df.schema)
+
+
 def with_surrogate_key(df: DataFrame, name: str, order: Sequence[Column | str]) -> DataFrame:
     """Prepend a column that numbers the rows 1 to n in `order`, without passing through one task.
 

@@ -14,6 +14,9 @@ from crewlens.sources.files import Folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 PREFIX = "crewlens"
 
+# Readers split their work by bytes, and repeated rows compress to almost none.
+ROWS_PER_FILE = 2_000_000
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder in shared storage that lasts as long as the application."""
@@ -37,7 +40,7 @@ def materialized(spark: SparkSession, df: DataFrame) -> Iterator[DataFrame]:
 
 
 def _written(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
-    df.write.parquet(f"{folder}/rows")
+    df.write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(f"{folder}/rows")
     return spark.read.schema(df.schema).parquet(f"{folder}/rows")
 
 

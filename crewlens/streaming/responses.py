@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from crewlens.domain import JOB, NUMBER, SCORE_COLUMNS, SCORES
 from crewlens.functions.scores import score_descriptions, score_total
 from crewlens.operators.joins import Lookup
+from crewlens.operators.keys import thin_copies
 from crewlens.session import concurrently
 from crewlens.sources.scratch import materialize
 from crewlens.sources.store import Release, TableStore
@@ -145,4 +146,4 @@ def track_latest_scores(
 
 
 def _once(responses: DataFrame) -> DataFrame:
-    return responses.dropDuplicates(["response_id"])
+    return thin_copies(responses, "response_id").dropDuplicates(["response_id"])

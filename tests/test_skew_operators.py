@@ -68,6 +68,13 @@ def test_surrogate_keys_do_not_depend_on_partitioning(spark, skewed, settings, p
     assert "from_json" not in plan_of(numbered)
 
 
+def test_thinning_leaves_one_copy_per_partition_and_loses_no_key(skewed):
+    copies = skewed.select("key", (F.col("key") * 2).alias("value"))
+    thinned = keys.thin_copies(copies, "key")
+    assert_same_rows(thinned.distinct(), copies.distinct())
+    assert thinned.filter("key = 7").count() == thinned.filter("key IS NULL").count() == 16
+
+
 def test_many_copies_of_one_row_are_made_by_many_tasks(spark):
     copies = 20 * keys.COPIES_PER_CHUNK + 1
     rows = frame(spark, "name string, n long", [("hot", copies), ("one", 1), ("none", 0)])
