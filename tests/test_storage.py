@@ -10,10 +10,11 @@ import pytest
 from crewlens.sources import scratch, staging
 from crewlens.sources.csv_inference import column_names, read_inferred
 from crewlens.sources.deliveries import open_delivery
-from crewlens.sources.schemas import EMPLOYEE_FILE, SURVEY
+from crewlens.sources.queries import csv_rejections, employee_csv_inferred
+from crewlens.sources.schemas import EMPLOYEE_FILE, SURVEY, TEXT
 from crewlens.sources.store import Layout, TableStore
 from crewlens.sources.tables import table_path
-from tests.helpers import assert_matches_sql, assert_same_rows, plan_of, rows_of
+from tests.helpers import assert_matches_sql, assert_same_rows, plan_of, rows_of, run_sql
 from tests.sample_data import answer, employee, frame, unpack_archive, write_csv
 
 
@@ -135,6 +136,23 @@ def test_types_are_inferred_from_every_file(spark, tmp_path):
     assert_same_rows(tolerant, [(1, 2, 3.0, 4, None)] * 99 + [(-1, 2**31, 5.0, None, None)])
 
 
+def test_rejections_account_for_every_line_that_is_not_staged(spark, odd_dir):
+    rejected = dict(rows_of(csv_rejections(spark, odd_dir).groupBy("delivery").sum("line_count")))
+    for kind in ("employee", "survey"):
+        lines = [fields for _, fields in run_sql(odd_dir, f"{kind}_fields")[1] if fields != [""]]
+        staged = run_sql(odd_dir, f"good_{kind}_lines")[1]
+        assert rejected[f"{kind}_csv_lines"] == len(lines) - len(staged)
+
+
+def test_an_inferred_read_keeps_all_complete_lines(spark, small_dir):
+    inferred = employee_csv_inferred(spark, small_dir)
+    lines = [fields for _, fields in run_sql(small_dir, "employee_fields")[1] if len(fields) == 35]
+    assert inferred.columns == EMPLOYEE_FILE.names
+    assert inferred.count() == len(lines)
+    texts = {name for name, data_type in inferred.dtypes if data_type == "string"}
+    assert texts == {field.name for field in EMPLOYEE_FILE if field.dataType == TEXT}
+
+
 def test_column_names_are_distinct_snake_case():
     header = ["MonthlyIncome", "Over18", "monthly income", ""]
     assert column_names(header) == ["monthly_income", "over18", "monthly_income_3", "column_4"]
