@@ -9,6 +9,7 @@ from crewlens.changes.feed import VERSION, change_records, starting_records
 from crewlens.domain import AS_OF, NUMBER
 from crewlens.operators.keys import latest_per_key
 from crewlens.operators.ordered import OrderedGroups, following, previous, total_before
+from crewlens.operators.reshaping import union_all
 
 POSITION = ("department", "job_role", "job_level")
 
@@ -21,10 +22,8 @@ def employment_spells(employees: DataFrame, changes: DataFrame, as_of: date = AS
     the changes.
     """
     columns = (NUMBER, *POSITION, *VERSION, "is_deleted")
-    records = starting_records(employees).select(*columns).union(
-        change_records(changes).select(*columns)
-    )
-    states = records.select(
+    sources = (starting_records(employees), change_records(changes))
+    states = union_all(records.select(*columns) for records in sources).select(
         NUMBER,
         F.coalesce("last_changed_at", F.lit(as_of).cast("timestamp_ntz")).alias("valid_from"),
         "last_change_id",

@@ -189,7 +189,8 @@ def _add_arguments(parser: argparse.ArgumentParser, command: Callable) -> None:
     for name, parameter in list(inspect.signature(command).parameters.items())[1:]:
         option = "--" + name.replace("_", "-")
         if parameter.default is parameter.empty:
-            parser.add_argument(name, choices=choices.get(name), metavar=name)
+            hint = "one of: %(choices)s" if name in choices else None
+            parser.add_argument(name, choices=choices.get(name), metavar=name, help=hint)
         elif parameter.annotation is bool:
             parser.add_argument(option, action="store_true")
         else:

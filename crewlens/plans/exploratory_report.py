@@ -93,6 +93,7 @@ def _study_tables(extract: DataFrame) -> dict[str, Callable[[], DataFrame]]:
     numeric = profiling.columns_with_role(prepared, profiling.NUMERIC) or study.KEY_VARIABLES
     categorical = profiling.columns_with_role(prepared, profiling.CATEGORICAL) or ["attrition"]
     tables = {
+        "variables": lambda _: profiling.structure(prepared),
         STATISTICS: partial(study.cohort_statistics, variables=numeric),
         "histograms": study.histograms,
         "hinge_box_plots": study.hinge_box_plots,

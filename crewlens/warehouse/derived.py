@@ -4,7 +4,7 @@ Stored tables and queries that run straight on an extract both derive their colu
 two cannot drift apart. A name without a rule is copied from the record.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from datetime import date
 from functools import partial
 
@@ -25,11 +25,19 @@ def _if_both(value: Column, other: Column) -> Column:
     return F.when(other.isNotNull(), value)
 
 
+def _level_label(level: Column, role: Column) -> Column:
+    return F.when(role.isNotNull() & level.isNotNull(), attributes.job_level_label(level))
+
+
+def _manager_flag(role: Column, level: Column) -> Column:
+    return F.when(role.isNotNull() & level.isNotNull(), attributes.is_manager(role))
+
+
 def _unset_flag() -> Column:
     return F.lit(None).cast("int")
 
 
-def _rules(as_of: date) -> dict[str, tuple[Callable[..., Column], *tuple[str, ...]]]:
+def _rules(as_of: date) -> dict[str, tuple]:
     """Per derived column: its function, then the record fields that the function takes."""
     return {
         "age_band": (attributes.age_band, "age"),
@@ -50,20 +58,12 @@ def _rules(as_of: date) -> dict[str, tuple[Callable[..., Column], *tuple[str, ..
         "environment_satisfaction_label": (attributes.likert_label, "environment_satisfaction"),
         "environment_satisfaction_pct": (scale_percent, "environment_satisfaction"),
         "generation": (partial(attributes.generation, as_of=as_of), "age"),
+        "is_manager": (_manager_flag, "job_role", "job_level"),
         "job_involvement_label": (attributes.likert_label, "job_involvement"),
         "job_level": (_if_both, "job_level", "job_role"),
-        "job_level_label": (
-            lambda level, role: _if_both(attributes.job_level_label(level), _if_both(level, role)),
-            "job_level",
-            "job_role",
-        ),
+        "job_level_label": (_level_label, "job_level", "job_role"),
         "job_role_name": (_if_both, "job_role", "job_level"),
         "job_satisfaction_pct": (scale_percent, "job_satisfaction"),
-        "is_manager": (
-            lambda role, level: _if_both(attributes.is_manager(role), _if_both(role, level)),
-            "job_role",
-            "job_level",
-        ),
         "performance_percent": (scale_percent, "performance_rating"),
         "performance_rating_label": (attributes.performance_label, "performance_rating"),
         "relationship_satisfaction_label": (attributes.likert_label, "relationship_satisfaction"),
