@@ -3,6 +3,8 @@
 from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
+ROUNDING_NOISE = 1e-14
+
 
 def percent(part: Column | str, whole: Column | str) -> Column:
     """100 * part / whole.
@@ -20,9 +22,12 @@ def percent_of_total(count: str, *within: str) -> Column:
 
 
 def correlation_from(covariance: Column, x_variance: Column, y_variance: Column) -> Column:
-    """Pearson's r, kept within -1..1 against rounding; null if either side is constant."""
+    """Pearson's r; null if either side is constant.
+
+    Rounding errors neither carry it beyond -1..1 nor give a sign to what is really 0.
+    """
     r = F.try_divide(covariance, F.sqrt(x_variance * y_variance))
-    return F.when(F.abs(r) > 1, F.signum(r)).otherwise(r)
+    return F.when(F.abs(r) > 1, F.signum(r)).when(F.abs(r) < ROUNDING_NOISE, 0.0).otherwise(r)
 
 
 def pearson(x: Column | str, y: Column | str) -> Column:

@@ -92,6 +92,11 @@ def test_a_constant_column_has_no_correlation_and_ranks_last(spark):
     assert_same_rows(similar, [("x", "y", math.sqrt(8), 1), ("y", "x", math.sqrt(8), 1)])
 
 
+def test_uncorrelated_columns_give_exactly_zero(spark):
+    table = spark.range(-21, 22, 1, 1).selectExpr("id AS x", "id * id AS y")
+    assert correlation.correlations_with(table, ["x"], "y").first().r == 0
+
+
 def test_correlations_and_trends_per_group(spark):
     rows = [(group, x, x * slope) for group, slope in (("up", 2), (None, -3)) for x in range(3)]
     table = frame(spark, "g string, x int, y int", rows)
