@@ -49,6 +49,9 @@ FURNITURE_WORDS = {
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# A numeric character reference that Python would refuse to convert.
+ENDLESS_NUMBER = re.compile(r"&#[0-9]{600,};?")
+
 MAX_LINK_SHARE = 0.7
 
 
@@ -183,10 +186,14 @@ def _without_margins(lines: list[_Line], parts: set[_Element], dense: set[int])
     own = [line for line in lines if line.region in parts or line.region.tag == "section"]
     prose = [line for line in own if line.block.tag in PROSE or line.block in parts]
     is_marked_up = 2 * sum(len(line.text) for line in prose) > sum(len(line.text) for line in own)
-    # Where paragraphs are plain containers, they are known by the classes of the dense ones.
-    kinds = set() if is_marked_up else {line.block.classes for line in own if line.number in dense}
     numbers = [line.number for line in prose]
-    numbers += [line.number for line in own if line.block.classes in kinds]
+    if not is_marked_up:
+        # Paragraphs that are plain containers are known by the classes that hold the dense text.
+        kinds = Counter()
+        for line in own:
+            kinds[line.block.classes] += len(line.text) * (line.number in dense)
+        least = kinds.total() / 4
+        numbers += [line.number for line in own if kinds[line.block.classes] >= least]
     first, last = min(numbers), max(numbers)
     return [line for line in lines if first <= line.number <= last]
 
@@ -204,7 +211,7 @@ class _LineReader(HTMLParser):
         self._link_chars = self._tags = 0
 
     def read(self, html: str) -> list[_Line]:
-        self.feed(html)
+        self.feed(ENDLESS_NUMBER.sub("\N{REPLACEMENT CHARACTER}", html))
         self.close()
         self._end_line()
         while len(self._stack) > 1:
@@ -239,6 +246,10 @@ class _LineReader(HTMLParser):
             self._text.append(data)
             self._link_chars += len(data.strip()) if self._stack[-1].is_link else 0
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Browsers read `<![` as a comment, where the standard parser may raise."""
+        return self.parse_bogus_comment(i, report)
+
     def _push(self, tag: str, attrs: dict[str, str]) -> None:
         parent = self._stack[-1]
         element = _Element(tag, attrs.get("class", ""), parent, first=len(self._lines))
