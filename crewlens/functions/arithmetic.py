@@ -22,7 +22,7 @@ def percent_of_total(count: str, *within: str) -> Column:
 
 
 def correlation_from(covariance: Column, x_variance: Column, y_variance: Column) -> Column:
-    """Pearson's r; null if either side is constant.
+    """Pearson's r; null if either variance is null or 0.
 
     Rounding errors neither carry it beyond -1..1 nor give a sign to what is really 0.
     """
@@ -30,9 +30,21 @@ def correlation_from(covariance: Column, x_variance: Column, y_variance: Column)
     return F.when(F.abs(r) > 1, F.signum(r)).when(F.abs(r) < ROUNDING_NOISE, 0.0).otherwise(r)
 
 
-def pearson(x: Column | str, y: Column | str) -> Column:
+def varies(x: str, beside: str | None = None) -> Column:
+    """Aggregate: whether `x` has different values, in the rows that also have `beside`.
+
+    A variance cannot tell: merging the moments of several partitions leaves rounding errors.
+    """
+    value = F.col(x).cast("double")
+    if beside:
+        value = F.when(F.col(beside).isNotNull(), value)
+    return F.min(value) < F.max(value)
+
+
+def pearson(x: str, y: str) -> Column:
     """Aggregate correlation of the rows that have both values.
 
     `F.corr` raises on a constant column in ANSI mode; this gives null.
     """
-    return correlation_from(F.regr_sxy(y, x), F.regr_sxx(y, x), F.regr_syy(y, x))
+    r = correlation_from(F.regr_sxy(y, x), F.regr_sxx(y, x), F.regr_syy(y, x))
+    return F.when(varies(x, y) & varies(y, x), r)

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crewlens.functions.arithmetic import correlation_from, pearson
+from crewlens.functions.arithmetic import correlation_from, pearson, varies
 from crewlens.functions.builders import quoted
 
 # Coefficients that agree to this many decimals tie, so summation order cannot change a ranking.
@@ -25,11 +25,12 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str], by: Sequence[str]
     reach = size // 2
     partners = [f"_values[(_at + {step}) % {size}] AS _y{step}" for step in range(reach + 1)]
     covariances = ", ".join(f"covar_pop(_x, _y{step})" for step in range(reach + 1))
+    unless_constant = F.when(varies("_x"), F.expr(f"array({covariances})"))
     circle = (
         _complete_values(df, columns, by)
         .selectExpr(*map(quoted, by), "_at", "_x", *partners)
         .groupBy(*by, "_at")
-        .agg(F.count("*").alias("n"), F.expr(f"array({covariances}) AS ahead"))
+        .agg(F.count("*").alias("n"), unless_constant.alias("ahead"))
         .groupBy(*by, "n")
         .agg(F.sort_array(F.collect_list(F.struct("_at", "ahead")))["ahead"].alias("ahead"))
     )
