@@ -1,7 +1,8 @@
 """Many-to-one joins that stay balanced when a few keys hold most of the rows."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import cached_property
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,40 +12,73 @@ from crewlens.functions.builders import quoted
 from crewlens.session import shuffle_partitions
 
 HOT_KEY_ROWS = 10_000
+SALTS_PER_PARTITION = 8
 BROADCAST_BYTES = 32 * 1024 * 1024
 BYTES_PER_FIELD = 16
 
 
+def key_counts(
+    rows: DataFrame, on: Sequence[str], by: Sequence[str] = (), hot_key_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """The `count` of rows per `key_hash`. It is null for keys too small ever to be hot."""
+    counts = rows.groupBy(*by, F.xxhash64(*on).alias("key_hash")).count()
+    return counts.withColumn("key_hash", F.when(F.col("count") >= hot_key_rows, F.col("key_hash")))
+
+
+def salts_for(counts: DataFrame) -> dict[int, int]:
+    """From `key_counts`, how many ways to split each key that fills half an average partition.
+
+    Salts follow a key's share of the rows, so all keys together get about eight per partition.
+    """
+    partitions = shuffle_partitions(counts.sparkSession)
+    sizes = counts.rollup("key_hash").agg(F.sum("count").alias("size"))
+    # Beside the hot keys, there is one row for the total and one for all small keys.
+    largest = sizes.orderBy(F.desc("size")).take(2 * partitions + 2)
+    total = largest[0].size if largest else 0
+    return {
+        key: ceil(SALTS_PER_PARTITION * partitions * size / total)
+        for key, size in largest
+        if key is not None and 2 * partitions * size >= total
+    }
+
+
+def salt_count(key_hash: str, salts: Mapping[int, int]) -> str:
+    """SQL for the number of salts that a key has."""
+    pairs = ", ".join(f"{key}L, {count}" for key, count in salts.items())
+    keys = ", ".join(f"{key}L" for key in salts)
+    return f"if({key_hash} IN ({keys}), map({pairs})[{key_hash}], 1)"
+
+
 def join_spread(
     rows: DataFrame,
     lookup: DataFrame,
     on: Sequence[str],
     how: str = "inner",
     hot_key_rows: int = HOT_KEY_ROWS,
+    salts: Mapping[int, int] | None = None,
 ) -> DataFrame:
     """Join `rows` to a large `lookup` with one row per key, salting the keys that are hot.
 
     Adaptive execution cannot split a skewed join whose other side comes straight from an
     aggregate or a bucketed table, and those are the usual lookups here. So the keys of `rows` are
-    counted first. Rows of a hot key, null included, are spread by their content and by the
-    partition they come from, both of which a retried task repeats. Only the lookup rows of those
-    keys are copied.
+    counted first, unless their `salts` are known. Rows of a hot key, null included, are spread by
+    their content and by the partition they come from, both of which a retried task repeats. Only
+    the lookup rows of those keys are copied.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the copied lookup rows")
-    salts = shuffle_partitions(rows.sparkSession)
-    key_hash = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in on])
-    counts = rows.groupBy(key_hash.alias("key_hash")).count()
-    # A key that is crowded out of this list fills less than half an average partition.
-    hottest = counts.filter(F.col("count") >= hot_key_rows).orderBy(F.desc("count")).take(2 * salts)
-    if not hottest:
+    if salts is None:
+        salts = salts_for(key_counts(rows, on, hot_key_rows=hot_key_rows))
+    if not salts:
         return rows.join(lookup, list(on), how)
 
-    is_hot = key_hash.isin([row.key_hash for row in hottest])
-    scatter = F.xxhash64(*rows.columns, F.spark_partition_id())
-    salt = F.when(is_hot, F.pmod(scatter, F.lit(salts)).cast("int")).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    salted, copied = rows.withColumn("_salt", salt), lookup.withColumn("_salt", every_salt)
+    key_hash = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in on])
+    count = F.expr(salt_count("_salt", salts))
+    hashable = [quoted(name) for name, kind in rows.dtypes if "map<" not in kind]
+    salt = F.pmod(F.xxhash64(*hashable, F.spark_partition_id()), count).cast("int")
+    every_salt = F.explode(F.sequence(F.lit(0), count - 1))
+    salted = rows.withColumn("_salt", key_hash).withColumn("_salt", salt)
+    copied = lookup.withColumn("_salt", key_hash).withColumn("_salt", every_salt)
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
