@@ -16,6 +16,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_literal(text: str) -> str:
+    """A text as it must be written inside a SQL statement."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def first_match(cases: Mapping[str, Column]) -> Column:
     """The first name whose condition holds; null if none does."""
     (name, condition), *others = cases.items()

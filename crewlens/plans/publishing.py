@@ -1,55 +1,47 @@
-"""Making a stored warehouse queryable by name in Spark SQL."""
+"""Making a stored warehouse queryable by name, in every session that shares Spark's catalog."""
 
-from collections.abc import Callable, Iterable, Mapping
-from functools import partial
+from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewlens.operators.reshaping import stack
-from crewlens.session import concurrently
-from crewlens.surveys import comparison
-from crewlens.warehouse import model, views
-from crewlens.warehouse.history import HISTORY
-from crewlens.warehouse.workforce import Warehouse, Workforce
-
-Views = Mapping[str, Callable[[Workforce], DataFrame]]
-
-EMPLOYEE_VIEWS: Views = {
-    "vw_employee_analytics": views.employee_analytics,
-    "vw_attrition_analysis": views.attrition_analysis,
-    "vw_compensation_analysis": views.compensation_analysis,
-}
-SURVEY_VIEWS: Views = {
-    "vw_pingpong_comparison": comparison.wave_comparison,
-    "vw_pingpong_dept_stats": comparison.wave_department_stats,
-    "vw_pingpong_generation_stats": comparison.wave_generation_stats,
-    "vw_pingpong_improvements": comparison.wave_improvements,
-}
-
-
-def publish(warehouse: Warehouse) -> list[str]:
-    """Register the stored tables, and the views over them, in the session. Returns the views.
-
-    The survey views appear once the warehouse has a history. All names refer to one release,
-    until the next call points them at another.
-    """
-    tables = {name: warehouse.table(name) for name in model.TABLES}
-    available = dict(EMPLOYEE_VIEWS)
-    if HISTORY in warehouse.tables:
-        tables[HISTORY] = warehouse.history
-        available |= SURVEY_VIEWS
-    built = concurrently(warehouse.spark, [partial(view, warehouse) for view in available.values()])
-    for name, df in (*tables.items(), *zip(available, built, strict=True)):
-        df.createOrReplaceTempView(name)
-    return list(available)
+from crewlens.plans.view_definitions import employee_views, survey_views
+from crewlens.warehouse import model
+from crewlens.warehouse.history import HISTORY, waves_sql
+from crewlens.warehouse.workforce import Warehouse
+
+# Spark replaces a view by dropping it first.
+_publishing = Lock()
 
 
-def view_inventory(spark: SparkSession, names: Iterable[str]) -> DataFrame:
-    """The number of columns and rows that SQL sees under each name."""
+def publish(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Point lasting names in the current database at a release, and return the views over it.
+
+    The survey views appear once the warehouse has a history, which is not read. The catalog
+    entries of the folder's other releases are dropped; their files stay.
+    """
+    spark, tables = warehouse.spark, warehouse.tables
+    stored = {
+        name: f"SELECT {', '.join(columns)} FROM {tables.register(name)}"
+        for name, columns in model.COLUMNS.items()
+    }
+    views = employee_views(stored)
+    if HISTORY in tables:
+        stored[HISTORY] = waves_sql(tables.register(HISTORY), warehouse.history.columns)
+        views |= survey_views(stored, warehouse.before, warehouse.after, warehouse.salts)
+    with _publishing:
+        for name, statement in (stored | views).items():
+            spark.sql(f"CREATE OR REPLACE VIEW {name} AS {statement}")
+        tables.unregister_others()
+        return {name: spark.table(name) for name in views}
+
+
+def view_inventory(views: dict[str, DataFrame]) -> DataFrame:
+    """The number of columns and rows of each view."""
 
     def shape(view: DataFrame) -> DataFrame:
         columns = F.lit(len(view.columns)).alias("column_count")
         return view.agg(columns, F.count("*").alias("row_count"))
 
-    return stack({name: shape(spark.table(name)) for name in names}, "view_name")
+    return stack({name: shape(view) for name, view in views.items()}, "view_name")

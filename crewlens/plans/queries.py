@@ -53,7 +53,7 @@ def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
     with store.release() as release:
         survey = read_table(spark, data_dir, "stg_survey_raw")
         survey_load.load_both_waves(release, Warehouse(store.current()), survey)
-    return view_inventory(spark, publish(Warehouse(release)))
+    return view_inventory(publish(Warehouse(release)))
 
 
 def files_to_impact_report(spark: SparkSession, data_dir: str) -> DataFrame:

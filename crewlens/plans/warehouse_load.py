@@ -5,13 +5,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crewlens.domain import AS_OF
+from crewlens.domain import AS_OF, SCORE_COLUMNS
 from crewlens.operators.profiling import row_counts
 from crewlens.plans.publishing import publish
 from crewlens.session import concurrently
 from crewlens.sources.staging import STAGED_EMPLOYEES, stage_employees
 from crewlens.sources.store import Tables, TableStore
-from crewlens.warehouse import model
+from crewlens.warehouse import history, model
 from crewlens.warehouse.intake import screen_employees
 from crewlens.warehouse.workforce import Warehouse
 
@@ -44,8 +44,9 @@ def build_warehouse(
 ) -> None:
     """Replace the six tables and the quarantine together, and only if all keys hold.
 
-    `version` identifies the staged rows. If the stored warehouse was built from the same version
-    and date, nothing is done.
+    A stored history gets the new baseline and loses its orphans in the same release. `version`
+    identifies the staged rows. If the stored warehouse was built from the same version and date,
+    nothing is done.
     """
     inputs = {"as_of": as_of.isoformat(), "staged": version}
     if version is not None and store.last_inputs(STEP) == inputs:
@@ -60,6 +61,10 @@ def build_warehouse(
                 lambda: release.write(REFUSED_EMPLOYEES, intake.refused),
             ],
         )
+        if history.HISTORY in release:
+            warehouse = Warehouse(release)
+            baseline = history.baseline_answers(warehouse.active(*SCORE_COLUMNS), as_of)
+            history.realign(release, warehouse.employees(), baseline)
         checks = (model.check_primary_keys, model.check_foreign_keys)
         concurrently(store.spark, [partial(check, release) for check in checks])
 

@@ -1,7 +1,9 @@
 """Session helpers. The library runs on any session; `build_session` only suggests defaults."""
 
+import tempfile
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -28,6 +30,12 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def local_scratch(spark: SparkSession) -> str | None:
+    """The machine's temporary folder, if the whole session runs in this machine's one JVM."""
+    is_local = spark.sparkContext.master.partition("[")[0] == "local"
+    return tempfile.gettempdir() if is_local else None
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle parallelism, from which salts and buckets are sized."""
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
@@ -37,5 +45,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions together, so one job's tail does not idle the cluster."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = map(inheritable_thread_target(spark), actions)
+        running = [pool.submit(copy_context().run, target) for target in targets]
         return [future.result() for future in running]

@@ -3,12 +3,13 @@
 Every executor can read that folder, so losing one never loses an intermediate result.
 """
 
-import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crewlens.session import local_scratch
 from crewlens.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -17,6 +18,8 @@ PREFIX = "crewlens"
 # Readers split their work by bytes, and repeated rows compress to almost none.
 ROWS_PER_FILE = 2_000_000
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder in shared storage that lasts as long as the application."""
@@ -28,7 +31,10 @@ def materialize(df: DataFrame) -> DataFrame:
 
     This cuts the lineage and freezes anything that depends on partitioning. Unlike a plain
     checkpoint, later readers still get column pruning, filter pushdown and size statistics.
+    The copy lasts until the enclosing `scratch_scope` ends, or else the application.
     """
+    if scope := _scope.get():
+        return scope.enter_context(materialized(df.sparkSession, df))
     return _written(df.sparkSession, df, scratch_folder(df.sparkSession))
 
 
@@ -39,16 +45,21 @@ def materialized(spark: SparkSession, df: DataFrame) -> Iterator[DataFrame]:
         yield _written(spark, df, folder)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove every copy that `materialize` makes within the block when the block ends."""
+    with ExitStack() as copies:
+        copies.callback(_scope.reset, _scope.set(copies))
+        yield
+
+
 def _written(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
     df.write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(f"{folder}/rows")
     return spark.read.schema(df.schema).parquet(f"{folder}/rows")
 
 
 def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    if root := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if root := configured or local_scratch(spark):
         return root
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix=PREFIX))
-    return context.getCheckpointDir()
+    raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")

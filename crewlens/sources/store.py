@@ -7,26 +7,31 @@ to a new folder, and finish by adding a small release file that names the folder
     <root>/_releases/000002.json
 
 A job that stops early leaves no release file, and readers go on seeing the previous tables.
-Nothing is ever deleted here. One job at a time may write to a root.
+No table file is ever deleted here. One job at a time may write to a root.
 """
 
 import hashlib
 import json
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from functools import partial
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from crewlens.functions.builders import text_literal
 from crewlens.session import concurrently
 from crewlens.sources.files import Folder
+from crewlens.sources.scratch import scratch_scope
 
 RELEASES = "_releases"
 REASON = "reason"
+MERGE_EVERY = 8
 
 
 @dataclass(frozen=True)
@@ -64,39 +69,69 @@ class Tables:
         """The folders that hold a table. They change whenever it does, so they are its version."""
         return list(self._entries[name]["folders"]) if name in self else []
 
-    def partitions(self, name: str) -> set[str]:
-        """The partition values of a partitioned, unbucketed table."""
-        return {_partition_value(folder) for folder in self.folders(name)}
+    def partitions(self, name: str) -> Counter[str]:
+        """The partition values of a partitioned, unbucketed table, and their numbers of folders."""
+        return Counter(map(_partition_value, self.folders(name)))
 
     def read(self, name: str) -> DataFrame:
-        if name not in self:
-            raise FileNotFoundError(f"{self._root.uri} has no table {name}")
-        schema = StructType.fromJson(self._entries[name]["schema"])
-        layout = Layout(**self._entries[name]["layout"])
-        paths = [f"{self._root.uri}/{folder}" for folder in self.folders(name)]
+        schema, layout = self._description(name)
         if layout.bucket_by:
-            rows = self._read_bucketed(name, paths[0], schema, layout)
-        else:
-            reader = self.spark.read.schema(schema)
-            if paths:
-                reader = reader.option("basePath", paths[0].rpartition("/load=")[0])
-            rows = reader.parquet(*paths)
-        return rows.select(*schema.names)
-
-    def _read_bucketed(self, name: str, path: str, schema: StructType, layout: Layout) -> DataFrame:
-        """Spark only knows buckets through its catalog, so a new session registers the folder."""
-        table = _catalog_name(name, path)
-        if not self.spark.catalog.tableExists(table):
-            partitioned = f"PARTITIONED BY ({layout.partition_by})" if layout.partition_by else ""
-            location = path.replace("\\", "\\\\").replace("'", "\\'")
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {table} ({schema.toNullable().toDDL()}) USING parquet "
-                f"{partitioned} CLUSTERED BY ({layout.bucket_by}) INTO {layout.buckets} BUCKETS "
-                f"LOCATION '{location}'"
+            # Spark only knows buckets through its catalog.
+            return self.spark.table(self.register(name)).select(*schema.names)
+        return self._scan(self.folders(name), schema)
+
+    def register(self, name: str) -> str:
+        """Enter this version of a table in Spark's catalog, and return its name there."""
+        (schema, layout), folders = self._description(name), self.folders(name)
+        table = self._catalog_name(name, folders)
+        if self.spark.catalog.tableExists(table):
+            return table
+        # The partitions of an unbucketed table come from different loads.
+        by_folder = layout.partition_by and not layout.bucket_by
+        if len(folders) != (len(self.partitions(name)) if by_folder else 1):
+            raise ValueError(f"The catalog cannot describe the folders of {name}")
+        columns = schema.toNullable().toDDL()
+        clauses = [f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet"]
+        if layout.partition_by:
+            clauses.append(f"PARTITIONED BY ({layout.partition_by})")
+        if layout.bucket_by:
+            clauses.append(f"CLUSTERED BY ({layout.bucket_by}) INTO {layout.buckets} BUCKETS")
+        self.spark.sql(" ".join([*clauses, self._location(name if by_folder else folders[0])]))
+        if by_folder and folders:
+            parts = (
+                f"PARTITION ({layout.partition_by} = {text_literal(value)}) {self._location(path)}"
+                for value, path in zip(self.partitions(name), folders, strict=True)
             )
-            if layout.partition_by:
-                self.spark.catalog.recoverPartitions(table)
-        return self.spark.table(table)
+            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(parts)}")
+        elif layout.partition_by and layout.bucket_by:
+            self.spark.catalog.recoverPartitions(table)
+        return table
+
+    def unregister_others(self) -> None:
+        """Drop the catalog entries of all other versions in this store. Their files stay."""
+        own = {self._catalog_name(name, self.folders(name)) for name in self}
+        for entry in self.spark.sql(f"SHOW TABLES LIKE '*_{_digest(self._root.uri)}_*'").collect():
+            if entry.tableName not in own:
+                self.spark.sql(f"DROP TABLE IF EXISTS {entry.tableName}")
+
+    def _description(self, name: str) -> tuple[StructType, Layout]:
+        if name not in self:
+            raise FileNotFoundError(f"{self._root.uri} has no table {name}")
+        entry = self._entries[name]
+        return StructType.fromJson(entry["schema"]), Layout(**entry["layout"])
+
+    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        paths = [f"{self._root.uri}/{folder}" for folder in folders]
+        reader = self.spark.read.schema(schema)
+        if paths:
+            reader = reader.option("basePath", paths[0].rpartition("/load=")[0])
+        return reader.parquet(*paths).select(*schema.names)
+
+    def _catalog_name(self, name: str, folders: Sequence[str]) -> str:
+        return f"{name}_{_digest(self._root.uri)}_{_digest(*folders)}".lower()
+
+    def _location(self, folder: str) -> str:
+        return "LOCATION " + text_literal(f"{self._root.uri}/{folder}")
 
 
 class Release(Tables):
@@ -119,8 +154,18 @@ class Release(Tables):
         concurrently(self.spark, [partial(write, name, table) for name, table in tables.items()])
 
     def append(self, name: str, df: DataFrame, layout: Layout = AS_COMPUTED) -> None:
-        """Add rows to an unbucketed table."""
-        self.replace_partitions(name, df, layout, replaced=())
+        """Add rows to an unbucketed table, and now and then merge what was added before.
+
+        Every 8th release takes in the loads of the last 8, every 64th those of the last 64, and so
+        on. So the folders, and how often a row is rewritten, grow only with the logarithm.
+        """
+        span = 1
+        while self.number % (span * MERGE_EVERY) == 0:
+            span *= MERGE_EVERY
+        kept = [path for path in self.folders(name) if _load_number(path) <= self.number - span]
+        if merged := self.folders(name)[len(kept) :]:
+            df = self._scan(merged, df.schema).union(df)
+        self._record(name, df.schema, layout, kept + self._save(name, df, layout))
 
     def replace_partitions(
         self, name: str, df: DataFrame, layout: Layout, replaced: Iterable[str]
@@ -156,11 +201,12 @@ class Release(Tables):
         path = f"{self._root.uri}/{folder}"
         partition = [layout.partition_by] if layout.partition_by else []
         if layout.bucket_by:
+            table = self._catalog_name(name, [folder])
             (
                 df.repartition(layout.buckets, layout.bucket_by)
                 .write.bucketBy(layout.buckets, layout.bucket_by)
                 .sortBy(*layout.sort_by, layout.bucket_by)
-                .saveAsTable(_catalog_name(name, path), "parquet", partitionBy=partition, path=path)
+                .saveAsTable(table, "parquet", partitionBy=partition, path=path)
             )
             return [folder]
         df.write.parquet(path, partitionBy=partition)
@@ -204,11 +250,13 @@ class TableStore:
         """Write tables that all become current when the block ends without an error.
 
         `inputs` is any JSON value. It is recorded for `step` in the same instant, which lets a
-        restarted job tell finished work from unfinished work.
+        restarted job tell finished work from unfinished work. Intermediate results that are made
+        within the block do not outlive it.
         """
         latest = self._latest()
         release = Release(self.spark, self._root, latest["tables"], self._number + 1)
-        yield release
+        with scratch_scope():
+            yield release
         steps = latest["steps"] | ({step: inputs} if step else {})
         content = json.dumps({"tables": release.entries(), "steps": steps})
         self._root.create_text(_release_file(release.number), content)
@@ -239,8 +287,12 @@ def _release_file(number: int) -> str:
 
 
 def _partition_value(folder: str) -> str:
-    return folder.rpartition("=")[2]
+    return unquote(folder.rpartition("=")[2])
+
+
+def _load_number(folder: str) -> int:
+    return int(folder.partition("/load=")[2].partition("-")[0])
 
 
-def _catalog_name(name: str, path: str) -> str:
-    return f"{name}_{hashlib.sha256(path.encode()).hexdigest()[:16]}"
+def _digest(*texts: str) -> str:
+    return hashlib.sha256("\n".join(texts).encode()).hexdigest()[:12]

@@ -40,7 +40,7 @@ def ingest_history(
         answers = history.pulse_answers(batch).drop(history.PART)
         respondents = Lookup(batch.select(NUMBER)).prefilter(employees, [NUMBER])
         screened = history.screen_answers(answers, respondents).persist()
-        accepted = screened.filter("reason IS NULL").drop("reason")
+        accepted = screened.filter("reason IS NULL").drop("reason", "submitted_at")
         accepted = history.with_wave_folder(accepted.select("*", *score_descriptions()))
         writes = [
             lambda: release.append(RESPONSE_HISTORY, accepted, history.BY_WAVE),

@@ -12,10 +12,21 @@ SIDES = ("before", "after")
 BEFORE = tuple(f"{score.short}_before" for score in SCORES)
 AFTER = tuple(f"{score.short}_after" for score in SCORES)
 
-RESPONDENT_COLUMNS = """
-    age age_band gender marital_status generation
-    department_name job_role_name job_level job_level_label is_manager
-""".split()
+RESPONDENT_COLUMNS = (
+    "age",
+    "age_band",
+    "gender",
+    "marital_status",
+    "generation",
+    "department_name",
+    "job_role_name",
+    "job_level",
+    "job_level_label",
+    "is_manager",
+)
+SPREAD_COLUMNS = tuple(
+    f"{ENVIRONMENT.short}_{name.lower().replace(' ', '_')}" for name in ENVIRONMENT.labels
+)
 
 
 def score_delta(score: Score) -> Column:
@@ -67,10 +78,8 @@ def wave_improvements(workforce: Workforce) -> DataFrame:
 def wave_department_stats(workforce: Workforce) -> DataFrame:
     """Per department and wave: answers, paired or not, their means and the environment spread."""
     spread = [
-        F.count_if(F.col(ENVIRONMENT.column) == step).alias(
-            f"{ENVIRONMENT.short}_{name.lower().replace(' ', '_')}"
-        )
-        for step, name in enumerate(ENVIRONMENT.labels, start=1)
+        F.count_if(F.col(ENVIRONMENT.column) == step).alias(name)
+        for step, name in enumerate(SPREAD_COLUMNS, start=1)
     ]
     responses = workforce.responses("department_name").filter("department_name IS NOT NULL")
     return responses.groupBy("department_name", "survey_type").agg(*_wave_figures(), *spread)

@@ -78,10 +78,12 @@ def approximate_reach(responses: DataFrame, workforce: Workforce) -> DataFrame:
 
     One sketch is built per department and wave, and the totals merge those sketches.
     """
-    answered = responses.select("survey_type", NUMBER).dropna().distinct()
+    respondents = responses.select("survey_type", NUMBER).dropna().groupBy(NUMBER)
     group = ("department_name", "survey_type")
     sketches = (
-        answered.join(workforce.employees("department_name").dropna(), NUMBER)
+        respondents.agg(F.collect_set("survey_type").alias("waves"))
+        .join(workforce.employees("department_name").dropna(), NUMBER)
+        .withColumn("survey_type", F.explode("waves"))
         .groupBy(*group)
         .agg(F.hll_sketch_agg(NUMBER, SKETCH_BITS).alias("sketch"))
     )

@@ -1,10 +1,14 @@
 """The satisfaction history: every accepted survey answer, stored wave by wave.
 
-Each source is first brought into one shape, an *answer*: `response_id` (if it came from the
-feed), `employee_number`, `survey_type` (the wave), `survey_date` and the five scores. A last
-column, `part`, divides equal answers into groups that each fit a task.
+Each source is first brought into one shape, an *answer*: `employee_number`, `survey_type` (the
+wave), `survey_date`, the five scores, and `response_id` and `submitted_at` if it came from the
+feed. A last column, `part`, divides equal answers into groups that each fit a task.
+
+Within a wave, the ids of an employee's answers rise in the order of their submission.
 """
 
+import hashlib
+import re
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
@@ -15,7 +19,8 @@ from pyspark.sql import functions as F
 from crewlens.domain import AS_OF, BASELINE_WAVE, FOLLOW_UP_WAVE, NUMBER, SCORE_COLUMNS
 from crewlens.functions.builders import first_match
 from crewlens.functions.scores import score_descriptions
-from crewlens.operators.joins import join_spread
+from crewlens.operators.constraints import ConstraintViolation
+from crewlens.operators.joins import join_spread, key_counts
 from crewlens.operators.keys import with_surrogate_key
 from crewlens.session import concurrently
 from crewlens.sources.store import Layout, Release, Tables
@@ -23,12 +28,20 @@ from crewlens.sources.store import Layout, Release, Tables
 HISTORY = "f_satisfaction_history"
 HISTORY_KEY = "satisfaction_history_id"
 REFUSED_ANSWERS = "quarantine_answers"
+ANSWER_COUNTS = "answer_counts"
 
 PART = "part"
 WAVE = "wave"
-ESCAPED = "escaped-"
+SUBMISSION = {"submitted_at": "timestamp_ntz", "response_id": "long"}
 BY_WAVE = Layout(partition_by=WAVE)
 
+# Names that still fit a folder name when Spark has escaped them. Any other is stored by its hash.
+ORDINARY_NAME = "[A-Za-z0-9][A-Za-z0-9_ .:/()+-]{0,79}"
+HASHED = "-"
+
+# More waves than this in one feed mean that its wave column holds something else.
+MAX_WAVES_PER_LOAD = 10_000
+
 
 def baseline_answers(active: DataFrame, as_of: date = AS_OF) -> DataFrame:
     """The scores that active employees have in the extract."""
@@ -71,55 +84,103 @@ def load_waves(release: Release, screened: DataFrame, waves: Sequence[str] | Non
     # goes on beyond the employee, so that one with a flood of answers spans several files.
     is_refused = F.col("reason").isNotNull()
     answer = (NUMBER, "survey_date", *SCORE_COLUMNS)
-    order = [is_refused, F.col(WAVE) != BASELINE_WAVE, WAVE, *answer, "response_id", PART]
+    within_wave = (NUMBER, "survey_date", *SUBMISSION, *SCORE_COLUMNS, PART)
+    order = [is_refused, F.col(WAVE) != BASELINE_WAVE, WAVE, *within_wave]
     numbered = with_surrogate_key(with_wave_folder(screened), HISTORY_KEY, order).drop(PART)
-    replaced = _wave_folders(numbered, waves)
+    replaced = _folders_in(numbered) if waves is None else list(map(wave_folder, waves))
 
     history = (
         numbered.filter(~is_refused)
         .sortWithinPartitions(WAVE, HISTORY_KEY)
         .withColumn(HISTORY_KEY, F.col(HISTORY_KEY) + _last_id(release, without=replaced))
-        .select(HISTORY_KEY, *answer, "survey_type", *score_descriptions(), WAVE)
+        .select(HISTORY_KEY, *answer, "survey_type", *score_descriptions(), *SUBMISSION, WAVE)
     )
-    tables = {HISTORY: history, REFUSED_ANSWERS: numbered.filter(is_refused).drop(HISTORY_KEY)}
+    # Counted once here, so that readers know the hot respondents without a scan of their own.
+    counts = key_counts(numbered.filter(~is_refused), [NUMBER], by=[WAVE])
+    tables = {
+        HISTORY: history,
+        REFUSED_ANSWERS: numbered.filter(is_refused).drop(HISTORY_KEY),
+        ANSWER_COUNTS: counts.groupBy("key_hash", WAVE).agg(F.sum("count").alias("count")),
+    }
     write = partial(release.replace_partitions, layout=BY_WAVE, replaced=replaced)
     concurrently(release.spark, [partial(write, name, df) for name, df in tables.items()])
 
 
+def realign(release: Release, employees: DataFrame, baseline: DataFrame) -> None:
+    """Bring the stored history in line with new `employees`, whose `baseline` answers are given.
+
+    Answers of employees who are gone move to the quarantine, and those of employees who are known
+    now come back from it. Waves with neither keep their files and ids.
+    """
+    stored, refused = release.read(HISTORY), release.read(REFUSED_ANSWERS)
+    unknown = refused.filter("reason = 'unknown_employee'")
+    gone, found = (
+        rows.select("survey_type", NUMBER).distinct().join(employees, NUMBER, how)
+        for rows, how in ((stored, "left_anti"), (unknown, "left_semi"))
+    )
+    # At most one row per stored folder.
+    changed = gone.union(found).select("survey_type").distinct().collect()
+    waves = {name for (name,) in changed} - {BASELINE_WAVE}
+
+    def answers_in(table: DataFrame) -> DataFrame:
+        rows = table.filter(F.col(WAVE).isin(list(map(wave_folder, waves))))
+        answers = _answers(rows, F.col("survey_type"), F.col("survey_date"))
+        return answers.withColumn(PART, F.spark_partition_id())
+
+    answers = baseline.union(answers_in(stored)).union(answers_in(refused))
+    load_waves(release, screen_answers(answers, employees), [BASELINE_WAVE, *waves])
+
+
+def wave_folder(name: str) -> str:
+    """The partition value of a wave."""
+    is_ordinary = re.fullmatch(ORDINARY_NAME, name)
+    return name if is_ordinary else HASHED + hashlib.sha256(name.encode()).hexdigest()
+
+
 def with_wave_folder(answers: DataFrame) -> DataFrame:
-    """Add the partition column. A wave name that is no safe folder name is replaced by its hash."""
+    """Add the partition column, as `wave_folder` gives it."""
     name = F.col("survey_type")
-    escaped = F.concat(F.lit(ESCAPED), F.coalesce(F.sha2(name, 256), F.lit("null")))
-    folder = F.when(name.rlike(r"\A[A-Za-z0-9]\w{0,63}\z"), name).otherwise(escaped)
+    hashed = F.concat(F.lit(HASHED), F.coalesce(F.sha2(name, 256), F.lit("null")))
+    folder = F.when(name.rlike(rf"\A{ORDINARY_NAME}\z"), name).otherwise(hashed)
     return answers.withColumn(WAVE, folder)
 
 
 def read_waves(tables: Tables, name: str = HISTORY) -> DataFrame:
     """Read a table stored by wave, such that a filter on `survey_type` skips the other folders."""
     stored = tables.read(name)
-    if not any(folder.startswith(ESCAPED) for folder in tables.partitions(name)):
-        stored = stored.withColumn("survey_type", F.col(WAVE))
-    return stored.drop(WAVE)
+    columns = stored.drop(WAVE, *(SUBMISSION if name == HISTORY else ())).columns
+    is_hashed = F.col(WAVE).startswith(HASHED)
+    ordinary = stored.filter(~is_hashed).withColumn("survey_type", F.col(WAVE))
+    return ordinary.union(stored.filter(is_hashed)).select(*columns)
+
+
+def waves_sql(table: str, columns: Sequence[str]) -> str:
+    """`read_waves` for a table in the catalog."""
+    by_folder = [f"{WAVE} AS {name}" if name == "survey_type" else name for name in columns]
+    return (
+        f"SELECT {', '.join(by_folder)} FROM {table} WHERE {WAVE} NOT LIKE '{HASHED}%' UNION ALL "
+        f"SELECT {', '.join(columns)} FROM {table} WHERE {WAVE} LIKE '{HASHED}%'"
+    )
 
 
-def _wave_folders(answers: DataFrame, waves: Sequence[str] | None) -> list[str]:
-    if waves is not None:
-        names = F.explode(F.lit(list(waves))).alias("survey_type")
-        answers = with_wave_folder(answers.sparkSession.range(0, 1, 1, 1).select(names))
-    return [row[WAVE] for row in answers.select(WAVE).distinct().collect()]
+def _folders_in(answers: DataFrame) -> list[str]:
+    folders = answers.select(WAVE).distinct().take(MAX_WAVES_PER_LOAD + 1)
+    if len(folders) > MAX_WAVES_PER_LOAD:
+        raise ConstraintViolation(f"The answers name more than {MAX_WAVES_PER_LOAD} waves")
+    return [folder for (folder,) in folders]
 
 
 def _last_id(tables: Tables, without: Sequence[str]) -> int:
-    if not tables.partitions(HISTORY).difference(without):
+    if not tables.partitions(HISTORY).keys() - without:
         return 0
     kept = tables.read(HISTORY).filter(~F.col(WAVE).isin(without))
     return kept.agg(F.max(HISTORY_KEY)).first()[0]
 
 
 def _answers(rows: DataFrame, wave: Column, day: Column) -> DataFrame:
-    response_id = F.col("response_id") if "response_id" in rows.columns else F.lit(None)
+    absent = {name: F.lit(None).cast(kind) for name, kind in SUBMISSION.items()}
     return rows.select(
-        response_id.cast("long").alias("response_id"),
+        *[name if name in rows.columns else absent[name].alias(name) for name in SUBMISSION],
         NUMBER,
         wave.alias("survey_type"),
         day.alias("survey_date"),

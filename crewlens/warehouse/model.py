@@ -1,7 +1,7 @@
 """The four dimensions and two facts: their columns, keys, storage layout and how they are built."""
 
 import math
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from dataclasses import replace
 from datetime import date
 from functools import partial
@@ -18,6 +18,7 @@ from crewlens.session import concurrently, shuffle_partitions
 from crewlens.sources.schemas import MOVEMENT_FIELDS, SATISFACTION_FIELDS
 from crewlens.sources.store import AS_COMPUTED, Layout, Release, Tables
 from crewlens.warehouse.derived import derive
+from crewlens.warehouse.history import HISTORY
 
 DEPARTMENT = "d_department"
 JOB_ROLE = "d_job_role"
@@ -97,6 +98,7 @@ FOREIGN_KEYS = {
     Key(MOVEMENT, "job_role_id"): Key(JOB_ROLE, "job_role_id"),
     Key(MOVEMENT, "department_id"): Key(DEPARTMENT, "department_id"),
     Key(SATISFACTION, NUMBER): Key(EMPLOYEE, NUMBER),
+    Key(HISTORY, NUMBER): Key(EMPLOYEE, NUMBER),
 }
 
 # The per-employee tables share their buckets, so they join without a shuffle and a look-up by
@@ -110,6 +112,15 @@ LAYOUTS = {
 EMPLOYEES_PER_BUCKET = 20_000_000
 
 
+def joins_for(columns: Iterable[str]) -> list[tuple[str, str]]:
+    """The tables, each with its key, that must be joined to the employees to get `columns`."""
+    wanted = set(columns) - {NUMBER}
+    dimensions = [name for name in (DEPARTMENT, JOB_ROLE) if wanted & set(COLUMNS[name][1:])]
+    wanted |= {COLUMNS[name][0] for name in dimensions}
+    per_employee = [(name, NUMBER) for name in NUMBERED_TABLES if wanted & set(COLUMNS[name])]
+    return per_employee + [(name, COLUMNS[name][0]) for name in dimensions]
+
+
 def department_dimension(employees: DataFrame) -> DataFrame:
     """Every spelling of a department is a department of its own."""
     names = derive(employees, ["department_name"]).dropna().distinct()
@@ -204,5 +215,5 @@ def check_foreign_keys(stored: Tables) -> None:
         if child.table in stored and parent.table in stored
     }
     if keys:
-        tables = {name: stored.read(name) for name in TABLES if name in stored}
+        tables = {name: stored.read(name) for name in (*TABLES, HISTORY) if name in stored}
         require_none(orphans(tables, keys), "A foreign key has no parent")

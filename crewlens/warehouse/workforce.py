@@ -6,7 +6,7 @@ shuffle only the fields that do. Every result starts with `employee_number`.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import date
 from functools import cache, cached_property
 
@@ -14,23 +14,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewlens.domain import AS_OF, BASELINE_WAVE, FOLLOW_UP_WAVE, NUMBER, SCORE_COLUMNS, SCORES
-from crewlens.operators.joins import Lookup, join_spread
+from crewlens.operators.joins import Lookup, join_spread, salts_for
 from crewlens.operators.keys import latest_per_key
 from crewlens.operators.reshaping import stack
 from crewlens.sources.scratch import materialize
 from crewlens.sources.store import Tables, TableStore
 from crewlens.sources.tables import read_table
-from crewlens.warehouse import model
+from crewlens.warehouse import history, model
 from crewlens.warehouse.derived import derive, source_fields
-from crewlens.warehouse.history import read_waves
 from crewlens.warehouse.intake import accepted_employees
 
 PLACEMENT = ("department_name", "job_role_name")
+IS_PLACED = " AND ".join(f"{name} IS NOT NULL" for name in PLACEMENT)
 
 
 class Workforce(ABC):
     spark: SparkSession
 
+    # How to split the hot respondents in a join; None if they have to be counted first.
+    salts: Mapping[int, int] | None = None
+
     @abstractmethod
     def employees(self, *columns: str) -> DataFrame:
         """One row per present or former employee."""
@@ -58,7 +61,7 @@ class Workforce(ABC):
 
     def placed(self, *columns: str) -> DataFrame:
         """The employees with a known department, role and level."""
-        return _placed(self.employees(*PLACEMENT, *columns)).select(*_with_number(columns))
+        return self.employees(*PLACEMENT, *columns).filter(IS_PLACED).select(*_with_number(columns))
 
     def pairs(self, *columns: str) -> DataFrame:
         """Each later answer of a placed employee beside the earlier one.
@@ -66,8 +69,9 @@ class Workforce(ABC):
         The scores are named `env_sat_before`, `env_sat_after` and so on. Department and role are
         always included.
         """
-        before = _suffixed(_placed(self.answers_before(*PLACEMENT, *columns)), "before")
-        return join_spread(_suffixed(self.answers_after(), "after"), before, [NUMBER])
+        before = _suffixed(self.answers_before(*PLACEMENT, *columns).filter(IS_PLACED), "before")
+        after = _suffixed(self.answers_after(), "after")
+        return join_spread(after, before, [NUMBER], salts=self.salts)
 
 
 class StagedWorkforce(Workforce):
@@ -98,8 +102,7 @@ class StagedWorkforce(Workforce):
 
     def frozen(self, *columns: str) -> Workforce:
         records = materialize(self._records(source_fields(columns) or None))
-        survey = None if self._survey is None else materialize(self._survey)
-        return _AcceptedWorkforce(records, survey, self._as_of)
+        return _AcceptedWorkforce(records, self._survey, self._as_of)
 
     def _records(self, fields: Collection[str] | None) -> DataFrame:
         return accepted_employees(self._extract, fields)
@@ -121,7 +124,7 @@ class Warehouse(Workforce):
     def __init__(self, tables: Tables, before: str = BASELINE_WAVE, after: str = FOLLOW_UP_WAVE):
         self.spark = tables.spark
         self.tables = tables
-        self._before, self._after = before, after
+        self.before, self.after = before, after
         self.table = cache(tables.read)
         self._dimensions = {
             name: Lookup(self.table(name)) for name in (model.DEPARTMENT, model.JOB_ROLE)
@@ -132,14 +135,13 @@ class Warehouse(Workforce):
         return cls(TableStore(spark, folder).current(), **waves)
 
     def employees(self, *columns: str) -> DataFrame:
-        wanted = set(columns) - {NUMBER}
-        dimensions = [name for name in self._dimensions if wanted & set(model.COLUMNS[name][1:])]
-        wanted |= {model.COLUMNS[name][0] for name in dimensions}
         rows = self.table(model.EMPLOYEE)
-        for name in (model.EDUCATION, model.MOVEMENT, model.SATISFACTION):
-            if wanted & set(model.COLUMNS[name]):
-                rows = rows.join(self.table(name), NUMBER, "left")
-        return self.with_members(rows, *dimensions).select(*_with_number(columns))
+        for name, key in model.joins_for(columns):
+            if name in self._dimensions:
+                rows = self.with_members(rows, name)
+            else:
+                rows = rows.join(self.table(name), key, "left")
+        return rows.select(*_with_number(columns))
 
     def with_members(self, facts: DataFrame, *dimensions: str) -> DataFrame:
         """Add the columns of the department or role that each row's id points to."""
@@ -149,24 +151,28 @@ class Warehouse(Workforce):
 
     @cached_property
     def history(self) -> DataFrame:
-        return read_waves(self.tables)
+        return history.read_waves(self.tables)
+
+    @cached_property
+    def salts(self) -> Mapping[int, int]:
+        return salts_for(self.table(history.ANSWER_COUNTS))
 
     def responses(self, *columns: str) -> DataFrame:
         answers = self.history.select("survey_type", NUMBER, *SCORE_COLUMNS)
-        return join_spread(answers, self.employees(*columns), [NUMBER])
+        return join_spread(answers, self.employees(*columns), [NUMBER], salts=self.salts)
 
     def answers_before(self, *columns: str) -> DataFrame:
         # Only an employee's last answer counts, so two waves never multiply each other's repeats.
-        wave = self._wave(self._before, "survey_date")
-        latest = latest_per_key(wave, [NUMBER], ["survey_date"]).drop("survey_date")
+        order = history.HISTORY_KEY
+        latest = latest_per_key(self._wave(self.before, order), [NUMBER], [order]).drop(order)
         return self.employees(*columns).join(latest, NUMBER)
 
     def answers_after(self) -> DataFrame:
-        return self._wave(self._after)
+        return self._wave(self.after)
 
     def _wave(self, name: str, *columns: str) -> DataFrame:
-        wave = self.history.filter(F.col("survey_type") == name)
-        return wave.select(NUMBER, *SCORE_COLUMNS, *columns)
+        in_wave = F.col(history.WAVE) == history.wave_folder(name)
+        return self.table(history.HISTORY).filter(in_wave).select(NUMBER, *SCORE_COLUMNS, *columns)
 
 
 def staged_workforce(spark: SparkSession, data_dir: str) -> Workforce:
@@ -184,9 +190,5 @@ def _with_number(columns: Collection[str]) -> list[str]:
     return list(dict.fromkeys((NUMBER, *columns)))
 
 
-def _placed(employees: DataFrame) -> DataFrame:
-    return employees.filter(" AND ".join(f"{name} IS NOT NULL" for name in PLACEMENT))
-
-
 def _suffixed(answers: DataFrame, suffix: str) -> DataFrame:
     return answers.withColumnsRenamed({s.column: f"{s.short}_{suffix}" for s in SCORES})

@@ -1,6 +1,6 @@
 """A stored warehouse: its answers, its layout and its history."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -34,7 +34,7 @@ def warehouse(spark, odd_dir, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def published(spark, warehouse):
-    return {name: spark.table(name) for name in publish(warehouse)}
+    return {name: spark.newSession().table(name) for name in publish(warehouse)}
 
 
 @pytest.mark.parametrize(
@@ -141,6 +141,40 @@ def test_reloading_a_wave_replaces_only_that_wave(spark, tmp_path):
     assert load(response(8, 99, "MARCH")) == {BASELINE_WAVE: 2, "APRIL": 3}
 
 
+def test_waves_of_any_name_are_read_alone_and_the_last_answer_counts(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    build_warehouse(store, frame(spark, EMPLOYEE, [employee(1)]))
+    names = ["PULSE-2026-09", "Q1 2026", "x" * 200, "2026/Q2: (final)", "it's"]
+    later_and_lower = response(0, 1, names[0], 1) | {"submitted_at": datetime(2026, 3, 2, 17)}
+    feed = [later_and_lower, *(response(n, 1, name, 4) for n, name in enumerate(names, start=1))]
+    survey_load.append_pulse_waves(
+        Warehouse(store.current()), frame(spark, PULSE_RESPONSE, feed), store.uri
+    )
+    # Any read that opens the baseline's files now fails.
+    for path in tmp_path.glob(f"{history.HISTORY}/*/wave={BASELINE_WAVE}/*.parquet"):
+        path.write_bytes(b"damaged on purpose")
+
+    for name in names[1:]:
+        warehouse = Warehouse(store.current(), before=names[0], after=name)
+        for pairs in (warehouse.pairs(), publish(warehouse)["vw_pingpong_comparison"]):
+            assert rows_of(pairs.select("wlb_before", "wlb_after")) == [(1, 4)]
+        for answers in (warehouse.history, spark.table(history.HISTORY)):
+            assert answers.filter(F.col("survey_type") == name).count() == 1
+
+
+def test_publishing_drops_superseded_catalog_entries_but_no_file(spark, tmp_path):
+    def entries() -> set[str]:
+        return {table.tableName for table in spark.sql("SHOW TABLES LIKE 'd_employee_*'").collect()}
+
+    store, others = TableStore(spark, str(tmp_path)), entries()
+    for number in (1, 2):
+        build_warehouse(store, frame(spark, EMPLOYEE, [employee(number)]))
+        publish(Warehouse(store.current()))
+    assert len(entries() - others) == 1
+    assert len(list(tmp_path.glob("d_employee/load=*/*/*.parquet"))) == 2
+    assert spark.newSession().table("vw_employee_analytics").first().employee_number == 2
+
+
 def test_top_movers_can_admit_unknown_totals(spark):
     staff = frame(spark, EMPLOYEE, [employee(number) for number in (1, 2, 3)])
     survey = frame(spark, SURVEY, [answer(1, 1), answer(2, None), answer(3, 99)])
@@ -178,10 +212,14 @@ def test_a_kiosk_with_most_of_the_answers_loses_none(spark, like_a_cluster, tmp_
     staff = frame(spark, EMPLOYEE, [employee(1), employee(2)])
     kiosk = spark.range(0, 40_000, 1, 8).select(*[F.lit(v).alias(k) for k, v in answer(1).items()])
     survey = frame(spark, SURVEY, [answer(2)]).union(kiosk)
-    with TableStore(spark, str(tmp_path)).release() as release:
+    build_warehouse(store := TableStore(spark, str(tmp_path)), staff)
+    with store.release() as release:
         survey_load.load_both_waves(release, StagedWorkforce(staff), survey)
     stored = release.read(history.HISTORY)
     sizes = [size for _, size in rows_of(stored.groupBy(F.input_file_name()).count())]
     assert sum(sizes) == 40_003
     assert max(sizes) < 40_003 / 3
     assert StagedWorkforce(staff, survey).pairs().count() == 40_001
+    warehouse = Warehouse(release)
+    for pairs in (warehouse.pairs(), publish(warehouse)["vw_pingpong_improvements"]):
+        assert "salt" in plan_of(pairs) and pairs.count() == 40_001
