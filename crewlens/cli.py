@@ -74,9 +74,9 @@ def refresh_dashboard(spark: SparkSession, warehouse: str, output: str):
     return dashboard_refresh.refresh_dashboard(Warehouse.open(spark, warehouse), output)
 
 
-def explore(spark: SparkSession, source: str, output: str):
-    """Write the exploratory study of employee CSV files."""
-    return exploratory_report.write_exploratory_report(spark, source, output)
+def explore(spark: SparkSession, source: str, output: str, quotes: bool = False):
+    """Write the exploratory study of employee CSV files; with --quotes, fields may be quoted."""
+    return exploratory_report.write_exploratory_report(spark, source, output, quotes)
 
 
 def migrate_dates(spark: SparkSession, table: str, output: str, allow_loss: bool = False):
@@ -122,10 +122,11 @@ def stream(
     start(stream_table(spark, data_dir, feed), **arguments).awaitTermination()
 
 
-def sql(spark: SparkSession, warehouse: str, statement: str):
-    """Run Spark SQL over a warehouse's tables and views."""
+def sql(spark: SparkSession, warehouse: str, statement: str, output: str = ""):
+    """Run Spark SQL over a warehouse; with --output, store all rows as the table `result`."""
     publishing.publish(Warehouse.open(spark, warehouse))
-    return spark.sql(statement)
+    result = spark.sql(statement)
+    return TableStore(spark, output).write("result", result) if output else result
 
 
 def query(spark: SparkSession, name: str, data_dir: str, output: str = ""):

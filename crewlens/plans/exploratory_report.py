@@ -1,59 +1,73 @@
 """The whole exploratory study, from CSV files without a declared schema to written tables."""
 
-import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewlens.domain import NUMBER
 from crewlens.exploration import study, variables
 from crewlens.functions.arithmetic import percent
 from crewlens.functions.builders import quoted
 from crewlens.operators import profiling
+from crewlens.operators.reshaping import as_rows
 from crewlens.sources import csv_inference
-from crewlens.sources.deliveries import Delivery, open_delivery
-from crewlens.sources.schemas import EMPLOYEE_FILE
+from crewlens.sources.deliveries import open_delivery
+from crewlens.sources.schemas import EMPLOYEE_FILE, NUMERIC_FIELDS
 from crewlens.sources.scratch import materialize
 from crewlens.sources.store import Tables, TableStore
 
-logger = logging.getLogger(__name__)
-
-HEADLINE, COLUMN_TYPES, EXTRACT, STATISTICS = "headline", "column_types", "extract", "statistics"
+HEADLINE, COLUMN_NAMES = "headline", "column_names"
+STATISTICS, COMPARISON = "statistics", "comparison"
 
 PLOTTED = {*study.KEY_VARIABLES, *(name for pair in study.TRENDS for name in pair)}
-REQUIRED = {"attrition", "job_level", *study.RATE_DIMENSIONS, *PLOTTED}
+REQUIRED = {NUMBER, "attrition", "job_level", *study.RATE_DIMENSIONS, *PLOTTED}
+ATTRITION_POSITION = EMPLOYEE_FILE.names.index("attrition")
 
 
-def write_exploratory_report(spark: SparkSession, source: str, output_dir: str) -> DataFrame:
+def write_exploratory_report(
+    spark: SparkSession, source: str, output_dir: str, quotes: bool = False
+) -> DataFrame:
     """Study the employee files at `source`, write all tables and return the headline figures.
 
-    Missing values and repeated rows are counted, not removed. A stray word in a numeric column
-    is treated as missing in the statistics, and counted in the table of column types.
+    Missing values and repeated rows are counted, not removed. A word in a numeric field is missing
+    to the statistics, and is quarantined like the lines of the wrong width. `column_names` tells
+    where each name came from. With `quotes`, fields may be quoted.
     """
     delivery = open_delivery(spark, source)
-    names = _column_names(delivery)
-    rows = materialize(csv_inference.split_rows(delivery.lines(), len(names)))
-    text = csv_inference.name_fields(rows, names)
+    titled = csv_inference.column_names(delivery.header(), quotes)
+    names = _completed(titled)
+    absent = {name: EMPLOYEE_FILE[name].dataType for name in sorted(REQUIRED.difference(names))}
+    origins = [{"column_name": n, "origin": "header" if n in titled else "position"} for n in names]
+    origins += [{"column_name": name, "origin": "absent"} for name in absent]
+
     with TableStore(spark, output_dir).release() as release:
-        types = csv_inference.infer_types(rows, names)
-        release.write_all({COLUMN_TYPES: types, HEADLINE: lambda: headline_figures(text)})
-        tolerance = csv_inference.STRAY_TEXT_SHARE
-        typed = csv_inference.apply_types(text, release.read(COLUMN_TYPES), tolerance)
-        release.write(EXTRACT, _plottable(typed))
-        release.write_all(_study_tables(release.read(EXTRACT)))
+        rows = materialize(csv_inference.split_lines(delivery.lines(), len(names), quotes))
+        csv_inference.write_typed(release, rows, names, NUMERIC_FIELDS)
+        blanks = [F.lit(None).cast(data_type).alias(name) for name, data_type in absent.items()]
+        tables = {
+            COLUMN_NAMES: spark.range(0, 1, 1, 1).select(as_rows(origins)),
+            HEADLINE: partial(headline_figures, csv_inference.name_fields(rows, names)),
+        }
+        extract = release.read(csv_inference.EXTRACT).select("*", *blanks)
+        release.write_all(tables | _study_tables(extract))
+        release.write(COMPARISON, study.describe(release.read(STATISTICS)))
     return release.read(HEADLINE)
 
 
 def headline_figures(text: DataFrame) -> DataFrame:
-    """One row on the size and quality of an all-text extract, and on its attrition."""
+    """One row on the size and quality of an all-text extract, and on the attrition field.
+
+    That is the second one, whatever the header calls it.
+    """
     missing = " + ".join(f"int(isnull({quoted(name)}))" for name in text.columns)
-    copies, attrition = F.col("_copies"), F.col("attrition")
+    copies, attrition = F.col("_copies"), F.col(text.columns[ATTRITION_POSITION])
 
     def rows_where(condition: Column) -> Column:
         return F.zeroifnull(F.sum(F.when(condition, copies)))
 
-    row_count, leavers = F.zeroifnull(F.sum(copies)), rows_where(variables.has_left())
+    row_count, leavers = F.zeroifnull(F.sum(copies)), rows_where(attrition == variables.LEFT)
     distinct = text.groupBy(*text.columns).agg(F.count("*").alias("_copies"))
     return distinct.agg(
         row_count.alias("row_count"),
@@ -73,18 +87,17 @@ def write_cohort_tables(extract: DataFrame, output_dir: str) -> Tables:
     return release
 
 
-def _column_names(delivery: Delivery) -> list[str]:
-    names = csv_inference.column_names(delivery.header())
-    if len(names) == len(EMPLOYEE_FILE) and REQUIRED.issubset(names):
-        return names
-    logger.warning("%s has no usable header; assuming the usual column order", delivery.path)
-    return EMPLOYEE_FILE.names
-
+def _completed(titled: Sequence[str]) -> list[str]:
+    """The header's names, one per field.
 
-def _plottable(typed: DataFrame) -> DataFrame:
-    """The fixed plots need numbers, even from a column that turned out to hold few or none."""
-    texts = PLOTTED.intersection(profiling.columns_with_role(typed, profiling.TEXT))
-    return typed.withColumns({name: csv_inference.to_number(name, "double") for name in texts})
+    A field takes the usual name of its position where the header is too short, or where the study
+    needs that name, finds it nowhere and does not need the one that stands in its place.
+    """
+    usual = EMPLOYEE_FILE.names
+    names = csv_inference.column_names([*titled[: len(usual)], *usual[len(titled) :]])
+    missing = REQUIRED.difference(names)
+    pairs = zip(names, usual, strict=True)
+    return [due if due in missing and name not in REQUIRED else name for name, due in pairs]
 
 
 def _study_tables(extract: DataFrame) -> dict[str, Callable[[], DataFrame]]:
@@ -95,15 +108,23 @@ def _study_tables(extract: DataFrame) -> dict[str, Callable[[], DataFrame]]:
     tables = {
         "variables": lambda _: profiling.structure(prepared),
         STATISTICS: partial(study.cohort_statistics, variables=numeric),
+        "cohort_means": study.cohort_means,
         "histograms": study.histograms,
         "hinge_box_plots": study.hinge_box_plots,
         "quartile_box_plots": study.quartile_box_plots,
+        "income_outliers": study.income_outliers,
         "frequencies": partial(study.frequency_tables, variables=categorical),
         "correlations": partial(study.correlation_matrices, variables=numeric),
         "strongest_pairs": partial(study.strongest_pairs, variables=numeric),
         "attrition_correlations": partial(study.attrition_correlations, variables=numeric),
+        "income_correlations": partial(study.income_correlations, variables=numeric),
+        "variable_similarity": partial(study.variable_similarity, variables=numeric),
         "attrition_rates": study.attrition_rates,
         "attrition_rate_grid": study.attrition_rate_grid,
+        "attrition_shares": study.attrition_shares,
+        "leaver_overtime": study.leaver_profile,
         "trend_lines": study.linear_trends,
+        "trend_bands": study.trend_bands,
+        "scatter_density": study.scatter_density,
     }
     return {name: partial(table, extract) for name, table in tables.items()}

@@ -1,14 +1,14 @@
 """Reading CSV deliveries without a declared schema. Types come from every value, not a sample."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewlens.functions.builders import quoted
 from crewlens.sources.csv_parsing import INTEGER_PATTERN
 from crewlens.sources.deliveries import SEPARATOR, Delivery
+from crewlens.sources.store import Release, Tables, TableStore
 
 MISSING_MARKERS = ("", "NA")
 DECIMAL_PATTERN = r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
@@ -17,20 +17,28 @@ DECIMAL_PATTERN = r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\
 TYPES = ("int", "bigint", "double", "string")
 TEXT_WIDTH = TYPES.index("string")
 
-# A tolerance that suits analysis, where one typing mistake should not cost a whole column.
-STRAY_TEXT_SHARE = 0.05
+QUOTED_OR_PLAIN_FIELD = rf'\G("(?:[^"]++|"")*+"|[^{SEPARATOR}]*+){SEPARATOR}'
 
+EXTRACT, COLUMN_TYPES = "extract", "column_types"
+REFUSED_LINES, UNREADABLE_CELLS = "quarantine_lines", "quarantine_cells"
 
-def split_rows(lines: DataFrame, field_count: int) -> DataFrame:
-    """The lines with exactly `field_count` fields, as arrays `fields` with null for missing."""
-    fields = F.split("line_text", SEPARATOR).alias("fields")
+
+def split_lines(lines: DataFrame, field_count: int, quotes: bool = False) -> DataFrame:
+    """Add the array `fields`, with null for missing; it is null unless there are `field_count`.
+
+    With `quotes`, a field in double quotes may hold commas and doubled quotes, but no line break.
+    """
+    fields = F.split("line_text", SEPARATOR)
+    if quotes:
+        closed = F.concat("line_text", F.lit(SEPARATOR))
+        fields = F.transform(F.regexp_extract_all(closed, F.lit(QUOTED_OR_PLAIN_FIELD)), _unquote)
     values = F.transform("fields", lambda field: F.when(~field.isin(*MISSING_MARKERS), field))
-    complete = lines.select(fields).filter(F.size("fields") == field_count)
-    return complete.select(values.alias("fields"))
+    complete = F.when(F.size("fields") == field_count, values)
+    return lines.withColumn("fields", fields).withColumn("fields", complete)
 
 
 def infer_types(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One row per column of `split_rows`, with the narrowest type that fits all of its values.
+    """One row per column of `split_lines`, with the narrowest type that fits all of its values.
 
     One word in a column of numbers makes it 'string'. `text_count` says how many values are not
     numbers, and `number_type` what the type would be without them.
@@ -63,42 +71,59 @@ def infer_types(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def name_fields(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Turn `split_rows` into named text columns."""
-    return rows.selectExpr(*[f"get(fields, {at})" for at in range(len(names))]).toDF(*names)
+    """Turn the complete rows of `split_lines` into named text columns."""
+    fields = [f"get(fields, {at})" for at in range(len(names))]
+    return rows.filter("fields IS NOT NULL").selectExpr(*fields).toDF(*names)
 
 
-def apply_types(text: DataFrame, inferred: DataFrame, tolerance: float = 0.0) -> DataFrame:
-    """Cast the text columns to the types that `infer_types` found.
+def write_typed(
+    release: Release, rows: DataFrame, names: Sequence[str], numeric: Collection[str] = ()
+) -> None:
+    """Write `split_lines` as a typed extract, with its column types and all that did not fit.
 
-    A column in which at most the share `tolerance` of the values are not numbers is still read
-    as numeric, with those values as null. So are numbers beyond the range of a double.
+    A column is text if one value is, unless it is named in `numeric`. Those become numbers however
+    many words they hold. Every cell that could not be converted, and every non-empty line of the
+    wrong width, is written to a quarantine with its file and line.
     """
-    is_numeric = F.col("text_count") <= F.col("value_count") * tolerance
-    numeric = inferred.filter(is_numeric & F.col("number_type").isNotNull())
-    types = numeric.select("column_name", "number_type").take(len(text.columns))
-    return text.withColumns({name: to_number(name, data_type) for name, data_type in types})
-
-
-def to_number(column: str, data_type: str) -> Column:
-    """A text column as numbers; null where it holds anything else."""
-    text = quoted(column)
-    number = f"try_cast({text} AS {data_type})"
-    if data_type == "double":
-        valid = f"{text} RLIKE r'{DECIMAL_PATTERN}' AND abs({number}) < double('inf')"
-    else:
-        valid = f"{text} RLIKE r'{INTEGER_PATTERN}'"
-    return F.expr(f"CASE WHEN {valid} THEN {number} END")
+    release.write(COLUMN_TYPES, infer_types(rows, names))
+    types = [
+        (column.number_type or "double") if column.column_name in numeric else column.inferred_type
+        for column in sorted(release.read(COLUMN_TYPES).take(len(names)))
+    ]
+    values = [_converted(f"get(fields, {at})", data_type) for at, data_type in enumerate(types)]
+    is_lost = [f"isnull({sql}) AND isnotnull(get(fields, {at}))" for at, sql in enumerate(values)]
+    complete = rows.filter("fields IS NOT NULL")
+    cells = complete.select(
+        "*", F.posexplode(F.array(*map(F.expr, is_lost)).cast("array<boolean>")).alias("at", "lost")
+    )
+    unreadable = cells.filter("lost").select(
+        "file_name",
+        "line_text",
+        F.get(F.lit(list(names)).cast("array<string>"), "at").alias("column_name"),
+        F.get("fields", "at").alias("cell_text"),
+    )
+    refused = rows.filter("fields IS NULL AND line_text <> ''").select("file_name", "line_text")
+    tables = {UNREADABLE_CELLS: unreadable, REFUSED_LINES: refused}
+    # Parquet cannot hold a table without columns, which an empty delivery would give.
+    extract = {EXTRACT: complete.selectExpr(*values).toDF(*names)} if names else {}
+    release.write_all(tables | extract)
 
 
-def read_inferred(delivery: Delivery, tolerance: float = 0.0) -> DataFrame:
-    """Read a delivery with snake_case names from its header and types from its content."""
-    names = column_names(delivery.header())
-    rows = split_rows(delivery.lines(), len(names))
-    return apply_types(name_fields(rows, names), infer_types(rows, names), tolerance)
+def stage_inferred(
+    store: TableStore, delivery: Delivery, numeric: Collection[str] = (), quotes: bool = False
+) -> Tables:
+    """Store a delivery with snake_case names from its header; see `write_typed` for the tables."""
+    names = column_names(delivery.header(), quotes)
+    with store.release() as release:
+        write_typed(release, split_lines(delivery.lines(), len(names), quotes), names, numeric)
+    return release
 
 
-def column_names(header: Sequence[str]) -> list[str]:
+def column_names(header: Sequence[str], quotes: bool = False) -> list[str]:
     """Distinct snake_case names: 'MonthlyIncome' becomes 'monthly_income'."""
+    if quotes:
+        closed = "".join(title + SEPARATOR for title in header)
+        header = re.findall(rf'("[^"]*"|[^{SEPARATOR}]*){SEPARATOR}', closed)
     names: list[str] = []
     for position, title in enumerate(header, start=1):
         words = re.sub(r"(?<=[a-z0-9])(?=[A-Z])|\W+", "_", title).strip("_")
@@ -109,6 +134,23 @@ def column_names(header: Sequence[str]) -> list[str]:
     return names
 
 
+def _unquote(field: Column) -> Column:
+    inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.like('"%"'), inside).otherwise(field)
+
+
+def _converted(text: str, data_type: str) -> str:
+    """SQL for a text as one of `TYPES`; null for a word, and beyond the range of a double."""
+    if data_type == "string":
+        return text
+    number = f"try_cast({text} AS {data_type})"
+    if data_type == "double":
+        valid = f"{text} RLIKE r'{DECIMAL_PATTERN}' AND abs({number}) < double('inf')"
+    else:
+        valid = f"{text} RLIKE r'{INTEGER_PATTERN}'"
+    return f"CASE WHEN {valid} THEN {number} END"
+
+
 def _width(value: Column) -> Column:
     """The position in `TYPES` of the first type that fits a value."""
     integer = F.when(value.rlike(INTEGER_PATTERN), value.try_cast("bigint"))

@@ -5,7 +5,10 @@ takes one accepts both.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,28 +57,30 @@ class CsvFolder(Delivery):
     """CSV files in a folder and its subfolders. Large files are read in parallel splits."""
 
     def _data_lines(self) -> DataFrame:
-        # The CSV reader is what knows each file's first line. It is given a separator that does
-        # not occur, so that it hands over whole lines; a line that holds one after all comes
-        # back, just as whole, as a corrupt record.
-        rows = self.spark.read.csv(
-            self.path,
-            schema="line STRING, corrupt_line STRING",
-            columnNameOfCorruptRecord="corrupt_line",
-            header=True,
-            encoding="UTF-8",
-            sep="\x1f",
-            quote="",
-            lineSep="\n",
-            recursiveFileLookup=True,
-        )
-        return rows.select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.coalesce("corrupt_line", "line").alias("line_text"),
-        )
+        # Spark's CSV reader would drop blank lines, and then take a data line for the header.
+        def without_first_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            last_opened = ""
+            for batch in filter(len, batches):
+                opened = batch["opened"]
+                before = pa.concat_arrays([pa.array([last_opened], opened.type), opened[:-1]])
+                is_data = pc.or_(pc.equal(opened, before), pc.equal(opened, ""))
+                last_opened = opened[-1].as_py()
+                yield batch.drop_columns("opened").filter(is_data)
+
+        lines = self._raw_lines(self.path)
+        return lines.mapInArrow(without_first_lines, lines.drop("opened").schema)
 
     def _header_lines(self) -> DataFrame:
         first_file = self._files().filter("length > 0").select("path").orderBy("path").take(1)
-        return self.spark.read.text([file.path for file in first_file]).toDF("line_text")
+        return self._raw_lines([file.path for file in first_file]).filter("opened <> ''")
+
+    def _raw_lines(self, paths: str | list[str]) -> DataFrame:
+        """Every physical line. `opened` names the file in its first split, and is else empty."""
+        return self.spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).selectExpr(
+            "_metadata.file_path AS file_name",
+            "value AS line_text",
+            "if(_metadata.file_block_start = 0, _metadata.file_path, '') AS opened",
+        )
 
 
 class LineArchive(Delivery):

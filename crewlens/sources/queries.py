@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from crewlens.operators.reshaping import stack
 from crewlens.sources import schemas
-from crewlens.sources.csv_inference import STRAY_TEXT_SHARE, infer_types, read_inferred, split_rows
+from crewlens.sources.csv_inference import EXTRACT, infer_types, split_lines, stage_inferred
 from crewlens.sources.csv_parsing import parse_lines
 from crewlens.sources.deliveries import open_delivery
+from crewlens.sources.scratch import scratch_folder
+from crewlens.sources.store import TableStore
 from crewlens.sources.tables import table_path
 
 DELIVERIES = {"employee_csv_lines": schemas.EMPLOYEE_FILE, "survey_csv_lines": schemas.SURVEY}
@@ -17,14 +19,19 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names and types of the employee files' columns, judged by their whole content."""
     delivery = open_delivery(spark, table_path(data_dir, "employee_csv_lines"))
     header = delivery.header()
-    inferred = infer_types(split_rows(delivery.lines(), len(header)), header)
+    inferred = infer_types(split_lines(delivery.lines(), len(header)), header)
     return inferred.drop("text_count", "number_type")
 
 
 def employee_csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The employee files' rows, named after their header and typed by their content."""
+    """The employee files' rows, named after their header and typed by their content.
+
+    Words in a field that should be a number, and lines of the wrong width, go to quarantines.
+    """
     delivery = open_delivery(spark, table_path(data_dir, "employee_csv_lines"))
-    return read_inferred(delivery, STRAY_TEXT_SHARE)
+    store = TableStore(spark, scratch_folder(spark))
+    tables = stage_inferred(store, delivery, schemas.NUMERIC_FIELDS)
+    return tables.read(EXTRACT) if EXTRACT in tables else spark.range(0).select()
 
 
 def csv_rejections(spark: SparkSession, data_dir: str) -> DataFrame:

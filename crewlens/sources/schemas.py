@@ -59,6 +59,7 @@ _RECORD = {
     "years_since_last_promotion": INT,
     "years_with_curr_manager": INT,
 }
+NUMERIC_FIELDS = tuple(name for name, data_type in _RECORD.items() if data_type != TEXT)
 _NUMBER = {"employee_number": BIGINT}
 _SCORES = dict.fromkeys(SCORE_COLUMNS, INT)
 

@@ -7,15 +7,22 @@ from types import SimpleNamespace
 
 import pytest
 
-from crewlens.sources import scratch, staging
-from crewlens.sources.csv_inference import column_names, read_inferred
+from crewlens.sources import csv_inference, scratch, staging
+from crewlens.sources.csv_inference import column_names, stage_inferred
 from crewlens.sources.deliveries import open_delivery
 from crewlens.sources.queries import csv_rejections, employee_csv_inferred
 from crewlens.sources.schemas import EMPLOYEE_FILE, SURVEY, TEXT
 from crewlens.sources.store import Layout, TableStore
 from crewlens.sources.tables import table_path
-from tests.helpers import assert_matches_sql, assert_same_rows, plan_of, rows_of, run_sql
-from tests.sample_data import answer, employee, frame, unpack_archive, write_csv
+from tests.helpers import (
+    assert_matches_sql,
+    assert_same_rows,
+    plan_of,
+    rows_of,
+    run_sql,
+    session_settings,
+)
+from tests.sample_data import answer, csv_line, employee, frame, unpack_archive, write_csv
 
 
 @pytest.fixture
@@ -69,8 +76,29 @@ def test_scratch_space_lies_in_the_checkpoint_folder(spark, tmp_path, monkeypatc
     assert [path.name for path in tmp_path.iterdir()] == ["other"]
 
 
-def test_a_cluster_without_a_checkpoint_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_release_removes_its_intermediate_results(spark, store, tmp_path, monkeypatch):
+    settings = {scratch.CHECKPOINT_SETTING: str(tmp_path / "shared")}
+    monkeypatch.setattr(spark.conf, "get", settings.get)
+    earlier = scratch.materialize(spark.range(3))
+    with store.release() as release:
+        release.write_all({"a": lambda: scratch.materialize(earlier)})
+        assert len(list((tmp_path / "shared").iterdir())) == 2
+    assert len(list((tmp_path / "shared").iterdir())) == 1
+    assert_same_rows(store.read("a"), earlier)
+
+
+def test_many_appends_leave_few_folders(spark, store):
+    for number in range(18):
+        with store.release() as release:
+            rows = spark.range(0, 2, 1, 1).selectExpr(f"{number} AS batch", "string(id) AS wave")
+            release.append("a", rows, Layout("wave"))
+    assert release.partitions("a") == {"0": 4, "1": 4}
+    assert_same_rows(store.read("a"), [(number, wave) for number in range(18) for wave in "01"])
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_checkpoint_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
         scratch.scratch_folder(SimpleNamespace(conf={}, sparkContext=context))
 
@@ -126,14 +154,57 @@ def test_staging_again_is_skipped_until_files_or_format_change(store, tmp_path):
     assert rows_of(iso.select("employee_number", "datasurvey")) == [(2, date(2026, 2, 5))]
 
 
-def test_types_are_inferred_from_every_file(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("SmallOne,Big,Rate,Pay,Blank\n" + "1,2,3,4,NA\n" * 99)
-    (tmp_path / "b.csv").write_text("any,header\n-1,2147483648,.5e1,lots,\ncut,off\n")
-    delivery = open_delivery(spark, str(tmp_path))
+@pytest.mark.parametrize("split_bytes", ["128m", "200"])
+def test_every_line_is_first_empty_staged_or_quarantined(spark, store, tmp_path, split_bytes):
+    good = [csv_line(SURVEY, answer(number)) for number in range(30)]
+    # First lines and blank lines damaged on purpose.
+    first_lines = ["", "  ", "\N{BYTE ORDER MARK}\r", good[0]]
+    (tmp_path / "in").mkdir()
+    for number, first in enumerate(first_lines):
+        lines = [first, *good[:10], "", " ", "\t", *good[10:]]
+        (tmp_path / "in" / f"{number}.csv").write_bytes("\n".join(lines).encode())
+    settings = {
+        "spark.sql.files.maxPartitionBytes": split_bytes,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    }
+    with session_settings(spark, settings):
+        staged = staging.stage_survey(store, str(tmp_path / "in"))
+    assert_same_rows(staged.select("employee_number"), [(n,) for n in range(30)] * 4)
+    quarantined = store.read(staging.BAD_SURVEY_LINES).select("line_text")
+    assert_same_rows(quarantined, [(" ",), ("\t",)] * 4)
+
+
+def test_types_are_inferred_from_every_file(spark, store, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text("SmallOne,Big,Rate,Pay,Blank\n" + "1,2,3,4,NA\n" * 99)
+    (tmp_path / "in" / "b.csv").write_text("any,header\n-1,2147483648,.5e1,lots,\ncut,off\n")
+    tables = stage_inferred(store, open_delivery(spark, str(tmp_path / "in")))
+    extract = tables.read(csv_inference.EXTRACT)
     types = {"small_one": "int", "big": "bigint", "rate": "double", "pay": "string"}
-    assert dict(read_inferred(delivery).dtypes) == types | {"blank": "string"}
-    tolerant = read_inferred(delivery, tolerance=0.05)
-    assert_same_rows(tolerant, [(1, 2, 3.0, 4, None)] * 99 + [(-1, 2**31, 5.0, None, None)])
+    assert dict(extract.dtypes) == types | {"blank": "string"}
+    assert_same_rows(extract, [(1, 2, 3.0, "4", None)] * 99 + [(-1, 2**31, 5.0, "lots", None)])
+    assert rows_of(tables.read(csv_inference.REFUSED_LINES).select("line_text")) == [("cut,off",)]
+
+
+def test_words_in_numeric_columns_are_set_aside_whatever_their_share(spark, store, tmp_path):
+    shares = {"few": 4, "more": 6, "most": 99}
+    lines = [",".join("word" if n < k else "7" for k in shares.values()) for n in range(100)]
+    (tmp_path / "a.csv").write_text("\n".join([",".join(shares), *lines]))
+    tables = stage_inferred(store, open_delivery(spark, str(tmp_path / "a.csv")), numeric=shares)
+    assert_same_rows(tables.read(csv_inference.EXTRACT).groupBy().sum(), [(7 * 96, 7 * 94, 7)])
+    cells = tables.read(csv_inference.UNREADABLE_CELLS).groupBy("column_name", "cell_text").count()
+    assert_same_rows(cells, [(name, "word", share) for name, share in shares.items()])
+
+
+def test_quoted_fields_are_an_option(spark, store, tmp_path):
+    lines = ['"Team, main",Size', '"Research, Development","3"', '"say ""hi""",', 'a"b,5', '"",6']
+    (tmp_path / "a.csv").write_text("\n".join(lines))
+    tables = stage_inferred(store, open_delivery(spark, str(tmp_path / "a.csv")), quotes=True)
+    assert tables.read(csv_inference.EXTRACT).columns == ["team_main", "size"]
+    assert_same_rows(
+        tables.read(csv_inference.EXTRACT),
+        [("Research, Development", 3), ('say "hi"', None), ('a"b', 5), (None, 6)],
+    )
 
 
 def test_rejections_account_for_every_line_that_is_not_staged(spark, odd_dir):
