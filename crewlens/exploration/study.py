@@ -193,11 +193,11 @@ def _box_plots(
             "dimension": dimension,
             "segment": EVERYONE if dimension == OVERALL else F.col(dimension).cast("string"),
             "value": F.when(included, F.col(variable)),
-            "count": 1,
         }
         for (variable, dimension), included in shown.items()
     )
-    distribution = Distribution(extract.select(points))
+    values = extract.select(points)
+    distribution = Distribution(values.groupBy(*values.columns).count())
     return distribution.box_plot(box).select(
         *distribution.keys,
         "n",

@@ -1,17 +1,18 @@
 """Exact quantiles, box plots and histograms of numeric columns, at any number of distinct values.
 
 Spark's `percentile` holds all distinct values of a group in one task's memory. Here they are
-counted and ranked across tasks instead, and every statistic is an aggregate over those ranks.
+counted and cut into ordered slices instead. The slices' totals tell which of them hold a wanted
+rank, and only those are sorted.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from crewlens.operators.joins import Lookup
-from crewlens.operators.ordered import OrderedGroups, group_total, total_before
+from crewlens.operators.ordered import in_slices
 from crewlens.sources.scratch import materialize
 
 # A value further than this many box heights from the box is an outlier.
@@ -20,6 +21,7 @@ WHISKER_REACH = 1.5
 # Bin widths within a power of ten, each with the largest ideal width that it stands in for.
 TIDY_WIDTHS = {1: 1.4, 2: 2.8, 5: 7}
 
+# The ranks of a box's lower and upper edge.
 Box = Callable[[], tuple[Column, Column]]
 
 
@@ -33,69 +35,61 @@ def _at_rank(rank: Column) -> Column:
     return lower + F.max(rank - F.floor(rank)) * (at(F.ceil(rank)) - lower)
 
 
-def _quantile(fraction: float) -> Column:
-    return _at_rank((F.col("_size") - 1) * fraction + 1)
+def _rank(fraction: float) -> Column:
+    return (F.col("_size") - 1) * fraction + 1
 
 
 def quartiles() -> tuple[Column, Column]:
     """A box from the first to the third linearly interpolated quartile."""
-    return _quantile(0.25), _quantile(0.75)
+    return _rank(0.25), _rank(0.75)
 
 
 def hinges() -> tuple[Column, Column]:
     """A box between Tukey's hinges, the medians of the lower and the upper half."""
     depth = F.floor((F.col("_size") + 3) / 2) / 2
-    return _at_rank(depth), _at_rank(F.col("_size") + 1 - depth)
+    return depth, F.col("_size") + 1 - depth
 
 
 class Distribution:
     """The distribution of a column `value` in groups, made from counted values.
 
-    `counts` has a `count` per row, and all its other columns are the group's keys. It is read
-    once, when the distribution is made. Null values are counted but take no part in any
-    statistic; a null key is an ordinary group.
+    `counts` has a `count` per row, and all its other columns are the group's keys. A value may
+    have a few rows. It is read once, when the distribution is made. Null values are counted but
+    take no part in any statistic; a null key is an ordinary group.
     """
 
     def __init__(self, counts: DataFrame):
         self.keys = [name for name in counts.columns if name not in ("value", "count")]
         is_whole = isinstance(counts.schema["value"].dataType, IntegralType)
-        value = F.col("value").cast("long" if is_whole else "double").alias("value")
-        distinct = counts.groupBy(*self.keys, value).agg(F.sum("count").alias("count"))
-        groups = OrderedGroups.of(distinct, self.keys, "value")
-        weight = F.when(F.col("value").isNotNull(), F.col("count")).otherwise(0)
-        self._counts = groups.rows
-        self._ranked = groups.with_columns(
-            _below=total_before(weight),
-            _size=group_total(weight),
-            _sum=group_total(F.col("value").cast("double") * F.col("count")),
-        ).rows.withColumn("_mean", F.try_divide("_sum", "_size"))
+        value = F.col("value").cast("long" if is_whole else "double")
+        self._sliced = in_slices(counts.withColumn("value", value), self.keys, "value")
 
     @classmethod
     def of(cls, df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> "Distribution":
         """The distribution of each of `columns`, named in `variable`, within the groups of `by`."""
         values = df.unpivot(list(by), list(columns), "variable", "value")
-        return cls(values.withColumn("count", F.lit(1)))
+        return cls(values.groupBy(*values.columns).count())
 
     def summary(self) -> DataFrame:
         """Per group: counts, extremes, quartiles, mean and sample standard deviation."""
-        squares = F.sum(F.col("count") * (F.col("value") - F.col("_mean")) ** 2)
-        size = F.max("_size")
-        return self._ranked.groupBy(*self.keys).agg(
-            size.alias("n"),
-            (F.sum("count") - size).alias("null_count"),
+        q1, median, q3 = map(_rank, (0.25, 0.5, 0.75))
+        groups = self._ranked(q1, median, q3).groupBy(*self.keys)
+        return groups.agg(
+            F.max("_size").alias("n"),
+            (F.sum("count") - F.max("_size")).alias("null_count"),
             F.min("value").alias("min_value"),
-            _quantile(0.25).alias("q1"),
-            _quantile(0.5).alias("median"),
+            _at_rank(q1).alias("q1"),
+            _at_rank(median).alias("median"),
             F.max("_mean").alias("mean"),
-            _quantile(0.75).alias("q3"),
-            F.max("value").alias("max_value"),
-            F.sqrt(F.try_divide(squares, size - 1)).alias("sd"),
+            _at_rank(q3).alias("q3"),
+            F.max("_last").alias("max_value"),
+            F.sqrt(F.try_divide(F.sum("_squares"), F.max("_size") - 1)).alias("sd"),
         )
 
     def fences(self, box: Box) -> DataFrame:
         """Per group with values: the box, and the fences beyond which a value is an outlier."""
         lower, upper = box()
-        boxes = self._centres(lower.alias("box_lower"), upper.alias("box_upper"))
+        boxes = self._centres(box_lower=lower, box_upper=upper)
         reach = (F.col("box_upper") - F.col("box_lower")) * WHISKER_REACH
         return boxes.withColumns(
             {"lower_fence": F.col("box_lower") - reach, "upper_fence": F.col("box_upper") + reach}
@@ -121,10 +115,7 @@ class Distribution:
         A bin includes its upper edge, and the first also its lower edge. A constant group has
         one bin with both edges at its value.
         """
-        extremes = self._centres(
-            F.min("value").cast("double").alias("low"), F.max("value").cast("double").alias("high")
-        )
-        grids = materialize(_with_grid(extremes, bins))
+        grids = materialize(_with_grid(self._centres(), bins))
         multiple = F.ceil(F.col("value") * F.col("divisor") / F.col("step"))
         bin_no = F.greatest(multiple - F.col("first"), F.lit(1))
         filled = self._counts_with(grids).withColumn("bin_no", bin_no).drop("value")
@@ -146,17 +137,52 @@ class Distribution:
             )
         )
 
-    def _centres(self, *more: Column) -> DataFrame:
-        present = self._ranked.filter(F.col("value").isNotNull())
+    def _centres(self, **ranks: Column) -> DataFrame:
+        """Per group with values: size, mean, extremes, median, and the values at the `ranks`."""
+        ranks = {"median": _rank(0.5)} | ranks
+        present = self._ranked(*ranks.values()).filter(F.col("value").isNotNull())
         return present.groupBy(*self.keys).agg(
             F.max("_size").alias("n"),
             F.max("_mean").alias("mean"),
-            _quantile(0.5).alias("median"),
-            *more,
+            F.min("value").cast("double").alias("low"),
+            F.max("_last").cast("double").alias("high"),
+            *[_at_rank(rank).alias(name) for name, rank in ranks.items()],
         )
 
+    def _ranked(self, *ranks: Column) -> DataFrame:
+        """Runs from `value` to `_last` with the count `_below` them, in two scans of the slices.
+
+        In a slice that holds one of the `ranks`, every value is a run. Any other slice is a single
+        run, which is formed before the shuffle.
+        """
+        value, count = F.col("value"), F.col("count")
+        weight = F.zeroifnull(F.sum(F.when(value.isNotNull(), count))).alias("_weight")
+        part, group = [*self.keys, "_slice"], Window.partitionBy(*self.keys)
+        size, end = F.sum("_weight").over(group), F.sum("_weight").over(group.orderBy("_slice"))
+        totals = {
+            "_start": end - F.col("_weight"),
+            "_end": end,
+            "_size": size,
+            "_mean": F.try_divide(F.sum("_sum").over(group), size),
+        }
+        sums = self._sliced.groupBy(part).agg(weight, F.sum(value * 1.0 * count).alias("_sum"))
+        parts = materialize(sums.withColumns(totals).select(*part, *totals))
+
+        holds = [(F.col("_start") < F.ceil(r)) & (F.floor(r) <= F.col("_end")) for r in ranks]
+        run = F.when(F.array_contains(F.array(*holds), True), value).alias("_run")
+        runs = _attach(self._sliced, parts, part).groupBy(*part, *totals, run)
+        so_far = F.sum("_weight").over(Window.partitionBy(*part).orderBy("value"))
+        return runs.agg(
+            F.min(value).alias("value"),
+            F.max(value).alias("_last"),
+            F.sum(count).alias("count"),
+            F.sum(count * (value - F.col("_mean")) ** 2).alias("_squares"),
+            weight,
+        ).withColumn("_below", F.col("_start") + so_far - F.col("_weight"))
+
     def _counts_with(self, per_group: DataFrame) -> DataFrame:
-        return _attach(self._counts.filter(F.col("value").isNotNull()), per_group, self.keys)
+        present = self._sliced.filter(F.col("value").isNotNull()).drop("_slice")
+        return _attach(present, per_group, self.keys)
 
 
 def outliers(df: DataFrame, column: str, by: Sequence[str] = (), box: Box = hinges) -> DataFrame:

@@ -48,17 +48,6 @@ def total_before(value: Column) -> WindowFunction:
     )
 
 
-def group_total(value: Column) -> WindowFunction:
-    """The sum over the whole group."""
-    everything = (Window.unboundedPreceding, Window.unboundedFollowing)
-    return WindowFunction(
-        value,
-        lambda part, window: F.sum(part).over(window.rowsBetween(*everything)),
-        lambda part, _: F.sum(part),
-        lambda inside, outside: F.coalesce(outside, inside),
-    )
-
-
 def _neighbour(value: Column, shift: Callable, nearest: Callable) -> WindowFunction:
     # The struct tells a neighbour whose value is null from having no neighbour in the slice.
     return WindowFunction(
@@ -69,6 +58,15 @@ def _neighbour(value: Column, shift: Callable, nearest: Callable) -> WindowFunct
     )
 
 
+def in_slices(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """The rows with the number of their `_slice`, stored.
+
+    Spark may choose other range bounds each time it plans, so the slices are written down.
+    """
+    ranged = df.repartitionByRange(*keys, order)
+    return materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows grouped by `keys`, where null is a key too, and ordered by a column unique per group."""
@@ -76,26 +74,12 @@ class OrderedGroups:
     sliced: DataFrame
     keys: Sequence[str]
     order: str
+    is_split: bool
 
     @classmethod
     def of(cls, df: DataFrame, keys: Sequence[str], order: str) -> "OrderedGroups":
-        # Spark may choose other range bounds each time it plans, so the slices are written down.
-        ranged = df.repartitionByRange(*keys, order).withColumn("_slice", F.spark_partition_id())
-        rows = materialize(ranged)
-        if len(rows.inputFiles()) <= 1:
-            # No group is split. The optimizer sees that from the constant and drops the summaries.
-            return cls(rows.withColumn("_slice", F.lit(None).cast("int")), keys, order)
-        # Only the first and last group of a slice can continue in another. The others get a null
-        # slice, which limits both broadcasts in this class to two rows per shuffle partition.
-        group = F.struct(*keys)
-        ends = rows.groupBy("_slice").agg(F.min(group).alias("_first"), F.max(group).alias("_last"))
-        at_an_end = (group == F.col("_first")) | (group == F.col("_last"))
-        sliced = (
-            rows.join(F.broadcast(ends), "_slice")
-            .withColumn("_slice", F.when(at_an_end, F.col("_slice")))
-            .drop("_first", "_last")
-        )
-        return cls(sliced, keys, order)
+        sliced = in_slices(df, keys, order)
+        return cls(sliced, keys, order, is_split=len(sliced.inputFiles()) > 1)
 
     @property
     def rows(self) -> DataFrame:
@@ -104,6 +88,10 @@ class OrderedGroups:
     def filter(self, condition: Column) -> "OrderedGroups":
         return replace(self, sliced=self.sliced.filter(condition))
 
+    def stored(self) -> "OrderedGroups":
+        """Call this between two `with_columns`, each of which reads split rows twice."""
+        return replace(self, sliced=materialize(self.sliced)) if self.is_split else self
+
     def with_columns(self, **functions: WindowFunction) -> "OrderedGroups":
         """Add one column per window function."""
         inside = Window.partitionBy(*self.keys, "_slice").orderBy(self.order)
@@ -112,10 +100,15 @@ class OrderedGroups:
 
         summaries = [f.summarize(f.value, order).alias(name) for name, f in functions.items()]
         corrections = [f.apply(F.col(name), across).alias(name) for name, f in functions.items()]
+        # Only the first and last group of a slice can continue in another, which limits the
+        # broadcast to two rows per slice. With a single slice the optimizer drops it altogether.
+        summary = F.struct(*self.keys, *functions)
         outside = (
-            self.sliced.filter(F.col("_slice").isNotNull())
+            self.sliced.filter(F.lit(self.is_split))
             .groupBy(*self.keys, "_slice")
             .agg(*summaries)
+            .groupBy("_slice")
+            .agg(F.inline(F.array_distinct(F.array(F.min(summary), F.max(summary)))))
             .select(part.alias("_part"), F.struct(*corrections).alias("_outside"))
         )
         results = {

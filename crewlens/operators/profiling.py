@@ -30,8 +30,11 @@ def columns_with_role(df: DataFrame, role: str) -> list[str]:
     return [field.name for field in df.schema if _role(field) == role]
 
 
-def structure(df: DataFrame) -> DataFrame:
-    """One row per column with its name, position, type, nullability and role. Reads no data."""
+def structure(df: DataFrame, like: str = "%") -> DataFrame:
+    """Name, position, type, nullability and role of each column whose name is `like` a pattern.
+
+    Reads no data.
+    """
     described = {
         "column_name": df.columns,
         "data_type": [data_type for _, data_type in df.dtypes],
@@ -39,10 +42,11 @@ def structure(df: DataFrame) -> DataFrame:
         "column_role": [_role(field) for field in df.schema],
     }
     position = F.col("id").cast("int")
-    return df.sparkSession.range(0, len(df.columns), 1, 1).select(
+    columns = df.sparkSession.range(0, len(df.columns), 1, 1).select(
         (position + 1).alias("column_no"),
         *[F.get(F.lit(values), position).alias(name) for name, values in described.items()],
     )
+    return columns.filter(F.col("column_name").ilike(like))
 
 
 def column_profile(df: DataFrame) -> DataFrame:

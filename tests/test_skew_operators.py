@@ -1,13 +1,19 @@
 """Keys, joins and sliced windows: the same rows as the naive way, with the work spread out."""
 
 import random
+import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from crewlens.changes.spells import employment_spells
+from crewlens.exploration.study import cohort_statistics
 from crewlens.operators import keys, ordered
-from crewlens.operators.joins import Lookup, join_spread
+from crewlens.operators.joins import Lookup, join_spread, key_counts, salts_for
+from crewlens.sources.tables import read_table
+from crewlens.warehouse.intake import accepted_employees
 from tests.helpers import assert_same_rows, plan_of, rows_of, session_settings
 from tests.sample_data import frame
 
@@ -97,6 +103,10 @@ def test_salted_join_spreads_hot_and_null_keys(spark, skewed):
     assert largest_share(join_spread(skewed, lookup, ["key"], "left", hot_key_rows=500)) < 1 / 4
 
 
+def test_a_key_gets_salts_by_its_share_of_the_rows(skewed):
+    assert sorted(salts_for(key_counts(skewed, ["key"], hot_key_rows=5)).values()) == [16, 33]
+
+
 def test_join_without_hot_keys_is_not_salted(spark, skewed):
     assert "_salt" not in plan_of(join_spread(skewed, spark.range(9).toDF("key"), ["key"]))
 
@@ -125,7 +135,6 @@ def test_sliced_windows_equal_ordinary_windows(spark):
         before=ordered.previous(value),
         after=ordered.following(value),
         so_far=ordered.total_before(value),
-        in_all=ordered.group_total(value),
     )
     window = Window.partitionBy("name").orderBy("at")
     expected = table.filter(kept).select(
@@ -133,6 +142,15 @@ def test_sliced_windows_equal_ordinary_windows(spark):
         F.lag(value).over(window),
         F.lead(value).over(window),
         F.zeroifnull(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1))),
-        F.sum(value).over(Window.partitionBy("name")),
     )
     assert_same_rows(result.rows, expected)
+
+
+def test_sliced_plans_scan_no_stored_table_more_than_twice(spark, odd_dir):
+    extract = read_table(spark, odd_dir, "stg_employee_raw")
+    changes = read_table(spark, odd_dir, "employee_updates")
+    spells = employment_spells(accepted_employees(extract), changes)
+    # The statistics have read their slices once already, for the totals.
+    for result, scans in ((cohort_statistics(extract), 1), (spells, 2)):
+        assert len(result.inputFiles()) > 2
+        assert max(Counter(re.findall("Location: .*", plan_of(result))).values()) == scans

@@ -151,3 +151,9 @@ def test_categorical_codes_are_not_numeric(spark):
     marked = profiling.mark_categorical(table, ["level"])
     roles = rows_of(profiling.structure(marked).select("column_name", "column_role"))
     assert roles == [("level", "categorical"), ("pay", "numeric"), ("note", "text")]
+
+
+def test_the_structure_can_be_limited_to_some_names(spark):
+    table = frame(spark, "score int, job_pct double, Env_PCT double", [])
+    chosen = profiling.structure(table, like="%pct").select("column_no", "column_name")
+    assert rows_of(chosen) == [(2, "job_pct"), (3, "Env_PCT")]
