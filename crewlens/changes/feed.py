@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from crewlens.domain import NUMBER
 from crewlens.functions.builders import first_match
+from crewlens.operators.joins import Lookup
 from crewlens.operators.keys import latest_per_key
 from crewlens.sources.schemas import EMPLOYEE
 
@@ -55,6 +56,16 @@ def merge_records(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return latest_per_key(both, [NUMBER], VERSION).select(*stored.columns)
 
 
+def apply_records(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """`merge_records` for a large table. With a small feed, untouched records are not shuffled."""
+    numbers = Lookup(incoming.select(NUMBER).distinct())
+    if not numbers.is_small:
+        return merge_records(stored, incoming)
+    touched = numbers.attach(stored, [NUMBER], "left_semi")
+    untouched = numbers.attach(stored, [NUMBER], "left_anti")
+    return merge_records(touched, incoming).unionByName(untouched).select(*stored.columns)
+
+
 def present_employees(records: DataFrame) -> DataFrame:
     """The employees who are not erased, each with the id of the change that last touched them."""
     return records.filter("NOT is_deleted").drop("last_changed_at", "is_deleted")

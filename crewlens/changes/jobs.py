@@ -1,10 +1,11 @@
 """Jobs that merge new deliveries into stored tables.
 
 The first run in an output folder starts from the table it is given. Later runs continue from
-what is stored there, so deliveries accumulate and a repeated one changes nothing.
+what is stored there. Deliveries and refusals accumulate, and a repeated one changes nothing.
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from crewlens.changes.dimensions import extend_dimension
 from crewlens.domain import AS_OF
 from crewlens.sources.csv_parsing import DATE_FORMAT
 from crewlens.sources.scratch import materialize
-from crewlens.sources.staging import stage_survey
+from crewlens.sources.staging import BAD_SURVEY_LINES, stage_survey
 from crewlens.sources.store import Tables, TableStore
 from crewlens.warehouse.intake import accepted_employees
 from crewlens.warehouse.model import DEPARTMENT, JOB_ROLE
@@ -23,6 +24,7 @@ RECORDS = "employee_records"
 REFUSED_CHANGES = "quarantine_changes"
 MERGED_SURVEY = "merged_survey"
 REFUSED_CORRECTIONS = "quarantine_corrections"
+BAD_CORRECTION_LINES = "quarantine_correction_lines"
 SPELLS = "movement_history"
 
 
@@ -32,8 +34,9 @@ def merge_change_feed(staged: DataFrame, changes: DataFrame, output_dir: str) ->
     if RECORDS not in store.current():
         store.write(RECORDS, feed.starting_records(accepted_employees(staged)))
     with store.release() as release:
-        merged = feed.merge_records(release.read(RECORDS), feed.change_records(changes))
-        release.write_all({RECORDS: merged, REFUSED_CHANGES: feed.refused_changes(changes)})
+        merge = partial(feed.apply_records, release.read(RECORDS), feed.change_records(changes))
+        refusals = _with_earlier(release, {REFUSED_CHANGES: feed.refused_changes(changes)})
+        release.write_all({RECORDS: merge} | refusals)
     return feed.present_employees(release.read(RECORDS))
 
 
@@ -69,7 +72,8 @@ def merge_survey_corrections(
     with store.release() as release:
         stored = release.read(MERGED_SURVEY) if MERGED_SURVEY in release else survey
         merged = corrections.apply_corrections(stored, resent)
-        release.write_all({MERGED_SURVEY: merged, REFUSED_CORRECTIONS: refused})
+        bad = {REFUSED_CORRECTIONS: refused, BAD_CORRECTION_LINES: release.read(BAD_SURVEY_LINES)}
+        release.write_all({MERGED_SURVEY: merged} | _with_earlier(release, bad))
     return release.read(MERGED_SURVEY)
 
 
@@ -80,3 +84,11 @@ def write_movement_history(
     employees = accepted_employees(staged, spells.POSITION)
     history = spells.employment_spells(employees, changes, as_of)
     return TableStore(staged.sparkSession, output_dir).write(SPELLS, history)
+
+
+def _with_earlier(stored: Tables, refusals: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Each quarantine's new rows, plus the stored ones that they do not repeat."""
+    return {
+        name: stored.read(name).exceptAll(rows).union(rows) if name in stored else rows
+        for name, rows in refusals.items()
+    }

@@ -37,6 +37,7 @@ def employment_spells(employees: DataFrame, changes: DataFrame, as_of: date = AS
         OrderedGroups.of(timeline.drop("last_change_id"), [NUMBER], "valid_from")
         .with_columns(position_before=previous(position))
         .filter(~position.eqNullSafe(F.col("position_before")))
+        .stored()
         .with_columns(
             valid_to=following(F.col("valid_from")),
             earlier_spells=total_before(position.isNotNull().cast("int")),
@@ -53,7 +54,10 @@ def employment_spells(employees: DataFrame, changes: DataFrame, as_of: date = AS
 
 
 def department_transfers(spells: DataFrame) -> DataFrame:
-    """Direct moves between each two departments, and how many of them came with a higher level."""
+    """Direct moves between each two departments, and how many of them came with a higher level.
+
+    As in the spells, having no department counts as being in one.
+    """
 
     def side(name: str, spell_no: str, moment: str) -> DataFrame:
         return spells.selectExpr(
@@ -68,7 +72,7 @@ def department_transfers(spells: DataFrame) -> DataFrame:
     joined = side("to", "spell_no", "valid_from").filter("spell_no > 1")
     return (
         left.join(joined, [NUMBER, "spell_no", "moved_at"])
-        .filter("from_department <> to_department")
+        .filter("from_department IS DISTINCT FROM to_department")
         .groupBy("from_department", "to_department")
         .agg(
             F.count("*").alias("transfers"),

@@ -3,19 +3,49 @@
 from datetime import date, datetime
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from crewlens import cli
+from crewlens.changes import feed
 from crewlens.changes import jobs as merges
+from crewlens.changes.spells import department_transfers
 from crewlens.operators.constraints import ConstraintViolation
-from crewlens.plans import exploratory_report, impact_report, migrations, warehouse_load
-from crewlens.sources.schemas import EMPLOYEE, EMPLOYEE_CHANGE, EMPLOYEE_FILE, SURVEY
+from crewlens.plans import (
+    exploratory_report,
+    impact_report,
+    migrations,
+    survey_load,
+    warehouse_load,
+)
+from crewlens.sources import csv_inference
+from crewlens.sources.schemas import (
+    EMPLOYEE,
+    EMPLOYEE_CHANGE,
+    EMPLOYEE_FILE,
+    PULSE_RESPONSE,
+    SURVEY,
+)
 from crewlens.sources.store import Release, TableStore
 from crewlens.sources.tables import read_table, table_path
 from crewlens.warehouse import history, model
-from tests.helpers import assert_matches_sql, assert_same_rows, rows_of
-from tests.sample_data import answer, change, employee, frame, unpack_archive, write_csv
+from crewlens.warehouse.workforce import Warehouse
+from tests import sample_data
+from tests.helpers import assert_matches_sql, assert_same_rows, plan_of, rows_of, run_sql
+from tests.sample_data import answer, change, employee, frame, response, unpack_archive, write_csv
+
+STUDY_STATEMENTS = {
+    "comparison": "describe_numeric",
+    "cohort_means": "cohort_means",
+    "income_outliers": "income_outliers",
+    "income_correlations": "income_correlations",
+    "variable_similarity": "variable_similarity",
+    "attrition_shares": "attrition_shares",
+    "leaver_overtime": "leaver_overtime_profile",
+    "trend_bands": "trend_bands",
+    "scatter_density": "scatter_density",
+}
 
 
 @pytest.fixture
@@ -86,6 +116,36 @@ def test_new_survey_files_replace_the_wave_but_not_the_warehouse(
     assert "Improved" in capsys.readouterr().out
 
 
+def test_a_reload_leaves_no_orphan_and_a_current_baseline(spark, deliveries, output, tmp_path):
+    def reload(*staff) -> list:
+        source = write_csv(tmp_path / "employees" / "a.csv", EMPLOYEE_FILE, staff)
+        warehouse_load.load_warehouse(spark, source, output)
+        answers = spark.table(history.HISTORY)
+        return sorted(rows_of(answers.select("survey_type", "employee_number", "job_satisfaction")))
+
+    impact_report.files_to_impact_report(spark, *deliveries, output)
+    pulse = frame(spark, PULSE_RESPONSE, [response(1, 3, "PULSE")])
+    survey_load.append_pulse_waves(Warehouse.open(spark, output), pulse, output)
+    (untouched,) = (path for path in versions(spark, output)[history.HISTORY] if "PULSE" in path)
+
+    assert reload(employee(1, attrition="Yes"), employee(3, job_satisfaction=4), employee(9)) == [
+        ("BASELINE", 3, 4),
+        ("BASELINE", 9, 2),
+        ("POST_PINGPONG", 1, 4),
+        ("POST_PINGPONG", 3, 3),
+        ("POST_PINGPONG", 9, 3),
+        ("PULSE", 3, 3),
+    ]
+    assert untouched in versions(spark, output)[history.HISTORY]
+    assert_same_rows(spark.table("vw_pingpong_comparison").select("employee_number"), [(3,), (9,)])
+    refused = TableStore(spark, output).read(history.REFUSED_ANSWERS)
+    assert rows_of(refused.select("employee_number", "reason")) == [(2, "unknown_employee")]
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ConstraintViolation, match="history"):
+        patch.setattr(history, "realign", lambda *_: None)
+        reload(employee(1))
+
+
 @pytest.mark.parametrize(
     ("broken_id", "problem"), [("1L", "primary key"), ("department_id + 100", "foreign key")]
 )
@@ -145,7 +205,10 @@ def test_the_study_of_real_files_describes_all_their_rows(spark, small_dir, outp
     assert_matches_sql(headline, small_dir, "exploratory_report")
 
     figures, tables = headline.first(), TableStore(spark, output).current()
-    assert all(tables.read(name).count() > 0 for name in tables)
+    filled = {*tables} - {csv_inference.UNREADABLE_CELLS}
+    assert all(tables.read(name).count() > 0 for name in filled)
+    lines = [fields for _, fields in run_sql(small_dir, "employee_fields")[1] if fields != [""]]
+    assert figures.row_count + tables.read(csv_inference.REFUSED_LINES).count() == len(lines)
     statistics = tables.read(exploratory_report.STATISTICS)
     sizes = [("all", figures.row_count), ("leavers", figures.leavers), ("stayers", figures.stayers)]
     assert_same_rows(statistics.selectExpr("cohort", "n + null_count").distinct(), sizes)
@@ -153,6 +216,29 @@ def test_the_study_of_real_files_describes_all_their_rows(spark, small_dir, outp
     assert "monthly_income" in variables
     assert not variables & {"job_level", "standard_hours"}
 
+    extract = tables.read(csv_inference.EXTRACT).toArrow().select(EMPLOYEE.names)
+    typed = sample_data.write_tables(tmp_path / "typed", {})
+    pq.write_table(extract, f"{table_path(typed, 'stg_employee_raw')}/0.parquet")
+    for table, statement in STUDY_STATEMENTS.items():
+        assert_matches_sql(tables.read(table), typed, statement, ["lower_bound", "upper_bound"])
+
+
+def test_the_headline_goes_by_position_and_the_study_by_name(spark, output, tmp_path):
+    # A header damaged on purpose: two names are swapped, one is unknown and the last is cut off.
+    swaps = {"Attrition": "OverTime", "OverTime": "Attrition", "Age": "Idade", "Gender": "Sex"}
+    titles = [swaps.get(name, name) for name in sample_data.csv_header(EMPLOYEE_FILE).split(",")]
+    staff = [employee(1, attrition="Yes"), *(employee(n, over_time="Yes") for n in (2, 3))]
+    lines = [",".join(titles[:-1]), *(sample_data.csv_line(EMPLOYEE_FILE, row) for row in staff)]
+    (tmp_path / "a.csv").write_text("\n".join(lines))
+    figures = exploratory_report.write_exploratory_report(spark, str(tmp_path / "a.csv"), output)
+    assert rows_of(figures.select("leavers", "stayers")) == [(1, 2)]
+
+    tables = TableStore(spark, output).current()
+    assert rows_of(tables.read("leaver_overtime")) == [("No", 2, 100.0, 1)]
+    origins = dict(rows_of(tables.read(exploratory_report.COLUMN_NAMES)))
+    assumed = {name for name, origin in origins.items() if origin != "header"}
+    assert "sex" in origins and assumed == {"age", "years_with_curr_manager"}
+
 
 def test_cohort_tables_leave_out_constant_columns(spark, output):
     leaver = employee(1, attrition="Yes", age=30, job_level=1)
@@ -180,9 +266,19 @@ def test_changes_merge_alike_in_separate_deliveries(spark, output):
 
     late = [change(3, 1, day=5), change(4, 2, day=5, age=99), change(5, 3, day=5, age=None)]
     assert merge(erasure, *late) == [(2, 41, 2), (3, 40, None)]
+    merge(*late)
+    assert merge(change(6, 1, day=11))[0] == (1, 40, 6)
     refused = TableStore(spark, output).read(merges.REFUSED_CHANGES)
     assert rows_of(refused.select("change_id", "reason")) == [(5, "missing_age")]
-    assert merge(change(6, 1, day=11))[0] == (1, 40, 6)
+
+
+def test_a_small_feed_shuffles_only_the_employees_that_it_touches(spark, like_a_cluster):
+    stored = feed.starting_records(frame(spark, EMPLOYEE, [employee(1), employee(2)]))
+    incoming = feed.change_records(frame(spark, EMPLOYEE_CHANGE, [change(1, 1, day=2)]))
+    tree = plan_of(feed.apply_records(stored, incoming)).partition("\n\n")[0]
+    touched, untouched = tree.split("\n   +- ")
+    assert "BroadcastHashJoin LeftSemi" in touched.partition("- Exchange")[2]
+    assert "BroadcastHashJoin LeftAnti" in untouched.partition("Exchange")[0]
 
 
 def test_dimension_members_keep_the_ids_they_were_given(spark, output):
@@ -203,13 +299,16 @@ def test_dimension_members_keep_the_ids_they_were_given(spark, output):
 def test_corrections_merge_once_however_often_they_are_sent(spark, output, tmp_path):
     survey = frame(spark, SURVEY, [answer(1, 1), answer(1, 2), answer(2, 1), answer(None, 1)])
     resent = [answer(1, 4), answer(1, 4), answer(2, 4, datasurvey=None), answer(None, 4)]
-    source = write_csv(tmp_path / "resent" / "a.csv", SURVEY, resent)
+    source = write_csv(tmp_path / "resent" / "a.csv", SURVEY, [*resent, "cut,off"])
     for _ in range(2):
         merged = merges.merge_survey_corrections(survey, source, output)
         assert_same_rows(
             merged.select("employee_number", "job_satisfaction", "origin"),
             [(1, 4, "correction"), (2, 1, "stored"), (None, 1, "stored")],
         )
+    later = write_csv(tmp_path / "later" / "a.csv", SURVEY, [answer(3)])
+    merges.merge_survey_corrections(survey, later, output)
+    assert TableStore(spark, output).read(merges.BAD_CORRECTION_LINES).count() == 1
     refused = TableStore(spark, output).read(merges.REFUSED_CORRECTIONS)
     assert_same_rows(refused.select("reason"), [("missing_date",), ("missing_number",)])
 
@@ -222,8 +321,8 @@ def test_spells_end_with_a_move_or_an_erasure_only(spark, output):
         change(4, 1, day=6, erased=True),
         change(5, 1, day=8, department="Lab"),
     ]
-    staff, feed = frame(spark, EMPLOYEE, [employee(1)]), frame(spark, EMPLOYEE_CHANGE, changes)
-    spells = merges.write_movement_history(staff, feed, output)
+    staff = frame(spark, EMPLOYEE, [employee(1)])
+    spells = merges.write_movement_history(staff, frame(spark, EMPLOYEE_CHANGE, changes), output)
     assert_same_rows(
         spells.select("spell_no", "department", "valid_from", "valid_to"),
         [
@@ -232,3 +331,10 @@ def test_spells_end_with_a_move_or_an_erasure_only(spark, output):
             (3, "Lab", datetime(2026, 2, 8), None),
         ],
     )
+
+
+def test_transfers_include_moves_to_and_from_no_department(spark, output):
+    moves = [change(1, 1, day=2, department=None), change(2, 1, day=3, job_level=3)]
+    staff, changes = frame(spark, EMPLOYEE, [employee(1)]), frame(spark, EMPLOYEE_CHANGE, moves)
+    transfers = department_transfers(merges.write_movement_history(staff, changes, output))
+    assert_same_rows(transfers, [("Sales", None, 1, 0), (None, "Sales", 1, 1)])
