@@ -1,40 +1,60 @@
-"""Upserts into a large table without rewriting all of it for every batch."""
+"""Upserts into a large table without reading or rewriting all of it for every batch."""
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewlens.operators.joins import Lookup
 from crewlens.operators.keys import latest_per_key
-from crewlens.sources.store import Release, Tables
+from crewlens.sources.store import Layout, Release, Tables
+
+SHARD, REVISION = "shard", "revision"
+BY_SHARD = Layout(partition_by=SHARD)
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key.
+    """A table with one row per key, in `shards` folders by a hash of the key.
 
     An upsert appends only its own rows, and readers take each key's newest. When `compact_after`
-    upserts have piled up, they are folded into one copy again.
+    upserts have piled up in a shard, that shard is folded into one copy again. The number of
+    shards must stay the same for the life of a table.
     """
 
     name: str
     key: str
+    shards: int = 32
     compact_after: int = 16
 
     def upsert(self, release: Release, rows: DataFrame) -> None:
         """Insert or replace rows, at most one per key."""
-        revision = F.lit(release.number)
-        release.append(self.name, rows.withColumn("revision", revision))
-        if len(release.folders(self.name)) > self.compact_after:
-            release.write(self.name, self.read(release).withColumn("revision", revision))
+
+        def write(rows: DataFrame, replaced: list[str]) -> None:
+            marks = {REVISION: F.lit(release.number), SHARD: self._shard()}
+            placed = rows.withColumns(marks).hint("rebalance", SHARD)
+            release.replace_partitions(self.name, placed, BY_SHARD, replaced)
+
+        write(rows, replaced=[])
+        piles = release.partitions(self.name).items()
+        if full := [shard for shard, folders in piles if folders > self.compact_after]:
+            write(self._newest(release, self._stored(release, full)), replaced=full)
 
     def read(self, tables: Tables, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows; only those of the distinct `keys`, if given."""
-        rows = tables.read(self.name)
-        columns = [name for name in rows.columns if name != "revision"]
-        if keys is not None:
-            rows = Lookup(keys).attach(rows, [self.key], "left_semi")
-        if len(tables.folders(self.name)) > 1:
-            rows = latest_per_key(rows, [self.key], ["revision"])
-        return rows.select(*columns)
+        """The current rows; only those of the distinct `keys`, from their shards, if given."""
+        if keys is None:
+            return self._newest(tables, tables.read(self.name))
+        touched = [shard for (shard,) in keys.select(self._shard()).distinct().take(self.shards)]
+        rows = Lookup(keys).attach(self._stored(tables, touched), [self.key], "left_semi")
+        return self._newest(tables, rows)
+
+    def _shard(self) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(self.shards)).cast("string")
+
+    def _stored(self, tables: Tables, shards: list[str]) -> DataFrame:
+        return tables.read(self.name).filter(F.col(SHARD).isin(shards))
+
+    def _newest(self, tables: Tables, rows: DataFrame) -> DataFrame:
+        if any(folders > 1 for folders in tables.partitions(self.name).values()):
+            rows = latest_per_key(rows, [self.key], [REVISION]).select(*rows.columns)
+        return rows.drop(REVISION, SHARD)

@@ -97,7 +97,7 @@ def test_shuffled_batches_with_crashes_give_the_batch_answer(
 
 
 def test_a_keyed_table_compacts_without_changing(spark, tmp_path):
-    table, store = KeyedTable("t", "key", compact_after=2), TableStore(spark, str(tmp_path))
+    table, store = KeyedTable("t", "key", 1, compact_after=2), TableStore(spark, str(tmp_path))
     expected = {}
     for step, folders in enumerate([1, 2, 1, 2]):
         rows = {0: -step, step + 1: None}
@@ -106,3 +106,20 @@ def test_a_keyed_table_compacts_without_changing(spark, tmp_path):
             table.upsert(release, frame(spark, "key int, value int", rows.items()))
         assert len(release.folders("t")) == folders
         assert sorted(rows_of(table.read(release))) == sorted(expected.items())
+
+
+def test_a_batch_reads_and_compacts_only_the_shards_of_its_keys(spark, tmp_path):
+    table, store = KeyedTable("t", "key", 4, compact_after=2), TableStore(spark, str(tmp_path))
+    with store.release() as first:
+        table.upsert(first, spark.range(40).selectExpr("id AS key", "0 AS value"))
+    for step in range(1, 6):
+        with store.release() as release:
+            table.upsert(release, frame(spark, "key long, value int", [(7, step)]))
+        assert len(release.folders("t")) <= 5
+    assert_same_rows(table.read(release), [(key, 5 * (key == 7)) for key in range(40)])
+
+    untouched = set(first.folders("t")) & set(release.folders("t"))
+    assert len(untouched) == 3
+    for path in (path for folder in untouched for path in (tmp_path / folder).glob("*.parquet")):
+        path.write_bytes(b"damaged on purpose")
+    assert rows_of(table.read(release, keys=frame(spark, "key long", [(7,)]))) == [(7, 5)]
