@@ -1,6 +1,7 @@
 """What the learned models share: the holdout, category effects and logistic regression."""
 
 import math
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -19,6 +20,10 @@ MAX_ITERATIONS = 40
 TOLERANCE = 1e-8
 
 
+class NotConverged(RuntimeWarning):
+    """An iteration reached its limit before it settled."""
+
+
 def with_holdout(employees: DataFrame) -> DataFrame:
     """Mark the fifth of the employees that models score but never learn from."""
     return employees.withColumn("is_holdout", F.col(NUMBER) % HOLDOUT_EVERY == 0)
@@ -56,13 +61,21 @@ class LogisticFit:
 
 
 def fit_logistic(
-    training: DataFrame, label: str, features: Sequence[str], ridge: float = 0.0
+    training: DataFrame,
+    label: str,
+    features: Sequence[str],
+    ridge: float = 0.0,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> LogisticFit:
     """Fit a logistic model to rows without nulls. Reweighted least squares needs few passes.
 
     `ridge` penalises the squared coefficients against the total log-likelihood. A constant
-    feature gets a coefficient of 0, and so do all if the label is constant. In those cases, and
-    if the iteration does not settle, the fit is usable but not `is_determined`.
+    feature gets a coefficient of 0, and so do all if the label is constant. In those cases the
+    fit is usable but not `is_determined`.
+
+    A penalised fit always has a solution, so not reaching it in `max_iterations` raises
+    `NotConverged`. Without a penalty the features may separate the labels, so that there is no
+    solution. That is reported as a warning, and the fit is not `is_determined`.
     """
     examples = training.select(*features, F.col(label).cast("double").alias("label")).persist()
     try:
@@ -75,10 +88,15 @@ def fit_logistic(
             log_odds = math.log((positives + 0.5) / (rows - positives + 0.5))
             return LogisticFit(log_odds, no_effects, is_determined=False)
         model = GeneralizedLinearRegression(
-            family="binomial", regParam=ridge / rows, maxIter=MAX_ITERATIONS, tol=TOLERANCE
+            family="binomial", regParam=ridge / rows, maxIter=max_iterations, tol=TOLERANCE
         ).fit(VectorAssembler(inputCols=varying, outputCol="features").transform(examples))
     finally:
         examples.unpersist()
     effects = dict(zip(varying, model.coefficients.toArray().tolist(), strict=True))
-    settled = model.summary.numIterations < MAX_ITERATIONS
+    settled = model.summary.numIterations < max_iterations
+    if not settled:
+        problem = NotConverged(f"The logistic fit did not settle in {max_iterations} iterations")
+        if ridge:
+            raise problem
+        warnings.warn(problem, stacklevel=2)
     return LogisticFit(model.intercept, no_effects | effects, settled and not constant)

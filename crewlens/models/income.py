@@ -40,11 +40,12 @@ class IncomeModel:
     effects: tuple[CategoryEffect, ...] = ()
 
     @classmethod
-    def fit(cls, inputs: DataFrame) -> "IncomeModel":
+    def fit(cls, inputs: DataFrame, largest_surprise: float = LARGEST_SURPRISE) -> "IncomeModel":
+        """An infinite `largest_surprise` lets every income count in full."""
         training = _paid(inputs).filter("NOT is_holdout")
         model = cls(*training.agg(F.zeroifnull(F.avg(F.log(INCOME)))).first())
         for columns, prior_rows in zip(FACTORS, PRIOR_ROWS, strict=True):
-            limit = F.lit(math.log(LARGEST_SURPRISE) if model.effects else math.inf)
+            limit = F.lit(math.log(largest_surprise) if model.effects else math.inf)
             surprise = F.greatest(-limit, F.least(limit, F.log("pay_ratio")))
             effect = CategoryEffect.fit(model.score(training), columns, surprise, prior_rows)
             model = cls(model.typical_log_income, (*model.effects, effect))

@@ -6,22 +6,25 @@ factors: a score that may steer decisions about a person should not rest on them
 """
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewlens.domain import NUMBER, SCORE_COLUMNS
 from crewlens.functions.builders import flag
 from crewlens.models.fitting import CategoryEffect, LogisticFit, fit_logistic, with_holdout
+from crewlens.operators.ordered import OrderedGroups, total_before
 from crewlens.operators.reshaping import as_rows
-from crewlens.quality.plausibility import is_plausible
+from crewlens.quality.plausibility import PLAUSIBLE_RANGES
 from crewlens.session import concurrently
 from crewlens.sources.scratch import materialize
 from crewlens.warehouse.workforce import Workforce
 
-# A numeric factor outside its plausible range counts as missing.
+Ranges = Mapping[str, tuple[float, float]]
+
 MEASURES = (
     *SCORE_COLUMNS,
     "job_level",
@@ -41,7 +44,6 @@ FACTORS = ("over_time", *MEASURES, *CATEGORIES)
 # A category needs this many employees before half of its exit rate is believed.
 PRIOR_ROWS = 200
 RIDGE = 1.0
-RISK_DECIMALS = 4
 
 # A factor that raises the odds by less than this is not worth naming.
 NOTABLE_MULTIPLIER = 1.01
@@ -56,14 +58,16 @@ def risk_inputs(workforce: Workforce) -> DataFrame:
 class RiskModel:
     """Features are centred on the training employees, so a missing value has no effect."""
 
+    ranges: Ranges
     centres: dict[str, float]
     categories: dict[str, CategoryEffect]
     weights: LogisticFit
 
     @classmethod
-    def fit(cls, inputs: DataFrame) -> "RiskModel":
+    def fit(cls, inputs: DataFrame, ranges: Ranges = PLAUSIBLE_RANGES) -> "RiskModel":
+        """A number outside its factor's range counts as missing. Without `ranges`, none does."""
         training = inputs.filter("NOT is_holdout")
-        measures = _measures()
+        measures = _measures(ranges)
         size, leavers, *means = training.agg(
             F.count("*"),
             F.count_if(F.col("attrition_flag") == 1),
@@ -78,9 +82,10 @@ class RiskModel:
         effects = concurrently(inputs.sparkSession, [partial(learn, [name]) for name in CATEGORIES])
         categories = dict(zip(CATEGORIES, effects, strict=True))
 
-        examples = _with_features(training, centres, categories)
+        examples = _with_features(training, ranges, centres, categories)
         features = [_feature(factor) for factor in FACTORS]
-        return cls(centres, categories, fit_logistic(examples, "attrition_flag", features, RIDGE))
+        weights = fit_logistic(examples, "attrition_flag", features, RIDGE)
+        return cls(ranges, centres, categories, weights)
 
     def score(self, inputs: DataFrame) -> DataFrame:
         """Add `risk`, and `terms`: each factor with the employee's value and its log-odds."""
@@ -97,7 +102,7 @@ class RiskModel:
             )
             for factor, term in terms.items()
         ]
-        return _with_features(inputs, self.centres, self.categories).select(
+        return _with_features(inputs, self.ranges, self.centres, self.categories).select(
             *inputs.columns,
             (1 / (1 + F.exp(-log_odds))).alias("risk"),
             F.array(*described).alias("terms"),
@@ -129,8 +134,7 @@ def explain_risk(scored: DataFrame, factors: int = 3) -> DataFrame:
 def holdout_quality(scored: DataFrame) -> DataFrame:
     """How well the model ranks the held-out employees, beside ranking them by overtime alone.
 
-    `auc` is the area under the ROC curve, with ties counting half. Risks are compared to 4
-    decimals, which leaves the window at most 10,001 rows per ranking.
+    `auc` is the exact area under the ROC curve, with ties counting half.
     """
     overtime = flag(F.col("over_time") == "Yes")
     rankings = as_rows(
@@ -139,7 +143,7 @@ def holdout_quality(scored: DataFrame) -> DataFrame:
     levels = (
         scored.filter("is_holdout")
         .select("attrition_flag", rankings)
-        .groupBy("ranking", F.round("score", RISK_DECIMALS).alias("level"))
+        .groupBy("ranking", F.col("score").alias("level"))
         .agg(
             F.sum("attrition_flag").alias("left"),
             F.sum(1 - F.col("attrition_flag")).alias("stayed"),
@@ -147,10 +151,10 @@ def holdout_quality(scored: DataFrame) -> DataFrame:
         )
     )
     left, stayed = F.col("left"), F.col("stayed").cast("double")
-    outranked = F.sum(stayed).over(Window.partitionBy("ranking").orderBy("level")) - stayed / 2
+    ranked = OrderedGroups.of(levels, ["ranking"], "level").with_columns(below=total_before(stayed))
     size, comparisons = F.sum(left + F.col("stayed")), F.sum(left) * F.sum(stayed)
     return (
-        levels.withColumn("outranked", outranked)
+        ranked.rows.withColumn("outranked", F.col("below") + stayed / 2)
         .groupBy("ranking")
         .agg(
             size.alias("employees"),
@@ -165,20 +169,24 @@ def _feature(factor: str) -> str:
     return f"{factor}_feature"
 
 
-def _measures() -> dict[str, Column]:
+def _measures(ranges: Ranges) -> dict[str, Column]:
     """The factors that are numbers, before centring; null where unknown or implausible."""
     measures = {"over_time": F.col("over_time").rlike(r"(?i)\A *yes *\z").cast("int")}
     for name in MEASURES:
-        value = F.when(is_plausible(name), F.col(name))
+        value = F.when(F.col(name).between(*ranges.get(name, (-math.inf, math.inf))), F.col(name))
         measures[name] = F.log1p(value) if name in DIMINISHING else value
     return measures
 
 
 def _with_features(
-    rows: DataFrame, centres: dict[str, float], categories: dict[str, CategoryEffect]
+    rows: DataFrame,
+    ranges: Ranges,
+    centres: dict[str, float],
+    categories: dict[str, CategoryEffect],
 ) -> DataFrame:
     for name, effect in categories.items():
         rows = effect.add_to(rows, _feature(name))
+    measures = _measures(ranges).items()
     return rows.withColumns(
-        {_feature(name): F.zeroifnull(value - centres[name]) for name, value in _measures().items()}
+        {_feature(name): F.zeroifnull(value - centres[name]) for name, value in measures}
     )

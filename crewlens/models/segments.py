@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from crewlens.domain import NUMBER, SCORE_COLUMNS
 from crewlens.functions.scores import on_scale
+from crewlens.models.fitting import NotConverged
 from crewlens.sources.scratch import materialize
 from crewlens.warehouse.workforce import Workforce
 
@@ -20,7 +21,7 @@ from crewlens.warehouse.workforce import Workforce
 PLAIN_SPLIT = (12, 14, 16)
 SEGMENTS = len(PLAIN_SPLIT) + 1
 RANDOM_STARTS = 10
-MAX_ITERATIONS = 100
+MAX_ITERATIONS = 1000
 
 
 def employee_segments(workforce: Workforce, seed: int = 0) -> DataFrame:
@@ -64,9 +65,9 @@ def _improve(points: np.ndarray, weights: np.ndarray, labels: np.ndarray) -> np.
         centres = np.vstack([centres, points[costliest[: SEGMENTS - len(centres)]]])
         nearest = ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
         if np.array_equal(nearest, labels):
-            break
+            return labels
         labels = nearest
-    return labels
+    raise NotConverged(f"The segments still moved after {MAX_ITERATIONS} iterations")
 
 
 def _centres(points: np.ndarray, weights: np.ndarray, labels: np.ndarray) -> np.ndarray:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crewlens.domain import SCORE_COLUMNS
 from crewlens.exploration.queries import approx_income_quantiles
-from crewlens.models import income, jobs, odds, queries, risk
+from crewlens.models import fitting, income, jobs, odds, queries, risk
 from crewlens.models.segments import employee_segments
 from crewlens.sources.schemas import EMPLOYEE
 from crewlens.sources.store import TableStore
@@ -48,6 +48,14 @@ def test_odds_ratios_match_newtons_method(workforce, people):
     assert_same_rows(odds.attrition_odds_ratios(workforce), expected)
 
 
+def test_a_fit_that_does_not_settle_says_so(spark):
+    rows = frame(spark, "x double, y int", [(0.0, 0), (1.0, 0), (2.0, 1), (3.0, 1)])
+    with pytest.raises(fitting.NotConverged):
+        fitting.fit_logistic(rows, "y", ["x"], ridge=0.01, max_iterations=2)
+    with pytest.warns(fitting.NotConverged):
+        assert not fitting.fit_logistic(rows, "y", ["x"], max_iterations=2).is_determined
+
+
 def test_adjusted_pay_gap_matches_a_regression_with_dummies(spark, data_dir, people):
     paid = people.query("attrition_flag == 0 and has_role and monthly_income > 0")
     paid = paid[paid.gender.isin(["Female", "Male"])]
@@ -72,7 +80,7 @@ def test_risk_beats_overtime_on_the_holdout_and_is_calibrated(spark, workforce,
 
     report = TableStore(spark, str(tmp_path)).read(jobs.RISK_QUALITY).collect()
     reported = {row.ranking: row.auc for row in report}
-    assert reported == pytest.approx({"model": model, "overtime": overtime}, abs=1e-4)
+    assert reported == pytest.approx({"model": model, "overtime": overtime}, abs=1e-12)
 
 
 def test_explanations_name_what_drives_exits(spark):
