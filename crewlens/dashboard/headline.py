@@ -11,7 +11,7 @@ from crewlens.warehouse.workforce import Workforce
 EARLY_EXIT_YEARS = 5
 
 
-def headline_figures(workforce: Workforce) -> DataFrame:
+def headline_figures(workforce: Workforce, pairs: DataFrame | None = None) -> DataFrame:
     """One row on size, exits, gender balance, age, pay, retirement and the initiative."""
     employees = workforce.employees(
         "attrition_flag",
@@ -25,7 +25,8 @@ def headline_figures(workforce: Workforce) -> DataFrame:
     headcount, leavers = F.count_if(is_active), F.count_if(~is_active)
     women = F.count_if(is_active & (F.col("gender") == FEMALE))
     early_exits = F.count_if(~is_active & F.col("years_at_company").between(0, EARLY_EXIT_YEARS))
-    deteriorated = workforce.pairs().agg(percent(F.count_if(total_delta() < 0), F.count("*")))
+    pairs = workforce.pairs() if pairs is None else pairs
+    deteriorated = pairs.agg(percent(F.count_if(total_delta() < 0), F.count("*")))
     figures = employees.agg(
         headcount.alias("headcount"),
         leavers.alias("leavers"),

@@ -53,9 +53,9 @@ def pay_vs_performance(workforce: Workforce) -> DataFrame:
     return _per_rating(workforce.active(RATING, *pay), [], "percent_salary_hike", *means)
 
 
-def initiative_impact(workforce: Workforce) -> DataFrame:
-    """Each score before and after the initiative."""
-    return impact.initiative_impact(workforce.pairs())
+def initiative_impact(workforce: Workforce, pairs: DataFrame | None = None) -> DataFrame:
+    """Each score before and after the initiative, from ready-made `pairs` if given."""
+    return impact.initiative_impact(workforce.pairs() if pairs is None else pairs)
 
 
 def _per_rating(rows: DataFrame, by: list[str], correlated: str, *figures: Column) -> DataFrame:

@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame
 
 from crewlens.dashboard import diversity, turnover, wellbeing
 from crewlens.dashboard.headline import headline_figures
+from crewlens.domain import SCORE_COLUMNS
+from crewlens.session import concurrently
+from crewlens.sources.scratch import materialize
 from crewlens.sources.store import TableStore
-from crewlens.warehouse.workforce import Workforce
+from crewlens.warehouse.workforce import PLACEMENT, Workforce
 
 HEADLINE = "headline"
 
@@ -29,6 +32,23 @@ TABLES = {
     "decision_early_exits": turnover.early_exit_share,
     "decision_salaries": turnover.salary_distribution,
 }
+PAIRED = (HEADLINE, "wellbeing_initiative")
+
+# The pages' bands, labels and flags are all derived from these.
+COLUMNS = (
+    *PLACEMENT,
+    *SCORE_COLUMNS,
+    "age",
+    "attrition",
+    "distance_from_home",
+    "gender",
+    "monthly_income",
+    "percent_salary_hike",
+    "performance_rating",
+    "years_at_company",
+    "years_in_current_role",
+    "years_since_last_promotion",
+)
 
 
 def refresh_dashboard(workforce: Workforce, output_dir: str) -> DataFrame:
@@ -36,7 +56,13 @@ def refresh_dashboard(workforce: Workforce, output_dir: str) -> DataFrame:
 
     The new tables replace the old ones together, so the pages never disagree.
     """
-    state = workforce.frozen()
     with TableStore(workforce.spark, output_dir).release() as release:
-        release.write_all({name: partial(measure, state) for name, measure in TABLES.items()})
+        state = workforce.frozen(*COLUMNS)
+
+        def write_paired() -> None:
+            pairs = materialize(state.pairs().drop(*PLACEMENT))
+            release.write_all({name: partial(TABLES[name], state, pairs) for name in PAIRED})
+
+        others = {name: partial(TABLES[name], state) for name in TABLES if name not in PAIRED}
+        concurrently(workforce.spark, [write_paired, partial(release.write_all, others)])
     return release.read(HEADLINE)
