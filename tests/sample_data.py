@@ -3,7 +3,7 @@
 import random
 from collections.abc import Iterable, Mapping
 from datetime import date, datetime, timedelta
-from itertools import groupby
+from itertools import groupby, pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -89,9 +89,12 @@ def write_table(path: Path, name: str, rows: Iterable[dict]) -> None:
 
 
 def write_tables(folder: Path, tables: Mapping[str, list[dict]]) -> str:
-    """A data folder. Tables that are not given are empty."""
+    """A data folder with each table in files of uneven size. Tables not given are empty."""
     for name in INPUT_TABLES:
-        write_table(folder / f"{name}.parquet", name, tables.get(name, []))
+        rows = tables.get(name, [])
+        cuts = [0, *sorted({len(rows) * tenths // 10 for tenths in (1, 4, 10)})]
+        for first, end in pairwise(cuts):
+            write_table(folder / f"{name}.parquet" / f"{end}.parquet", name, rows[first:end])
     return str(folder)
 
 
@@ -205,7 +208,7 @@ def _delivery(schema: StructType, records: list[dict]) -> list[dict]:
     lines += [",".join([odd, *fields[1:]]) for odd in [*numbers, str(2**63)]]
     lines += [",".join([*fields[:3], odd, *fields[4:]]) for odd in ["7.", ".5", str(2**31)]]
     lines += [",".join([*fields[:-1], odd]) for odd in dates]
-    lines += ["", ";".join(fields), ",".join(fields[:3]), ",".join(fields) + ","]
+    lines += ["", " ", "\t ", ";".join(fields), ",".join(fields[:3]), ",".join(fields) + ","]
     lines += ["," * (len(fields) - 1)]
     if isinstance(schema[1].dataType, StringType):
         texts = ['"a', '"a,b"', "a\rb", "a\x1fb", " padded ", "\\"]
