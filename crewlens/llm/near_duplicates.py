@@ -82,11 +82,12 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
             texts = shingle(batch["text"], similarity.shingle_words)
             has_words = np.array([len(text.hashes) > 0 for text in texts])
             keys = band_keys(signatures(texts, bands * similarity.rows), bands)[has_words]
+            bounds = bounds_of(has_words * bands)
             yield {
                 "doc_id": batch["doc_id"],
                 "node": batch["text_key"],
                 "n_bytes": pc.binary_length(batch["text"]),
-                "buckets": pa.LargeListArray.from_arrays(bounds_of(has_words * bands), keys.ravel()),
+                "buckets": pa.LargeListArray.from_arrays(bounds, keys.ravel()),
             }
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key(), whole_text())

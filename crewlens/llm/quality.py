@@ -221,8 +221,8 @@ def _candidates(labelled: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 def _best_certified(candidates: DataFrame, rules: Sequence[Rule], target: RiskTarget) -> DataFrame:
     candidates = stored_lookup(candidates).table
     sizes = candidates.select("stratum", "n_good").distinct()
-    sequences = max(sizes.count(), 1) * (2 ** len(rules) - 1)
-    allowed = most_errors_allowed(sizes, target.false_rejection, (1 - target.confidence) / sequences)
+    level = (1 - target.confidence) / (max(sizes.count(), 1) * (2 ** len(rules) - 1))
+    allowed = most_errors_allowed(sizes, target.false_rejection, level)
     loss = target.cost * F.col("good_rejected") - F.col("bad_rejected")
     evidence = ("n_good", "allowed", "good_rejected", "bad_rejected")
     ranked = F.struct(loss, F.bit_count("rule_set"), "rung", "rule_set", *evidence)

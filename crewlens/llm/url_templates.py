@@ -150,9 +150,8 @@ def _descend(leaves: DataFrame, level: int, settings: TreeSettings) -> DataFrame
 
 def _like_its_siblings(settings: TreeSettings) -> Column:
     """Pearson's test on the two-by-two table of a branch and the rest of its family."""
-    n, bad, total, all_bad = (
-        F.col(name).cast("double") for name in ("n_labelled", "n_bad", "all_n_labelled", "all_n_bad")
-    )
+    n, total = F.col("n_labelled").cast("double"), F.col("all_n_labelled").cast("double")
+    bad, all_bad = F.col("n_bad"), F.col("all_n_bad")
     margins = n * (total - n) * all_bad * (total - all_bad)
-    chi_square = F.coalesce(F.try_divide(total * (bad * total - n * all_bad) ** 2, margins), F.lit(0))
+    chi_square = F.zeroifnull(F.try_divide(total * (bad * total - n * all_bad) ** 2, margins))
     return (F.least(n, total - n) >= settings.min_labels) & (chi_square < settings.critical_value)

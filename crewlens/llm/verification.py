@@ -46,7 +46,8 @@ def verified_links(
         for batch in sliced(batches, SLICE_BYTES):
             cells, lows, highs, blocks, labels = batch.drop_columns("text").to_pydict().values()
             tiles = zip(cells, lows, highs, strict=True)
-            yield from zip(tiles, blocks, labels, shingle(batch["text"], shingle_words), strict=True)
+            shingled = shingle(batch["text"], shingle_words)
+            yield from zip(tiles, blocks, labels, shingled, strict=True)
 
     def link(batches: Batches) -> Iterator[Columns]:
         found: list[tuple[bytes, bytes]] = []

@@ -69,7 +69,8 @@ def odd_tables() -> dict[str, list[tuple]]:
     texts += [prose(seed) for seed in range(10, 20)]
     article = f"<nav><a href=/>Home</a></nav><article><p>{prose(4)}</p></article>"
     urls = [None, "", "no scheme", "://", "HTTP://WWW.Example.NET/en/A?x#y", "x://org#/fr/"]
-    urls += ["a://net?/", "a://Énet/", "a://b://c/", "a://example.com/de/\n", "a://n" + "/s" * 9_000]
+    urls += ["a://net?/", "a://Énet/", "a://b://c/", "a://example.com/de/\n"]
+    urls += ["a://long" + "/s" * 9_000]
     return {
         "documents": [
             *((number, text, "en") for number, text in enumerate(texts)),
@@ -117,8 +118,8 @@ def corpus_sql(data_dir: str, name: str) -> list[tuple]:
             columns = ", ".join(StructType.fromDDL(SCHEMAS[table]).names)
             database.execute(f"CREATE VIEW {table} AS SELECT {columns} FROM '{files}'")
         ids = sorted({str(doc_id) for (doc_id,) in stored_rows(data_dir, "documents", "doc_id")})
-        database.execute("CREATE TABLE checksums (input VARCHAR, checksum BIGINT)")
+        database.execute("CREATE TABLE checksums (input VARCHAR, crc BIGINT)")
         checksums = [zlib.crc32(text.encode()) for text in ids]
         database.execute("INSERT INTO checksums SELECT unnest(?), unnest(?)", [ids, checksums])
-        database.execute("CREATE MACRO crc32(x) AS (SELECT checksum FROM checksums WHERE input = x)")
+        database.execute("CREATE MACRO crc32(x) AS (SELECT crc FROM checksums WHERE input = x)")
         return database.execute(plain_sql(name)).fetchall()

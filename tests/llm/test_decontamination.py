@@ -24,7 +24,8 @@ def overlaps(text: str, item: str) -> bool:
 
 def flags(spark, texts: list[str], items: list[str]) -> list[tuple]:
     benchmark = frame(spark, SCHEMAS["benchmark"], enumerate(items))
-    return [row[1:] for row in sorted(rows_of(flag_contaminated(documents(spark, texts), benchmark)))]
+    flagged = flag_contaminated(documents(spark, texts), benchmark)
+    return [row[1:] for row in sorted(rows_of(flagged))]
 
 
 @pytest.mark.parametrize("joins", ["like_a_cluster", "nothing_is_small"])

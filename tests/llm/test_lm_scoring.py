@@ -70,9 +70,9 @@ def test_fitting_raises_the_likelihood_of_held_out_text_and_ranks_other_text_low
 ):
     training = documents(spark, [prose(seed) for seed in range(40)])
     unseen = documents(spark, [prose(100), prose(100, lang="de")])
+    models = [LatticeModel.fit(training, vocabulary, steps) for steps in (0, 2)]
     (before, _), (after, foreign) = (
-        [row.score for row in sorted(LatticeModel.fit(training, vocabulary, n).score(unseen).collect())]
-        for n in (0, 2)
+        [row.score for row in sorted(model.score(unseen).collect())] for model in models
     )
     assert after > 0.7 * before
     assert foreign < 2 * after
@@ -81,7 +81,8 @@ def test_fitting_raises_the_likelihood_of_held_out_text_and_ranks_other_text_low
 def test_scores_do_not_depend_on_how_many_words_are_broadcast(spark, vocabulary, like_a_cluster):
     docs = documents(spark, [prose(seed) for seed in range(20)])
     training = docs.filter("doc_id > 3")
-    models = [LatticeModel.fit(training, vocabulary, 1, broadcast_bytes=n) for n in (0, 2000, 10**7)]
+    sizes = (0, 2000, 10**7)
+    models = [LatticeModel.fit(training, vocabulary, 1, broadcast_bytes=size) for size in sizes]
     none, some, every = (len(model.frequent_words.value) for model in models)
     assert 0 == none < some < every
     for model in models[:2]:

@@ -76,7 +76,7 @@ def test_the_query_finds_the_classes_of_brute_force(spark, corpus):
     assert_same_rows(queries.near_duplicate_classes(spark, corpus), expected)
 
 
-def test_no_link_is_lost_in_a_large_loose_group_cut_into_tiles(spark, nothing_is_small, monkeypatch):
+def test_no_link_is_lost_in_a_loose_group_cut_into_tiles(spark, nothing_is_small, monkeypatch):
     monkeypatch.setattr(verification, "MAX_BLOCK_BYTES", 12_000)
     rng, base, other = random.Random(2), prose(1, 100), prose(2, 100)
     texts = [substituted(base, rng.sample(range(0, 100, 9), rng.randint(1, 5))) for _ in range(110)]

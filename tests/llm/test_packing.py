@@ -65,7 +65,8 @@ def test_sequences_hold_all_documents_in_order(
     restored: list[tuple[int | None, bytes]] = []
     for piece in pieces:
         doc_id, ids = restored.pop() if piece.start else (piece.doc_id, b"")
-        assert (doc_id, len(ids), len(piece.ids)) == (piece.doc_id, 4 * piece.start, 4 * piece.length)
+        assert (piece.doc_id, piece.start) == (doc_id, len(ids) / 4)
+        assert piece.length == len(piece.ids) / 4
         restored.append((doc_id, ids + piece.ids))
     assert Counter(restored) == Counter(encoded_documents(corpus, word_bpe))
     order = [(doc_id is not None, doc_id or 0) for doc_id, _ in restored]
