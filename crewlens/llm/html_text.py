@@ -2,15 +2,16 @@
 
 Parser events cut a page into lines at block boundaries. A line's ratio is its characters per tag,
 where links and page furniture count as markup. The ratios are smoothed with a Gaussian and split
-into two clusters. The element that holds most of the upper cluster is the content region, and it
-is kept whole, with its headings and its shortest paragraphs.
+into two clusters. The elements that hold lines of the upper cluster are the content regions. The
+strongest is kept whole, with its headline and its shortest paragraphs.
 """
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from operator import attrgetter
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -51,9 +52,13 @@ HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNO
 
 # A numeric character reference that Python would refuse to convert.
 ENDLESS_NUMBER = re.compile(r"&#[0-9]{600,};?")
+UNFINISHED = re.compile(r"<!--.*|<[^>]+>?", re.DOTALL)
 
 MAX_LINK_SHARE = 0.7
 
+# A region's text counts this many times over if it has the headline, and again if it is an article.
+STORY_WEIGHT = 4
+
 
 def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
     """Per row: `page_id`, `url`, the main `text` with one block per line, and its `n_chars`.
@@ -88,8 +93,7 @@ def main_text(html: str, sigma: float = 1.0) -> str:
         return ""
     # On a log scale, one huge paragraph does not push the ordinary ones into the lower cluster.
     smoothed = gaussian_smooth(np.log1p(ratios), sigma) * (ratios > 0)
-    is_dense = smoothed >= cluster_threshold(smoothed)
-    dense = [line for line, chosen in zip(lines, is_dense, strict=True) if chosen]
+    dense = set(np.flatnonzero(smoothed >= cluster_threshold(smoothed)).tolist())
     return "\n".join(line.text for line in _content_region(lines, dense))
 
 
@@ -151,51 +155,88 @@ class _Line:
             element = element.container
         return element
 
+    @property
+    def story(self) -> _Element:
+        return self.block.article or self.region
+
 
 def _wraps_one_line(element: _Element) -> bool:
     return element.tag in ("div", "td", "center") and element.end - element.first == 1
 
 
-def _content_region(lines: list[_Line], dense: list[_Line]) -> list[_Line]:
-    """Grow the dense lines of the strongest region into the whole article."""
-    strength = Counter()
-    for line in dense:
-        strength[line.block.article or line.region] += line.content_chars
+def _content_region(lines: list[_Line], dense: set[int]) -> list[_Line]:
+    """Grow the strongest region with dense lines into the whole article."""
+    lines = [line for line in lines if not line.is_boilerplate]
+    headlines = [line for line in lines if line.block.tag == "h1"]
+    seeds = [line for line in lines if line.number in dense or line.block.tag == "h1"]
+    titled = {line.story for line in headlines}
+    strength = _strength(lines, seeds, attrgetter("story"))
+    for story in strength:
+        strength[story] *= STORY_WEIGHT ** ((story in titled) + (story.tag == "article"))
+    parts = _strongest_with_twins(strength)
+    covered = {number for part in parts for number in range(part.first, part.end)}
+    inside = [line for line in lines if line.number in covered]
+
+    if inside[0].block.article in parts:
+        # Whatever stands beside an article's main text, and not deeper down, belongs to it.
+        regions = _strength(inside, inside, attrgetter("region"))
+        core = max(regions, key=regions.get)
+        parts |= {region for region in regions if region.container is core.container}
+    kept = _without_margins(inside, parts, dense)
+    earlier = [line for line in headlines if line.number < kept[0].number]
+    if earlier and not any(line.block.tag == "h1" for line in kept):
+        lead = [line for line in lines if earlier[-1].number <= line.number < kept[0].number]
+        if all(line.story is lead[0].story and line.block.tag in PROSE for line in lead):
+            return lead + kept
+    return kept
+
+
+def _strength(
+    lines: list[_Line], seeds: list[_Line], element_of: Callable[[_Line], _Element]
+) -> dict[_Element, int]:
+    """The characters of content in each element that has a seed."""
+    strength = dict.fromkeys(map(element_of, seeds), 0)
+    for line in lines:
+        if (element := element_of(line)) in strength:
+            strength[element] += line.content_chars
+    return strength
+
+
+def _strongest_with_twins(strength: dict[_Element, int]) -> set[_Element]:
+    """A long article may be split over sibling elements of one kind."""
     best = max(strength, key=strength.get)
-    # A long article may be split over sibling elements of one kind.
-    parts = [part for part in strength if _continues(part, best, strength)]
-    inside = [line for part in parts for line in lines[part.first : part.end]]
-    kept = [line for line in inside if not line.is_boilerplate]
-
-    if best.tag != "article":
-        kept = _without_margins(kept, set(parts), {line.number for line in dense})
-    before = (line for line in reversed(lines[: kept[0].number]) if not line.is_boilerplate)
-    title = next(before, None)
-    has_title = any(line.block.tag == "h1" for line in kept)
-    return [title, *kept] if title and title.block.tag == "h1" and not has_title else kept
-
-
-def _continues(part: _Element, best: _Element, strength: Counter) -> bool:
-    is_twin = (part.parent, part.tag, part.classes) == (best.parent, best.tag, best.classes)
-    is_marked = part.tag == "section" or (bool(part.classes) and part.tag != "article")
-    return is_twin and (is_marked or 2 * strength[part] >= strength[best])
+    is_marked = best.tag == "section" or (bool(best.classes) and best.tag != "article")
+    return {
+        part
+        for part in strength
+        if (part.parent, part.tag, part.classes) == (best.parent, best.tag, best.classes)
+        and (is_marked or 2 * strength[part] >= strength[best])
+    }
 
 
 def _without_margins(lines: list[_Line], parts: set[_Element], dense: set[int]) -> list[_Line]:
-    """Trim what precedes the first and follows the last of a region's own paragraphs."""
-    own = [line for line in lines if line.region in parts or line.region.tag == "section"]
-    prose = [line for line in own if line.block.tag in PROSE or line.block in parts]
-    is_marked_up = 2 * sum(len(line.text) for line in prose) > sum(len(line.text) for line in own)
-    numbers = [line.number for line in prose]
-    if not is_marked_up:
-        # Paragraphs that are plain containers are known by the classes that hold the dense text.
-        kinds = Counter()
-        for line in own:
-            kinds[line.block.classes] += len(line.text) * (line.number in dense)
-        least = kinds.total() / 4
-        numbers += [line.number for line in own if kinds[line.block.classes] >= least]
-    first, last = min(numbers), max(numbers)
-    return [line for line in lines if first <= line.number <= last]
+    """From the first to the last of a region's own paragraphs, less the boxes between them."""
+    own = [line for line in lines if line.region in parts or line.region.tag == "section"] or lines
+    # A container serves as a paragraph if its class holds a good part of the dense text.
+    sizes = Counter()
+    for line in own:
+        sizes[line.block.tag, line.block.classes] += len(line.text) * (line.number in dense)
+    least = sizes.total() / 4
+
+    def is_paragraph(block: _Element) -> bool:
+        return block.tag in PROSE or block in parts or sizes[block.tag, block.classes] >= least
+
+    def is_plain(line: _Line) -> bool:
+        return line.block.tag == "td" or not line.block.classes
+
+    numbers = [
+        line.number
+        for line in own
+        if is_paragraph(line.block) or (line.block.article in parts and is_plain(line))
+    ] or [line.number for line in own]
+    first = 0 if lines[0].block.article in parts else numbers[0]
+    between = [line for line in lines if first <= line.number <= numbers[-1]]
+    return [line for line in between if is_paragraph(line.block) or is_plain(line)] or between
 
 
 class _LineReader(HTMLParser):
@@ -212,6 +253,10 @@ class _LineReader(HTMLParser):
 
     def read(self, html: str) -> list[_Line]:
         self.feed(ENDLESS_NUMBER.sub("\N{REPLACEMENT CHARACTER}", html))
+        # Markup that never ends is dropped here. `close` would make it text, in quadratic time.
+        while not self.cdata_elem and (unfinished := UNFINISHED.match(self.rawdata)):
+            self.rawdata = self.rawdata[unfinished.end() :]
+            self.feed("")
         self.close()
         self._end_line()
         while len(self._stack) > 1:
@@ -257,7 +302,7 @@ class _LineReader(HTMLParser):
         element.article = parent.article or (element if tag == "article" else None)
         element.is_link = (parent.is_link and tag != "p") or (tag == "a" and "href" in attrs)
         element.has_title = tag in ("h1", "main")
-        element.is_furniture = _names_furniture(tag, attrs, parent.article is not None)
+        element.is_furniture = self._names_furniture(tag, attrs)
         is_hidden = "hidden" in attrs or bool(HIDING_STYLE.search(attrs.get("style", "")))
         is_inline_furniture = element.is_furniture and tag not in BLOCKS
         element.is_unseen = parent.is_unseen or tag in UNSEEN or is_hidden or is_inline_furniture
@@ -291,12 +336,13 @@ class _LineReader(HTMLParser):
         self._text.clear()
         self._link_chars = 0
 
-
-def _names_furniture(tag: str, attrs: dict[str, str], in_article: bool) -> bool:
-    """An article's own header holds its title, and an article within another is a comment."""
-    if tag in ("html", "body", "main") or not (attrs or tag in FURNITURE or tag == "article"):
-        return False
-    names = " ".join(attrs.get(name, "") for name in ("class", "id", "role"))
-    words = {word.lower() for word in NAME_WORD.findall(names)} & FURNITURE_WORDS
-    signs = words | ({tag} & FURNITURE)
-    return bool(signs - {"header"}) or tag == "article" if in_article else bool(signs)
+    def _names_furniture(self, tag: str, attrs: dict[str, str]) -> bool:
+        """An article's own header holds its title, and an article within another is a comment."""
+        if tag == "article" and self._open["article"]:
+            return True
+        if tag in ("html", "body", "main") or not (attrs or tag in FURNITURE):
+            return False
+        names = " ".join(attrs.get(name, "") for name in ("class", "id", "role"))
+        signs = {word.lower() for word in NAME_WORD.findall(names)} & FURNITURE_WORDS
+        signs |= {tag} & FURNITURE
+        return bool(signs - {"header"} if self._open["article"] or self._open["main"] else signs)

@@ -48,6 +48,12 @@ LAYOUTS = {
     f'<div>{NOISE}</div><div class="part"><p>{"<p>".join(BLOCKS[2:])}</div>',
     "wrapped": f'<form><div class="with-sidebar"><div>{STORY}</div><aside>{NOISE}</aside></div>',
     "teasers": f"<article><h2>Other</h2><p>{NOISE}</p></article><article>{STORY}</article>",
+    "talkative readers": f'<div class="a">{STORY}</div><div class="b"><p>{ESSAY}<p>{NOISE}</div>',
+    "unnamed boxes": f"<article><div><h1>{TITLE}</h1></div>"
+    + f'<div class="x7">{NOISE[:40]}</div>'.join(f"<p>{block}</p>" for block in BLOCKS)
+    + f'<div class="k2">{REPLY * 3}</div></article>',
+    "lead apart": f'<main><div class="a"><header><h1>{TITLE}</h1></header><p>{BLOCKS[0]}</div>'
+    f'<div class="b"><p>{"<p>".join(BLOCKS[1:])}</div></main>',
     "unclosed": f"<nav>{MENU}<article><h1>{TITLE}</h1><p><b>{'<br><p>'.join(BLOCKS)}",
 }
 
@@ -64,6 +70,9 @@ def test_the_whole_article_and_nothing_else(layout):
         "<p> a&nbsp;&amp;\n\t<i>b</i>c &#x41;&lt;p&gt; <!-- d --></p>": "a & bc A<p>",
         "<p>See <a href=x>this page</a>.<ul><li>one<li>two</ul>": "See this page.\none\ntwo",
         "bare text": "bare text",
+        '<p>one <a href="open>two</a> three' + "<a " * 50_000: "one two three",
+        "<p>text" + "<!-- > " * 50_000: "text",
+        f"<div>{NOISE[:90]}</div><article><h1>Hi</h1><p>Short.</p></article>": "Hi\nShort.",
         f"<p>a<![ odd ]>b &#{'9' * 5000};": "ab \N{REPLACEMENT CHARACTER}",
         "<nav>Home</nav><footer>Imprint</footer><script>x</script>": "",
         "": "",
