@@ -5,6 +5,7 @@ texts are cut with array operations, and only pre-tokens that a worker has not m
 """
 
 import os
+import re
 from array import array
 from dataclasses import dataclass
 from functools import cached_property
@@ -22,6 +23,9 @@ MAX_FILE_BYTES = 64 * MIB
 CACHED_PRETOKENS = 500_000
 LONGEST_CACHED = 40
 
+# The Latin, Greek and Cyrillic letters, none of which combines with a neighbour.
+ALPHABETS_END = 0x530
+
 # Text on which tokenizers that look across spaces or punctuation give themselves away.
 PROBE = "It's 3.14, e.g. a.com;b:\n\nThe  end.\n\tx\u00a0 \u00e9!? 1,000\r\n \u4e2d\u6587. "
 
@@ -127,6 +131,31 @@ class Encoder:
         in_parts = self._encode(python_strings(parts.distinct.take(parts.index)))
         return b"".join(in_parts) == self._encode([probe])[0]
 
+    @cached_property
+    def _plain_words(self) -> tuple[re.Pattern, dict[int, str]]:
+        """The pattern of a space and plain letters, and how the subword model spells each of them.
+
+        Normalising and splitting cost thrice what the model does, and for such a word they only
+        respell it. The spellings are learned by showing the tokenizer each letter within a word.
+        """
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        added = self.tokenizer.get_added_tokens_decoder().values()
+
+        def prepared(word: str) -> str:
+            normal = normalizer.normalize_str(word) if normalizer else word
+            parts = splitter.pre_tokenize_str(normal)
+            return parts[0][0] if len(parts) == 1 else ""
+
+        spellings = {}
+        if splitter and not any(token.content.strip().isalpha() for token in added):
+            start = prepared(" a")
+            for letter in filter(str.isalpha, map(chr, range(ALPHABETS_END))):
+                if (word := prepared(f" a{letter}a")).startswith(start) and word.endswith("a"):
+                    spellings[letter] = word[len(start) : -1]
+        if not spellings or not start.endswith("a"):
+            return re.compile("(?!)"), {}
+        return re.compile(f" [{''.join(spellings)}]+"), str.maketrans(spellings | {" ": start[:-1]})
+
     def pretokens(self, texts: pa.Array) -> PreTokens:
         return PreTokens.of(texts, self.respects_cuts)
 
@@ -162,11 +191,13 @@ class Encoder:
             sentences + np.searchsorted(bounds[1:], sentences, "right"),
         )
 
-    def _encode(self, strings: list[str], per_call: int = 256) -> list[bytes]:
-        return [
-            array("I", encoding.ids).tobytes()
-            for first in range(0, len(strings), per_call)
-            for encoding in self.tokenizer.encode_batch_fast(
-                strings[first : first + per_call], add_special_tokens=False
-            )
-        ]
+    def _encode(self, strings: list[str]) -> list[bytes]:
+        (pattern, spellings), tokenizer = self._plain_words, self.tokenizer
+        is_plain, split_word = pattern.fullmatch, tokenizer.model.tokenize
+
+        def ids(string: str) -> list[int]:
+            if is_plain(string):
+                return [token.id for token in split_word(string.translate(spellings))]
+            return tokenizer.encode(string, add_special_tokens=False).ids
+
+        return [array("I", ids(string)).tobytes() for string in strings]

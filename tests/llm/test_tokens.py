@@ -1,6 +1,7 @@
 """Cached encoding, token counts and token matrices, against the tokenizer on whole texts."""
 
 import json
+import random
 from collections import Counter
 from itertools import pairwise
 from pathlib import Path
@@ -48,6 +49,14 @@ def test_cutting_changes_no_id(encoder, texts):
     assert_encodes_like_whole_texts(encoder, texts)
 
 
+def test_words_of_plain_letters_are_respelled_as_the_tokenizer_does(encoder):
+    letters = [*filter(str.isalpha, map(chr, range(tokenizing.ALPHABETS_END)))]
+    rng = random.Random(1)
+    words = [*letters, *("".join(rng.choices(letters, k=3)) for _ in range(5000))]
+    assert encoder._plain_words[0].fullmatch(" Größe")
+    assert_encodes_like_whole_texts(encoder, [" ".join(words)])
+
+
 def test_a_full_cache_shrinks_and_stays_right(byte_bpe, monkeypatch):
     monkeypatch.setattr(tokenizing, "CACHED_PRETOKENS", 40)
     encoder = Encoder(byte_bpe)
