@@ -4,6 +4,7 @@ The documents form one stream of ids, and dynamic programming chooses where to c
 free at the end of a document and costs a penalty elsewhere; every unused position costs one.
 """
 
+import json
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -12,18 +13,22 @@ from math import gcd
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from crewlens.llm.corpus import ids_and_texts
 from crewlens.llm.tokenizer import SLICE_BYTES, Encoded, Encoder
-from crewlens.llm.workers import Batches, Columns, map_batches, sliced
+from crewlens.llm.workers import MIB, Batches, Columns, map_batches, sliced
+from crewlens.operators.ordered import OrderedGroups, total_before
 
 PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long,"
     " sequence_tokens long, ids binary"
 )
 SEQUENCES_PER_RANGE = 2**32
+MAX_RANGES = 100_000
+BYTES_PER_ROW = 64
 MID_SENTENCE_STEP = 16
 
 
@@ -41,6 +46,7 @@ def pack_in_order(
     end_id: int,
     window: int = 2048,
     penalties: CutPenalties = CutPenalties(),
+    range_bytes: int = 4 * MIB,
     horizon: int = 2_000_000,
 ) -> DataFrame:
     """One row per piece of a document, with its place in a sequence of at most `window` ids.
@@ -49,8 +55,9 @@ def pack_in_order(
     its document before it. Reading by `sequence_id` and `offset` gives all documents whole, each
     followed by `end_id`, in order of `doc_id`. Sequence ids rise but have gaps.
 
-    Each task packs one range of ids. It optimises about `horizon` tokens at a time and carries
-    the unfinished sequence over, so its memory does not depend on the size of the range.
+    Each task packs one range of ids with about `range_bytes` of text, or more where that would
+    make over `MAX_RANGES`. It optimises about `horizon` tokens at a time and carries the unfinished
+    sequence over, so its memory does not depend on the size of the range.
 
     A null or empty text is just `end_id`, and a long one spans sequences. Null ids come first.
     Rows that share an id, repeated rows too, are packed as separate documents. Other columns are
@@ -68,11 +75,33 @@ def pack_in_order(
                 yield stream.take_sequences(is_last=False)
         yield stream.take_sequences(is_last=True)
 
-    # The last two keys split a flood of one id over ranges, in a way that a retried task repeats.
-    tie_breakers = {"digest": F.xxhash64("text"), "origin": F.spark_partition_id()}
-    order = ["doc_id", *tie_breakers]
-    ranges = ids_and_texts(docs).withColumns(tie_breakers).repartitionByRange(*order)
-    return map_batches(ranges.sortWithinPartitions(*order).drop(*tie_breakers), pack, PIECES)
+    return map_batches(_in_ranges(ids_and_texts(docs), range_bytes), pack, PIECES)
+
+
+def _in_ranges(texts: DataFrame, range_bytes: int) -> DataFrame:
+    """The rows in order, in partitions of equal bytes that are the same on every run.
+
+    `repartitionByRange` would balance rows instead, by a sample that differs each time.
+    """
+    # The last two fields split a flood of one id over ranges, in a way that a retried task repeats.
+    tie_breakers = F.xxhash64("text").alias("digest"), F.spark_partition_id().alias("origin")
+    keyed = texts.withColumn("key", F.struct("doc_id", *tie_breakers))
+    sizes = keyed.groupBy("key").agg(F.sum(F.octet_length("text") + BYTES_PER_ROW).alias("size"))
+    ordered = OrderedGroups.of(sizes, [], "key")
+    (total,) = ordered.rows.select(F.zeroifnull(F.sum("size"))).first()
+    number = F.floor(F.col("before") / max(range_bytes, total // MAX_RANGES + 1))
+    ranges = ordered.with_columns(before=total_before(F.col("size"))).rows.groupBy(number)
+    firsts = [key.asDict() for _, key in sorted(ranges.agg(F.min("key")).collect())]
+
+    starts = F.from_json(F.lit(json.dumps(firsts)), ArrayType(keyed.schema["key"].dataType))
+
+    def search(found: Column, step: Column) -> Column:
+        return F.when(F.get(starts, found + step) <= F.col("key"), found + step).otherwise(found)
+
+    steps = [2**power for power in range(len(firsts).bit_length(), -1, -1)]
+    own_range = F.aggregate(F.lit(steps), F.lit(0), search)
+    placed = keyed.withColumn("range", own_range).repartitionById(max(len(firsts), 1), "range")
+    return placed.sortWithinPartitions("key").select(*texts.columns)
 
 
 def cheapest_cuts(

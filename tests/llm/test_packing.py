@@ -14,8 +14,8 @@ from crewlens.llm import queries
 from crewlens.llm.corpus import read_corpus_table
 from crewlens.llm.packing import SEQUENCES_PER_RANGE, CutPenalties, cheapest_cuts, pack_in_order
 from crewlens.llm.tokenizer import tokenizer_file
-from tests.helpers import rows_of
-from tests.llm.corpora import documents, stored_rows
+from tests.helpers import assert_same_rows, rows_of, session_settings
+from tests.llm.corpora import documents, prose, stored_rows
 
 
 @pytest.fixture(scope="module")
@@ -54,8 +54,9 @@ def test_sequences_hold_all_documents_in_order(
     spark, corpus, word_bpe, like_a_cluster, window, horizon
 ):
     docs = read_corpus_table(spark, corpus, "documents")
-    packed = pack_in_order(docs, word_bpe, 1, window, horizon=horizon)
-    pieces = sorted(packed.collect(), key=lambda piece: (piece.sequence_id, piece.offset))
+    packed = pack_in_order(docs, word_bpe, 1, window, range_bytes=50_000, horizon=horizon)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        pieces = sorted(packed.collect(), key=lambda piece: (piece.sequence_id, piece.offset))
     for _, sequence in groupby(pieces, lambda piece: piece.sequence_id):
         own = list(sequence)
         *offsets, size = accumulate((piece.length for piece in own), initial=0)
@@ -99,8 +100,13 @@ def test_a_document_is_split_between_sentences_only_if_that_pays(
     assert sorted(rows_of(packed.select("doc_id", "start", "length", "sequence_id"))) == expected
 
 
+def test_the_sequences_do_not_depend_on_the_partitions_of_the_input(spark, word_bpe):
+    inputs = [documents(spark, map(prose, range(60)), partitions) for partitions in (1, 7)]
+    assert_same_rows(*(pack_in_order(docs, word_bpe, 1, range_bytes=9000) for docs in inputs))
+
+
 def test_a_flood_of_one_row_is_packed_by_several_tasks(spark, word_bpe, like_a_cluster):
     docs = spark.range(0, 4000, 1, 8).selectExpr("7L AS doc_id", "'same text' AS text")
-    ids = rows_of(pack_in_order(docs, word_bpe, 1).select("sequence_id"))
+    ids = rows_of(pack_in_order(docs, word_bpe, 1, range_bytes=50_000).select("sequence_id"))
     per_task = Counter(sequence_id // SEQUENCES_PER_RANGE for (sequence_id,) in ids)
     assert len(ids) == 4000 and max(per_task.values()) <= 1000
