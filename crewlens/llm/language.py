@@ -13,12 +13,20 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewlens.llm.corpus import boxed, ids_and_texts, stored_lookup, text_key, whole_text
+from crewlens.llm.corpus import whole_text
 from crewlens.llm.words import GOLDEN, SLICE_BYTES, code_points, mix
-from crewlens.llm.workers import Batches, Columns, bounds_of, map_batches, python_strings, sliced
+from crewlens.llm.workers import (
+    Batches,
+    Columns,
+    bounds_of,
+    map_batches,
+    python_strings,
+    ship_package,
+    sliced,
+)
 from crewlens.sources.scratch import materialized
 
 UNDETERMINED = "und"
@@ -151,37 +159,35 @@ class LanguageProfiles:
         all rows are `und` and all are kept. Other columns are ignored, and an empty table gives
         no rows.
         """
-        return self._predict(ids_and_texts(docs), "doc_id", "long").withColumn("kept", self._kept())
+        predicted = docs.select("doc_id", self._prediction(docs.sparkSession).alias("prediction"))
+        return predicted.select("doc_id", "prediction.*")
 
     def keep_identified(self, docs: DataFrame) -> DataFrame:
-        """The rows that `identify` keeps, with all their columns."""
-        predicted = self._predict(docs.select(text_key(), whole_text()), "text_key", "binary")
-        rejected = stored_lookup(predicted.filter(~self._kept()).select("text_key").distinct())
-        return rejected.attach(boxed(docs, text_key()), ["text_key"], "left_anti").select("doc.*")
-
-    def _kept(self) -> Column:
+        """The rows that `identify` keeps, with all their columns. Nothing is shuffled."""
+        return docs.filter(self._prediction(docs.sparkSession)["kept"])
+
+    def _prediction(self, spark: SparkSession) -> Column:
+        ship_package(spark)
+        profiles = spark.sparkContext.broadcast(self)
+
+        @F.arrow_udf("lang_pred string, score double, kept boolean")
+        def predict(texts: pa.Array) -> pa.Array:
+            parts = _small_slices([pa.record_batch({"text": texts})])
+            return pa.concat_arrays([profiles.value._nearest(part["text"]) for part in parts])
+
+        return predict(whole_text())
+
+    def _nearest(self, texts: pa.Array) -> pa.StructArray:
+        vectors = self.encoding.bundle(texts, np.arange(len(texts)))
+        norms = np.linalg.norm(vectors, axis=1, keepdims=True)
+        # `und` beats the zero cosines of a text without letters, and no others.
+        undetermined = np.where(norms > 0, -2, 0)
+        cosines = np.hstack([undetermined, vectors @ self.prototypes.T / norms.clip(1)]).round(12)
+        names = pa.array([UNDETERMINED, *self.languages]).take(cosines.argmax(axis=1))
+        scores = cosines.max(axis=1).clip(0, 1)
         least = CHANCE_DEVIATIONS / self.encoding.dimensions**0.5 if self.languages else 0
-        return F.col("score") >= least
-
-    def _predict(self, texts: DataFrame, key: str, key_type: str) -> DataFrame:
-        encoding, names = self.encoding, np.array([UNDETERMINED, *self.languages], object)
-        prototypes = texts.sparkSession.sparkContext.broadcast(self.prototypes)
-
-        def predict(batches: Batches) -> Iterator[Columns]:
-            for batch in _small_slices(batches):
-                vectors = encoding.bundle(batch["text"], np.arange(len(batch)))
-                norms = np.linalg.norm(vectors, axis=1, keepdims=True)
-                # `und` beats the zero cosines of a text without letters, and no others.
-                undetermined = np.where(norms > 0, -2, 0)
-                cosines = np.hstack([undetermined, vectors @ prototypes.value.T / norms.clip(1)])
-                cosines = cosines.round(12)
-                yield {
-                    key: batch[key],
-                    "lang_pred": names[cosines.argmax(axis=1)],
-                    "score": cosines.max(axis=1).clip(0, 1),
-                }
-
-        return map_batches(texts, predict, f"{key} {key_type}, lang_pred string, score double")
+        columns = {"lang_pred": names, "score": scores, "kept": scores >= least}
+        return pa.record_batch(columns).to_struct_array()
 
 
 def _small_slices(batches: Batches, rows: int = 128) -> Iterator[pa.RecordBatch]:

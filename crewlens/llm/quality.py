@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from crewlens.llm.corpus import boxed, stored_lookup, whole_text
 from crewlens.operators.joins import Lookup
+from crewlens.sources.scratch import materialize
 
 SPACES = r"\x20\x09-\x0D"
 SYMBOLS = "#*$%&|<>"
@@ -219,7 +220,7 @@ def _candidates(labelled: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def _best_certified(candidates: DataFrame, rules: Sequence[Rule], target: RiskTarget) -> DataFrame:
-    candidates = stored_lookup(candidates).table
+    candidates = materialize(candidates)
     sizes = candidates.select("stratum", "n_good").distinct()
     level = (1 - target.confidence) / (max(sizes.count(), 1) * (2 ** len(rules) - 1))
     allowed = most_errors_allowed(sizes, target.false_rejection, level)

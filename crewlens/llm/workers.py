@@ -31,7 +31,7 @@ def map_batches(
     rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """`mapInArrow` for a function that yields columns by name, as arrays or lists."""
-    _ship_package(rows.sparkSession)
+    ship_package(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def as_batches(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -80,7 +80,7 @@ def python_strings(strings: pa.Array) -> list:
     return strings.to_numpy(zero_copy_only=False).tolist()
 
 
-def _ship_package(spark: SparkSession) -> None:
+def ship_package(spark: SparkSession) -> None:
     """Send the library to the executors once, so that it need not be installed there."""
     context = spark.sparkContext
     with _shipping:

@@ -9,7 +9,7 @@ import pytest
 
 from crewlens.llm import queries
 from crewlens.llm.language import Hypervectors, LanguageProfiles
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, plan_of, rows_of
 from tests.llm.corpora import AWKWARD, SCHEMAS, SYLLABLES, documents, prose, stored_rows
 from tests.sample_data import frame
 
@@ -55,7 +55,9 @@ def test_the_whole_text_decides(spark, profiles):
 
 def test_unknown_scripts_and_texts_without_letters_are_dropped(spark, profiles):
     texts = [prose(50), "αυτό είναι ένα άλλο αλφάβητο", "12 + 34", "", None]
-    assert rows_of(profiles.keep_identified(documents(spark, texts))) == [(0, texts[0])]
+    kept = profiles.keep_identified(frame(spark, "doc_id long, text string", enumerate(texts)))
+    assert "Exchange" not in plan_of(kept)
+    assert rows_of(kept) == [(0, texts[0])]
 
 
 def test_without_labels_nothing_is_named_or_dropped(spark):
