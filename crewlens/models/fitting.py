@@ -58,6 +58,7 @@ class LogisticFit:
     intercept: float
     coefficients: dict[str, float]
     is_determined: bool
+    is_settled: bool = True
 
 
 def fit_logistic(
@@ -73,9 +74,8 @@ def fit_logistic(
     feature gets a coefficient of 0, and so do all if the label is constant. In those cases the
     fit is usable but not `is_determined`.
 
-    A penalised fit always has a solution, so not reaching it in `max_iterations` raises
-    `NotConverged`. Without a penalty the features may separate the labels, so that there is no
-    solution. That is reported as a warning, and the fit is not `is_determined`.
+    A fit that reaches `max_iterations`, as when the features separate the labels, is neither
+    `is_settled` nor `is_determined`, and comes with a `NotConverged` warning.
     """
     examples = training.select(*features, F.col(label).cast("double").alias("label")).persist()
     try:
@@ -95,8 +95,6 @@ def fit_logistic(
     effects = dict(zip(varying, model.coefficients.toArray().tolist(), strict=True))
     settled = model.summary.numIterations < max_iterations
     if not settled:
-        problem = NotConverged(f"The logistic fit did not settle in {max_iterations} iterations")
-        if ridge:
-            raise problem
-        warnings.warn(problem, stacklevel=2)
-    return LogisticFit(model.intercept, no_effects | effects, settled and not constant)
+        problem = f"The logistic fit did not settle in {max_iterations} iterations"
+        warnings.warn(problem, NotConverged, stacklevel=2)
+    return LogisticFit(model.intercept, no_effects | effects, settled and not constant, settled)

@@ -1,6 +1,7 @@
 """Jobs that train a model, score every employee and write the scores beside a quality report."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from crewlens.domain import NUMBER
 from crewlens.models import income, risk
@@ -14,10 +15,16 @@ EXPECTED_INCOME, INCOME_QUALITY = "expected_income", "expected_income_quality"
 def score_attrition_risk(workforce: Workforce, output_dir: str) -> DataFrame:
     """Write and return every employee's probability of leaving."""
     inputs = risk.risk_inputs(workforce)
-    scored = risk.RiskModel.fit(inputs).score(inputs)
+    model = risk.RiskModel.fit(inputs)
+    scored = model.score(inputs)
+
+    def quality() -> DataFrame:
+        settled = F.lit(model.weights.is_settled)
+        return risk.holdout_quality(scored).withColumn("fit_settled", settled)
+
     scores = scored.select(NUMBER, "attrition_flag", "is_holdout", "risk")
     with TableStore(workforce.spark, output_dir).release() as release:
-        release.write_all({RISK: scores, RISK_QUALITY: lambda: risk.holdout_quality(scored)})
+        release.write_all({RISK: scores, RISK_QUALITY: quality})
     return release.read(RISK)
 
 

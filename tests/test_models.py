@@ -50,10 +50,9 @@ def test_odds_ratios_match_newtons_method(workforce, people):
 
 def test_a_fit_that_does_not_settle_says_so(spark):
     rows = frame(spark, "x double, y int", [(0.0, 0), (1.0, 0), (2.0, 1), (3.0, 1)])
-    with pytest.raises(fitting.NotConverged):
-        fitting.fit_logistic(rows, "y", ["x"], ridge=0.01, max_iterations=2)
     with pytest.warns(fitting.NotConverged):
-        assert not fitting.fit_logistic(rows, "y", ["x"], max_iterations=2).is_determined
+        fit = fitting.fit_logistic(rows, "y", ["x"], max_iterations=2)
+    assert not fit.is_settled and not fit.is_determined
 
 
 def test_adjusted_pay_gap_matches_a_regression_with_dummies(spark, data_dir, people):
