@@ -4,6 +4,9 @@ A cell is a set of texts. Its probes are compared with every other text of the c
 are not compared among themselves. A cell that is too large for one task is cut into blocks, and
 each pair of blocks that involves probes is one tile. So nothing is capped, and how a cell is cut
 never changes which texts end up connected.
+
+A passage that many texts share can crowd them into one cell. Such a cell is first rid of the texts
+that have too much of their own to be similar to any other, which takes linear time.
 """
 
 from collections.abc import Iterator
@@ -11,10 +14,9 @@ from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewlens.llm.corpus import stored_lookup
 from crewlens.llm.probminhash import (
     TOLERANCE,
     Shingles,
@@ -24,6 +26,7 @@ from crewlens.llm.probminhash import (
 )
 from crewlens.llm.words import SLICE_BYTES
 from crewlens.llm.workers import MIB, Batches, Columns, map_batches, sliced
+from crewlens.operators.joins import Lookup
 from crewlens.session import shuffle_partitions
 from crewlens.sources.scratch import materialize
 
@@ -32,6 +35,9 @@ MIN_BLOCK_BYTES = MIB // 16
 MAX_BLOCK_BYTES = 4 * MIB
 BYTES_PER_ROW = 256
 
+# From this many probes on, counting a cell's shingles is cheaper than comparing its texts.
+CROWD = 500
+
 
 def verified_links(
     members: DataFrame, texts: DataFrame, shingle_words: int, threshold: float
@@ -61,8 +67,15 @@ def verified_links(
 
     tile = ("cell", "low", "high")
     partitions = shuffle_partitions(members.sparkSession)
+    members = materialize(members)
+    cells = _cell_sizes(members)
+    total, most_probes = cells.select(F.sum("n_bytes"), F.max("probes")).fillna(0).first()
+    if most_probes >= CROWD:
+        crowded = Lookup(cells.filter(F.col("probes") >= CROWD).select("cell"))
+        members = materialize(_without_loners(members, crowded, texts, shingle_words, threshold))
+        cells = _cell_sizes(members)
     tiled = (
-        _in_blocks(materialize(members), partitions)
+        _in_blocks(members, cells, min(max(total // partitions, MIN_BLOCK_BYTES), MAX_BLOCK_BYTES))
         .join(texts, "node")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
@@ -73,22 +86,61 @@ def verified_links(
     return map_batches(tiled, link, "a binary, b binary")
 
 
-def _in_blocks(members: DataFrame, partitions: int) -> DataFrame:
-    """Give each member a `block`, probes first, and the number of `partners` that block has."""
-    size, is_probe = F.col("n_bytes") + BYTES_PER_ROW, F.col("is_probe")
-    (total,) = members.select(F.zeroifnull(F.sum(size))).first()
-    block_bytes = min(max(total // partitions, MIN_BLOCK_BYTES), MAX_BLOCK_BYTES)
+def _cell_sizes(members: DataFrame) -> DataFrame:
+    size = F.col("n_bytes") + BYTES_PER_ROW
+    sizes = members.groupBy("cell").agg(
+        F.count_if("is_probe").alias("probes"),
+        F.sum(F.when(F.col("is_probe"), size)).alias("probe_bytes"),
+        F.sum(size).alias("n_bytes"),
+    )
+    return materialize(sizes.filter("probes > 0"))
+
+
+def _without_loners(
+    members: DataFrame, crowded: Lookup, texts: DataFrame, shingle_words: int, threshold: float
+) -> DataFrame:
+    """Remove from the crowded cells the texts that cannot reach the threshold with any in them.
 
-    def blocks(side: Column) -> Column:
-        return F.ceil(F.sum(F.when(side, size).otherwise(0)) / block_bytes)
+    A text's similarity is at most the weight of those of its shingles that occur elsewhere too.
+    """
 
-    cells = members.groupBy("cell").agg(
-        blocks(is_probe).alias("probe_blocks"), blocks(~is_probe).alias("other_blocks")
+    def weighted_shingles(batches: Batches) -> Iterator[Columns]:
+        for batch in sliced(batches, SLICE_BYTES):
+            shingled = shingle(batch["text"], shingle_words)
+            owners = np.repeat(np.arange(len(batch)), [len(text.hashes) for text in shingled])
+            yield {
+                "node": batch["node"].take(owners),
+                "shingle": np.concatenate([text.hashes for text in shingled]).view(np.int64),
+                "weight": np.concatenate([text.weights for text in shingled]),
+            }
+
+    in_crowds = materialize(crowded.attach(members, ["cell"], "left_semi"))
+    crowd_texts = texts.join(in_crowds, "node", "left_semi")
+    loners = (
+        map_batches(crowd_texts, weighted_shingles, "node binary, shingle long, weight double")
+        .groupBy("shingle")
+        .agg(F.count("*").alias("texts"), *(F.first(n).alias(n) for n in ("node", "weight")))
+        .filter("texts = 1")
+        .groupBy("node")
+        .agg(F.sum("weight").alias("own_weight"))
+        .filter(F.col("own_weight") > 1 - threshold + TOLERANCE)
+    )
+    others = crowded.attach(members, ["cell"], "left_anti")
+    return in_crowds.join(loners, "node", "left_anti").unionByName(others)
+
+
+def _in_blocks(members: DataFrame, cells: DataFrame, block_bytes: int) -> DataFrame:
+    """Give each member a `block`, probes first, and the number of `partners` that block has."""
+    blocks = cells.select(
+        "cell",
+        F.ceil(F.col("probe_bytes") / block_bytes).alias("probe_blocks"),
+        F.ceil((F.col("n_bytes") - F.col("probe_bytes")) / block_bytes).alias("other_blocks"),
     )
     probes, others, scatter = F.col("probe_blocks"), F.col("other_blocks"), F.xxhash64("node")
+    is_probe = F.col("is_probe")
     block = F.when(is_probe, F.pmod(scatter, probes)).otherwise(probes + F.pmod(scatter, others))
     partners = F.when(is_probe, probes + others).otherwise(probes)
-    placed = stored_lookup(cells).attach(members, ["cell"], "inner")
+    placed = Lookup(blocks).attach(members, ["cell"], "inner")
     return placed.select("cell", "node", "label", block.alias("block"), partners.alias("partners"))
 
 

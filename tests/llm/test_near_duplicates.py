@@ -13,6 +13,7 @@ from crewlens.llm import probminhash, queries, verification
 from crewlens.llm.components import connected_components
 from crewlens.llm.near_duplicates import drop_near_duplicates, duplicate_classes
 from crewlens.llm.words import GOLDEN, mix, word_hashes
+from crewlens.operators.joins import Lookup
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpora import documents, prose, stored_rows, substituted
 from tests.sample_data import frame
@@ -78,6 +79,7 @@ def test_the_query_finds_the_classes_of_brute_force(spark, corpus):
 
 def test_no_link_is_lost_in_a_loose_group_cut_into_tiles(spark, nothing_is_small, monkeypatch):
     monkeypatch.setattr(verification, "MAX_BLOCK_BYTES", 12_000)
+    monkeypatch.setattr(verification, "CROWD", 10)
     rng, base, other = random.Random(2), prose(1, 100), prose(2, 100)
     texts = [substituted(base, rng.sample(range(0, 100, 9), rng.randint(1, 5))) for _ in range(110)]
     chain = [substituted(other, range(5, 5 + 7 * step, 7)) for step in range(12)]
@@ -88,6 +90,15 @@ def test_no_link_is_lost_in_a_loose_group_cut_into_tiles(spark, nothing_is_small
     assert_same_rows(duplicate_classes(documents(spark, texts)), expected)
 
 
+def test_texts_that_only_share_a_passage_are_set_aside_without_comparing_them(spark):
+    texts = [f"{prose(0, 150)} {prose(seed, 50)}" for seed in range(1, 30)]
+    texts += [substituted(texts[3], [170]), prose(0, 150)]
+    nodes = documents(spark, texts).selectExpr("binary(string(doc_id)) AS node", "text")
+    members = nodes.selectExpr("node", "0L AS cell")
+    left = verification._without_loners(members, Lookup(spark.range(1).toDF("cell")), nodes, 5, 0.8)
+    assert sorted(int(row.node) for row in left.collect()) == [3, 29, 30]
+
+
 def test_exactly_one_row_of_each_class_stays(spark):
     text, other = prose(1), prose(2)
     rows = [(5, text, "a"), (5, text, "a"), (5, substituted(text, [9]), "b"), (None, text, "c")]
