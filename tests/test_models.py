@@ -161,6 +161,7 @@ def test_income_quantile_estimates_are_near_their_rank(spark, data_dir):
         assert first - slack <= row.n * row.percent_point / 100 <= last + slack
 
 
+@pytest.mark.filterwarnings("ignore::crewlens.models.fitting.NotConverged")
 @pytest.mark.parametrize("case", ["odd", "empty", "nobody_left", "separable"])
 def test_models_cope_with_degenerate_data(spark, odd_dir, tmp_path, case):
     staff = {
