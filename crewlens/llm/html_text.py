@@ -48,6 +48,7 @@ FURNITURE_WORDS = {
     "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+HARMLESS_NAME = re.compile(r"\b(?:has|no|with|without)[-_]\S*|(?:article|entry|post)[-_]+header")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # A numeric character reference that Python would refuse to convert.
@@ -173,7 +174,7 @@ def _content_region(lines: list[_Line], dense: set[int]) -> list[_Line]:
     strength = _strength(lines, seeds, attrgetter("story"))
     for story in strength:
         strength[story] *= STORY_WEIGHT ** ((story in titled) + (story.tag == "article"))
-    parts = _strongest_with_twins(strength)
+    parts = _strongest_with_twins(strength, titled)
     covered = {number for part in parts for number in range(part.first, part.end)}
     inside = [line for line in lines if line.number in covered]
 
@@ -202,10 +203,11 @@ def _strength(
     return strength
 
 
-def _strongest_with_twins(strength: dict[_Element, int]) -> set[_Element]:
+def _strongest_with_twins(strength: dict[_Element, int], titled: set[_Element]) -> set[_Element]:
     """A long article may be split over sibling elements of one kind."""
     best = max(strength, key=strength.get)
-    is_marked = best.tag == "section" or (bool(best.classes) and best.tag != "article")
+    under_headline = best.parent in titled and best.parent.tag not in ("body", "html")
+    is_marked = best.tag == "section" or (best.tag == "div" and (best.classes or under_headline))
     return {
         part
         for part in strength
@@ -265,7 +267,8 @@ class _LineReader(HTMLParser):
         root.end = len(self._lines)
         for block, around in self._blocks:
             # Whatever it is called, what holds the title and most of the text wraps the page.
-            is_wrapper = block.has_title and 2 * block.chars > root.chars and block.tag != "header"
+            is_large = 2 * block.chars > root.chars and block.tag != "header"
+            is_wrapper = block.has_title and (is_large or block is block.article)
             block.is_furniture = around.is_furniture or (block.is_furniture and not is_wrapper)
         return self._lines
 
@@ -340,9 +343,12 @@ class _LineReader(HTMLParser):
         """An article's own header holds its title, and an article within another is a comment."""
         if tag == "article" and self._open["article"]:
             return True
-        if tag in ("html", "body", "main") or not (attrs or tag in FURNITURE):
+        if tag in ("html", "body", "main") or self._open["pre"] or not (attrs or tag in FURNITURE):
             return False
-        names = " ".join(attrs.get(name, "") for name in ("class", "id", "role"))
+        # The id of a heading or an anchor is usually made from the article's own words.
+        is_anchor = tag in HEADINGS or tag not in BLOCKS
+        naming = ("class", "role") if is_anchor else ("class", "role", "id")
+        names = HARMLESS_NAME.sub("", " ".join(attrs.get(name, "") for name in naming))
         signs = {word.lower() for word in NAME_WORD.findall(names)} & FURNITURE_WORDS
         signs |= {tag} & FURNITURE
         return bool(signs - {"header"} if self._open["article"] or self._open["main"] else signs)

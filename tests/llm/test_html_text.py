@@ -54,6 +54,9 @@ LAYOUTS = {
     + f'<div class="k2">{REPLY * 3}</div></article>',
     "lead apart": f'<main><div class="a"><header><h1>{TITLE}</h1></header><p>{BLOCKS[0]}</div>'
     f'<div class="b"><p>{"<p>".join(BLOCKS[1:])}</div></main>',
+    "chunks": f'<div class="has-sidebar"><div class="post-header"><h1 id="ad-hoc">{TITLE}</h1>'
+    f'</div><div><p>{"<p>".join(BLOCKS[:2])}</div><div><p>{"<p>".join(BLOCKS[2:])}</div></div>'
+    f"<aside>{ESSAY}</aside>",
     "unclosed": f"<nav>{MENU}<article><h1>{TITLE}</h1><p><b>{'<br><p>'.join(BLOCKS)}",
 }
 
@@ -70,6 +73,7 @@ def test_the_whole_article_and_nothing_else(layout):
         "<p> a&nbsp;&amp;\n\t<i>b</i>c &#x41;&lt;p&gt; <!-- d --></p>": "a & bc A<p>",
         "<p>See <a href=x>this page</a>.<ul><li>one<li>two</ul>": "See this page.\none\ntwo",
         "bare text": "bare text",
+        '<pre>x = 1 <span class="comment"># one</span></pre>': "x = 1 # one",
         '<p>one <a href="open>two</a> three' + "<a " * 50_000: "one two three",
         "<p>text" + "<!-- > " * 50_000: "text",
         f"<div>{NOISE[:90]}</div><article><h1>Hi</h1><p>Short.</p></article>": "Hi\nShort.",
