@@ -37,6 +37,13 @@ def key_violations(tables: Mapping[str, DataFrame], keys: Sequence[Key]) -> Data
     )
 
 
+def counts_from_one(df: DataFrame, column: str) -> bool:
+    """Whether a bigint column numbers the rows from 1, by a 64-bit checksum and with no shuffle."""
+    rows, checksum = df.select(F.count("*"), F.bit_xor(F.xxhash64(column))).first()
+    (expected,) = df.sparkSession.range(1, rows + 1).select(F.bit_xor(F.xxhash64("id"))).first()
+    return checksum == expected
+
+
 def orphans(tables: Mapping[str, DataFrame], parent_of: Mapping[Key, Key]) -> DataFrame:
     """One row per foreign-key value that its parent lacks. A null foreign key passes.
 

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from crewlens.domain import AS_OF, NUMBER
 from crewlens.functions.attributes import is_manager, job_level_label
-from crewlens.operators.constraints import Key, key_violations, orphans, require_none
+from crewlens.operators.constraints import (
+    Key,
+    counts_from_one,
+    key_violations,
+    orphans,
+    require_none,
+)
 from crewlens.operators.joins import Lookup
 from crewlens.operators.keys import with_surrogate_key
 from crewlens.session import concurrently, shuffle_partitions
@@ -175,6 +181,8 @@ def write_tables(
     tables: Collection[str] = TABLES,
 ) -> None:
     """Write the named tables. The movement fact needs both of its dimensions in the release."""
+    # The employees are dealt into their buckets once, and the tables are projections of those.
+    bucketed = employees.repartition(buckets, NUMBER).persist()
 
     def write(table: str) -> None:
         if table == DEPARTMENT:
@@ -182,10 +190,10 @@ def write_tables(
         elif table == JOB_ROLE:
             rows = job_role_dimension(employees)
         elif table == MOVEMENT:
-            keyed = resolve_keys(employees, release.read(DEPARTMENT), release.read(JOB_ROLE))
+            keyed = resolve_keys(bucketed, release.read(DEPARTMENT), release.read(JOB_ROLE))
             rows = per_employee_table(keyed, table, as_of)
         else:
-            rows = per_employee_table(employees, table, as_of)
+            rows = per_employee_table(bucketed, table, as_of)
         layout = replace(LAYOUTS[table], buckets=buckets) if table in LAYOUTS else AS_COMPUTED
         release.write(table, rows, layout)
 
@@ -197,14 +205,23 @@ def write_tables(
         concurrently(release.spark, writers(MOVEMENT))
 
     independent = writers(EMPLOYEE, EDUCATION, SATISFACTION)
-    concurrently(release.spark, [write_dimensions_then_movement, *independent])
+    try:
+        concurrently(release.spark, [write_dimensions_then_movement, *independent])
+    finally:
+        bucketed.unpersist()
 
 
 def check_primary_keys(stored: Tables) -> None:
     """Raise `ConstraintViolation` if a stored table has a null or repeated key."""
     tables = {name: stored.read(name) for name in TABLES if name in stored}
-    keys = [Key(name, COLUMNS[name][0]) for name in tables]
-    require_none(key_violations(tables, keys), "A primary key is broken")
+
+    def check(name: str) -> None:
+        key = Key(name, COLUMNS[name][0])
+        # Buckets spare the employees' key a shuffle, and a checksum spares the generated keys.
+        if name == EMPLOYEE or not counts_from_one(tables[name], key.column):
+            require_none(key_violations(tables, [key]), "A primary key is broken")
+
+    concurrently(stored.spark, [partial(check, name) for name in tables])
 
 
 def check_foreign_keys(stored: Tables) -> None:
