@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from crewlens.operators.joins import Lookup
-from crewlens.operators.ordered import in_slices
+from crewlens.operators.ordered import in_slices, is_split
 from crewlens.sources.scratch import materialize
 
 # A value further than this many box heights from the box is an outlier.
@@ -35,6 +35,11 @@ def _at_rank(rank: Column) -> Column:
     return lower + F.max(rank - F.floor(rank)) * (at(F.ceil(rank)) - lower)
 
 
+def _weight_before(within: Sequence[str], order: str) -> Column:
+    earlier = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.zeroifnull(F.sum("_weight").over(earlier))
+
+
 def _rank(fraction: float) -> Column:
     return (F.col("_size") - 1) * fraction + 1
 
@@ -153,32 +158,34 @@ class Distribution:
         """Runs from `value` to `_last` with the count `_below` them, in two scans of the slices.
 
         In a slice that holds one of the `ranks`, every value is a run. Any other slice is a single
-        run, which is formed before the shuffle.
+        run, which is formed before the shuffle. If there is only one slice, it holds all ranks.
         """
         value, count = F.col("value"), F.col("count")
-        weight = F.zeroifnull(F.sum(F.when(value.isNotNull(), count))).alias("_weight")
+        weighted = self._sliced.withColumns(
+            {"_weight": F.when(value.isNotNull(), count).otherwise(0), "_sum": value * 1.0 * count}
+        )
         part, group = [*self.keys, "_slice"], Window.partitionBy(*self.keys)
-        size, end = F.sum("_weight").over(group), F.sum("_weight").over(group.orderBy("_slice"))
-        totals = {
-            "_start": end - F.col("_weight"),
-            "_end": end,
-            "_size": size,
-            "_mean": F.try_divide(F.sum("_sum").over(group), size),
-        }
-        sums = self._sliced.groupBy(part).agg(weight, F.sum(value * 1.0 * count).alias("_sum"))
+        size, squares = F.sum("_weight").over(group), count * (value - F.col("_mean")) ** 2
+        totals = {"_size": size, "_mean": F.try_divide(F.sum("_sum").over(group), size)}
+        if not is_split(self._sliced):
+            runs = weighted.withColumns(totals | {"_below": _weight_before(self.keys, "value")})
+            return runs.withColumns({"_last": value, "_squares": squares})
+
+        start = _weight_before(self.keys, "_slice")
+        totals |= {"_start": start, "_end": start + F.col("_weight")}
+        sums = weighted.groupBy(part).agg(*[F.sum(n).alias(n) for n in ("_weight", "_sum")])
         parts = materialize(sums.withColumns(totals).select(*part, *totals))
 
         holds = [(F.col("_start") < F.ceil(r)) & (F.floor(r) <= F.col("_end")) for r in ranks]
         run = F.when(F.array_contains(F.array(*holds), True), value).alias("_run")
-        runs = _attach(self._sliced, parts, part).groupBy(*part, *totals, run)
-        so_far = F.sum("_weight").over(Window.partitionBy(*part).orderBy("value"))
+        runs = _attach(weighted, parts, part).groupBy(*part, *totals, run)
         return runs.agg(
             F.min(value).alias("value"),
             F.max(value).alias("_last"),
             F.sum(count).alias("count"),
-            F.sum(count * (value - F.col("_mean")) ** 2).alias("_squares"),
-            weight,
-        ).withColumn("_below", F.col("_start") + so_far - F.col("_weight"))
+            F.sum(squares).alias("_squares"),
+            F.sum("_weight").alias("_weight"),
+        ).withColumn("_below", F.col("_start") + _weight_before(part, "value"))
 
     def _counts_with(self, per_group: DataFrame) -> DataFrame:
         present = self._sliced.filter(F.col("value").isNotNull()).drop("_slice")

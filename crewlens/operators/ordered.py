@@ -67,6 +67,11 @@ def in_slices(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     return materialize(ranged.withColumn("_slice", F.spark_partition_id()))
 
 
+def is_split(sliced: DataFrame) -> bool:
+    """Whether `in_slices` may have made more than one."""
+    return len(sliced.inputFiles()) > 1
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows grouped by `keys`, where null is a key too, and ordered by a column unique per group."""
@@ -79,7 +84,7 @@ class OrderedGroups:
     @classmethod
     def of(cls, df: DataFrame, keys: Sequence[str], order: str) -> "OrderedGroups":
         sliced = in_slices(df, keys, order)
-        return cls(sliced, keys, order, is_split=len(sliced.inputFiles()) > 1)
+        return cls(sliced, keys, order, is_split(sliced))
 
     @property
     def rows(self) -> DataFrame:
