@@ -11,12 +11,12 @@ from crewlens.sources.tables import table_path
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `documents`, `pages`, `labels` or `benchmark` with all the columns it has.
 
-    Texts cost far more to process than to move, so if they come in fewer splits than there are
-    cores, they are dealt out to all cores first.
+    Documents cost far more to process than to move, so if they come in fewer splits than there
+    are cores, they are dealt out to all cores first.
     """
     table = spark.read.parquet(table_path(data_dir, name))
     cores = spark.sparkContext.defaultParallelism
-    leaves_cores_idle = name in ("documents", "pages") and table.rdd.getNumPartitions() < cores
+    leaves_cores_idle = name == "documents" and table.rdd.getNumPartitions() < cores
     return table.repartition(cores) if leaves_cores_idle else table
 
 
