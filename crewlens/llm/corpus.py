@@ -16,10 +16,17 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     """
     table = spark.read.parquet(table_path(data_dir, name))
     cores = spark.sparkContext.defaultParallelism
-    leaves_cores_idle = name == "documents" and table.rdd.getNumPartitions() < cores
+    leaves_cores_idle = name == "documents" and _has_fewer_splits(table, cores)
     return table.repartition(cores) if leaves_cores_idle else table
 
 
+def _has_fewer_splits(table: DataFrame, wanted: int) -> bool:
+    """Only splits with rows count: a row group is read by one task, however large it is."""
+    if len(table.inputFiles()) >= wanted:
+        return False
+    return len(table.select(F.spark_partition_id()).distinct().take(wanted)) < wanted
+
+
 def whole_text(column: str = "text") -> Column:
     """A text column as `text`. Null is empty, and bytes that are not UTF-8 become U+FFFD."""
     return F.make_valid_utf8(F.coalesce(F.col(column), F.lit(""))).alias("text")
