@@ -9,7 +9,7 @@ import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
 from crewlens.llm.tokenizer import read_vocabulary
-from crewlens.llm.workers import utf8_bytes
+from crewlens.llm.workers import sums_between, utf8_bytes
 
 WORD_START = "▁"
 END = 0
@@ -80,20 +80,24 @@ class Subwords:
 class Lattice:
     """All segmentations of many words, advanced together one byte at a time.
 
-    `forward` holds, for each prefix of each word, the log of its total probability.
+    Every segmentation passes the places that no piece crosses, so a word's probability is the
+    product over the spans between them. That keeps the steps few for text without spaces, too.
+    `forward` holds, for each prefix of each span, the log of its total probability.
     """
 
     def __init__(self, words: pa.Array, subwords: Subwords, log_probabilities: np.ndarray):
         data, bounds = utf8_bytes(words)
         self._arcs = subwords.arcs(np.insert(data, bounds[:-1], ord(" ")))
         self._log_probabilities = np.append(log_probabilities, -np.inf)
-        lengths, numbers = np.diff(bounds) + 1, np.arange(len(words))
+        cuts = _uncrossed(self._arcs)
+        self._word_bounds = np.searchsorted(cuts, bounds + np.arange(len(bounds)))
+        lengths, numbers = np.diff(cuts), np.arange(len(cuts) - 1)
         self._longest_first = np.argsort(-lengths, kind="stable")
-        self._first_bytes = (bounds[:-1] + numbers)[self._longest_first]
-        self._longer_than = len(words) - np.cumsum(np.bincount(lengths))[:-1]
-        self._last_nodes = bounds[1:] + 2 * numbers + 1
+        self._first_bytes = cuts[self._longest_first]
+        self._longer_than = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
+        self._last_nodes = cuts[1:] + numbers
 
-        self.forward = np.zeros(lengths.sum() + len(words))
+        self.forward = np.zeros(lengths.sum() + len(lengths))
         for position in range(len(self._longer_than)):
             targets, _, _, paths = self._entering(position)
             best = paths.max(axis=0)
@@ -102,12 +106,12 @@ class Lattice:
     @property
     def log_likelihoods(self) -> np.ndarray:
         """The natural logarithm of each word's marginal probability."""
-        return self.forward[self._last_nodes]
+        return sums_between(self.forward[self._last_nodes], self._word_bounds)
 
     def expected_counts(self, word_counts: np.ndarray) -> np.ndarray:
         """How often each piece is used, if segmentations are drawn by their probability."""
         uses, flow = np.zeros(len(self._log_probabilities)), np.zeros(len(self.forward))
-        flow[self._last_nodes] = word_counts
+        flow[self._last_nodes] = np.repeat(word_counts, np.diff(self._word_bounds))
         for position in reversed(range(len(self._longer_than))):
             targets, sources, pieces, paths = self._entering(position)
             shares = np.exp(paths - self.forward[targets]) * flow[targets]
@@ -116,10 +120,18 @@ class Lattice:
         return uses[:-1]
 
     def _entering(self, position: int) -> tuple[np.ndarray, ...]:
-        """The arcs that end with byte `position` of a word, and the paths that end with them."""
+        """The arcs that end with byte `position` of a span, and the paths that end with them."""
         unfinished = slice(self._longer_than[position])
         byte = self._first_bytes[unfinished] + position
         targets = byte + self._longest_first[unfinished] + 1
         pieces = self._arcs[: position + 1].take(byte, axis=1)
         sources = targets - np.arange(1, len(pieces) + 1)[:, None]
         return targets, sources, pieces, self.forward[sources] + self._log_probabilities[pieces]
+
+
+def _uncrossed(arcs: np.ndarray) -> np.ndarray:
+    """The byte offsets that lie inside no piece, the first and the last included."""
+    offsets = np.arange(arcs.shape[1])
+    reach = ((arcs != NO_PIECE) * np.arange(len(arcs), dtype=np.int16)[:, None]).max(axis=0)
+    earliest_start = np.minimum.accumulate((offsets - reach)[::-1])[::-1]
+    return np.append(offsets[earliest_start == offsets], len(offsets))

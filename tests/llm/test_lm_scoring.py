@@ -53,6 +53,16 @@ def test_the_recursions_sum_over_all_segmentations(subwords):
     np.testing.assert_allclose(lattice.expected_counts(np.arange(len(WORDS)) + 1), uses)
 
 
+def test_a_long_text_without_spaces_is_the_product_of_its_uncrossed_spans(subwords):
+    repeats = 50_000
+    words = pa.array(["😀", "😀the😀", "😀" + "the😀" * repeats])
+    lattice = Lattice(words, subwords, np.log(subwords.prior))
+    start, once, whole = lattice.log_likelihoods
+    assert whole == pytest.approx(start + repeats * (once - start), rel=1e-9)
+    start, once, whole = map(lattice.expected_counts, np.eye(3))
+    np.testing.assert_allclose(whole, start + repeats * (once - start), atol=1e-6)
+
+
 def test_a_document_scores_its_words_and_its_end(spark, vocabulary, subwords):
     model = LatticeModel.fit(documents(spark, ["the the a", "a naïve one"]), vocabulary)
     weights = np.exp(model.log_probabilities)
