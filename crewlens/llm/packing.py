@@ -30,6 +30,7 @@ SEQUENCES_PER_RANGE = 2**32
 MAX_RANGES = 100_000
 BYTES_PER_ROW = 64
 MID_SENTENCE_STEP = 16
+NO_CUT = np.iinfo(np.int32).max
 
 
 @dataclass(frozen=True)
@@ -166,17 +167,17 @@ class _Stream:
 
     def _candidates(self) -> tuple[list[int], list[int]]:
         """Where a cut may fall, and its penalty there."""
-        documents = self.doc_bounds.clip(0)
-        sentences = np.union1d(documents, self.sentence_starts)
+        penalties = np.full(len(self.ids) + 1, NO_CUT, np.int32)
+        penalties[self.sentence_starts] = self.penalties.between_sentences
+        penalties[self.doc_bounds.clip(0)] = 0
+        sentences = np.flatnonzero(penalties != NO_CUT)
         # A sentence may be split only if moving all of it on could waste more than that costs.
         is_long = np.diff(sentences) > min(self.penalties.inside_sentence, self.window)
         grid = np.arange(0, len(self.ids), gcd(self.window, MID_SENTENCE_STEP))
         inside = grid[is_long[np.searchsorted(sentences, grid, "right") - 1]]
-        positions = np.union1d(sentences, inside)
-        penalties = np.full(len(positions), self.penalties.inside_sentence)
-        penalties[np.searchsorted(positions, sentences)] = self.penalties.between_sentences
-        penalties[np.searchsorted(positions, documents)] = 0
-        return positions.tolist(), penalties.tolist()
+        penalties[inside[penalties[inside] == NO_CUT]] = self.penalties.inside_sentence
+        positions = np.flatnonzero(penalties != NO_CUT)
+        return positions.tolist(), penalties[positions].tolist()
 
     def _pieces(self, cuts: np.ndarray) -> Columns:
         edges = np.union1d(cuts, self.doc_bounds.clip(0, cuts[-1]))

@@ -11,14 +11,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewlens.llm.corpus import ids_and_texts, whole_text
+from crewlens.llm.id_cache import keys_and_slots
 from crewlens.llm.tokenizer import SLICE_BYTES, Encoder
-from crewlens.llm.words import mix
-from crewlens.llm.workers import Batches, Columns, map_batches, sliced, sums_between, utf8_bytes
+from crewlens.llm.workers import Batches, Columns, map_batches, sliced, sums_between
 
 KEY_BYTES = 16
 SLOTS_PER_ENTRY = 4
@@ -41,28 +40,18 @@ class LengthTable:
         """From pre-tokens under 16 bytes. Of those that want the same slot, the first gets it."""
         size = SLOTS_PER_ENTRY * len(pretokens) + 1
         table = cls(np.zeros((size, 2), np.uint64), np.full(size, -1, np.int8))
-        keys, slots = table._locate(pretokens)
+        keys, slots = keys_and_slots(pretokens, KEY_BYTES, size)
         slots, first = np.unique(slots, return_index=True)
         table.keys[slots] = keys[first]
-        table.lengths[slots] = encoder.lookup(pretokens.take(first))[1]
+        table.lengths[slots] = encoder.lookup(pretokens.take(first)).lengths
         return table
 
     def get(self, pretokens: pa.Array) -> np.ndarray:
         """The token count of each pre-token; -1 where the table lacks it."""
-        keys, slots = self._locate(pretokens)
+        keys, slots = keys_and_slots(pretokens, KEY_BYTES, len(self.keys))
         is_hit = (self.keys[slots] == keys).all(axis=1)
         return np.where(is_hit, self.lengths[slots], -1).astype(np.int64)
 
-    def _locate(self, pretokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Keys and slots. A key's last byte is the length, or 16 for all that are too long."""
-        data, bounds = utf8_bytes(pretokens)
-        sizes = np.diff(bounds).clip(max=KEY_BYTES)
-        packed = sliding_window_view(np.pad(data, (0, KEY_BYTES)), KEY_BYTES)[bounds[:-1]]
-        packed *= np.arange(KEY_BYTES) < sizes[:, None]
-        packed[:, -1] = sizes
-        keys = packed.view(np.uint64)
-        return keys, mix(mix(keys[:, 0]) + keys[:, 1]) % len(self.keys)
-
 
 def count_tokens(
     docs: DataFrame, tokenizer_path: str, table: LengthTable | None = None
@@ -84,7 +73,7 @@ def count_tokens(
             parts = encoder.value.pretokens(batch["text"])
             lengths = frequent.value.get(parts.distinct)
             misses = np.flatnonzero(lengths < 0)
-            lengths[misses] = encoder.value.lookup(parts.distinct.take(misses))[1]
+            lengths[misses] = encoder.value.lookup(parts.distinct.take(misses)).lengths
             yield {
                 "doc_id": batch["doc_id"],
                 "n_bytes": pc.binary_length(batch["text"]),

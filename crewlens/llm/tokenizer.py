@@ -6,28 +6,35 @@ texts are cut with array operations, and only pre-tokens that a worker has not m
 
 import os
 import re
-from array import array
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import islice
+from itertools import chain, compress
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+from crewlens.llm.id_cache import IdCache, IdLists
 from crewlens.llm.workers import MIB, bounds_of, python_strings, utf8_bytes
 
 SLICE_BYTES = 2 * MIB
 MAX_FILE_BYTES = 64 * MIB
-CACHED_PRETOKENS = 500_000
-LONGEST_CACHED = 40
+CACHED_PRETOKENS = 2**20
 
 # The Latin, Greek and Cyrillic letters, none of which combines with a neighbour.
 ALPHABETS_END = 0x530
 
+# The signs that end a word. Apostrophes and the brackets of special tokens may not.
+PAUSES = ',.;:!?"#$%&()*+-/='
+
 # Text on which tokenizers that look across spaces or punctuation give themselves away.
-PROBE = "It's 3.14, e.g. a.com;b:\n\nThe  end.\n\tx\u00a0 \u00e9!? 1,000\r\n \u4e2d\u6587. "
+PROBE = (
+    "It's 3.14, e.g. a.com;b:\n\nThe  end.\n\tx\u00a0 \u00e9!? 1,000\r\n \u4e2d\u6587. a.\nThe\n\u00e9 "
+    + "".join(f"in{pause}the a{pause} " for pause in PAUSES)
+)
 
 
 def _byte_set(members: bytes) -> np.ndarray:
@@ -35,9 +42,11 @@ def _byte_set(members: bytes) -> np.ndarray:
 
 
 IS_SPACE = _byte_set(b" \t\n\r")
-IS_PAUSE = _byte_set(b",.;:!?")
+IS_PAUSE = _byte_set(PAUSES.encode())
 IS_STOP = _byte_set(b".!?")
 IS_LETTER = _byte_set(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")
+# The first bytes of letters in the alphabets above. No white space begins with one.
+MAY_START_WORD = IS_LETTER | _byte_set(bytes(range(0xC3, 0xD5)))
 # The next-to-last bytes of the white space characters beyond ASCII.
 MAY_BE_WIDE_SPACE = _byte_set(b"\x80\x81\x9a\xa0\xc2")
 
@@ -56,8 +65,9 @@ def read_vocabulary(path: str) -> bytes:
 
 @dataclass(frozen=True)
 class PreTokens:
-    """Texts cut where a pre-token certainly ends: before white space, and after a word.
+    """Texts cut where a pre-token certainly ends.
 
+    That is before white space, between a word and a sign, and between a lone line feed and a word.
     Rarer boundaries are left to the tokenizer, so a part may be a short run of pre-tokens.
     """
 
@@ -76,6 +86,8 @@ class PreTokens:
             byte, before = data[at], data[at - 1]
             after_space = (before <= 0x20) | ((before >= 0x80) & MAY_BE_WIDE_SPACE[data[at - 2]])
             is_cut[at] = (IS_SPACE[byte] & ~after_space) | (IS_PAUSE[byte] & IS_LETTER[before])
+            line_starts = at[is_cut[at] & (byte == ord("\n"))] + 1
+            is_cut[line_starts] = MAY_START_WORD[data.take(line_starts, mode="clip")]
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         buffers = pa.py_buffer(cuts), pa.py_buffer(data)
@@ -108,10 +120,9 @@ class Encoder:
 
     def __init__(self, path: str):
         self._definition = read_vocabulary(path)
-        self._cache: dict[str, bytes] = {}
 
     def __getstate__(self) -> dict:
-        return {"_definition": self._definition, "_cache": {}}
+        return {"_definition": self._definition}
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
@@ -122,6 +133,10 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _cache(self) -> IdCache:
+        return IdCache(CACHED_PRETOKENS, max(self.tokenizer.get_vocab().values()))
+
     @cached_property
     def respects_cuts(self) -> bool:
         """Whether cutting leaves the ids unchanged. If not, texts are encoded in one piece."""
@@ -129,11 +144,11 @@ class Encoder:
         probe = PROBE + "".join(f"a  {token.content} b" for token in added)
         parts = PreTokens.of(pa.array([probe]))
         in_parts = self._encode(python_strings(parts.distinct.take(parts.index)))
-        return b"".join(in_parts) == self._encode([probe])[0]
+        return np.array_equal(in_parts.ids, self._encode([probe]).ids)
 
     @cached_property
     def _plain_words(self) -> tuple[re.Pattern, dict[int, str]]:
-        """The pattern of a space and plain letters, and how the subword model spells each of them.
+        """The pattern of a word of plain letters, and how the subword model spells each of them.
 
         Normalising and splitting cost thrice what the model does, and for such a word they only
         respell it. The spellings are learned by showing the tokenizer each letter within a word.
@@ -154,27 +169,20 @@ class Encoder:
                     spellings[letter] = word[len(start) : -1]
         if not spellings or not start.endswith("a"):
             return re.compile("(?!)"), {}
-        return re.compile(f" [{''.join(spellings)}]+"), str.maketrans(spellings | {" ": start[:-1]})
+        space = " ?" if prepared("a") == "a" else " "
+        pattern = re.compile(f"{space}[{''.join(spellings)}]+")
+        return pattern, str.maketrans(spellings | {" ": start[:-1]})
 
     def pretokens(self, texts: pa.Array) -> PreTokens:
         return PreTokens.of(texts, self.respects_cuts)
 
-    def lookup(self, pretokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of distinct pre-tokens laid end to end, and how many each has."""
-        strings = python_strings(pretokens)
-        found = list(map(self._cache.get, strings))
-        missing = [position for position, ids in enumerate(found) if ids is None]
-        encoded = self._encode([strings[position] for position in missing])
-        for position, ids in zip(missing, encoded, strict=True):
-            found[position] = ids
-            if len(strings[position]) <= LONGEST_CACHED:
-                self._cache[strings[position]] = ids
-        if len(self._cache) > CACHED_PRETOKENS:
-            # Frequent pre-tokens turn up early, so the latest arrivals make room.
-            for pretoken in list(islice(self._cache, CACHED_PRETOKENS * 3 // 4, None)):
-                del self._cache[pretoken]
-        lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        return np.frombuffer(b"".join(found), np.uint32), lengths
+    def lookup(self, pretokens: pa.Array) -> IdLists:
+        """The ids of distinct pre-tokens. Only those that the cache lacks are encoded."""
+        is_hit, cached = self._cache.get(pretokens)
+        missing = pretokens.filter(~is_hit)
+        encoded = self._encode(python_strings(missing))
+        self._cache.put(missing, encoded)
+        return cached.interleaved(encoded, is_hit)
 
     def encode(self, texts: pa.Array, end_id: int) -> Encoded:
         """Each text's ids, followed by `end_id`."""
@@ -191,13 +199,18 @@ class Encoder:
             sentences + np.searchsorted(bounds[1:], sentences, "right"),
         )
 
-    def _encode(self, strings: list[str]) -> list[bytes]:
+    def _encode(self, strings: list[str]) -> IdLists:
         (pattern, spellings), tokenizer = self._plain_words, self.tokenizer
-        is_plain, split_word = pattern.fullmatch, tokenizer.model.tokenize
-
-        def ids(string: str) -> list[int]:
-            if is_plain(string):
-                return [token.id for token in split_word(string.translate(spellings))]
-            return tokenizer.encode(string, add_special_tokens=False).ids
-
-        return [array("I", ids(string)).tobytes() for string in strings]
+        is_plain = np.fromiter(map(bool, map(pattern.fullmatch, strings)), bool)
+        respelled = [word.translate(spellings) for word in compress(strings, is_plain.tolist())]
+        tokens = list(map(tokenizer.model.tokenize, respelled))
+        others = [
+            tokenizer.encode(string, add_special_tokens=False).ids
+            for string in compress(strings, (~is_plain).tolist())
+        ]
+        plain = _id_lists(tokens, map(attrgetter("id"), chain.from_iterable(tokens)))
+        return plain.interleaved(_id_lists(others, chain.from_iterable(others)), is_plain)
+
+
+def _id_lists(lists: list[list], ids: Iterable[int]) -> IdLists:
+    return IdLists(np.fromiter(ids, np.uint32), np.fromiter(map(len, lists), np.int64))

@@ -3,7 +3,7 @@
 import json
 import random
 from collections import Counter
-from itertools import pairwise
+from itertools import pairwise, product
 from pathlib import Path
 
 import numpy as np
@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 from crewlens.llm import queries
 from crewlens.llm import tokenizer as tokenizing
+from crewlens.llm.id_cache import IdCache, IdLists
 from crewlens.llm.token_counts import LengthTable, count_tokens, frequent_lengths
 from crewlens.llm.token_matrices import Shard, best_fit_decreasing, write_token_matrices
 from crewlens.llm.tokenizer import Encoder, tokenizer_file
@@ -22,6 +23,7 @@ from tests.helpers import assert_same_rows, plan_of, rows_of
 from tests.llm.corpora import AWKWARD, documents, prose, stored_rows
 
 FRAGMENTS = [*set("".join(AWKWARD)), "<|endoftext|>", "'s", "'ll", "word", "  ", ". ", "à"]
+FRAGMENTS += [*tokenizing.PAUSES, "\nword", "\nà", "\n×"]
 TEXTS = st.lists(st.sampled_from(sorted(FRAGMENTS)), max_size=25).map("".join) | st.text()
 
 
@@ -54,10 +56,28 @@ def test_words_of_plain_letters_are_respelled_as_the_tokenizer_does(encoder):
     rng = random.Random(1)
     words = [*letters, *("".join(rng.choices(letters, k=3)) for _ in range(5000))]
     assert encoder._plain_words[0].fullmatch(" Größe")
-    assert_encodes_like_whole_texts(encoder, [" ".join(words)])
+    assert_encodes_like_whole_texts(encoder, [" ".join(words), "\n".join(words)])
 
 
-def test_a_full_cache_shrinks_and_stays_right(byte_bpe, monkeypatch):
+def test_every_short_mix_of_letters_signs_and_spaces_keeps_its_ids(encoder):
+    texts = ["".join(mix) for mix in product("sé'-<1 \n\u00a0\u0301", repeat=4)]
+    assert_encodes_like_whole_texts(encoder, texts)
+
+
+def test_the_cache_returns_only_what_it_holds_whole():
+    held = {"": [], "a": [70_000], "a\x00": [2, 3], "b" * 31: [4] * 16}
+    too_long = {"b" * 32: [5], "c": [6] * 17}
+    lists = [*held.values(), *too_long.values()]
+    cache, pretokens = IdCache(9973, 70_000), pa.array([*held, *too_long])
+    assert not cache.get(pretokens)[0].any()
+    cache.put(pretokens, IdLists(np.array(sum(lists, [])), np.array([*map(len, lists)])))
+    is_hit, found = cache.get(pretokens)
+    assert is_hit.tolist() == [True] * 4 + [False] * 2
+    assert found.ids.tolist() == sum(held.values(), [])
+    assert found.lengths.tolist() == [0, 1, 2, 16]
+
+
+def test_a_full_cache_stays_bounded_and_right(byte_bpe, monkeypatch):
     monkeypatch.setattr(tokenizing, "CACHED_PRETOKENS", 40)
     encoder = Encoder(byte_bpe)
     for seed in range(4):
