@@ -10,9 +10,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewlens.changes import corrections, feed, spells
+from crewlens.changes import corrections, feed, spells, timeline
 from crewlens.changes.dimensions import extend_dimension
-from crewlens.domain import AS_OF
+from crewlens.domain import AS_OF, NUMBER
+from crewlens.operators.ordered import OrderedGroups
 from crewlens.sources.csv_parsing import DATE_FORMAT
 from crewlens.sources.scratch import materialize
 from crewlens.sources.staging import BAD_SURVEY_LINES, stage_survey
@@ -26,6 +27,7 @@ MERGED_SURVEY = "merged_survey"
 REFUSED_CORRECTIONS = "quarantine_corrections"
 BAD_CORRECTION_LINES = "quarantine_correction_lines"
 SPELLS = "movement_history"
+STAFF_MOVEMENTS, TURNOVER = "staff_movements", "monthly_turnover"
 
 
 def merge_change_feed(staged: DataFrame, changes: DataFrame, output_dir: str) -> DataFrame:
@@ -86,6 +88,27 @@ def write_movement_history(
     return TableStore(staged.sparkSession, output_dir).write(SPELLS, history)
 
 
+def write_monthly_turnover(
+    staged: DataFrame, changes: DataFrame, output_dir: str, as_of: date = AS_OF
+) -> DataFrame:
+    """Write every dated hire, transfer, exit and erasure, and return their monthly balance.
+
+    The extract already holds the changes up to the start of `as_of`, so those are ignored. The
+    months run from then to the last change. Nothing is published unless the headcounts reconcile.
+    """
+    employees = accepted_employees(staged, timeline.STATE_FIELDS)
+    later = changes.filter(F.col("changed_at") > F.lit(as_of).cast("timestamp_ntz"))
+    dated = timeline.employee_states(employees, later, as_of)
+    with TableStore(staged.sparkSession, output_dir).release() as release:
+        states = OrderedGroups.of(dated, [NUMBER], "valid_from")
+        release.write(STAFF_MOVEMENTS, timeline.movements(states, as_of))
+        (last_day,) = states.rows.select(F.max("valid_from").cast("date")).first()
+        moves = release.read(STAFF_MOVEMENTS)
+        release.write(TURNOVER, timeline.monthly_headcounts(moves, as_of, last_day or as_of))
+        timeline.check_closing_headcounts(release.read(TURNOVER), states.rows)
+    return release.read(TURNOVER)
+
+
 def _with_earlier(stored: Tables, refusals: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Each quarantine's new rows, plus the stored ones that they do not repeat."""
     return {

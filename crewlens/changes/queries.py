@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewlens.changes import jobs, spells
+from crewlens.changes import jobs, spells, timeline
+from crewlens.changes.differences import changed_values
 from crewlens.operators.reshaping import stack
 from crewlens.sources.scratch import scratch_folder
+from crewlens.sources.staging import stage_employees
+from crewlens.sources.store import TableStore
 from crewlens.sources.tables import read_table, table_path
+from crewlens.warehouse.intake import accepted_employees
 from crewlens.warehouse.model import DEPARTMENT, JOB_ROLE
 
 
@@ -65,3 +69,28 @@ def movement_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def department_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many people moved from each department to each other."""
     return spells.department_transfers(movement_history(spark, data_dir))
+
+
+def monthly_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each department's monthly headcount, reconciled through hires, transfers and exits."""
+    return jobs.write_monthly_turnover(
+        read_table(spark, data_dir, "stg_employee_raw"),
+        read_table(spark, data_dir, "employee_updates"),
+        scratch_folder(spark),
+    )
+
+
+def responses_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pulse answer with the status and position that its employee had when submitting it."""
+    staged = read_table(spark, data_dir, "stg_employee_raw")
+    employees = accepted_employees(staged, timeline.STATE_FIELDS)
+    states = timeline.employee_states(employees, read_table(spark, data_dir, "employee_updates"))
+    return timeline.with_state_at_submission(read_table(spark, data_dir, "pulse_responses"), states)
+
+
+def extract_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The employees that the CSV delivery adds to the staged extract, and the values it changes."""
+    store = TableStore(spark, scratch_folder(spark))
+    delivered = stage_employees(store, table_path(data_dir, "employee_csv_lines"))
+    stored = read_table(spark, data_dir, "stg_employee_raw")
+    return changed_values(accepted_employees(stored), accepted_employees(delivered))

@@ -38,6 +38,19 @@ def following(value: Column) -> WindowFunction:
     return _neighbour(value, F.lead, F.min_by)
 
 
+def last_known(value: Column) -> WindowFunction:
+    """The last value that is not null in the group's earlier rows."""
+
+    def apply(part: Column, window: WindowSpec) -> Column:
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        return F.last(part, ignorenulls=True).over(earlier)
+
+    def summarize(part: Column, order: Column) -> Column:
+        return F.max_by(part, F.when(part.isNotNull(), order))
+
+    return WindowFunction(value, apply, summarize, F.coalesce)
+
+
 def total_before(value: Column) -> WindowFunction:
     """The sum over the group's earlier rows; 0 for its first."""
     return WindowFunction(
