@@ -40,13 +40,17 @@ def load_from_files(store: TableStore, source: str, as_of: date = AS_OF) -> None
 
 
 def build_warehouse(
-    store: TableStore, staged: DataFrame, as_of: date = AS_OF, version: object = None
+    store: TableStore,
+    staged: DataFrame,
+    as_of: date = AS_OF,
+    version: object = None,
+    readmit: bool = True,
 ) -> None:
     """Replace the six tables and the quarantine together, and only if all keys hold.
 
     A stored history gets the new baseline and loses its orphans in the same release. `version`
     identifies the staged rows. If the stored warehouse was built from the same version and date,
-    nothing is done.
+    nothing is done. With `readmit`, refused answers return once their employee is known.
     """
     inputs = {"as_of": as_of.isoformat(), "staged": version}
     if version is not None and store.last_inputs(STEP) == inputs:
@@ -64,7 +68,8 @@ def build_warehouse(
         if history.HISTORY in release:
             warehouse = Warehouse(release)
             baseline = history.baseline_answers(warehouse.active(*SCORE_COLUMNS), as_of)
-            history.realign(release, warehouse.employees(), baseline)
+            realign = history.realign if readmit else history.set_orphans_aside
+            realign(release, warehouse.employees(), baseline)
         checks = (model.check_primary_keys, model.check_foreign_keys)
         concurrently(store.spark, [partial(check, release) for check in checks])
 

@@ -9,7 +9,7 @@ Within a wave, the ids of an employee's answers rise in the order of their submi
 
 import hashlib
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import partial
 
@@ -29,6 +29,7 @@ HISTORY = "f_satisfaction_history"
 HISTORY_KEY = "satisfaction_history_id"
 REFUSED_ANSWERS = "quarantine_answers"
 ANSWER_COUNTS = "answer_counts"
+ORPHANED = "employee_removed"
 
 PART = "part"
 WAVE = "wave"
@@ -114,21 +115,20 @@ def realign(release: Release, employees: DataFrame, baseline: DataFrame) -> None
     """
     stored, refused = release.read(HISTORY), release.read(REFUSED_ANSWERS)
     unknown = refused.filter("reason = 'unknown_employee'")
-    gone, found = (
-        rows.select("survey_type", NUMBER).distinct().join(employees, NUMBER, how)
-        for rows, how in ((stored, "left_anti"), (unknown, "left_semi"))
-    )
-    # At most one row per stored folder.
-    changed = gone.union(found).select("survey_type").distinct().collect()
-    waves = {name for (name,) in changed} - {BASELINE_WAVE}
+    waves = _later_waves(stored, employees, "left_anti")
+    waves |= _later_waves(unknown, employees, "left_semi")
+    answers = baseline.union(_answers_in(stored, waves)).union(_answers_in(refused, waves))
+    load_waves(release, screen_answers(answers, employees), [BASELINE_WAVE, *waves])
 
-    def answers_in(table: DataFrame) -> DataFrame:
-        rows = table.filter(F.col(WAVE).isin(list(map(wave_folder, waves))))
-        answers = _answers(rows, F.col("survey_type"), F.col("survey_date"))
-        return answers.withColumn(PART, F.spark_partition_id())
 
-    answers = baseline.union(answers_in(stored)).union(answers_in(refused))
-    load_waves(release, screen_answers(answers, employees), [BASELINE_WAVE, *waves])
+def set_orphans_aside(release: Release, employees: DataFrame, baseline: DataFrame) -> None:
+    """Like `realign`, but refusals are final, and orphans get a reason of their own."""
+    stored, refused = release.read(HISTORY), release.read(REFUSED_ANSWERS)
+    waves = _later_waves(stored, employees, "left_anti")
+    screened = screen_answers(baseline.union(_answers_in(stored, waves)), employees)
+    marked = screened.withColumn("reason", F.when(F.isnotnull("reason"), ORPHANED))
+    rewritten = [BASELINE_WAVE, *waves]
+    load_waves(release, marked.union(_answers_in(refused, rewritten, "reason")), rewritten)
 
 
 def wave_folder(name: str) -> str:
@@ -177,7 +177,20 @@ def _last_id(tables: Tables, without: Sequence[str]) -> int:
     return kept.agg(F.max(HISTORY_KEY)).first()[0]
 
 
-def _answers(rows: DataFrame, wave: Column, day: Column) -> DataFrame:
+def _later_waves(stored: DataFrame, employees: DataFrame, how: str) -> set[str]:
+    """The waves after the baseline that keep a row in a join; at most one per stored folder."""
+    respondents = stored.select("survey_type", NUMBER).distinct().join(employees, NUMBER, how)
+    names = respondents.select("survey_type").distinct().collect()
+    return {name for (name,) in names} - {BASELINE_WAVE}
+
+
+def _answers_in(stored: DataFrame, waves: Iterable[str], *further: str) -> DataFrame:
+    rows = stored.filter(F.col(WAVE).isin(list(map(wave_folder, waves))))
+    answers = _answers(rows, F.col("survey_type"), F.col("survey_date"), *further)
+    return answers.withColumn(PART, F.spark_partition_id())
+
+
+def _answers(rows: DataFrame, wave: Column, day: Column, *further: str) -> DataFrame:
     absent = {name: F.lit(None).cast(kind) for name, kind in SUBMISSION.items()}
     return rows.select(
         *[name if name in rows.columns else absent[name].alias(name) for name in SUBMISSION],
@@ -186,4 +199,5 @@ def _answers(rows: DataFrame, wave: Column, day: Column) -> DataFrame:
         day.alias("survey_date"),
         *SCORE_COLUMNS,
         F.lit(0).alias(PART),
+        *further,
     )
