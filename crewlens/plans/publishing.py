@@ -1,18 +1,20 @@
 """Making a stored warehouse queryable by name, in every session that shares Spark's catalog."""
 
-from threading import Lock
+from threading import RLock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewlens.operators.reshaping import stack
+from crewlens.operators.reshaping import as_rows, stack
 from crewlens.plans.view_definitions import employee_views, survey_views
 from crewlens.warehouse import model
 from crewlens.warehouse.history import HISTORY, waves_sql
 from crewlens.warehouse.workforce import Warehouse
 
+DICTIONARY = "data_dictionary"
+
 # Spark replaces a view by dropping it first.
-_publishing = Lock()
+_publishing = RLock()
 
 
 def publish(warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -37,6 +39,39 @@ def publish(warehouse: Warehouse) -> dict[str, DataFrame]:
         return {name: spark.table(name) for name in views}
 
 
+def publish_with_dictionary(warehouse: Warehouse, search: str = "") -> DataFrame:
+    """Publish, and describe every table and view as a new session finds it by name."""
+    reader = warehouse.spark.newSession()
+    reader.catalog.setCurrentDatabase(warehouse.spark.catalog.currentDatabase())
+    stored = [name for name in (*model.TABLES, HISTORY) if name in warehouse.tables]
+    with _publishing:
+        objects = {name: reader.table(name) for name in [*stored, *publish(warehouse)]}
+    return data_dictionary(objects, search)
+
+
+def data_dictionary(objects: dict[str, DataFrame], search: str = "") -> DataFrame:
+    """Per object and column: type, rows, nulls, and whether the name holds `search` in any case.
+
+    Each object is scanned once, and an empty one is described too.
+    """
+
+    def described(table: DataFrame) -> DataFrame:
+        rows = F.count("*")
+        columns = (
+            {
+                "column_name": name,
+                "data_type": data_type,
+                "row_count": rows,
+                "null_count": rows - F.count(name),
+                "name_matches": search.casefold() in name.casefold(),
+            }
+            for name, data_type in table.dtypes
+        )
+        return table.agg(as_rows(columns))
+
+    return stack({name: described(table) for name, table in objects.items()}, "object_name")
+
+
 def view_inventory(views: dict[str, DataFrame]) -> DataFrame:
     """The number of columns and rows of each view."""
 
