@@ -99,9 +99,9 @@ def quartile_box_plots(extract: DataFrame) -> DataFrame:
 def income_outliers(extract: DataFrame) -> DataFrame:
     """The incomes outside the fences of everyone, and outside those of their own level."""
     incomes = extract.select(NUMBER, "job_level", INCOME)
-    level = F.col("job_level")
+    level = F.col("job_level").cast("string")
     groups = as_rows(
-        [{"dimension": OVERALL, "peers": 0}, {"dimension": "job_level", "peers": level}]
+        [{"dimension": OVERALL, "peers": EVERYONE}, {"dimension": "job_level", "peers": level}]
     )
     compared = incomes.select(groups, "*").filter("peers IS NOT NULL")
     return distributions.outliers(compared, INCOME, ["dimension", "peers"]).drop("peers")

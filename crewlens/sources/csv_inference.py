@@ -18,6 +18,7 @@ TYPES = ("int", "bigint", "double", "string")
 TEXT_WIDTH = TYPES.index("string")
 
 QUOTED_OR_PLAIN_FIELD = rf'\G("(?:[^"]++|"")*+"|[^{SEPARATOR}]*+){SEPARATOR}'
+WELL_QUOTED_FIELDS = rf'\A(?:(?:"(?:[^"]++|"")*+"|[^{SEPARATOR}"]*+){SEPARATOR})*+\z'
 
 EXTRACT, COLUMN_TYPES = "extract", "column_types"
 REFUSED_LINES, UNREADABLE_CELLS = "quarantine_lines", "quarantine_cells"
@@ -37,6 +38,11 @@ def split_lines(lines: DataFrame, field_count: int, quotes: bool = False) -> Dat
     return lines.withColumn("fields", fields).withColumn("fields", complete)
 
 
+def is_well_quoted() -> Column:
+    """Whether every double quote in `line_text` encloses a field or is doubled within one."""
+    return F.concat("line_text", F.lit(SEPARATOR)).rlike(WELL_QUOTED_FIELDS)
+
+
 def infer_types(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row per column of `split_lines`, with the narrowest type that fits all of its values.
 
