@@ -74,9 +74,8 @@ def movements(states: OrderedGroups, as_of: date = AS_OF) -> DataFrame:
     stays = is_active & was_active & now["department"].eqNullSafe(before["department"])
     is_opening = F.col("valid_from") == F.lit(as_of).cast("timestamp_ntz")
     entry = F.when(was_active, "transfers_in").when(is_opening, OPENING).otherwise("hires")
-    departure = (
-        F.when(is_active, "transfers_out").when(now["status"] == LEFT, "exits").otherwise("erasures")
-    )
+    loss = F.when(now["status"] == LEFT, "exits").otherwise("erasures")
+    departure = F.when(is_active, "transfers_out").otherwise(loss)
     sides = as_rows(
         [
             {"department": now["department"], "flow": F.when(is_active, entry)},

@@ -14,18 +14,23 @@ from crewlens.models import jobs as models
 from crewlens.operators.constraints import ConstraintViolation
 from crewlens.plans import (
     dashboard_refresh,
+    education_star,
     exploratory_report,
+    exploratory_supplement,
     migrations,
     publishing,
     survey_load,
     warehouse_load,
+    warehouse_reload,
 )
 from crewlens.plans.impact_report import files_to_impact_report
 from crewlens.session import build_session
 from crewlens.sources.csv_parsing import DATE_FORMAT
+from crewlens.sources.scratch import materialize
 from crewlens.sources.store import TableStore
 from crewlens.sources.tables import read_table, stream_table
 from crewlens.streaming import headcount, responses
+from crewlens.warehouse.model import EDUCATION, MOVEMENT
 from crewlens.warehouse.workforce import Warehouse
 
 SHOWN_ROWS = 50
@@ -57,6 +62,20 @@ def add_waves(spark: SparkSession, data_dir: str, warehouse: str):
     return survey_load.append_pulse_waves(workforce, pulses, warehouse, as_of)
 
 
+def reload_warehouse(spark: SparkSession, data_dir: str, warehouse: str):
+    """Replace the employees of a warehouse with survey history by a data folder's extract."""
+    earlier = materialize(Warehouse.open(spark, warehouse).employees())
+    extract = read_table(spark, data_dir, "stg_employee_raw")
+    reloaded = warehouse_reload.reload_warehouse(warehouse, extract)
+    return warehouse_reload.reload_outcomes(earlier, reloaded).groupBy("status").count()
+
+
+def dictionary(spark: SparkSession, warehouse: str, output: str, search: str = ""):
+    """Publish a warehouse, write its data dictionary and show the columns that match --search."""
+    described = publishing.publish_with_dictionary(Warehouse.open(spark, warehouse), search)
+    return TableStore(spark, output).write(publishing.DICTIONARY, described).filter("name_matches")
+
+
 def impact_report(
     spark: SparkSession,
     employees: str,
@@ -79,6 +98,12 @@ def explore(spark: SparkSession, source: str, output: str, quotes: bool = False)
     return exploratory_report.write_exploratory_report(spark, source, output, quotes)
 
 
+def supplement(spark: SparkSession, source: str, output: str, quotes: bool = False):
+    """Write the study's outliers, comparisons and scatter plots, with fields bound by position."""
+    tables = exploratory_supplement.write_supplement(spark, source, output, quotes)
+    return exploratory_supplement.control_totals(tables)
+
+
 def migrate_dates(spark: SparkSession, table: str, output: str, allow_loss: bool = False):
     """Narrow a Parquet movement table's timestamps to dates."""
     tables = migrations.narrow_movement_date(spark.read.parquet(table), output, allow_loss)
@@ -91,6 +116,20 @@ def migrate_percentage(spark: SparkSession, table: str, output: str):
     return tables.read(migrations.PERCENT_COUNTS)
 
 
+def migrate_education(spark: SparkSession, warehouse: str, output: str):
+    """Write a shared education dimension and a movement fact that points to it."""
+    stored = TableStore(spark, warehouse).current()
+    star = education_star.share_education(stored.read(EDUCATION), stored.read(MOVEMENT), output)
+    return star.read(EDUCATION)
+
+
+def turnover(spark: SparkSession, data_dir: str, output: str, as_of: date = AS_OF):
+    """Write the hires, transfers and exits of a data folder's feed, and their monthly balance."""
+    staged = read_table(spark, data_dir, "stg_employee_raw")
+    changes = read_table(spark, data_dir, "employee_updates")
+    return merges.write_monthly_turnover(staged, changes, output, as_of)
+
+
 def merge_changes(spark: SparkSession, data_dir: str, output: str):
     """Merge a data folder's change feed into the stored employees."""
     staged = read_table(spark, data_dir, "stg_employee_raw")
@@ -153,11 +192,16 @@ COMMANDS = (
     load_warehouse,
     add_survey,
     add_waves,
+    reload_warehouse,
+    dictionary,
     impact_report,
     refresh_dashboard,
     explore,
+    supplement,
     migrate_dates,
     migrate_percentage,
+    migrate_education,
+    turnover,
     merge_changes,
     score_risk,
     score_income,

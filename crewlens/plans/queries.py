@@ -2,17 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crewlens.changes.jobs import merge_change_feed
+from crewlens.domain import NUMBER
 from crewlens.exploration.variables import cohort_assignments
-from crewlens.plans import impact_report, migrations, survey_load
+from crewlens.plans import education_star, impact_report, migrations, survey_load
 from crewlens.plans.dashboard_refresh import refresh_dashboard
 from crewlens.plans.exploratory_report import write_cohort_tables, write_exploratory_report
-from crewlens.plans.publishing import publish, view_inventory
+from crewlens.plans.exploratory_supplement import control_totals, write_supplement
+from crewlens.plans.publishing import DICTIONARY, publish, publish_with_dictionary, view_inventory
 from crewlens.plans.warehouse_load import build_warehouse, load_warehouse, validate_extract
-from crewlens.sources.scratch import scratch_folder
+from crewlens.plans.warehouse_reload import reload_outcomes, reload_warehouse
+from crewlens.sources.scratch import materialize, scratch_folder
 from crewlens.sources.store import TableStore
 from crewlens.sources.tables import read_table, table_path
 from crewlens.warehouse.history import read_waves
-from crewlens.warehouse.model import MOVEMENT, SATISFACTION
+from crewlens.warehouse.model import EDUCATION, MOVEMENT, SATISFACTION
 from crewlens.warehouse.workforce import Warehouse, staged_workforce, surveyed_workforce
 
 
@@ -49,11 +53,26 @@ def wave_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all seven tables, publish them with their views, and measure each view."""
-    store = _staged_warehouse(spark, data_dir)
-    with store.release() as release:
-        survey = read_table(spark, data_dir, "stg_survey_raw")
-        survey_load.load_both_waves(release, Warehouse(store.current()), survey)
-    return view_inventory(publish(Warehouse(release)))
+    return view_inventory(publish(Warehouse(_surveyed_warehouse(spark, data_dir).current())))
+
+
+def warehouse_catalog(spark: SparkSession, data_dir: str, search: str = "pct") -> DataFrame:
+    """Publish the fourteen tables and views, and list their columns with a search by name."""
+    store = _surveyed_warehouse(spark, data_dir)
+    dictionary = publish_with_dictionary(Warehouse(store.current()), search)
+    return store.write(DICTIONARY, dictionary)
+
+
+def warehouse_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload a published warehouse with the employees after the change feed, and report on each."""
+    store = _surveyed_warehouse(spark, data_dir)
+    first = Warehouse(store.current())
+    publish(first)
+    earlier = materialize(first.employees())
+    staged = read_table(spark, data_dir, "stg_employee_raw")
+    changes = read_table(spark, data_dir, "employee_updates")
+    later = merge_change_feed(staged, changes, scratch_folder(spark)).select(*staged.columns)
+    return reload_outcomes(earlier, reload_warehouse(store.uri, later))
 
 
 def files_to_impact_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,12 +105,29 @@ def migrate_environment_pct(spark: SparkSession, data_dir: str) -> DataFrame:
     return migrations.add_score_percentage(satisfaction, scratch_folder(spark)).read(SATISFACTION)
 
 
+def migrate_education_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each employee's movement row with the shared education that it points to once migrated."""
+    stored = _staged_warehouse(spark, data_dir)
+    star = education_star.share_education(
+        stored.read(EDUCATION), stored.read(MOVEMENT), scratch_folder(spark)
+    )
+    shared = star.read(EDUCATION)
+    joined = education_star.with_education(star.read(MOVEMENT), shared)
+    return joined.select(NUMBER, "monthly_income", *shared.columns)
+
+
 def exploratory_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the exploratory study on the employee files and return its headline figures."""
     source = table_path(data_dir, "employee_csv_lines")
     return write_exploratory_report(spark, source, scratch_folder(spark))
 
 
+def exploratory_supplement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the study's further tables from the employee files and return their control totals."""
+    source = table_path(data_dir, "employee_csv_lines")
+    return control_totals(write_supplement(spark, source, scratch_folder(spark)))
+
+
 def cohort_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the cohorts' analysis tables and return each staged row's cohort and target."""
     extract = read_table(spark, data_dir, "stg_employee_raw")
@@ -108,3 +144,11 @@ def _staged_warehouse(spark: SparkSession, data_dir: str) -> TableStore:
     store = TableStore(spark, scratch_folder(spark))
     build_warehouse(store, read_table(spark, data_dir, "stg_employee_raw"))
     return store
+
+
+def _surveyed_warehouse(spark: SparkSession, data_dir: str) -> TableStore:
+    store = _staged_warehouse(spark, data_dir)
+    with store.release() as release:
+        survey = read_table(spark, data_dir, "stg_survey_raw")
+        survey_load.load_both_waves(release, Warehouse(store.current()), survey)
+    return store
