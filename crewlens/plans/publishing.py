@@ -52,22 +52,23 @@ def publish_with_dictionary(warehouse: Warehouse, search: str = "") -> DataFrame
 def data_dictionary(objects: dict[str, DataFrame], search: str = "") -> DataFrame:
     """Per object and column: type, rows, nulls, and whether the name holds `search` in any case.
 
-    Each object is scanned once, and an empty one is described too.
+    Each object is scanned once, and an empty one is described too. They are counted in turn, so
+    the plan and broadcasts of only one are in use at a time.
     """
 
     def described(table: DataFrame) -> DataFrame:
-        rows = F.count("*")
+        rows, *filled = table.agg(F.count("*"), *map(F.count, table.columns)).first()
         columns = (
             {
                 "column_name": name,
                 "data_type": data_type,
-                "row_count": rows,
-                "null_count": rows - F.count(name),
+                "row_count": F.lit(rows).cast("long"),
+                "null_count": F.lit(rows - values).cast("long"),
                 "name_matches": search.casefold() in name.casefold(),
             }
-            for name, data_type in table.dtypes
+            for (name, data_type), values in zip(table.dtypes, filled, strict=True)
         )
-        return table.agg(as_rows(columns))
+        return table.sparkSession.range(0, 1, 1, 1).select(as_rows(columns))
 
     return stack({name: described(table) for name, table in objects.items()}, "object_name")
 

@@ -37,7 +37,8 @@ def survey_views(
     def pairs(*columns: str) -> str:
         # Within a wave, an employee's answers are numbered in the order of their submission.
         last = f"SELECT {NUMBER}, max(struct(*)) AS before FROM ({wave(before)}) GROUP BY {NUMBER}"
-        people = f"SELECT * FROM ({_placed(stored, columns)}) JOIN ({last}) USING ({NUMBER})"
+        placed = _placed(stored, columns)
+        people = f"SELECT * FROM ({placed}) JOIN ({_merged(last)}) USING ({NUMBER})"
         answers = f"SELECT {HISTORY_KEY}, {NUMBER}, struct(*) AS after FROM ({wave(after)})"
         return _joined(answers, people, salts)
 
@@ -76,8 +77,16 @@ def _select(columns: Iterable[str], source: str) -> str:
     return f"SELECT {', '.join(columns)} FROM {source}"
 
 
+def _merged(per_employee: str) -> str:
+    """Rule out a broadcast: these rows compress so well that their files pass for small."""
+    return f"SELECT /*+ MERGE */ * FROM ({per_employee})"
+
+
 def _employees(stored: Statements, columns: Iterable[str]) -> str:
-    joins = [f"LEFT JOIN ({stored[name]}) USING ({key})" for name, key in model.joins_for(columns)]
+    joins = [
+        f"LEFT JOIN ({_merged(stored[name]) if key == NUMBER else stored[name]}) USING ({key})"
+        for name, key in model.joins_for(columns)
+    ]
     return _select([NUMBER, *columns], " ".join([f"({stored[model.EMPLOYEE]})", *joins]))
 
 
@@ -87,11 +96,11 @@ def _placed(stored: Statements, columns: Iterable[str]) -> str:
 
 def _joined(answers: str, people: str, salts: Mapping[int, int]) -> str:
     if not salts:
-        return f"({answers}) JOIN ({people}) USING ({NUMBER})"
+        return f"({answers}) JOIN ({_merged(people)}) USING ({NUMBER})"
     count = salt_count(f"xxhash64({NUMBER})", salts)
     salted = f"SELECT *, int(pmod({HISTORY_KEY}, {count})) AS salt FROM ({answers})"
     copied = f"SELECT *, explode(sequence(0, {count} - 1)) AS salt FROM ({people})"
-    return f"({salted}) JOIN ({copied}) USING ({NUMBER}, salt)"
+    return f"({salted}) JOIN ({_merged(copied)}) USING ({NUMBER}, salt)"
 
 
 def _delta(column: str) -> str:

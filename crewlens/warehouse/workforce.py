@@ -140,7 +140,8 @@ class Warehouse(Workforce):
             if name in self._dimensions:
                 rows = self.with_members(rows, name)
             else:
-                rows = rows.join(self.table(name), key, "left")
+                # These tables compress so well that Spark would broadcast millions of rows.
+                rows = rows.join(self.table(name).hint("merge"), key, "left")
         return rows.select(*_with_number(columns))
 
     def with_members(self, facts: DataFrame, *dimensions: str) -> DataFrame:
@@ -165,7 +166,7 @@ class Warehouse(Workforce):
         # Only an employee's last answer counts, so two waves never multiply each other's repeats.
         order = history.HISTORY_KEY
         latest = latest_per_key(self._wave(self.before, order), [NUMBER], [order]).drop(order)
-        return self.employees(*columns).join(latest, NUMBER)
+        return self.employees(*columns).join(latest.hint("merge"), NUMBER)
 
     def answers_after(self) -> DataFrame:
         return self._wave(self.after)
