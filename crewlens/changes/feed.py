@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from crewlens.domain import NUMBER
 from crewlens.functions.builders import first_match
 from crewlens.operators.joins import Lookup
-from crewlens.operators.keys import latest_per_key
+from crewlens.operators.keys import latest_per_key, sieve
 from crewlens.sources.schemas import EMPLOYEE
 
 VERSION = ("last_changed_at", "last_change_id")
@@ -57,12 +57,13 @@ def merge_records(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def apply_records(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """`merge_records` for a large table. With a small feed, untouched records are not shuffled."""
+    """`merge_records` for a large table. Only records that the feed may touch are shuffled."""
     numbers = Lookup(incoming.select(NUMBER).distinct())
-    if not numbers.is_small:
-        return merge_records(stored, incoming)
-    touched = numbers.attach(stored, [NUMBER], "left_semi")
-    untouched = numbers.attach(stored, [NUMBER], "left_anti")
+    if numbers.is_small:
+        touched = numbers.attach(stored, [NUMBER], "left_semi")
+        untouched = numbers.attach(stored, [NUMBER], "left_anti")
+    else:
+        touched, untouched = sieve(stored, incoming, NUMBER)
     return merge_records(touched, incoming).unionByName(untouched).select(*stored.columns)
 
 

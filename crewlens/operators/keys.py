@@ -17,16 +17,48 @@ from crewlens.session import shuffle_partitions
 from crewlens.sources.scratch import materialize
 
 COPIES_PER_CHUNK = 50_000
+SIEVE_WORDS = 2**20
+
+
+def sieve(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Divide `rows`, unshuffled, into those whose `key` may be in `keys` and those where it is not.
+
+    The rows of a key, null included, stay together. Each of `keys` sets three bits of one word in
+    a Bloom filter, so the broadcast has a fixed limit; more keys only leave more rows in doubt.
+    """
+    digest = F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType))
+    low, middle, high = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(part, 64).cast("int"))
+        for part in (F.shiftright(digest, shift) for shift in (40, 48, 56))
+    )
+    word, bits = F.pmod(digest, SIEVE_WORDS), low.bitwiseOR(middle).bitwiseOR(high)
+    words = materialize(keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    marked = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    in_doubt = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    doubtful, absent = marked.filter(in_doubt), marked.filter(~in_doubt)
+    return doubtful.drop(*words.columns), absent.drop(*words.columns)
 
 
 def collapse_by_key(df: DataFrame, key: str, columns: Collection[str] | None = None) -> DataFrame:
     """One row per key, with its `row_count` and whether its rows are `conflicting`.
 
     Rows conflict if they differ in any column; null equals null. By default all columns are kept
-    and compared by value. If `columns` names the ones wanted, only those cross the shuffle, and
-    rows are compared by a 64-bit digest. Digests only meet within a key, so however large the
-    table, a conflict has one chance in 2^64 of being overlooked.
+    and compared by value. The keys are counted first, so that rows which are alone with their key
+    need no shuffle, and the result can be read again without one.
+
+    If `columns` names the ones wanted, only those cross the shuffle, and rows are compared by a
+    64-bit digest. Digests only meet within a key, so however large the table, a conflict has one
+    chance in 2^64 of being overlooked.
     """
+    if columns is not None:
+        return _collapsed(df, key, columns)
+    repeated = df.groupBy(key).agg(F.count("*").alias("row_count")).filter("row_count > 1")
+    doubtful, alone = sieve(df, repeated, key)
+    alone = alone.withColumns({"row_count": F.lit(1).cast("long"), "conflicting": F.lit(False)})
+    return materialize(_collapsed(doubtful, key, None)).unionByName(alone)
+
+
+def _collapsed(df: DataFrame, key: str, columns: Collection[str] | None) -> DataFrame:
     others = [name for name in df.columns if name != key]
     kept = others if columns is None else [name for name in others if name in columns]
     content = f"struct({', '.join(map(quoted, kept))}) AS _content"

@@ -56,12 +56,13 @@ def build_warehouse(
     if version is not None and store.last_inputs(STEP) == inputs:
         return
     with store.release(STEP, inputs) as release:
-        intake = screen_employees(staged, model.ROW_KEY)
+        intake = screen_employees(staged)
         buckets = model.bucket_count(staged)
+        employees = model.with_row_key(intake.accepted, buckets)
         concurrently(
             store.spark,
             [
-                lambda: model.write_tables(release, intake.accepted, buckets, as_of),
+                lambda: model.write_tables(release, employees, buckets, as_of),
                 lambda: release.write(REFUSED_EMPLOYEES, intake.refused),
             ],
         )

@@ -33,6 +33,9 @@ RELEASES = "_releases"
 REASON = "reason"
 MERGE_EVERY = 8
 
+# Ids and employee numbers take much of a table's space, and Snappy does little for them.
+CODEC = "zstd"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -206,10 +209,10 @@ class Release(Tables):
                 df.repartition(layout.buckets, layout.bucket_by)
                 .write.bucketBy(layout.buckets, layout.bucket_by)
                 .sortBy(*layout.sort_by, layout.bucket_by)
-                .saveAsTable(table, "parquet", partitionBy=partition, path=path)
+                .saveAsTable(table, "parquet", partitionBy=partition, path=path, compression=CODEC)
             )
             return [folder]
-        df.write.parquet(path, partitionBy=partition)
+        df.write.parquet(path, partitionBy=partition, compression=CODEC)
         if not partition:
             return [folder]
         return [f"{folder}/{entry}" for entry in self._root.names_in(folder) if "=" in entry]

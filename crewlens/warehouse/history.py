@@ -20,7 +20,7 @@ from crewlens.domain import AS_OF, BASELINE_WAVE, FOLLOW_UP_WAVE, NUMBER, SCORE_
 from crewlens.functions.builders import first_match
 from crewlens.functions.scores import score_descriptions
 from crewlens.operators.constraints import ConstraintViolation
-from crewlens.operators.joins import join_spread, key_counts
+from crewlens.operators.joins import HOT_KEY_ROWS, Lookup, join_spread, key_counts
 from crewlens.operators.keys import with_surrogate_key
 from crewlens.session import concurrently
 from crewlens.sources.store import Layout, Release, Tables
@@ -96,12 +96,11 @@ def load_waves(release: Release, screened: DataFrame, waves: Sequence[str] | Non
         .withColumn(HISTORY_KEY, F.col(HISTORY_KEY) + _last_id(release, without=replaced))
         .select(HISTORY_KEY, *answer, "survey_type", *score_descriptions(), *SUBMISSION, WAVE)
     )
-    # Counted once here, so that readers know the hot respondents without a scan of their own.
-    counts = key_counts(numbered.filter(~is_refused), [NUMBER], by=[WAVE])
     tables = {
         HISTORY: history,
         REFUSED_ANSWERS: numbered.filter(is_refused).drop(HISTORY_KEY),
-        ANSWER_COUNTS: counts.groupBy("key_hash", WAVE).agg(F.sum("count").alias("count")),
+        # Counted once here, so that readers know the hot respondents without a scan of their own.
+        ANSWER_COUNTS: _answer_counts(numbered.filter(~is_refused)),
     }
     write = partial(release.replace_partitions, layout=BY_WAVE, replaced=replaced)
     concurrently(release.spark, [partial(write, name, df) for name, df in tables.items()])
@@ -125,8 +124,10 @@ def set_orphans_aside(release: Release, employees: DataFrame, baseline: DataFram
     """Like `realign`, but refusals are final, and orphans get a reason of their own."""
     stored, refused = release.read(HISTORY), release.read(REFUSED_ANSWERS)
     waves = _later_waves(stored, employees, "left_anti")
-    screened = screen_answers(baseline.union(_answers_in(stored, waves)), employees)
+    screened = screen_answers(_answers_in(stored, waves), employees)
     marked = screened.withColumn("reason", F.when(F.isnotnull("reason"), ORPHANED))
+    # The baseline comes from the employees themselves, so it has no orphans.
+    marked = marked.unionByName(baseline, allowMissingColumns=True)
     rewritten = [BASELINE_WAVE, *waves]
     load_waves(release, marked.union(_answers_in(refused, rewritten, "reason")), rewritten)
 
@@ -163,6 +164,20 @@ def waves_sql(table: str, columns: Sequence[str]) -> str:
     )
 
 
+def _answer_counts(numbered: DataFrame) -> DataFrame:
+    """Per wave, the answers of each hot respondent, and under a null hash those of all others.
+
+    An employee's ids within a wave are consecutive, so those of a hot one include a multiple of
+    `HOT_KEY_ROWS`. Only employees with such an id need a count of their own.
+    """
+    at_multiples = numbered.filter(F.col(HISTORY_KEY) % HOT_KEY_ROWS == 0)
+    candidates = Lookup(at_multiples.select(NUMBER).distinct())
+    own = key_counts(candidates.attach(numbered, [NUMBER], "left_semi"), [NUMBER], by=[WAVE])
+    others = candidates.attach(numbered, [NUMBER], "left_anti").groupBy(WAVE).count()
+    counts = own.unionByName(others, allowMissingColumns=True)
+    return counts.groupBy("key_hash", WAVE).agg(F.sum("count").alias("count"))
+
+
 def _folders_in(answers: DataFrame) -> list[str]:
     folders = answers.select(WAVE).distinct().take(MAX_WAVES_PER_LOAD + 1)
     if len(folders) > MAX_WAVES_PER_LOAD:
@@ -179,9 +194,9 @@ def _last_id(tables: Tables, without: Sequence[str]) -> int:
 
 def _later_waves(stored: DataFrame, employees: DataFrame, how: str) -> set[str]:
     """The waves after the baseline that keep a row in a join; at most one per stored folder."""
-    respondents = stored.select("survey_type", NUMBER).distinct().join(employees, NUMBER, how)
-    names = respondents.select("survey_type").distinct().collect()
-    return {name for (name,) in names} - {BASELINE_WAVE}
+    later = stored.filter(F.col(WAVE) != BASELINE_WAVE)
+    respondents = later.select("survey_type", NUMBER).distinct().join(employees, NUMBER, how)
+    return {name for (name,) in respondents.select("survey_type").distinct().collect()}
 
 
 def _answers_in(stored: DataFrame, waves: Iterable[str], *further: str) -> DataFrame:

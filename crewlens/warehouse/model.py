@@ -173,6 +173,17 @@ def bucket_count(staged: DataFrame) -> int:
     return min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
 
 
+def with_row_key(employees: DataFrame, buckets: int) -> DataFrame:
+    """The employees in their buckets, with `ROW_KEY` counting from 1 in order of their numbers.
+
+    Only the numbers are sorted. The records meet their key in the one shuffle that they need.
+    """
+    ranks = with_surrogate_key(employees.select(NUMBER), "rank", [NUMBER])
+    # Renamed last: Spark resizes two shuffles that lead straight into a join, losing the buckets.
+    keys = ranks.repartition(buckets, NUMBER).withColumnRenamed("rank", ROW_KEY)
+    return employees.repartition(buckets, NUMBER).join(keys.hint("shuffle_hash"), NUMBER, "left")
+
+
 def write_tables(
     release: Release,
     employees: DataFrame,
@@ -183,12 +194,13 @@ def write_tables(
     """Write the named tables. The movement fact needs both of its dimensions in the release."""
     # The employees are dealt into their buckets once, and the tables are projections of those.
     bucketed = employees.repartition(buckets, NUMBER).persist()
+    records = bucketed if LAYOUTS.keys() & tables else employees
 
     def write(table: str) -> None:
         if table == DEPARTMENT:
-            rows = department_dimension(employees)
+            rows = department_dimension(records)
         elif table == JOB_ROLE:
-            rows = job_role_dimension(employees)
+            rows = job_role_dimension(records)
         elif table == MOVEMENT:
             keyed = resolve_keys(bucketed, release.read(DEPARTMENT), release.read(JOB_ROLE))
             rows = per_employee_table(keyed, table, as_of)

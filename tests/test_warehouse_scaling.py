@@ -1,15 +1,21 @@
 """What keeps a large warehouse within memory and disk: no wide reshuffles, no large broadcasts."""
 
+from functools import partial
+
 import pytest
+from pyspark.sql import functions as F
 
+from crewlens.changes import feed
 from crewlens.domain import NUMBER
-from crewlens.operators.joins import HOT_KEY_ROWS
+from crewlens.operators import keys
+from crewlens.operators.joins import HOT_KEY_ROWS, Lookup
 from crewlens.plans.publishing import publish, publish_with_dictionary
 from crewlens.plans.survey_load import load_both_waves
 from crewlens.plans.warehouse_load import build_warehouse
 from crewlens.sources.schemas import EMPLOYEE, SURVEY
 from crewlens.sources.store import TableStore
-from crewlens.warehouse import views
+from crewlens.warehouse import history, model, views
+from crewlens.warehouse.intake import screen_employees
 from crewlens.warehouse.workforce import Warehouse
 from tests.helpers import assert_same_rows, plan_of
 from tests.sample_data import answer, employee, frame
@@ -37,3 +43,47 @@ def test_the_dictionary_does_not_join_all_views_in_one_plan(warehouse):
     assert "Join" not in plan_of(dictionary)
     pairs = dictionary.filter("object_name = 'vw_pingpong_improvements'")
     assert_same_rows(pairs.select("row_count", "null_count"), [(HOT_KEY_ROWS + 2, 0)] * 7)
+
+
+def shuffles_of(df, column: str) -> list[str]:
+    return [step for step in plan_of(df).split("\n\n") if ") Exchange" in step and column in step]
+
+
+def test_whole_records_are_shuffled_once_and_numbered_in_order(spark, like_a_cluster):
+    staged = [*map(employee, (30, 10, 20, 20, 15)), employee(15, age=41), employee(5, age=None)]
+    numbered = model.with_row_key(screen_employees(frame(spark, EMPLOYEE, staged)).accepted, 3)
+    (shuffle,) = shuffles_of(numbered.repartition(3, NUMBER), "monthly_income")
+    assert ", 3), REPARTITION_BY_NUM" in shuffle
+    assert_same_rows(numbered.select(NUMBER, model.ROW_KEY), [(10, 1), (20, 2), (30, 3)])
+
+
+@pytest.mark.parametrize("words", [1, 2**20])
+def test_a_crowded_sieve_collapses_to_the_same_rows(spark, monkeypatch, words):
+    monkeypatch.setattr(keys, "SIEVE_WORDS", words)
+    once = [(key, "a") for key in (None, *range(200))]
+    again = [(key, "a" if key % 2 else None) for key in range(20)] + [(None, "a")]
+    collapsed = keys.collapse_by_key(frame(spark, "key long, text string", once + again), "key")
+    assert not shuffles_of(collapsed, "key")
+    expected = [(key, 1 + (key < 20), key < 20 and key % 2 == 0) for key in range(200)]
+    assert_same_rows(collapsed.drop("text"), [*expected, (None, 2, False)])
+
+
+def test_a_large_feed_leaves_untouched_records_unshuffled(spark, monkeypatch):
+    def records(numbers, version: int):
+        schema = f"{NUMBER} long, last_changed_at long, last_change_id long"
+        return frame(spark, schema, [(number, version, version) for number in numbers])
+
+    merge, merged = feed.merge_records, []
+    monkeypatch.setattr(feed, "Lookup", partial(Lookup, max_bytes=0))
+    monkeypatch.setattr(feed, "merge_records", lambda a, b: merged.append(a) or merge(a, b))
+    result = feed.apply_records(records(range(100), 1), records([99, 100], 2))
+    assert_same_rows(result, [*((n, 1, 1) for n in range(99)), (99, 2, 2), (100, 2, 2)])
+    assert_same_rows(merged[0], [(99, 1, 1)])
+
+
+def test_only_hot_respondents_get_a_count_of_their_own(spark, warehouse):
+    (hot,) = spark.range(2, 3).select(F.xxhash64("id")).first()
+    assert_same_rows(
+        warehouse.table(history.ANSWER_COUNTS),
+        [(None, "BASELINE", 4), (None, "POST_PINGPONG", 2), (hot, "POST_PINGPONG", HOT_KEY_ROWS)],
+    )
