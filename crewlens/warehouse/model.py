@@ -115,7 +115,9 @@ LAYOUTS = {
     MOVEMENT: Layout("tenure_category", sort_by=("compensation_level_label",), bucket_by=NUMBER),
     SATISFACTION: Layout(bucket_by=NUMBER),
 }
-EMPLOYEES_PER_BUCKET = 20_000_000
+
+# One task sorts a whole bucket to write or join it, at up to 700 bytes of memory per employee.
+EMPLOYEES_PER_BUCKET = 250_000
 
 
 def joins_for(columns: Iterable[str]) -> list[tuple[str, str]]:

@@ -87,3 +87,8 @@ def test_only_hot_respondents_get_a_count_of_their_own(spark, warehouse):
         warehouse.table(history.ANSWER_COUNTS),
         [(None, "BASELINE", 4), (None, "POST_PINGPONG", 2), (hot, "POST_PINGPONG", HOT_KEY_ROWS)],
     )
+
+
+@pytest.mark.parametrize("employees", [10_000_000, 60_000_000])
+def test_buckets_do_not_grow_with_the_workforce(spark, employees):
+    assert employees / model.bucket_count(spark.range(employees)) <= 250_000
