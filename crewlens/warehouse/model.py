@@ -245,6 +245,11 @@ def check_foreign_keys(stored: Tables) -> None:
         for child, parent in FOREIGN_KEYS.items()
         if child.table in stored and parent.table in stored
     }
-    if keys:
-        tables = {name: stored.read(name) for name in (*TABLES, HISTORY) if name in stored}
-        require_none(orphans(tables, keys), "A foreign key has no parent")
+    tables = {name: stored.read(name) for name in {key.table for key in (*keys, *keys.values())}}
+
+    def check(child: Key) -> None:
+        require_none(orphans(tables, {child: keys[child]}), "A foreign key has no parent")
+
+    # Checked together, the keys of three tables would meet in each bucket's task, and the history
+    # would drag all of them through its shuffle.
+    concurrently(stored.spark, [partial(check, child) for child in keys])

@@ -92,3 +92,10 @@ def test_only_hot_respondents_get_a_count_of_their_own(spark, warehouse):
 @pytest.mark.parametrize("employees", [10_000_000, 60_000_000])
 def test_buckets_do_not_grow_with_the_workforce(spark, employees):
     assert employees / model.bucket_count(spark.range(employees)) <= 250_000
+
+
+def test_each_foreign_key_is_checked_in_tasks_of_its_own(warehouse, monkeypatch):
+    find, checked = model.orphans, []
+    monkeypatch.setattr(model, "orphans", lambda t, k: checked.append(list(k)) or find(t, k))
+    model.check_foreign_keys(warehouse.tables)
+    assert sorted(checked) == sorted([child] for child in model.FOREIGN_KEYS)
