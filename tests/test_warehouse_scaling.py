@@ -17,7 +17,7 @@ from crewlens.sources.store import TableStore
 from crewlens.warehouse import history, model, views
 from crewlens.warehouse.intake import screen_employees
 from crewlens.warehouse.workforce import Warehouse
-from tests.helpers import assert_same_rows, plan_of
+from tests.helpers import assert_same_rows, plan_of, session_settings
 from tests.sample_data import answer, employee, frame
 
 
@@ -99,3 +99,15 @@ def test_each_foreign_key_is_checked_in_tasks_of_its_own(warehouse, monkeypatch)
     monkeypatch.setattr(model, "orphans", lambda t, k: checked.append(list(k)) or find(t, k))
     model.check_foreign_keys(warehouse.tables)
     assert sorted(checked) == sorted([child] for child in model.FOREIGN_KEYS)
+
+
+def test_views_join_without_a_shuffle_when_buckets_outnumber_cores(spark, tmp_path, monkeypatch):
+    buckets = model.bucket_count(spark.range(5_000_000))
+    monkeypatch.setattr(model, "bucket_count", lambda _: buckets)
+    store = TableStore(spark, str(tmp_path))
+    build_warehouse(store, frame(spark, EMPLOYEE, map(employee, range(30))))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        everyone = publish(Warehouse(store.current()))["vw_employee_analytics"]
+        assert "SelectedBucketsCount: 1 out of 20" in plan_of(everyone.filter(f"{NUMBER} = 7"))
+        assert not shuffles_of(everyone, NUMBER)
+        assert_same_rows(everyone.select(NUMBER), [(number,) for number in range(30)])
