@@ -6,6 +6,7 @@ holds a third of the rows sends one row per input partition and never fills a ta
 
 import json
 from collections.abc import Collection, Iterable, Iterator, Sequence
+from math import ceil
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,10 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewlens.functions.builders import quoted
-from crewlens.session import shuffle_partitions
-from crewlens.sources.scratch import materialize
+from crewlens.session import parallelism, shuffle_partitions
+from crewlens.sources.scratch import file_by_file, materialize
 
 COPIES_PER_CHUNK = 50_000
+ROWS_PER_RANGE = 500_000
 SIEVE_WORDS = 2**20
 
 
@@ -98,24 +100,33 @@ def thin_copies(df: DataFrame, key: str) -> DataFrame:
     return df.mapInArrow(first_of_each, df.schema)
 
 
-def with_surrogate_key(df: DataFrame, name: str, order: Sequence[Column | str]) -> DataFrame:
+def with_surrogate_key(
+    df: DataFrame, name: str, order: Sequence[Column | str], expected_rows: int = 0
+) -> DataFrame:
     """Prepend a column that numbers the rows 1 to n in `order`, without passing through one task.
 
     The rows are sorted in ranges and written down with their position in the range, so a lost
     executor cannot renumber them. Each range then starts from the size of those before it. If
     `order` is unique, the numbers are the same on any cluster and no value can overfill a range.
+
+    A large table needs `expected_rows`, for which an upper bound will do. Tasks then sort, and read
+    back, about `ROWS_PER_RANGE` rows each. Left to Spark, the ranges grow with the table.
     """
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    if expected_rows > ROWS_PER_RANGE:
+        wanted = max(ceil(expected_rows / ROWS_PER_RANGE), parallelism(df.sparkSession))
+        ranged = df.repartitionByRange(wanted, *order)
+    else:
+        ranged = df.repartitionByRange(*order)
     marks = {"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
-    rows = materialize(ranged.withColumns(marks))
-    # One row per shuffle partition, however large the table.
+    rows = materialize(ranged.sortWithinPartitions(*order).withColumns(marks))
+    # Only one row per range is collected.
     ranges = rows.groupBy("_range").agg(F.count("*"), F.max("_position")).collect()
     shifts, total = [], 0
     for index, size, last_position in sorted(ranges):
         total += size
         shifts += [0] * (index - len(shifts)) + [total - last_position]
     shift = F.get(F.from_json(F.lit(json.dumps(shifts)), "array<bigint>"), "_range")
-    return rows.select((F.col("_position") + shift).alias(name), *df.columns)
+    return file_by_file(rows).select((F.col("_position") + shift).alias(name), *df.columns)
 
 
 def repeat_rows(df: DataFrame, times: Column) -> DataFrame:

@@ -31,7 +31,8 @@ def publish(warehouse: Warehouse) -> dict[str, DataFrame]:
     views = employee_views(stored)
     if HISTORY in tables:
         stored[HISTORY] = waves_sql(tables.register(HISTORY), warehouse.history.columns)
-        views |= survey_views(stored, warehouse.before, warehouse.after, warehouse.salts)
+        waves = warehouse.before, warehouse.after
+        views |= survey_views(stored, *waves, warehouse.salts, warehouse.buckets)
     with _publishing:
         for name, statement in (stored | views).items():
             spark.sql(f"CREATE OR REPLACE VIEW {name} AS {statement}")

@@ -51,7 +51,8 @@ def load_both_waves(
     workforce = workforce.frozen(*BASELINE_COLUMNS)
     follow_up = history.screen_answers(history.survey_answers(staged_survey), workforce.employees())
     both = _baseline(workforce, as_of).unionByName(follow_up)
-    history.load_waves(release, both, [BASELINE_WAVE, FOLLOW_UP_WAVE])
+    expected_rows = workforce.employees().count() + staged_survey.count()
+    history.load_waves(release, both, [BASELINE_WAVE, FOLLOW_UP_WAVE], expected_rows)
 
 
 def append_pulse_waves(
@@ -68,7 +69,7 @@ def append_pulse_waves(
             history.load_waves(release, _baseline(workforce, as_of), [BASELINE_WAVE])
     answers = history.screen_answers(history.pulse_answers(responses), workforce.employees())
     with store.release() as release:
-        history.load_waves(release, answers.distinct())
+        history.load_waves(release, answers.distinct(), expected_rows=responses.count())
     return wave_summary(history.read_waves(release))
 
 

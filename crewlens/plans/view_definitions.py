@@ -27,16 +27,15 @@ def employee_views(stored: Statements) -> dict[str, str]:
 
 
 def survey_views(
-    stored: Statements, before: str, after: str, salts: Mapping[int, int]
+    stored: Statements, before: str, after: str, salts: Mapping[int, int], buckets: int
 ) -> dict[str, str]:
-    """`salts` are those of the history's hot respondents, as for `join_spread`."""
+    """`salts` are the hot respondents', as for `join_spread`, and `buckets` the employees'."""
 
     def wave(name: str) -> str:
         return f"SELECT * FROM ({stored[HISTORY]}) WHERE survey_type = {text_literal(name)}"
 
     def pairs(*columns: str) -> str:
-        # Within a wave, an employee's answers are numbered in the order of their submission.
-        last = f"SELECT {NUMBER}, max(struct(*)) AS before FROM ({wave(before)}) GROUP BY {NUMBER}"
+        last = _last_answers(wave(before), salts, buckets)
         placed = _placed(stored, columns)
         people = f"SELECT * FROM ({placed}) JOIN ({_merged(last)}) USING ({NUMBER})"
         answers = f"SELECT {HISTORY_KEY}, {NUMBER}, struct(*) AS after FROM ({wave(after)})"
@@ -94,6 +93,20 @@ def _placed(stored: Statements, columns: Iterable[str]) -> str:
     return f"{_employees(stored, columns)} WHERE {IS_PLACED}"
 
 
+def _last_answers(answers: str, salts: Mapping[int, int], buckets: int) -> str:
+    """Each employee's last answer, in the employees' buckets, which keep the joins' tasks small."""
+
+    def bucketed(rows: str) -> str:
+        return f"SELECT /*+ REPARTITION({buckets}, {NUMBER}) */ * FROM ({rows})"
+
+    def last(rows: str) -> str:
+        # Within a wave, an employee's answers are numbered in the order of their submission.
+        return f"SELECT {NUMBER}, max(struct(*)) AS before FROM ({rows}) GROUP BY {NUMBER}"
+
+    # The answers of a hot respondent must be combined before they are shuffled.
+    return bucketed(last(answers)) if salts else last(bucketed(answers))
+
+
 def _joined(answers: str, people: str, salts: Mapping[int, int]) -> str:
     if not salts:
         return f"({answers}) JOIN ({_merged(people)}) USING ({NUMBER})"

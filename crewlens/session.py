@@ -42,6 +42,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def parallelism(spark: SparkSession) -> int:
+    """The fewest tasks that keep the session busy."""
+    return min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions together, so one job's tail does not idle the cluster."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:

@@ -76,6 +76,9 @@ class Tables:
         """The partition values of a partitioned, unbucketed table, and their numbers of folders."""
         return Counter(map(_partition_value, self.folders(name)))
 
+    def layout(self, name: str) -> Layout:
+        return self._description(name)[1]
+
     def read(self, name: str) -> DataFrame:
         schema, layout = self._description(name)
         if layout.bucket_by:

@@ -75,19 +75,28 @@ def screen_answers(answers: DataFrame, employees: DataFrame) -> DataFrame:
     return matched.select(*answers.columns, reason.alias("reason"))
 
 
-def load_waves(release: Release, screened: DataFrame, waves: Sequence[str] | None = None) -> None:
+def load_waves(
+    release: Release,
+    screened: DataFrame,
+    waves: Sequence[str] | None = None,
+    expected_rows: int | None = None,
+) -> None:
     """Store screened answers in place of the stored waves of the same name.
 
     `waves` defaults to those that occur in `screened`. All other waves keep their files and ids,
     and new ids continue from theirs, baseline rows first. Refused answers go to the quarantine.
+    The answers are counted to size the tasks, unless `expected_rows` gives an upper bound.
     """
+    if expected_rows is None:
+        expected_rows = screened.count()
     # Numbering also lays the rows out: each file gets a range of one wave's employees. The order
     # goes on beyond the employee, so that one with a flood of answers spans several files.
     is_refused = F.col("reason").isNotNull()
     answer = (NUMBER, "survey_date", *SCORE_COLUMNS)
     within_wave = (NUMBER, "survey_date", *SUBMISSION, *SCORE_COLUMNS, PART)
     order = [is_refused, F.col(WAVE) != BASELINE_WAVE, WAVE, *within_wave]
-    numbered = with_surrogate_key(with_wave_folder(screened), HISTORY_KEY, order).drop(PART)
+    answers = with_wave_folder(screened)
+    numbered = with_surrogate_key(answers, HISTORY_KEY, order, expected_rows).drop(PART)
     replaced = _folders_in(numbered) if waves is None else list(map(wave_folder, waves))
 
     history = (

@@ -20,7 +20,7 @@ from crewlens.operators.constraints import (
 )
 from crewlens.operators.joins import Lookup
 from crewlens.operators.keys import with_surrogate_key
-from crewlens.session import concurrently, shuffle_partitions
+from crewlens.session import concurrently, parallelism
 from crewlens.sources.schemas import MOVEMENT_FIELDS, SATISFACTION_FIELDS
 from crewlens.sources.store import AS_COMPUTED, Layout, Release, Tables
 from crewlens.warehouse.derived import derive
@@ -170,8 +170,7 @@ def resolve_keys(records: DataFrame, departments: DataFrame, roles: DataFrame) -
 def bucket_count(staged: DataFrame) -> int:
     """Enough buckets to keep each of them small and, for a small workforce, every core busy."""
     spark = staged.sparkSession
-    parallelism = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
-    wanted = max(math.ceil(staged.count() / EMPLOYEES_PER_BUCKET), parallelism)
+    wanted = max(math.ceil(staged.count() / EMPLOYEES_PER_BUCKET), parallelism(spark))
     return min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
 
 
@@ -180,7 +179,8 @@ def with_row_key(employees: DataFrame, buckets: int) -> DataFrame:
 
     Only the numbers are sorted. The records meet their key in the one shuffle that they need.
     """
-    ranks = with_surrogate_key(employees.select(NUMBER), "rank", [NUMBER])
+    expected_rows = buckets * EMPLOYEES_PER_BUCKET
+    ranks = with_surrogate_key(employees.select(NUMBER), "rank", [NUMBER], expected_rows)
     # Renamed last: Spark resizes two shuffles that lead straight into a join, losing the buckets.
     keys = ranks.repartition(buckets, NUMBER).withColumnRenamed("rank", ROW_KEY)
     return employees.repartition(buckets, NUMBER).join(keys.hint("shuffle_hash"), NUMBER, "left")

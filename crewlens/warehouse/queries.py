@@ -105,7 +105,7 @@ def _build(spark: SparkSession, data_dir: str, *tables: str, as_of: date = AS_OF
     fields = source_fields(column for table in tables for column in model.COLUMNS[table])
     employees = accepted_employees(staged, fields)
     if set(tables) & set(model.NUMBERED_TABLES):
-        employees = with_surrogate_key(employees, model.ROW_KEY, [NUMBER])
+        employees = with_surrogate_key(employees, model.ROW_KEY, [NUMBER], staged.count())
     with TableStore(spark, scratch_folder(spark)).release() as release:
         model.write_tables(release, employees, model.bucket_count(staged), as_of, tables)
         model.check_foreign_keys(release)

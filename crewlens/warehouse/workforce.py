@@ -150,6 +150,10 @@ class Warehouse(Workforce):
             facts = self._dimensions[name].attach(facts, model.COLUMNS[name][:1])
         return facts
 
+    @property
+    def buckets(self) -> int:
+        return self.tables.layout(model.EMPLOYEE).buckets
+
     @cached_property
     def history(self) -> DataFrame:
         return history.read_waves(self.tables)
@@ -165,8 +169,13 @@ class Warehouse(Workforce):
     def answers_before(self, *columns: str) -> DataFrame:
         # Only an employee's last answer counts, so two waves never multiply each other's repeats.
         order = history.HISTORY_KEY
-        latest = latest_per_key(self._wave(self.before, order), [NUMBER], [order]).drop(order)
-        return self.employees(*columns).join(latest.hint("merge"), NUMBER)
+        answers = self._wave(self.before, order)
+        # The answers come to the employees' buckets, but those of a hot respondent combine first.
+        if self.salts:
+            latest = latest_per_key(answers, [NUMBER], [order]).repartition(self.buckets, NUMBER)
+        else:
+            latest = latest_per_key(answers.repartition(self.buckets, NUMBER), [NUMBER], [order])
+        return self.employees(*columns).join(latest.drop(order).hint("merge"), NUMBER)
 
     def answers_after(self) -> DataFrame:
         return self._wave(self.after)

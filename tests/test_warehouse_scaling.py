@@ -1,5 +1,6 @@
 """What keeps a large warehouse within memory and disk: no wide reshuffles, no large broadcasts."""
 
+import re
 from functools import partial
 
 import pytest
@@ -10,15 +11,16 @@ from crewlens.domain import NUMBER
 from crewlens.operators import keys
 from crewlens.operators.joins import HOT_KEY_ROWS, Lookup
 from crewlens.plans.publishing import publish, publish_with_dictionary
-from crewlens.plans.survey_load import load_both_waves
+from crewlens.plans.survey_load import append_pulse_waves, load_both_waves
 from crewlens.plans.warehouse_load import build_warehouse
-from crewlens.sources.schemas import EMPLOYEE, SURVEY
+from crewlens.sources import scratch
+from crewlens.sources.schemas import EMPLOYEE, PULSE_RESPONSE, SURVEY
 from crewlens.sources.store import TableStore
 from crewlens.warehouse import history, model, views
 from crewlens.warehouse.intake import screen_employees
 from crewlens.warehouse.workforce import Warehouse
-from tests.helpers import assert_same_rows, plan_of, session_settings
-from tests.sample_data import answer, employee, frame
+from tests.helpers import assert_same_rows, plan_of, rows_of, session_settings
+from tests.sample_data import answer, employee, frame, response
 
 
 @pytest.fixture(scope="module")
@@ -111,3 +113,48 @@ def test_views_join_without_a_shuffle_when_buckets_outnumber_cores(spark, tmp_pa
         assert "SelectedBucketsCount: 1 out of 20" in plan_of(everyone.filter(f"{NUMBER} = 7"))
         assert not shuffles_of(everyone, NUMBER)
         assert_same_rows(everyone.select(NUMBER), [(number,) for number in range(30)])
+
+
+@pytest.mark.parametrize("load", ["survey", "pulse", "reload"])
+def test_the_history_is_sorted_and_written_in_small_ranges(spark, tmp_path, monkeypatch, load):
+    monkeypatch.setattr(keys, "ROWS_PER_RANGE", 50, raising=False)
+    store, numbers = TableStore(spark, str(tmp_path)), range(1000)
+    staff = frame(spark, EMPLOYEE, map(employee, numbers))
+    build_warehouse(store, staff)
+    workforce = Warehouse(store.current())
+    if load == "pulse":
+        responses = frame(spark, PULSE_RESPONSE, [response(n, n, "MARCH") for n in numbers])
+        append_pulse_waves(workforce, responses, store.uri)
+    else:
+        with store.release() as release:
+            load_both_waves(release, workforce, frame(spark, SURVEY, map(answer, numbers)))
+    if load == "reload":
+        build_warehouse(store, staff)
+
+    stored, key = store.read(history.HISTORY), history.HISTORY_KEY
+    files = stored.groupBy(F.input_file_name()).agg(F.count("*"), F.max(key) - F.min(key) + 1)
+    for _, size, span in rows_of(files):
+        assert size == span <= 100
+    first = 1001 if load == "reload" else 1
+    assert_same_rows(stored.select(key, NUMBER), enumerate([*numbers, *numbers], start=first))
+
+
+def test_small_files_are_not_packed_into_one_task_per_core(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "_shared_root", lambda _: str(tmp_path / "50% a+b"))
+    files = 3 * spark.sparkContext.defaultParallelism + 1
+    rows = scratch.file_by_file(scratch.materialize(spark.range(0, 10 * files, 1, files)))
+    assert_same_rows(rows, spark.range(10 * files))
+    assert_same_rows(rows.groupBy(F.spark_partition_id()).count().select("count"), [(10,)] * files)
+
+
+@pytest.mark.parametrize("salted", [False, True])
+def test_pairs_stay_in_the_buckets_when_shuffle_partitions_outnumber_them(spark, warehouse, salted):
+    stored, buckets = Warehouse(warehouse.tables), model.bucket_count(warehouse.employees())
+    stored.salts = warehouse.salts if salted else {}
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        for pairs in (stored.pairs("age"), publish(stored)["vw_pingpong_improvements"]):
+            tasks = re.findall(rf"hashpartitioning\({NUMBER}#\d+L, (\d+)\)", plan_of(pairs))
+            assert str(buckets) in tasks
+            # A hot respondent's answers are combined in a shuffle of their own.
+            assert [n for n in map(int, tasks) if n != buckets] == ([200] if salted else [])
+            assert pairs.count() == HOT_KEY_ROWS + 2
