@@ -9,6 +9,7 @@ from crewlens.domain import AS_OF, SCORE_COLUMNS
 from crewlens.operators.profiling import row_counts
 from crewlens.plans.publishing import publish
 from crewlens.session import concurrently
+from crewlens.sources.scratch import file_by_file, materialize
 from crewlens.sources.staging import STAGED_EMPLOYEES, stage_employees
 from crewlens.sources.store import Tables, TableStore
 from crewlens.warehouse import history, model
@@ -69,6 +70,8 @@ def build_warehouse(
         if history.HISTORY in release:
             warehouse = Warehouse(release)
             baseline = history.baseline_answers(warehouse.active(*SCORE_COLUMNS), as_of)
+            # It joins three tables, and is read to be counted, sampled for ranges and sorted.
+            baseline = file_by_file(materialize(baseline))
             realign = history.realign if readmit else history.set_orphans_aside
             realign(release, warehouse.employees(), baseline)
         checks = (model.check_primary_keys, model.check_foreign_keys)

@@ -9,7 +9,7 @@ Within a wave, the ids of an employee's answers rise in the order of their submi
 
 import hashlib
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from functools import partial
 
@@ -20,7 +20,7 @@ from crewlens.domain import AS_OF, BASELINE_WAVE, FOLLOW_UP_WAVE, NUMBER, SCORE_
 from crewlens.functions.builders import first_match
 from crewlens.functions.scores import score_descriptions
 from crewlens.operators.constraints import ConstraintViolation
-from crewlens.operators.joins import HOT_KEY_ROWS, Lookup, join_spread, key_counts
+from crewlens.operators.joins import HOT_KEY_ROWS, Lookup, join_spread, key_counts, salts_for
 from crewlens.operators.keys import with_surrogate_key
 from crewlens.session import concurrently
 from crewlens.sources.store import Layout, Release, Tables
@@ -60,8 +60,13 @@ def pulse_answers(responses: DataFrame) -> DataFrame:
     return _answers(responses, F.col("survey_type"), F.col("submitted_at").cast("date"))
 
 
-def screen_answers(answers: DataFrame, employees: DataFrame) -> DataFrame:
-    """Add the `reason` why an answer cannot be stored; it is null for those that can."""
+def screen_answers(
+    answers: DataFrame, employees: DataFrame, salts: Mapping[int, int] | None = None
+) -> DataFrame:
+    """Add the `reason` why an answer cannot be stored; it is null for those that can.
+
+    `salts` are the hot respondents', as for `join_spread`.
+    """
     known = employees.select(NUMBER, F.lit(True).alias("_is_known"))
     reason = first_match(
         {
@@ -71,7 +76,7 @@ def screen_answers(answers: DataFrame, employees: DataFrame) -> DataFrame:
             "unknown_employee": F.col("_is_known").isNull(),
         }
     )
-    matched = join_spread(answers, known, [NUMBER], "left")
+    matched = join_spread(answers, known, [NUMBER], "left", salts=salts)
     return matched.select(*answers.columns, reason.alias("reason"))
 
 
@@ -133,12 +138,19 @@ def set_orphans_aside(release: Release, employees: DataFrame, baseline: DataFram
     """Like `realign`, but refusals are final, and orphans get a reason of their own."""
     stored, refused = release.read(HISTORY), release.read(REFUSED_ANSWERS)
     waves = _later_waves(stored, employees, "left_anti")
-    screened = screen_answers(_answers_in(stored, waves), employees)
+    counts = _in_waves(release.read(ANSWER_COUNTS), waves)
+    # The stored counts are per wave, so they miss a respondent who is only hot over several.
+    salts = salts_for(counts) if len(waves) == 1 else None
+    screened = screen_answers(_answers_in(stored, waves), employees, salts)
     marked = screened.withColumn("reason", F.when(F.isnotnull("reason"), ORPHANED))
-    # The baseline comes from the employees themselves, so it has no orphans.
-    marked = marked.unionByName(baseline, allowMissingColumns=True)
     rewritten = [BASELINE_WAVE, *waves]
-    load_waves(release, marked.union(_answers_in(refused, rewritten, "reason")), rewritten)
+    refusals = _answers_in(refused, rewritten, "reason")
+    # The baseline comes from the employees themselves, so it has no orphans.
+    unscreened = baseline.unionByName(refusals, allowMissingColumns=True)
+    # Screening keeps every answer, so their number is known without running its join.
+    sizes = counts.select("count").union(unscreened.select(F.lit(1)))
+    (expected_rows,) = sizes.selectExpr("nvl(sum(count), 0)").first()
+    load_waves(release, marked.unionByName(unscreened), rewritten, expected_rows)
 
 
 def wave_folder(name: str) -> str:
@@ -208,8 +220,12 @@ def _later_waves(stored: DataFrame, employees: DataFrame, how: str) -> set[str]:
     return {name for (name,) in respondents.select("survey_type").distinct().collect()}
 
 
+def _in_waves(stored: DataFrame, waves: Iterable[str]) -> DataFrame:
+    return stored.filter(F.col(WAVE).isin(list(map(wave_folder, waves))))
+
+
 def _answers_in(stored: DataFrame, waves: Iterable[str], *further: str) -> DataFrame:
-    rows = stored.filter(F.col(WAVE).isin(list(map(wave_folder, waves))))
+    rows = _in_waves(stored, waves)
     answers = _answers(rows, F.col("survey_type"), F.col("survey_date"), *further)
     return answers.withColumn(PART, F.spark_partition_id())
 

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from crewlens.plain_sql import plain_sql
@@ -59,6 +60,21 @@ def plan_of(df: DataFrame) -> str:
     return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """The plans of everything that is collected, counted or written within the block."""
+    frame_type, plans = type(spark.range(0)), []
+
+    def recording(action):
+        return lambda df: plans.append(plan_of(df)) or action(df)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_type, "collect", recording(frame_type.collect))
+        patch.setattr(frame_type, "count", recording(frame_type.count))
+        patch.setattr(frame_type, "write", property(recording(frame_type.write.fget)))
+        yield plans
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in settings}
