@@ -38,10 +38,15 @@ def key_violations(tables: Mapping[str, DataFrame], keys: Sequence[Key]) -> Data
 
 
 def counts_from_one(df: DataFrame, column: str) -> bool:
-    """Whether a bigint column numbers the rows from 1, by a 64-bit checksum and with no shuffle."""
-    rows, checksum = df.select(F.count("*"), F.bit_xor(F.xxhash64(column))).first()
-    (expected,) = df.sparkSession.range(1, rows + 1).select(F.bit_xor(F.xxhash64("id"))).first()
-    return checksum == expected
+    """Whether a bigint column numbers the rows from 1, by a 64-bit checksum and with no shuffle.
+
+    Each value contributes its own hash and that of the number below it. Over the values 1 to n,
+    these all cancel out except the hashes of n and 0.
+    """
+    below = F.try_subtract(column, F.lit(1))
+    checksum = F.bit_xor(F.xxhash64(column).bitwiseXOR(F.xxhash64(below)))
+    expected = F.xxhash64(F.count("*")).bitwiseXOR(F.xxhash64(F.lit(0).cast("long")))
+    return df.select(F.zeroifnull(checksum) == expected).first()[0]
 
 
 def orphans(tables: Mapping[str, DataFrame], parent_of: Mapping[Key, Key]) -> DataFrame:

@@ -33,12 +33,12 @@ def accepted_employees(staged: DataFrame, columns: Collection[str] | None = None
 def screen_employees(staged: DataFrame) -> Intake:
     """Divide the staged rows into employees and refused rows, each with its `reason`."""
     numbers = collapse_by_key(_complete(staged), NUMBER)
-    missing = first_match({reason: F.col(name).isNull() for name, reason in REQUIRED.items()})
-    conflicts = Lookup(numbers.filter("conflicting").select(NUMBER))
+    conflicts = Lookup(numbers.filter("conflicting").select(NUMBER).alias("conflict"))
+    missing = {reason: F.col(name).isNull() for name, reason in REQUIRED.items()}
+    problem = first_match(missing | {"conflicting_key": F.col(f"conflict.{NUMBER}").isNotNull()})
     surplus_copies = repeat_rows(numbers.filter("NOT conflicting"), F.col("row_count") - 1)
     refusals = (
-        (staged.filter(missing.isNotNull()), missing),
-        (conflicts.attach(_complete(staged), [NUMBER], "left_semi"), F.lit("conflicting_key")),
+        (conflicts.attach(staged, [NUMBER]).filter(problem.isNotNull()), problem),
         (surplus_copies, F.lit("repeated_row")),
     )
     refused = (rows.select(*staged.columns, reason.alias("reason")) for rows, reason in refusals)

@@ -214,13 +214,16 @@ def write_tables(
     def writers(*candidates: str) -> list:
         return [partial(write, table) for table in candidates if table in tables]
 
-    def write_dimensions_then_movement() -> None:
-        concurrently(release.spark, writers(DEPARTMENT, JOB_ROLE))
+    def write_roles_then_movement() -> None:
+        concurrently(release.spark, writers(JOB_ROLE))
         concurrently(release.spark, writers(MOVEMENT))
 
     independent = writers(EMPLOYEE, EDUCATION, SATISFACTION)
     try:
-        concurrently(release.spark, [write_dimensions_then_movement, *independent])
+        # The smallest table goes first and fills the cache. Writers that start together on an
+        # empty one compute the same buckets on different executors.
+        concurrently(release.spark, writers(DEPARTMENT))
+        concurrently(release.spark, [write_roles_then_movement, *independent])
     finally:
         bucketed.unpersist()
 

@@ -1,19 +1,23 @@
 """Loads and views do not repeat their scans and joins. All people and answers are made up."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
 from crewlens.domain import BASELINE_WAVE, FOLLOW_UP_WAVE, NUMBER
-from crewlens.operators.joins import HOT_KEY_ROWS
+from crewlens.operators.constraints import counts_from_one
+from crewlens.operators.joins import BROADCAST_BYTES, HOT_KEY_ROWS, Lookup
 from crewlens.plans.survey_load import append_pulse_waves, load_both_waves
 from crewlens.plans.warehouse_load import build_warehouse
 from crewlens.plans.warehouse_reload import reload_warehouse
 from crewlens.sources.schemas import EMPLOYEE, PULSE_RESPONSE, SURVEY
 from crewlens.sources.store import TableStore
-from crewlens.warehouse import history, model
+from crewlens.sources.tables import read_table
+from crewlens.warehouse import history, intake, model
 from crewlens.warehouse.workforce import Warehouse
-from tests.helpers import assert_same_rows, recorded_plans
-from tests.sample_data import answer, employee, frame, response
+from tests.helpers import assert_same_rows, plan_of, recorded_plans
+from tests.sample_data import answer, employee, frame, response, write_tables
 
 
 def surveyed_store(spark, folder, staff, answers) -> TableStore:
@@ -69,3 +73,51 @@ def test_a_reload_salts_a_respondent_who_is_hot_in_one_wave_or_over_two(spark, t
     assert any("_salt" in plan for plan in reading(plans, history.HISTORY))
     refused = store.read(history.REFUSED_ANSWERS).groupBy(NUMBER, "reason").agg(F.count("*"))
     assert_same_rows(refused, [(2, history.ORPHANED, HOT_KEY_ROWS)])
+
+
+def test_the_buckets_are_cached_before_tables_are_written_side_by_side(
+    spark, tmp_path, monkeypatch
+):
+    build, filled = model.per_employee_table, []
+
+    def note_cache(employees, table, as_of):
+        if employees.is_cached:
+            cache = employees._jdf.queryExecution().withCachedData().cacheBuilder()
+            filled.append(cache.isCachedColumnBuffersLoaded())
+        return build(employees, table, as_of)
+
+    monkeypatch.setattr(model, "per_employee_table", note_cache)
+    build_warehouse(TableStore(spark, str(tmp_path)), frame(spark, EMPLOYEE, [employee(1)]))
+    assert filled == [True] * 3
+
+
+@pytest.mark.parametrize(("limit", "nameless"), [(BROADCAST_BYTES, 2), (0, 2), (0, HOT_KEY_ROWS)])
+def test_one_scan_of_the_extract_finds_all_refusals(spark, tmp_path, monkeypatch, limit, nameless):
+    monkeypatch.setattr(intake, "Lookup", partial(Lookup, max_bytes=limit))
+    rows = [*map(employee, (1, 2, 2, 3, 3)), employee(3, gender=None), employee(3, age=None)]
+    rows += [employee(1, age=None), *[employee(None, age=None)] * nameless]
+    data_dir = write_tables(tmp_path, {"stg_employee_raw": rows})
+    accepted, refused = intake.screen_employees(read_table(spark, data_dir, "stg_employee_raw"))
+    assert_same_rows(accepted.select(NUMBER), [(1,), (2,)])
+    assert_same_rows(
+        refused.groupBy(NUMBER, "reason").count(),
+        [
+            (None, "missing_number", nameless),
+            (1, "missing_age", 1),
+            (2, "repeated_row", 1),
+            (3, "conflicting_key", 3),
+            (3, "missing_age", 1),
+        ],
+    )
+    assert plan_of(refused).count("stg_employee_raw.parquet") == 1
+
+
+@pytest.mark.parametrize(
+    "ids",
+    [[], [1], [3, 1, 2], [0], [2], [None], [-(2**63)], [1, 1], [1, 3], [1, None], [1, 2, 2, 2]],
+)
+def test_one_statement_tells_whether_ids_count_from_one(spark, ids):
+    with recorded_plans(spark) as plans:
+        verdict = counts_from_one(frame(spark, "id long", [(n,) for n in ids]), "id")
+    assert verdict is (set(ids) == set(range(1, len(ids) + 1)))
+    assert len(plans) == 1
