publish_views: count the history's answers in one scan

Symptom: The answer counts that tell the views which respondents are hot took four scans of the numbered history on every load.
Evidence: With 1.0M employees the query read 60.2M rows in 110 stages, 6.6M of them to count 1.6M answers.
Fix: One scan now gives each wave's size and the respondents who may be hot. A second runs only if there are any, and everyone else's count follows by subtraction.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1445 -> 1154 s, shuffle 2.87 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 8.98 -> 6.42 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 6472 -> 5101 s, shuffle 17.35 -> 17.35 GB, spill 9.50 -> 9.50 GB, read 54.32 -> 38.91 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 1035 -> 1035 MB; with hot keys, at 1 GB of input CPU 1311 -> 1301 s, shuffle 2.87 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 8.89 -> 6.39 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -23,6 +23,7 @@ from crewlens.operators.constraints import ConstraintViolation
 from crewlens.operators.joins import HOT_KEY_ROWS, Lookup, join_spread, key_counts, salts_for
 from crewlens.operators.keys import with_surrogate_key
 from crewlens.session import concurrently
+from crewlens.sources.scratch import materialize
 from crewlens.sources.store import Layout, Release, Tables
 
 HISTORY = "f_satisfaction_history"
@@ -188,15 +189,17 @@ def waves_sql(table: str, columns: Sequence[str]) -> str:
 def _answer_counts(numbered: DataFrame) -> DataFrame:
     """Per wave, the answers of each hot respondent, and under a null hash those of all others.
 
-    An employee's ids within a wave are consecutive, so those of a hot one include a multiple of
-    `HOT_KEY_ROWS`. Only employees with such an id need a count of their own.
+    An employee's ids within a wave are consecutive, so those of a hot one include two multiples of
+    half of `HOT_KEY_ROWS`. One scan finds such employees and the size of each wave. Only they need
+    a count of their own, and Spark skips that scan if there are none.
     """
-    at_multiples = numbered.filter(F.col(HISTORY_KEY) % HOT_KEY_ROWS == 0)
-    candidates = Lookup(at_multiples.select(NUMBER).distinct())
+    at_multiple = F.when(F.col(HISTORY_KEY) % (HOT_KEY_ROWS // 2) == 0, F.col(NUMBER))
+    tally = materialize(numbered.groupBy(WAVE, at_multiple.alias(NUMBER)).count())
+    candidates = Lookup(tally.filter("count > 1").select(NUMBER).dropna().distinct())
     own = key_counts(candidates.attach(numbered, [NUMBER], "left_semi"), [NUMBER], by=[WAVE])
-    others = candidates.attach(numbered, [NUMBER], "left_anti").groupBy(WAVE).count()
+    others = tally.select(WAVE, "count").union(own.select(WAVE, -F.col("count")))
     counts = own.unionByName(others, allowMissingColumns=True)
-    return counts.groupBy("key_hash", WAVE).agg(F.sum("count").alias("count"))
+    return counts.groupBy("key_hash", WAVE).agg(F.sum("count").alias("count")).filter("count > 0")
 
 
 def _folders_in(answers: DataFrame) -> list[str]:

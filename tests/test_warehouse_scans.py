@@ -121,3 +121,40 @@ def test_one_statement_tells_whether_ids_count_from_one(spark, ids):
         verdict = counts_from_one(frame(spark, "id long", [(n,) for n in ids]), "id")
     assert verdict is (set(ids) == set(range(1, len(ids) + 1)))
     assert len(plans) == 1
+
+
+def numbered_answers(spark, runs: list[tuple]):
+    """Consecutively numbered answers, from runs of (wave, employee number, length)."""
+    answers = [(wave, number) for wave, number, length in runs for _ in range(length)]
+    schema = f"{history.HISTORY_KEY} long, {history.WAVE} string, {NUMBER} long"
+    return frame(spark, schema, [(key, *row) for key, row in enumerate(answers, start=1)])
+
+
+def test_answers_without_a_hot_respondent_are_counted_in_one_scan(spark, tmp_path):
+    runs = [("A", number, 3) for number in range(HOT_KEY_ROWS)]
+    stored = TableStore(spark, str(tmp_path)).write("answers", numbered_answers(spark, runs))
+    counts = history._answer_counts(stored)
+    # Any further scan now fails.
+    for path in tmp_path.glob("answers/*/*.parquet"):
+        path.write_bytes(b"damaged on purpose")
+    assert_same_rows(counts, [(None, "A", 3 * HOT_KEY_ROWS)])
+
+
+@pytest.mark.parametrize("ahead", [0, 1, HOT_KEY_ROWS // 2 - 1])
+def test_answer_counts_are_exact_wherever_a_respondents_ids_start(spark, ahead):
+    runs = [("A", None, ahead), ("A", 1, HOT_KEY_ROWS), ("A", 2, HOT_KEY_ROWS - 1)]
+    runs += [("B", 1, HOT_KEY_ROWS), ("C", 1, 2)]
+    (hot,) = spark.range(1, 2).select(F.xxhash64("id")).first()
+    assert_same_rows(
+        history._answer_counts(numbered_answers(spark, runs)),
+        [
+            (hot, "A", HOT_KEY_ROWS),
+            (None, "A", ahead + HOT_KEY_ROWS - 1),
+            (hot, "B", HOT_KEY_ROWS),
+            (None, "C", 2),
+        ],
+    )
+
+
+def test_no_answers_have_no_counts(spark):
+    assert_same_rows(history._answer_counts(numbered_answers(spark, [])), [])
